@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from earshot.columns import BIAS, FEATURES, RECOMMENDATIONS, SCORE, TRACK, USER
 from earshot.defaults import SEED, K
 from earshot.functions.draws import fast_uniform
-from earshot.functions.vectors import norm
-from earshot.models.catalogue import BLOCK, Catalogue, block_capacity, pack_blocks
+from earshot.models.blocks import BLOCK
+from earshot.models.catalogue import Catalogue, count_blocks, pack_blocks
 from earshot.models.cells import to_doubles, to_lists, to_matrix
 from earshot.models.factors import FactorModel
 from earshot.models.search import merge_lists, recommend, search_blocks, with_floors
 from earshot.session import run_together, small_table
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import checkpoint
 
 MAX_CLUSTERS = 4_096
 
@@ -57,7 +57,7 @@ def recommend_approximately(
 
     No user of the calibration panel finds less than ``least_recall`` of their own exact list.
     """
-    cluster_size = max(4 * k, 2 * math.sqrt(model.n_tracks))
+    cluster_size = max(4 * k, 8 * math.sqrt(model.n_tracks))
     n_clusters = min(MAX_CLUSTERS, int(model.n_tracks / cluster_size))
     if n_clusters < 2 or not model.n_users:
         return recommend(model, k)
@@ -67,10 +67,13 @@ def recommend_approximately(
         spark, [partial(_cluster, model, n_clusters, seed), partial(_rank_panel, model, k, seed)]
     )
 
+    def search(visits: DataFrame) -> DataFrame:
+        return search_blocks(catalogue, visits, dict(visits.groupBy(BLOCK).count().collect()), k)
+
     first_visits = _route(with_floors(users), lambda some: summaries.best_block(some, k))
-    lists = materialize(search_blocks(catalogue, first_visits, k))
+    lists = checkpoint(search(first_visits))
     searched = first_visits.drop("floor").withColumnRenamed(BLOCK, "searched")
-    seekers = materialize(with_floors(searched, lists, k))
+    seekers = checkpoint(with_floors(searched, lists, k))
 
     reach = _calibrate(
         summaries,
@@ -79,7 +82,7 @@ def recommend_approximately(
         spare_per_user=int((1 - least_recall) * k),
     )
     visits = _route(seekers, lambda some: summaries.distances(some) <= reach)
-    return merge_lists(lists, search_blocks(catalogue, visits, k), k)
+    return merge_lists(lists, search(visits), len(catalogue.sizes), k).drop(BLOCK)
 
 
 @dataclass(frozen=True)
@@ -119,7 +122,7 @@ def _cluster(model: FactorModel, n_clusters: int, seed: int) -> tuple[Catalogue,
     """Cut the catalogue into blocks of similar tracks. A large cluster fills several blocks."""
     spark = model.tracks.sparkSession
     # A difference in bias counts as much as the difference in features that moves a score equally.
-    typical_length = model.users.agg(F.avg(norm(FEATURES))).first()[0] or 1.0
+    typical_length = model.typical_user_length()
     features = F.col(FEATURES).cast("array<double>")
     point = array_to_vector(F.array_append(features, F.col(BIAS) / typical_length))
     points = model.tracks.select(TRACK, FEATURES, BIAS, point.alias("point"))
@@ -132,11 +135,11 @@ def _cluster(model: FactorModel, n_clusters: int, seed: int) -> tuple[Catalogue,
         maxIter=CLUSTERING_ITERATIONS,
         seed=seed,
     ).fit(points.where(fast_uniform(seed, TRACK) < share))
-    clustered = materialize(clustering.transform(points).drop("point"))
+    clustered = checkpoint(clustering.transform(points).drop("point"))
 
     layout, n_blocks = [], 0
     for cluster, size in sorted(clustered.groupBy("cluster").count().collect()):
-        parts = math.ceil(size / block_capacity(model.n_tracks))
+        parts = count_blocks(size, model.n_tracks)
         layout.append((cluster, n_blocks, parts))
         n_blocks += parts
     clusters = F.broadcast(small_table(spark, layout, "cluster int, first int, parts int"))
@@ -145,19 +148,18 @@ def _cluster(model: FactorModel, n_clusters: int, seed: int) -> tuple[Catalogue,
 
     vector = array_to_vector(F.array_append(features, F.col(BIAS).cast("double")))
     moments = Summarizer.metrics("count", "mean", "variance").summary(vector)
-    blocks = materialize(pack_blocks(placed, moments.alias("moments")))
+    blocks = checkpoint(pack_blocks(placed, moments.alias("moments")))
     sizes = np.zeros(n_blocks, int)
     means, variances = np.zeros((2, n_blocks, model.rank + 1))
     for number, (size, mean, variance) in blocks.select(BLOCK, "moments").collect():
         sizes[number], means[number], variances[number] = size, mean.toArray(), variance.toArray()
-    catalogue = Catalogue(placed, blocks, dict(enumerate(sizes.tolist())))
-    return catalogue, _Summaries(sizes, means, variances)
+    return Catalogue(blocks, sizes.tolist()), _Summaries(sizes, means, variances)
 
 
 def _rank_panel(model: FactorModel, k: int, seed: int) -> DataFrame:
     panel = model.users.orderBy(fast_uniform(seed, USER), USER).limit(PANEL_USERS)
-    panel_model = replace(model, users=materialize(panel), n_users=min(model.n_users, PANEL_USERS))
-    return materialize(recommend(panel_model, k))
+    panel_model = replace(model, users=checkpoint(panel), n_users=min(model.n_users, PANEL_USERS))
+    return checkpoint(recommend(panel_model, k))
 
 
 def _route(users: DataFrame, choose: Callable[[pa.Table], np.ndarray]) -> DataFrame:
@@ -172,15 +174,16 @@ def _route(users: DataFrame, choose: Callable[[pa.Table], np.ndarray]) -> DataFr
                 yield some.append_column("blocks", to_lists(blocks, chosen.sum(axis=1)))
 
     columns = ", ".join(f"{name} {kind}" for name, kind in users.dtypes)
-    routed = materialize(users.mapInArrow(add_blocks, f"{columns}, blocks array<int>"))
+    routed = checkpoint(users.mapInArrow(add_blocks, f"{columns}, blocks array<int>"))
     return routed.select(*users.columns, F.explode("blocks").alias(BLOCK))
 
 
 def _missed_blocks(exact_lists: DataFrame, seekers: DataFrame, catalogue: Catalogue) -> pa.Table:
     """The panel's users, with the block of each true entry that their first search left open."""
     panel = exact_lists.join(seekers, USER)
+    # At most k rows for each of PANEL_USERS.
     entries = panel.select(*seekers.columns, F.inline(RECOMMENDATIONS))
-    placed = entries.join(catalogue.placed.select(TRACK, BLOCK), TRACK)
+    placed = catalogue.placement().join(F.broadcast(entries), TRACK)
     missed = placed.where((F.col(SCORE) > F.col("floor")) & (F.col(BLOCK) != F.col("searched")))
     return missed.groupBy(*seekers.columns).agg(F.collect_list(BLOCK).alias("missed")).toArrow()
 

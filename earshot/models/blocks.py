@@ -16,8 +16,10 @@ import pyarrow.compute as pc
 from earshot.columns import BIAS, FEATURES, RECOMMENDATIONS, SCORE, TRACK, USER
 from earshot.models.cells import to_doubles, to_lists, to_matrix
 
-# Scores screened at a time; few enough to stay in the processor's cache.
-TILE_SCORES = 1 << 19
+BLOCK = "block"
+
+# Scores screened at a time.
+TILE_SCORES = 1 << 21
 
 # Screened scores lie within [-1, 1]. Heard tracks are set below every possible cut.
 _LOWEST_CUT = -2.0
@@ -29,6 +31,7 @@ class BlockScores:
 
     def __init__(self, visits: pa.Table, block: pa.Table):
         tracks = block["tracks"][0].values
+        tracks = tracks.take(pc.sort_indices(tracks.field(TRACK)))
         self.ids = tracks.field(TRACK)
         self._tracks = to_matrix(tracks.field(FEATURES))
         self._track_bias = to_doubles(tracks.field(BIAS))
@@ -66,7 +69,7 @@ class BlockScores:
 
     def exact(self, rows: np.ndarray | int, columns: np.ndarray) -> np.ndarray:
         """True scores, summed from left to right as the column function ``dot`` does."""
-        products = self._users[rows] * self._tracks[columns]
+        products = self._users.take(rows, axis=0) * self._tracks.take(columns, axis=0)
         dots = products.cumsum(axis=1)[:, -1:].sum(axis=1)
         return dots + self._user_bias[rows] + self._track_bias[columns]
 
@@ -76,9 +79,11 @@ def best_tracks(visits: pa.Table, block: pa.Table, k: int) -> pa.Table:
     scores = BlockScores(visits, block)
     floors = scores.screened(np.arange(len(visits)), to_doubles(visits["floor"]))
     margins = scores.margins()
-    heard = visits["heard"].combine_chunks()
-    heard_rows = np.asarray(pc.list_parent_indices(heard))
-    heard_columns = np.asarray(pc.index_in(heard.flatten(), scores.ids))
+    heard_rows = heard_columns = np.zeros(0, int)
+    if "heard" in visits.column_names:
+        heard = visits["heard"].combine_chunks()
+        heard_rows = np.asarray(pc.list_parent_indices(heard))
+        heard_columns = np.asarray(pc.index_in(heard.flatten(), scores.ids))
 
     found = []
     for first, tile in scores.tiles():
@@ -96,7 +101,7 @@ def best_tracks(visits: pa.Table, block: pa.Table, k: int) -> pa.Table:
     rows, columns, exact = map(np.concatenate, zip(*found))
     entries = pa.StructArray.from_arrays([scores.ids.take(columns), exact], [TRACK, SCORE])
     lists = to_lists(entries, np.bincount(rows, minlength=len(visits)))
-    return pa.table({USER: visits[USER], RECOMMENDATIONS: lists})
+    return pa.table({USER: visits[USER], BLOCK: visits[BLOCK], RECOMMENDATIONS: lists})
 
 
 def count_tracks_ahead(visits: pa.Table, block: pa.Table) -> pa.Table:
@@ -106,6 +111,7 @@ def count_tracks_ahead(visits: pa.Table, block: pa.Table) -> pa.Table:
     targets, rows = lists.flatten(), np.asarray(pc.list_parent_indices(lists))
     target_scores = to_doubles(targets.field(SCORE))
     marks, margins = scores.screened(rows, target_scores), scores.margins()[rows]
+    lows, highs = marks - margins, marks + margins
     all_ids = pa.concat_arrays([scores.ids, targets.field(TRACK)])
     id_order, target_id_order = np.split(
         np.asarray(pc.rank(all_ids, tiebreaker="dense")), [len(scores.ids)]
@@ -115,10 +121,10 @@ def count_tracks_ahead(visits: pa.Table, block: pa.Table) -> pa.Table:
     for first, tile in scores.tiles():
         for target in range(*np.searchsorted(rows, [first, first + len(tile)])):
             row = tile[rows[target] - first]
-            above = row > marks[target] + margins[target]
-            close = np.flatnonzero(above != (row >= marks[target] - margins[target]))
-            ahead[target] = np.count_nonzero(above)
-            if len(close):
+            surely, possibly = row > highs[target], row >= lows[target]
+            ahead[target] = np.count_nonzero(surely)
+            if np.count_nonzero(possibly) > ahead[target]:
+                close = np.flatnonzero(possibly != surely)
                 gaps = scores.exact(rows[target], close) - target_scores[target]
                 wins_tie = (gaps == 0) & (id_order[close] < target_id_order[target])
                 ahead[target] += np.count_nonzero((gaps > 0) | wins_tie)

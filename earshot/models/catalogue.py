@@ -3,55 +3,59 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from earshot.columns import BIAS, FEATURES, TRACK, USER
 from earshot.functions.vectors import norm
+from earshot.models.blocks import BLOCK
 from earshot.models.cells import CELL, apply_per_cell, count_cells
 from earshot.models.factors import FactorModel
-from earshot.operators.ranking import number_rows
 from earshot.session import small_table
-from earshot.sources.scratch import materialize
-
-BLOCK = "block"
+from earshot.sources.scratch import checkpoint
 
 # Tracks per block. Blocks grow instead of exceeding MAX_BLOCKS, which bounds all tables that have
 # one row per block.
 BLOCK_TRACKS = 32_768
 MAX_BLOCKS = 65_536
 
-# The least and most scores that one cell computes, and the most visits that it holds.
-MIN_CELL_SCORES = 4e6
-MAX_CELL_SCORES = 4e9
-MAX_CELL_VISITS = 50_000
+# The least and most scores that one task computes, and the most visits that a cell holds.
+MIN_TASK_SCORES = 4e6
+MAX_TASK_SCORES = 5e8
+MAX_CELL_VISITS = 20_000
 
+# Moving a visit and its result takes about as long as computing this many scores.
+SCORES_PER_VISIT = 8_000
 
-def block_capacity(n_tracks: int) -> int:
-    return max(BLOCK_TRACKS, math.ceil(n_tracks / MAX_BLOCKS))
+# Users decide whether to go on at blocks whose numbers grow by this factor.
+STOP_GROWTH = 1.2
 
 
-def pack_blocks(placed: DataFrame, *summaries: Column) -> DataFrame:
-    """One row per block: its ``tracks`` in order of id, and the given aggregates."""
-    tracks = F.sort_array(F.collect_list(F.struct(TRACK, FEATURES, BIAS)))
-    return placed.groupBy(BLOCK).agg(tracks.alias("tracks"), *summaries)
+def count_blocks(n_tracks: int, of_all: int) -> int:
+    """How many blocks some of the catalogue's ``of_all`` tracks fill."""
+    return math.ceil(n_tracks / max(BLOCK_TRACKS, of_all / MAX_BLOCKS))
 
 
-def count_visits(visits: DataFrame) -> dict[int, int]:
-    return dict(visits.groupBy(BLOCK).count().collect())
+def pack_blocks(placed: DataFrame, *summaries: Column) -> DataFrame:
+    """One row per block: its ``tracks`` and the given aggregates."""
+    tracks = F.collect_list(F.struct(TRACK, FEATURES, BIAS))
+    return placed.groupBy(BLOCK).agg(tracks.alias("tracks"), *summaries)
 
 
 @dataclass(frozen=True)
 class Catalogue:
-    """``placed`` gives each track's block, ``blocks`` holds them packed, ``sizes`` counts them."""
+    """The packed ``blocks``, and the number of tracks in each."""
 
-    placed: DataFrame
     blocks: DataFrame
-    sizes: Mapping[int, int]
+    sizes: Sequence[int]
+
+    def placement(self) -> DataFrame:
+        """The block of each track."""
+        return self.blocks.select(F.explode(F.col("tracks")[TRACK]).alias(TRACK), BLOCK)
 
     def serve(
         self,
@@ -59,7 +63,7 @@ class Catalogue:
         n_visits: Mapping[int, int],
         function: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
-        spread_by: tuple[str, ...] = (USER,),
+        spread_by: Sequence[str] = (USER,),
     ) -> DataFrame:
         """Call ``function(visits, block)`` for the visits that name each block.
 
@@ -67,14 +71,14 @@ class Catalogue:
         wants is not a hot key. ``n_visits`` is the number of visits per block, or a bound on it.
         """
         spark = visits.sparkSession
-        scores = {b: n * self.sizes[b] for b, n in n_visits.items() if n and b in self.sizes}
-        if not scores:
+        work = {b: n * (self.sizes[b] + SCORES_PER_VISIT) for b, n in n_visits.items() if n}
+        if not work:
             return small_table(spark, [], schema)
-        total = sum(scores.values())
-        n_tasks = count_cells(spark, total, MIN_CELL_SCORES, MAX_CELL_SCORES)
+        total = sum(work.values())
+        n_shares = count_cells(spark, total, MIN_TASK_SCORES, MAX_TASK_SCORES)
         layout, n_cells = [], 0
-        for block in sorted(scores, key=scores.get, reverse=True):
-            needed = max(n_tasks * scores[block] / total, n_visits[block] / MAX_CELL_VISITS)
+        for block in sorted(work, key=work.get, reverse=True):
+            needed = max(n_shares * work[block] / total, n_visits[block] / MAX_CELL_VISITS)
             layout.append((block, n_cells, math.ceil(needed)))
             n_cells += math.ceil(needed)
 
@@ -84,54 +88,86 @@ class Catalogue:
         routed = visits.join(cells, BLOCK).select(*visits.columns, chosen.alias(CELL))
         every = F.explode(F.sequence(first, first + copies - 1))
         copied = self.blocks.join(cells, BLOCK).select("tracks", every.alias(CELL))
-        return apply_per_cell(routed, copied, n_tasks, function, schema)
+        return apply_per_cell(routed, copied, min(n_cells, 2 * n_shares), function, schema)
 
 
 @dataclass(frozen=True)
 class SortedCatalogue(Catalogue):
-    """Blocks in falling order of how well their tracks can score, so that users can skip most.
+    """Blocks in falling order of how well their tracks can score, so that users can stop early.
 
     A track scores at most ``|user| * |track| + bias``. Its *potential* is that bound for a user of
-    the typical length ``pivot``.
+    the typical length ``pivot``. ``maxima`` has each block's highest potential, length and bias.
     """
 
+    rank: int
     pivot: float = 1.0
+    maxima: Sequence[Row] = ()
 
     @classmethod
     def of(cls, model: FactorModel) -> SortedCatalogue:
         tracks = model.tracks.select(TRACK, FEATURES, BIAS)
-        capacity = block_capacity(model.n_tracks)
-        starts = range(0, model.n_tracks, capacity)
-        sizes = {b: min(capacity, model.n_tracks - start) for b, start in enumerate(starts)}
-        if len(sizes) <= 1:
-            placed = tracks.withColumn(BLOCK, F.lit(0))
-            return cls(placed, pack_blocks(placed), sizes)
-
-        pivot = model.users.agg(F.avg(norm(FEATURES))).first()[0] or 1.0
-        measured = tracks.withColumn("length", norm(FEATURES))
-        measured = measured.withColumn("potential", pivot * F.col("length") + F.col(BIAS))
-        ordered, _ = number_rows(measured, [F.desc("potential"), TRACK], "place")
-        placed = ordered.withColumn(BLOCK, F.floor((F.col("place") - 1) / capacity).cast("int"))
-        maxima = [F.max(name).alias(name) for name in ("potential", "length", BIAS)]
-        return cls(placed, materialize(pack_blocks(placed, *maxima)), sizes, pivot)
-
-    def within_reach(self, users: DataFrame, blocks: range) -> DataFrame:
-        """One visit per user and block of the range that may hold a score of ``floor`` or more."""
-        if len(self.sizes) <= 1:
-            return users.withColumn(BLOCK, F.lit(0))
-        wanted = self.blocks.where(F.col(BLOCK).between(blocks.start, blocks.stop - 1))
-        maxima = wanted.agg(F.collect_list(F.struct(BLOCK, "potential", "length", BIAS))).scalar()
+        n_blocks = count_blocks(model.n_tracks, model.n_tracks)
+        if n_blocks <= 1:
+            single = pack_blocks(tracks.withColumn(BLOCK, F.lit(0)))
+            return cls(single, [model.n_tracks] * n_blocks, model.rank)
+
+        pivot = model.typical_user_length()
+        placed = (
+            tracks.withColumn("length", norm(FEATURES, model.rank))
+            .withColumn("potential", pivot * F.col("length") + F.col(BIAS))
+            .repartitionByRange(n_blocks, F.desc("potential"), TRACK)
+            .withColumn(BLOCK, F.spark_partition_id())
+        )
+        highest = F.struct(*(F.max(name).alias(name) for name in ("potential", "length", BIAS)))
+        blocks = checkpoint(pack_blocks(placed, F.count("*").alias("n"), highest.alias("highest")))
+        found = {row[BLOCK]: row for row in blocks.drop("tracks").collect()}
+        # An empty range has no row. It gets size 0, and the last block's maxima to stand in.
+        rows = [found.get(block, found[max(found)]) for block in range(max(found) + 1)]
+        sizes = [row["n"] if row[BLOCK] == block else 0 for block, row in enumerate(rows)]
+        return cls(blocks, sizes, model.rank, pivot, [row["highest"] for row in rows])
+
+    def with_depth(self, users: DataFrame) -> DataFrame:
+        """Add ``depth``: the number of leading blocks beyond which no score reaches ``floor``."""
         length, share = F.col("length"), F.col("length") / self.pivot
 
-        def may_reach(block: Column) -> Column:
-            # A block's best bound is convex in the user's length. It is known at 0 and at the
-            # pivot, and beyond the pivot it rises no faster than the block's longest vector.
-            shorter = share * block["potential"] + (1 - share) * block[BIAS]
-            longer = block["potential"] + (length - self.pivot) * block["length"]
-            magnitude = (length + self.pivot) * block["length"] + F.abs(block[BIAS]) + F.abs(BIAS)
+        def is_hopeless(rest: Column) -> Column:
+            # The best bound among the remaining tracks is convex in the user's length. It is known
+            # at 0 and at the pivot, and beyond that it rises no faster than the longest vector.
+            shorter = share * rest["potential"] + (1 - share) * rest[BIAS]
+            longer = rest["potential"] + (length - self.pivot) * rest["length"]
+            magnitude = (length + self.pivot) * rest["length"] + F.abs(rest[BIAS]) + F.abs(BIAS)
             bound = F.when(share < 1, shorter).otherwise(longer) + F.col(BIAS) + 1e-9 * magnitude
-            return bound >= F.col("floor")
+            return bound < F.col("floor")
 
-        measured = users.withColumns({"length": norm(FEATURES), "maxima": maxima})
-        reachable = F.explode(F.filter("maxima", may_reach)[BLOCK])
-        return measured.select(*users.columns, reachable.alias(BLOCK))
+        everything = F.lit(len(self.sizes))
+        if len(self.sizes) <= 1:
+            return users.withColumn("depth", everything)
+        first_stop = F.array_min(F.filter(self._stops(), is_hopeless)[BLOCK])
+        measured = users.withColumn("length", norm(FEATURES, self.rank))
+        return measured.select(*users.columns, F.coalesce(first_stop, everything).alias("depth"))
+
+    def _stops(self) -> Column:
+        """A few dozen blocks, each with the maxima of itself and all later blocks."""
+        stops, block = [], 1
+        while block < len(self.sizes):
+            highest = map(max, zip(*self.maxima[block:]))
+            stops.append(F.struct(*map(F.lit, (block, *highest))))
+            block = max(block + 1, math.floor(block * STOP_GROWTH))
+        fields = f"{BLOCK}: int, potential: double, length: double, {BIAS}: double"
+        return F.array(*stops).cast(f"array<struct<{fields}>>")
+
+
+def count_visits(users: DataFrame, start: int = 0) -> dict[int, int]:
+    """For each block from ``start`` on, in order: how many users' ``depth`` includes it."""
+    ending = dict(users.groupBy("depth").count().collect())
+    visits, going_on = {}, sum(n for depth, n in ending.items() if depth > start)
+    for block in range(start, max(ending, default=0)):
+        visits[block] = going_on
+        going_on -= ending.get(block + 1, 0)
+    return visits
+
+
+def visits_to(users: DataFrame, start: int, stop: int) -> DataFrame:
+    """One row per user and block from ``start`` up to ``stop`` or the user's ``depth``."""
+    blocks = F.sequence(F.lit(start), F.least("depth", F.lit(stop)) - 1)
+    return users.where(F.col("depth") > start).withColumn(BLOCK, F.explode(blocks)).drop("depth")

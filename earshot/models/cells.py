@@ -44,7 +44,8 @@ def apply_per_cell(
         is_wanted = len(one) and (len(other) or keep_left)
         return function(one, other).cast(nothing.schema) if is_wanted else nothing
 
-    cells = [side.repartitionById(n_tasks, CELL).groupBy(CELL) for side in (left, right)]
+    # Spark would shuffle a single partition again, so there are always at least two.
+    cells = [side.repartitionById(max(2, n_tasks), CELL).groupBy(CELL) for side in (left, right)]
     return cells[0].cogroup(cells[1]).applyInArrow(run, columns)
 
 

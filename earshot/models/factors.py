@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.columns import BIAS, FEATURES, SCORE, TRACK, USER
-from earshot.functions.vectors import dot
+from earshot.functions.vectors import dot, norm
 from earshot.operators.counts import distinct_users, stack
 from earshot.operators.encoding import NUMBER_OF, Dictionaries, Dictionary
-from earshot.operators.skew import join_lookup
+from earshot.operators.skew import join_lookups
 
 
 class ModelError(ValueError):
@@ -57,16 +57,21 @@ class FactorModel:
             return vectors
         return vectors.join(distinct_users(audience), USER, "left_semi")
 
+    def typical_user_length(self) -> float:
+        """The mean Euclidean length of the user vectors, or 1 if they have none."""
+        return self.users.agg(F.avg(norm(FEATURES, self.rank))).first()[0] or 1.0
+
     def attach_vectors(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that the model knows, with features and bias as ``user`` and ``track``."""
-        users = self.users.select(USER, F.struct(FEATURES, BIAS).alias("user"))
-        tracks = self.tracks.select(TRACK, F.struct(FEATURES, BIAS).alias("track"))
-        return join_lookup(join_lookup(pairs, tracks, TRACK), users, USER)
+        """The pairs that the model knows, with the features and the bias of both sides."""
+        users = self.users.select(USER, FEATURES, BIAS).toDF(USER, "user_features", "user_bias")
+        tracks = self.tracks.select(TRACK, FEATURES, BIAS)
+        tracks = tracks.toDF(TRACK, "track_features", "track_bias")
+        return join_lookups(pairs, {TRACK: tracks, USER: users})
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the ``score`` to the pairs that the model knows, and drop the others."""
-        user, track = F.col("user"), F.col("track")
-        score = dot(user[FEATURES], track[FEATURES]) + user[BIAS] + track[BIAS]
+        product = dot("user_features", "track_features", self.rank)
+        score = product + F.col("user_bias") + F.col("track_bias")
         return self.attach_vectors(pairs).select(*pairs.columns, score.alias(SCORE))
 
     def decoded(self, dictionaries: Dictionaries) -> FactorModel:

@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.columns import PAIR, RECOMMENDATIONS, SCORE, TRACK, USER
 from earshot.defaults import K
-from earshot.models.blocks import best_tracks, count_tracks_ahead
-from earshot.models.catalogue import BLOCK, Catalogue, SortedCatalogue, count_visits
+from earshot.models.blocks import BLOCK, best_tracks, count_tracks_ahead
+from earshot.models.catalogue import Catalogue, SortedCatalogue, count_visits, visits_to
 from earshot.models.factors import FactorModel
 from earshot.operators.counts import has_ids
+from earshot.operators.lists import non_empty
 from earshot.operators.metrics import match_lists
-from earshot.operators.ranking import check_length, number_within, top_within
+from earshot.operators.ranking import check_length, number_within
 from earshot.operators.skew import join_lookup
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import checkpoint, materialize, materialize_all
 
-# Each wave of the search reaches this many times further into the catalogue than the last.
+# Each wave of the search makes at most this many times the visits of all waves before it.
 WAVE_GROWTH = 8
 
+# The most lists of one user that are merged in one group.
+MERGE_FAN = 64
+
 # A user's pairs travel to the blocks in bundles of at most this many.
-TARGETS_PER_VISIT = 128
+TARGETS_PER_VISIT = 32
 
 
 def recommend(
@@ -37,25 +43,31 @@ def recommend(
     ``audience`` limits the users to those in a table, and ``heard`` names pairs to leave out.
 
     All users first search the most promising block. Their k-th best score so far is a floor, and
-    they go on only to the blocks whose bound reaches it. The floors are raised between waves.
+    they go on only while the blocks' bounds reach it. The floors are raised between waves.
     """
     catalogue = SortedCatalogue.of(model)
-    n_blocks = len(catalogue.sizes)
-    if not n_blocks:
-        nothing = F.array().cast(_list_type(catalogue))
-        return model.vectors_of(audience).select(USER, nothing.alias(RECOMMENDATIONS))
+    users = model.vectors_of(audience)
+    if not catalogue.sizes:
+        return users.select(USER, F.array().cast(_list_type(catalogue)).alias(RECOMMENDATIONS))
     exclusions = None if heard is None else _heard_by_block(catalogue, heard)
 
-    newcomers = with_floors(model.vectors_of(audience)).withColumn(BLOCK, F.lit(0))
-    lists = search_blocks(catalogue, newcomers, k, exclusions, n_visits={0: model.n_users})
-    searched = 1
-    while searched < n_blocks:
-        wave = range(searched, searched * WAVE_GROWTH)
-        lists = materialize(lists)
-        seekers = materialize(with_floors(model.vectors_of(None), lists, k))
-        found = search_blocks(catalogue, catalogue.within_reach(seekers, wave), k, exclusions)
-        lists, searched = merge_lists(lists, found, k), wave.stop
-    return lists
+    newcomers = with_floors(users).withColumn(BLOCK, F.lit(0))
+    lists = search_blocks(catalogue, newcomers, {0: model.n_users}, k, exclusions)
+    searched, visits_made = 1, model.n_users
+    while searched < len(catalogue.sizes):
+        lists = checkpoint(lists)
+        seekers = checkpoint(catalogue.with_depth(with_floors(model.vectors_of(None), lists, k)))
+        wanted = count_visits(seekers, searched)
+        totals = accumulate(wanted.values())
+        wave = {b: wanted[b] for b, n in zip(wanted, totals) if n <= WAVE_GROWTH * visits_made}
+        if wave:
+            visits = visits_to(seekers, searched, searched + len(wave))
+            found = search_blocks(catalogue, visits, wave, k, exclusions)
+            searched, visits_made = searched + len(wave), visits_made + sum(wave.values())
+            lists = merge_lists(lists, found, searched, k)
+        if wave == wanted:
+            break
+    return lists.drop(BLOCK)
 
 
 def match_model(
@@ -78,13 +90,15 @@ def rank_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
         number_within(scored, [USER], [F.desc(SCORE), TRACK], "nth")
         .groupBy(USER, F.ceil(F.col("nth") / TARGETS_PER_VISIT).alias("bundle"))
         .agg(F.collect_list(target).alias("targets"), F.min(SCORE).alias("floor"))
-        .join(model.vectors_of(None), USER)
     )
-    visits = catalogue.within_reach(materialize(bundles), range(len(catalogue.sizes)))
+    bundles = checkpoint(catalogue.with_depth(join_lookup(bundles, model.vectors_of(None), USER)))
     target_type = scored.select(target).dtypes[0][1]
-    schema = f"{USER} {dict(scored.dtypes)[USER]}, target {target_type}, ahead bigint"
     counts = catalogue.serve(
-        visits, count_visits(visits), count_tracks_ahead, schema, spread_by=(USER, "bundle")
+        visits_to(bundles, 0, len(catalogue.sizes)),
+        count_visits(bundles),
+        count_tracks_ahead,
+        f"{USER} {dict(scored.dtypes)[USER]}, target {target_type}, ahead bigint",
+        spread_by=(USER, "bundle"),
     )
     per_pair = counts.select(USER, "target.*", "ahead").groupBy(*scored.columns)
     return per_pair.agg((F.sum("ahead") + 1).alias("catalogue_rank"))
@@ -95,44 +109,39 @@ def with_floors(vectors: DataFrame, lists: DataFrame | None = None, k: int = K)
     no_floor = F.lit(float("-inf"))
     if lists is None:
         return vectors.withColumn("floor", no_floor)
-    last_score = F.get(F.col(RECOMMENDATIONS)[SCORE], k - 1)
+    last_score = F.get(RECOMMENDATIONS, k - 1)[SCORE]
     return vectors.join(lists.select(USER, F.coalesce(last_score, no_floor).alias("floor")), USER)
 
 
 def search_blocks(
     catalogue: Catalogue,
     visits: DataFrame,
+    n_visits: Mapping[int, int],
     k: int,
     exclusions: DataFrame | None = None,
-    n_visits: dict[int, int] | None = None,
 ) -> DataFrame:
     """One list per visit: the user's best ``k`` tracks of that block which reach their floor."""
-    user_type, track_type = dict(visits.dtypes)[USER], dict(catalogue.placed.dtypes)[TRACK]
-    if n_visits is None:
-        n_visits = count_visits(visits)
-    if exclusions is None:
-        visits = visits.withColumn("heard", F.lit(None).cast(f"array<{track_type}>"))
-    else:
+    if exclusions is not None:
         visits = visits.join(exclusions, [USER, BLOCK], "left")
-    schema = f"{USER} {user_type}, {RECOMMENDATIONS} {_list_type(catalogue)}"
+    user_type = dict(visits.dtypes)[USER]
+    schema = f"{USER} {user_type}, {BLOCK} int, {RECOMMENDATIONS} {_list_type(catalogue)}"
     return catalogue.serve(visits, n_visits, partial(best_tracks, k=check_length(k)), schema)
 
 
-def merge_lists(lists: DataFrame, found: DataFrame, k: int) -> DataFrame:
-    """Merge any number of further lists per user into each user's best ``k``."""
-    entries = found.select(USER, F.inline(RECOMMENDATIONS))
-    best_found = (
-        top_within(entries, [USER], [F.desc(SCORE), TRACK], k)
-        .groupBy(USER)
-        .agg(F.collect_list(F.struct(TRACK, SCORE)).alias("found"))
-    )
-    merged = _best_first(F.concat(RECOMMENDATIONS, "found"), k)
-    joined = lists.join(best_found, USER, "left")
-    return joined.select(USER, F.coalesce(merged, RECOMMENDATIONS).alias(RECOMMENDATIONS))
+def merge_lists(lists: DataFrame, found: DataFrame, n_blocks: int, k: int) -> DataFrame:
+    """Merge each user's list with those found in further blocks, neighbouring blocks first."""
+    merged = lists.unionByName(non_empty(found))
+    several = F.collect_list(RECOMMENDATIONS)
+    best = F.when(F.size(several) == 1, several[0]).otherwise(_best_first(F.flatten(several), k))
+    while n_blocks > 1:
+        neighbourhood = F.floor(F.col(BLOCK) / MERGE_FAN).cast("int").alias(BLOCK)
+        merged = merged.groupBy(USER, neighbourhood).agg(best.alias(RECOMMENDATIONS))
+        n_blocks = math.ceil(n_blocks / MERGE_FAN)
+    return merged
 
 
 def _list_type(catalogue: Catalogue) -> str:
-    return f"array<struct<{TRACK}: {dict(catalogue.placed.dtypes)[TRACK]}, {SCORE}: double>>"
+    return f"array<struct<{TRACK}: {dict(catalogue.placement().dtypes)[TRACK]}, {SCORE}: double>>"
 
 
 def _best_first(entries: Column, k: int) -> Column:
@@ -142,7 +151,7 @@ def _best_first(entries: Column, k: int) -> Column:
 
 def _heard_by_block(catalogue: Catalogue, heard: DataFrame) -> DataFrame:
     """Each user's heard tracks per block, so that no array is longer than a block."""
-    pairs = heard.where(has_ids()).select(*PAIR).distinct()
-    placed = join_lookup(pairs, catalogue.placed.select(TRACK, BLOCK), TRACK)
-    by_block = placed.groupBy(USER, BLOCK).agg(F.collect_list(TRACK).alias("heard"))
-    return materialize(by_block) if len(catalogue.sizes) > 1 else by_block
+    distinct_pairs = heard.where(has_ids()).select(*PAIR).distinct()
+    pairs, placement = materialize_all(distinct_pairs, catalogue.placement())
+    placed = join_lookup(pairs, placement, TRACK)
+    return materialize(placed.groupBy(USER, BLOCK).agg(F.collect_list(TRACK).alias("heard")))

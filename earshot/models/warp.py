@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 from earshot.columns import BIAS, FEATURES, FREQUENCY, PAIR, TRACK, USER
 from earshot.defaults import SEED
 from earshot.functions.draws import random_vector
-from earshot.functions.vectors import total
 from earshot.models.cells import CELL, apply_per_cell, from_matrix, to_doubles, to_matrix
 from earshot.models.factors import FactorModel
 from earshot.models.ratings import Ratings
 from earshot.session import parallelism
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import checkpoint
 
 MAX_STEPS = 8
 
@@ -50,7 +49,7 @@ MAX_BATCH_PAIRS = 1_024
 SQUARES = "squared_gradients"
 
 _TRAINED_SCHEMA = (
-    f"is_track boolean, id int, weights array<float>, {SQUARES} array<float>, added array<float>"
+    f"is_track boolean, id int, weights array<float>, {SQUARES} array<float>, effort double"
 )
 
 
@@ -103,8 +102,7 @@ def train_epoch(
         trained = apply_per_cell(vectors, pairs, n_cells, train, _TRAINED_SCHEMA, keep_left=True)
         if len(diagonals) > 1:
             trained = _average_copies(trained, settings.rank + 1)
-        squares = F.zip_with(SQUARES, "added", lambda earlier, added: earlier + added)
-        state = materialize(trained.withColumn(SQUARES, squares).drop("added"))
+        state = checkpoint(trained.drop("effort"))
     return _to_model(state, replace(settings, epochs=epoch))
 
 
@@ -195,19 +193,14 @@ def _to_model(state: DataFrame, settings: WarpSettings) -> FactorModel:
 
 
 def _average_copies(trained: DataFrame, width: int) -> DataFrame:
-    """One row per vector, weighting each copy by the squared gradients that it has seen."""
-    effort = F.col("effort")
-    weights = [F.sum(effort * F.col("weights")[i]) / F.sum(effort) for i in range(width)]
-    added = [F.sum(F.col("added")[i]) for i in range(width)]
-    return (
-        trained.withColumn("effort", total(F.col("added")) + 1e-30)
-        .groupBy("is_track", "id")
-        .agg(
-            F.array(*weights).cast("array<float>").alias("weights"),
-            F.first(SQUARES).alias(SQUARES),
-            F.array(*added).cast("array<float>").alias("added"),
-        )
-    )
+    """One row per vector, weighting each copy by the squared gradients that it has just seen."""
+
+    def averaged(name: str) -> Column:
+        means = ", ".join(f"float(sum(effort * {name}[{i}]) / sum(effort))" for i in range(width))
+        return F.expr(f"array({means})").alias(name)
+
+    never_zero = trained.withColumn("effort", F.col("effort") + 1e-30)
+    return never_zero.groupBy("is_track", "id").agg(averaged("weights"), averaged(SQUARES))
 
 
 def _train_cell(
@@ -250,8 +243,8 @@ def _train_cell(
             "is_track": vectors["is_track"],
             "id": vectors["id"],
             "weights": from_matrix(weights.astype(np.float32)),
-            SQUARES: vectors[SQUARES],
-            "added": from_matrix((squares - earlier).astype(np.float32)),
+            SQUARES: from_matrix(squares.astype(np.float32)),
+            "effort": (squares - earlier).sum(axis=1),
         }
     )
 

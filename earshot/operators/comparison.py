@@ -12,6 +12,7 @@ from earshot.columns import RECOMMENDER, USER
 from earshot.defaults import SEED
 from earshot.functions.draws import fast_uniform
 from earshot.operators.counts import tracks_per_user
+from earshot.session import parallelism
 
 # Two values of a metric that are closer than this are a draw.
 DRAW_MARGIN = 1e-12
@@ -64,27 +65,33 @@ def bootstrap_interval(
     independently of the others. Resamples are thus sums that every task computes for its own users,
     and a shuffle carries one row per resample. Sums are exact, so reruns agree to the last digit.
     """
-    value = F.col(metric)
+    # Values are summed as two whole numbers: their first nine decimals, and the next nine.
+    billionths = F.col(metric) * 1e9
+    users = per_user.select(
+        RECOMMENDER,
+        F.xxhash64(RECOMMENDER, USER).alias("key"),
+        F.floor(billionths).alias("whole"),
+        F.floor(billionths % 1 * 1e9).alias("rest"),
+    )
     # Resample 0 holds every user once and gives the mean itself.
     is_original = F.col("resample") == 0
-    weights = (
-        per_user.select(RECOMMENDER, metric, F.xxhash64(RECOMMENDER, USER).alias("key"))
-        .withColumn("units", F.rint(value * 1e9).cast("bigint"))
+    sums = (
+        users.repartition(parallelism(users.sparkSession), "key")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("draw", fast_uniform(seed, "key", "resample"))
         .withColumn("times", F.when(is_original, 1).otherwise(_poisson(F.col("draw"))))
-    )
-    sums = weights.groupBy(RECOMMENDER, "resample").agg(
-        F.sum("times").alias("size"),
-        (F.sum(F.col("times") * F.col("units")) / 1e9).alias("total"),
-        F.sum(F.when(is_original, value.cast("decimal(28,24)"))).cast("double").alias("exact"),
+        .groupBy(RECOMMENDER, "resample")
+        .agg(
+            F.sum("times").alias("size"),
+            F.expr("sum(times * whole) / 1e9 + sum(times * rest) / 1e18").alias("total"),
+        )
     )
     # A resample that drew nobody has no mean and is skipped.
     means = F.when(~is_original, F.try_divide("total", "size"))
     tail = (1 - confidence) / 2
     return sums.groupBy(RECOMMENDER).agg(
         F.max(F.when(is_original, F.col("size"))).alias("n_users"),
-        F.max(F.try_divide("exact", "size")).alias("mean"),
+        F.max(F.when(is_original, F.col("total") / F.col("size"))).alias("mean"),
         F.percentile(means, tail).alias("low"),
         F.percentile(means, 1 - tail).alias("high"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from earshot.columns import FREQUENCY, TRACK, TRACK_NUMBER, USER, USER_NUMBER
 from earshot.operators.counts import has_ids, stack
 from earshot.operators.ranking import number_rows
-from earshot.operators.skew import join_lookup
+from earshot.operators.skew import join_lookup, join_lookups
 from earshot.session import run_together
 from earshot.sources.splits import Splits
 
@@ -69,7 +69,8 @@ def number_unknown_ids(entries: DataFrame, table: DataFrame, key: str) -> Dictio
 
 def in_numbers(counts: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """A play-count table whose id columns hold numbers instead of ids, as model fitting wants."""
-    encoded = dictionaries.users.encode(dictionaries.tracks.encode(counts.where(has_ids())))
+    lookups = {dictionary.key: dictionary.entries for dictionary in dictionaries}
+    encoded = join_lookups(counts.where(has_ids()), lookups, "left")
     return encoded.select(*(F.col(NUMBER_OF.get(c, c)).alias(c) for c in counts.columns))
 
 

@@ -32,23 +32,25 @@ def flatten(lists: DataFrame) -> DataFrame:
 def flatten_distinct(lists: DataFrame) -> DataFrame:
     """Like ``flatten``, without null tracks and later repeats; the other entries keep their rank.
 
-    Repeats are found by sorting each list by track, so no entry is shuffled.
+    Repeats are found by sorting the lists that have any by track, so no entry is shuffled.
     """
     keys = [name for name in lists.columns if name != RECOMMENDATIONS]
-    ranks = F.sequence(F.lit(1), F.size(RECOMMENDATIONS))
-    placed = F.arrays_zip(recommended_ids().alias("id"), ranks.alias(RANK))
-    by_track = non_empty(lists).withColumn("by_track", F.sort_array(placed))
+    ids, length = recommended_ids(), F.size(RECOMMENDATIONS)
+    ranks = F.sequence(F.lit(1), length).alias(RANK)
+    entries = F.arrays_zip(ids.alias("id"), ranks, F.col(RECOMMENDATIONS).alias("entry"))
+    has_repeats = F.size(F.array_distinct(ids)) < length
 
     def is_first(entry: Column, position: Column) -> Column:
-        previous = F.get("by_track", position - 1)
-        return entry["id"].isNotNull() & ~entry["id"].eqNullSafe(previous["id"])
-
-    def with_entry(kept: Column) -> Column:
-        entry = F.element_at(RECOMMENDATIONS, kept[RANK])
-        return F.struct(kept[RANK].alias(RANK), entry.alias("entry"))
-
-    entries = F.transform(F.filter("by_track", is_first), with_entry)
-    return by_track.select(*keys, F.inline(entries)).select(*keys, RANK, "entry.*")
+        return ~entry["id"].eqNullSafe(F.get("by_track", position - 1)["id"])
+
+    kept = F.coalesce(F.filter("by_track", is_first), entries)
+    return (
+        non_empty(lists)
+        .withColumn("by_track", F.when(has_repeats, F.sort_array(entries)))
+        .select(*keys, F.inline(kept))
+        .select(*keys, RANK, "entry.*")
+        .where(F.isnotnull(TRACK))
+    )
 
 
 def coverage(lists: DataFrame, train: DataFrame, k: int = K) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from earshot.columns import FREQUENCY, PAIR, SPLIT, TRACK, USER
 from earshot.operators.counts import has_ids, stack, tracks_per_user, users_per_track
 from earshot.operators.ranking import top_rows
-from earshot.operators.skew import join_lookup
+from earshot.operators.skew import join_lookups
 from earshot.operators.summaries import aggregate_for, sum_or_zero
 from earshot.session import small_table
 from earshot.sources.splits import Splits
@@ -71,10 +71,10 @@ def most_active_users(balance: DataFrame, n: int = 20) -> DataFrame:
 
 def cold_start(train: DataFrame, heldout: Splits) -> DataFrame:
     """The held-out pairs of each split, by whether train knows their user and their track."""
-    rows = stack(heldout).where(has_ids())
-    for key, flag in ((USER, "user_known"), (TRACK, "track_known")):
-        known = train.select(key).distinct().withColumn(flag, F.lit(True))
-        rows = join_lookup(rows, known, key, "left").withColumn(flag, F.col(flag).isNotNull())
+    flags = {USER: "user_known", TRACK: "track_known"}
+    known = {key: train.select(key, F.lit(True).alias(flags[key])).distinct() for key in flags}
+    rows = join_lookups(stack(heldout).where(has_ids()), known, "left")
+    rows = rows.withColumns({flag: F.isnotnull(flag) for flag in flags.values()})
     combinations = small_table(
         rows.sparkSession,
         product(heldout, (True, False), (True, False)),

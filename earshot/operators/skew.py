@@ -8,7 +8,7 @@ keys are measured and salted here.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ from earshot.session import small_table
 SMALL_TABLE_BYTES = 16 << 20
 MIN_HOT_ROWS = 50_000
 
+# Keys are measured on a sample in which a hot key has at least this many rows. The sample only
+# steers the partitioning; every row takes part in the work itself.
+SAMPLED_HOT_ROWS = 500
+
 # A hot key is cut into parts this many times smaller than an average partition.
 PARTS_PER_PARTITION = 8
 
@@ -43,9 +47,11 @@ def hot_keys(
         return None
     spark = rows.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, SAMPLED_HOT_ROWS / MIN_HOT_ROWS)
+    sizes = rows.select(*keys).sample(fraction=share, seed=0).groupBy(*keys).count()
     seen = Observation()
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(PARTS))
-    large = sizes.observe(seen, F.sum(PARTS).alias("rows")).where(F.col(PARTS) > MIN_HOT_ROWS)
+    sizes = sizes.toDF(*keys, PARTS).observe(seen, F.sum(PARTS).alias("rows"))
+    large = sizes.where(F.col(PARTS) > share * MIN_HOT_ROWS)
     largest = large.orderBy(F.desc(PARTS)).limit(2 * partitions).collect()
     if not largest:
         return None
@@ -72,10 +78,27 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     Spark broadcasts a lookup that is under its size threshold. Beyond that, the rows of each hot
     key are spread over several tasks, and that key's lookup rows are copied to each of them.
     """
+    return join_lookups(rows, {key: lookup}, how)
+
+
+def join_lookups(
+    rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` on several keys in turn, measuring all of them before any join runs."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    hot = hot_keys(rows, [key]) if estimated_bytes(lookup) > threshold else None
-    if hot is None:
-        return rows.join(lookup, key, how)
+    joined = rows
+    for key, lookup in lookups.items():
+        hot = hot_keys(rows, [key]) if estimated_bytes(lookup) > threshold else None
+        if hot is None:
+            joined = joined.join(lookup, key, how)
+        else:
+            joined = _join_salted(joined, lookup, key, how, hot)
+    return joined
+
+
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: DataFrame
+) -> DataFrame:
     # Salting by input partition spreads even identical rows, and a retried task repeats it.
     salted = with_parts(rows, hot).withColumn(SALT, F.spark_partition_id() % F.col(PARTS))
     salts = F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1))

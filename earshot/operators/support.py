@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from earshot.columns import FREQUENCY, TRACK, USER
 from earshot.defaults import MIN_SUPPORT
 from earshot.operators.counts import tracks_per_user, users_per_track
-from earshot.operators.skew import join_lookup
+from earshot.operators.skew import join_lookup, join_lookups
 from earshot.operators.summaries import totals_for
 from earshot.session import run_together, small_table
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import materialize, materialize_all
 
 
 def supported_tracks(pairs: DataFrame, min_users: int = MIN_SUPPORT) -> DataFrame:
@@ -37,11 +37,10 @@ def keep_supported(
 
     Support is measured once, so a survivor may fall below the thresholds among the survivors.
     """
-    key_sets = [
+    tracks, users = materialize_all(
         supported_tracks(pairs, min_users).select(TRACK),
         active_users(pairs, min_tracks).select(USER),
-    ]
-    tracks, users = run_together(rows.sparkSession, [partial(materialize, k) for k in key_sets])
+    )
     return _keep_keys(rows, tracks, users)
 
 
@@ -59,9 +58,8 @@ def survivors_by_threshold(pairs: DataFrame, thresholds: Sequence[int]) -> DataF
 
     tracks = users_per_track(pairs).select(TRACK, F.array_max(met("num_users")).alias("by_track"))
     users = tracks_per_user(pairs).select(USER, F.array_max(met("num_tracks")).alias("by_user"))
-    spark = pairs.sparkSession
-    tracks, users = run_together(spark, [partial(materialize, t) for t in (tracks, users)])
-    graded = join_lookup(join_lookup(pairs, tracks, TRACK), users, USER)
+    tracks, users = materialize_all(tracks, users)
+    graded = join_lookups(pairs, {TRACK: tracks, USER: users})
 
     grades = ["by_track", "by_user"]
     is_user, is_track = F.grouping(USER) == 0, F.grouping(TRACK) == 0
@@ -79,7 +77,8 @@ def survivors_by_threshold(pairs: DataFrame, thresholds: Sequence[int]) -> DataF
         .withColumn("min_users", F.explode(met("best_by_track")))
         .withColumn("min_tracks", F.explode(met("best_by_user")))
     )
-    grid = small_table(spark, product(levels, levels), "min_users int, min_tracks int")
+    schema = "min_users int, min_tracks int"
+    grid = small_table(pairs.sparkSession, product(levels, levels), schema)
     return totals_for(grid, spread, *counts)
 
 
@@ -123,5 +122,4 @@ def support_core(
 
 
 def _keep_keys(rows: DataFrame, tracks: DataFrame, users: DataFrame) -> DataFrame:
-    of_tracks = join_lookup(rows, tracks, TRACK, "left_semi")
-    return join_lookup(of_tracks, users, USER, "left_semi").select(*rows.columns)
+    return join_lookups(rows, {TRACK: tracks, USER: users}, "left_semi").select(*rows.columns)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,11 @@ from pyspark.sql import functions as F
 from earshot.columns import RANK, SCORE, TRACK, USER
 from earshot.defaults import BETA, BETAS, MIN_SUPPORT, K
 from earshot.operators import counts, lists, metrics, popularity, support
-from earshot.session import run_together, small_table
+from earshot.session import small_table
 from earshot.sources.lists import write_lists
 from earshot.sources.logs import read_interactions, read_log
 from earshot.sources.reports import as_records, write_report
-from earshot.sources.scratch import materialize, output_folder
+from earshot.sources.scratch import materialize, materialize_all, output_folder
 from earshot.sources.splits import read_split, read_splits
 
 
@@ -114,9 +113,7 @@ def popularity_from_raw_logs(
 ) -> DataFrame:
     """Publish the chart of the filtered training log to all users, and score it on the test log."""
     logs = [read_interactions(spark, folder, size), read_log(spark, folder, "test")]
-    history, test = run_together(
-        spark, [partial(materialize, counts.tally_listens(log)) for log in logs]
-    )
+    history, test = materialize_all(*map(counts.tally_listens, logs))
     pairs = history.where(counts.has_ids())
     kept = support.keep_supported(pairs, pairs, min_users, min_tracks)
     chart = materialize(popularity.fit_chart(kept, beta, k))

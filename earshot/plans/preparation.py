@@ -42,7 +42,7 @@ def prepare_splits(
     output = output_folder(spark, output, "prepare_splits")
     tally = materialize(counts.tally_listens(log))
     pairs = tally.where(counts.has_ids())
-    kept = support.keep_supported(pairs, pairs, min_users, min_tracks)
+    kept = materialize(support.keep_supported(pairs, pairs, min_users, min_tracks))
     splits = sampling.split_by_chance(
         sampling.sample_users(kept, user_share, seed), train_share, seed
     )

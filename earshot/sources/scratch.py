@@ -12,10 +12,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.session import run_together
 from earshot.sources import files
 
 logger = logging.getLogger(__name__)
@@ -51,6 +53,11 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent DataFrames side by side."""
+    return run_together(frames[0].sparkSession, [partial(materialize, frame) for frame in frames])
+
+
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and count the rows while they are written."""
     written = Observation()
@@ -58,6 +65,18 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Store a DataFrame as a reliable checkpoint.
+
+    For rows of arrays this is several times faster than Parquet, but it gives Spark no true size
+    and no column pruning.
+    """
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give the block a scratch folder of its own, and free that folder when the block ends."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.columns import FREQUENCY, LISTENED_AT, PAIR, TRACK, USER
 from earshot.defaults import MIN_SUPPORT
-from earshot.operators.skew import join_lookup
+from earshot.operators.skew import join_lookups
 from earshot.session import run_together
 from earshot.sources.logs import check_size
 from earshot.sources.scratch import materialize
@@ -65,7 +65,7 @@ def stream_supported_counts(
         both = changed.unionByName(waiting.read(before=batch))
         candidates = materialize(both.groupBy(*PAIR).agg(F.max(FREQUENCY).alias(FREQUENCY)))
         users, tracks = run_together(spark, [partial(qualify, k, candidates, batch) for k in PAIR])
-        flagged = join_lookup(join_lookup(candidates, users, USER, "left"), tracks, TRACK, "left")
+        flagged = join_lookups(candidates, {USER: users, TRACK: tracks}, "left")
         passes = F.isnotnull(f"{USER}_qualifies") & F.isnotnull(f"{TRACK}_qualifies")
         passed, held = (flagged.where(p).select(*candidates.columns) for p in (passes, ~passes))
         run_together(

@@ -58,7 +58,8 @@ def as_if_large(spark, monkeypatch):
         (sketches, "SUMMARY_BATCH_ROWS", 100),
         (catalogue, "BLOCK_TRACKS", 64),
         (catalogue, "MAX_CELL_VISITS", 16),
-        (search, "WAVE_GROWTH", 3),
+        (search, "WAVE_GROWTH", 1),
+        (search, "MERGE_FAN", 3),
         (search, "TARGETS_PER_VISIT", 4),
         (least_squares, "MAX_CELL_PAIRS", 100),
         (als, "MAX_BLOCK_PAIRS", 100),

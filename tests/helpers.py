@@ -1,15 +1,37 @@
-"""Reading tables with DuckDB, and comparing results."""
+"""Reading tables with DuckDB, comparing results, and stopping jobs half-way."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from earshot.sources import files
 from tests.made_up import SCHEMAS
 
 
+class Stop(Exception):
+    """A made-up crash."""
+
+
+@contextmanager
+def stopping_before(marker, expected=Stop):
+    """Makes the job in the block crash just before it writes a marker with this in its path."""
+    write = files.write_json
+
+    def write_or_stop(spark, path, content):
+        if marker in path:
+            raise Stop(f"stopped before {marker}")
+        write(spark, path, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(expected, match="stopped before"):
+        patch.setattr(files, "write_json", write_or_stop)
+        yield
+
+
 def connect(folder):
     """An in-process DuckDB with a view for each table of a folder."""
     database = duckdb.connect()

@@ -30,7 +30,8 @@ SCHEMAS = {
 
 # Ids that differ only in case, padding or Unicode form, and two that sort differently in UTF-8
 # and UTF-16.
-STRANGE_TRACKS = ["", " ", "a", "A", "a ", "null", "é", "é", "￮", "\U0001f3b5"]
+STRANGE_TRACKS = ["", " ", "a", "A", "a ", "null", "\xe9", "e\N{COMBINING ACUTE ACCENT}"]
+STRANGE_TRACKS += ["\N{HALFWIDTH WHITE CIRCLE}", "\N{MUSICAL NOTE}"]
 TRACKS = [*STRANGE_TRACKS, "x" * 2000, *(f"t{number}" for number in range(300))]
 USERS = [-7, 0, 2**31, 2**63 - 1, *range(5, 500, 15)]
 RADIO, HIT = USERS[2], TRACKS[0]
