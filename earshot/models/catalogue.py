@@ -24,7 +24,7 @@ BLOCK_TRACKS = 32_768
 MAX_BLOCKS = 65_536
 
 # The least and most scores that one task computes, and the most visits that a cell holds.
-MIN_TASK_SCORES = 4e6
+MIN_TASK_SCORES = 2e7
 MAX_TASK_SCORES = 5e8
 MAX_CELL_VISITS = 20_000
 

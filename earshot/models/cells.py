@@ -53,14 +53,26 @@ def to_doubles(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.array(column, dtype=np.float64)
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors, as the rows of a matrix of doubles."""
-    values = to_doubles(pc.list_flatten(column))
-    return values.reshape(len(column), len(values) // len(column))
+def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """A non-empty column of equally long vectors, packed or not, as the rows of a matrix."""
+    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+        values = np.frombuffer(b"".join(np.asarray(column)), np.float32)
+    else:
+        values = pc.list_flatten(column)
+    return np.asarray(values, dtype).reshape(len(column), len(values) // len(column))
 
 
-def from_matrix(matrix: np.ndarray) -> pa.ListArray:
-    return to_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
+def from_matrix(matrix: np.ndarray, packed: bool = False) -> pa.Array:
+    """The rows of a matrix as a column of arrays.
+
+    ``packed`` gives the bytes of their single-precision values instead. Spark cannot compute with
+    those, but it hands them from one task to the next without converting value by value.
+    """
+    if not packed:
+        return to_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
+    content = pa.py_buffer(np.ascontiguousarray(matrix, np.float32))
+    rows = pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, content])
+    return rows.cast(pa.binary())
 
 
 def to_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.defaults import K
-from earshot.models import search, warp
+from earshot.models import warp
 from earshot.models.factors import FactorModel
 from earshot.models.ratings import Ratings
 from earshot.models.warp import WarpSettings
@@ -19,7 +19,7 @@ from earshot.session import run_together, small_table
 from earshot.sources import files
 from earshot.sources.models import load_model, save_model
 from earshot.sources.progress import Progress
-from earshot.sources.reports import as_records, write_report
+from earshot.sources.reports import write_report
 from earshot.sources.scratch import output_folder
 from earshot.sources.splits import read_splits
 
@@ -103,8 +103,7 @@ def tune_warp_epochs(
         return seconds
 
     def validate(epoch: int) -> dict:
-        matches = search.match_model(model_after(epoch), splits["val"], k)
-        return {"epoch": epoch, **as_records(metrics.mean_metrics(matches, k))[0]}
+        return {"epoch": epoch, **training.measure(model_after(epoch), splits["val"], k)}
 
     seconds = [progress.once(f"train_{epoch}", partial(train, epoch)) for epoch in epochs]
     scores = run_together(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from earshot.columns import FEATURES, PAIR, RANK, SCORE, TRACK, USER
 from earshot.defaults import BETA, K
-from earshot.models.als import AlsSettings
-from earshot.models.least_squares import Side, gram_matrix
+from earshot.models.als import AlsSettings, equations_against
+from earshot.models.least_squares import Side
 from earshot.operators import popularity
 from earshot.operators.counts import distinct_users, has_ids, restrict_to_users
 from earshot.sources.logs import check_size
@@ -78,14 +78,14 @@ def stream_user_vectors(
     columns = f"{USER} bigint, num_plays bigint, num_tracks bigint, {FEATURES} array<double>"
     vectors = job.table("user_vectors", columns, [USER])
     tracks, rank = load_track_vectors(spark, model or folder)
-    gram = gram_matrix(tracks, rank)
+    equations = equations_against(tracks, [AlsSettings(rank, reg, alpha)])
 
     def apply(changed: DataFrame, batch: int) -> None:
         plays.upsert(changed, batch)
         histories, n_pairs = materialize_counted(
             restrict_to_users(plays.read(), distinct_users(changed))
         )
-        solved = Side.of(histories, USER, n_pairs).solve(tracks, gram, reg, alpha)
+        solved = Side.of(histories, USER, n_pairs, rank).solve(tracks, equations)
         renamed = solved.withColumnsRenamed({"plays": "num_plays", "n_pairs": "num_tracks"})
         vectors.upsert(renamed, batch)
 

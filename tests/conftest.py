@@ -61,8 +61,8 @@ def as_if_large(spark, monkeypatch):
         (search, "WAVE_GROWTH", 1),
         (search, "MERGE_FAN", 3),
         (search, "TARGETS_PER_VISIT", 4),
-        (least_squares, "MAX_CELL_PAIRS", 100),
-        (als, "MAX_BLOCK_PAIRS", 100),
+        (least_squares, "MAX_CELL_VALUES", 8_000),
+        (als, "MAX_BLOCK_PAIRS", 200),
     ]
     for module, name, value in limits:
         monkeypatch.setattr(module, name, value)

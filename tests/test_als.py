@@ -3,9 +3,11 @@
 import pytest
 
 from earshot.models import als
+from earshot.models.ratings import Ratings
 from earshot.plans import als as jobs
 from earshot.sources.models import load_model
 from earshot.sources.reports import read_report
+from earshot.sources.splits import read_splits
 from tests import brute_force
 from tests.helpers import assert_close_vectors, rows, stopping_before
 
@@ -30,11 +32,27 @@ def test_fit_ends_with_optimal_users_and_is_saved(spark, awkward, tmp_path):
     assert read_report(spark, tmp_path, "fit_als")["fit_seconds"] > 0
 
 
-def test_fit_with_an_oversized_key_ends_with_optimal_tracks(spark, awkward, as_if_large):
+def test_a_hot_user_is_fitted_across_tasks(spark, awkward, as_if_large, monkeypatch):
+    monkeypatch.delattr(als, "ALS")
     settings = als.AlsSettings(rank=4, reg=0.5, alpha=5, iterations=2)
     users, tracks = sides_of(jobs.fit_als(spark, awkward, settings=settings))
-    plays = brute_force.flipped(brute_force.play_counts(awkward, "train"))
-    assert_close_vectors(tracks, brute_force.best_vectors(plays, users, reg=0.5, alpha=5), 1e-3)
+    train = brute_force.play_counts(awkward, "train")
+    assert_close_vectors(users, brute_force.best_vectors(train, tracks, reg=0.5, alpha=5), 1e-3)
+
+
+def test_high_ranks_fit_together_as_well_as_alone_in_spark_ml(spark, awkward, monkeypatch):
+    def loss(model):
+        alphas, reg = [model.settings["alpha"]], model.settings["reg"]
+        return als.loss(model, ratings.pairs, alphas, reg).first().total_loss
+
+    ratings = Ratings.of(read_splits(spark, awkward))
+    grid = [als.AlsSettings(50, reg, alpha, iterations=4) for reg, alpha in [(0.1, 1), (1, 10)]]
+    assert als.into_batches(grid) == [grid]
+    together = [loss(model) for model in als.fit_together(ratings, grid)]
+    assert together[1] == pytest.approx(loss(als.fit(ratings, grid[1])))
+
+    monkeypatch.setattr(als, "HIGH_RANK", 51)
+    assert together == pytest.approx([loss(als.fit(ratings, each)) for each in grid], rel=0.03)
 
 
 @pytest.mark.parametrize("split_hot_users", [False, True])
