@@ -1,11 +1,12 @@
-"""Nearly exact top lists at a fraction of the cost, by searching only promising clusters.
+"""Nearly exact top lists for catalogues that are too costly to search exactly.
 
-Tracks are clustered, and each block of a cluster is summarised by the mean and variance of its
-vectors. These give a user's mean score in the block and its spread. A user searches their most
-promising block, and then every block whose mean lies within ``reach`` spreads of their k-th score.
+The exact search skips tracks with short vectors, so it slows down when many tracks are equally
+long. A panel of users is ranked exactly first, which shows whether that is the case.
 
-No fixed reach suits all models, so it is calibrated: a panel of users is ranked exactly, and the
-reach is the least that would have found the wanted share of the panel's true lists.
+If so, tracks are clustered, and each block of a cluster is summarised by the mean and variance of
+its vectors. These give a user's mean score in the block and its spread. A user searches their most
+promising block, and then every block whose mean lies within ``reach`` spreads of their k-th score.
+No fixed reach suits all models, so it is the least that finds enough of the panel's lists.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,16 @@ from earshot.columns import BIAS, FEATURES, RECOMMENDATIONS, SCORE, TRACK, USER
 from earshot.defaults import SEED, K
 from earshot.functions.draws import fast_uniform
 from earshot.models.blocks import BLOCK
-from earshot.models.catalogue import Catalogue, count_blocks, pack_blocks
+from earshot.models.catalogue import Catalogue, SortedCatalogue, count_blocks, pack_blocks
 from earshot.models.cells import to_doubles, to_lists, to_matrix
 from earshot.models.factors import FactorModel
 from earshot.models.search import merge_lists, recommend, search_blocks, with_floors
-from earshot.session import run_together, small_table
+from earshot.session import small_table
 from earshot.sources.scratch import checkpoint
 
+# The exact search is the cheaper one while a user visits no more than this many of its blocks.
+CHEAP_DEPTH = 3
+
 MAX_CLUSTERS = 4_096
 
 # The centres are learnt from about this many tracks per cluster; all tracks are then assigned.
@@ -55,34 +60,33 @@ def recommend_approximately(
 ) -> DataFrame:
     """Full-length lists with true scores that hold about ``recall`` of the exact lists' tracks.
 
-    No user of the calibration panel finds less than ``least_recall`` of their own exact list.
+    No user of the panel finds less than ``least_recall`` of their own exact list. Where the exact
+    search is the cheaper one, the lists are exact.
     """
+    by_potential = SortedCatalogue.of(model)
+    exact_search = partial(recommend, k=k, catalogue=by_potential)
     cluster_size = max(4 * k, 8 * math.sqrt(model.n_tracks))
     n_clusters = min(MAX_CLUSTERS, int(model.n_tracks / cluster_size))
-    if n_clusters < 2 or not model.n_users:
-        return recommend(model, k)
+    if n_clusters < 2 or len(by_potential.sizes) <= CHEAP_DEPTH or not model.n_users:
+        return exact_search(model)
 
-    spark, users = model.users.sparkSession, model.vectors_of(None)
-    (catalogue, summaries), exact_lists = run_together(
-        spark, [partial(_cluster, model, n_clusters, seed), partial(_rank_panel, model, k, seed)]
-    )
+    members = model.vectors_of(None).orderBy(fast_uniform(seed, USER), USER).limit(PANEL_USERS)
+    panel = replace(model, users=checkpoint(members), n_users=min(model.n_users, PANEL_USERS))
+    panel_lists = checkpoint(exact_search(panel))
+    depths = by_potential.with_depth(with_floors(panel.users, panel_lists, k))
+    if depths.agg(F.avg("depth")).first()[0] <= CHEAP_DEPTH:
+        return exact_search(model)
 
-    def search(visits: DataFrame) -> DataFrame:
-        return search_blocks(catalogue, visits, dict(visits.groupBy(BLOCK).count().collect()), k)
+    spare = _Spare(int((1 - recall) * k * panel.n_users), int((1 - least_recall) * k))
+    catalogue, summaries = _cluster(model, n_clusters, seed)
+    return _search_clusters(model.vectors_of(None), catalogue, summaries, k, panel_lists, spare)
 
-    first_visits = _route(with_floors(users), lambda some: summaries.best_block(some, k))
-    lists = checkpoint(search(first_visits))
-    searched = first_visits.drop("floor").withColumnRenamed(BLOCK, "searched")
-    seekers = checkpoint(with_floors(searched, lists, k))
 
-    reach = _calibrate(
-        summaries,
-        _missed_blocks(exact_lists, seekers, catalogue),
-        spare=int((1 - recall) * k * min(model.n_users, PANEL_USERS)),
-        spare_per_user=int((1 - least_recall) * k),
-    )
-    visits = _route(seekers, lambda some: summaries.distances(some) <= reach)
-    return merge_lists(lists, search(visits), len(catalogue.sizes), k).drop(BLOCK)
+class _Spare(NamedTuple):
+    """How many entries of the panel's exact lists may be missed."""
+
+    overall: int
+    per_user: int
 
 
 @dataclass(frozen=True)
@@ -156,10 +160,25 @@ def _cluster(model: FactorModel, n_clusters: int, seed: int) -> tuple[Catalogue,
     return Catalogue(blocks, sizes.tolist()), _Summaries(sizes, means, variances)
 
 
-def _rank_panel(model: FactorModel, k: int, seed: int) -> DataFrame:
-    panel = model.users.orderBy(fast_uniform(seed, USER), USER).limit(PANEL_USERS)
-    panel_model = replace(model, users=checkpoint(panel), n_users=min(model.n_users, PANEL_USERS))
-    return checkpoint(recommend(panel_model, k))
+def _search_clusters(
+    users: DataFrame,
+    catalogue: Catalogue,
+    summaries: _Summaries,
+    k: int,
+    panel_lists: DataFrame,
+    spare: _Spare,
+) -> DataFrame:
+    def search(visits: DataFrame) -> DataFrame:
+        return search_blocks(catalogue, visits, dict(visits.groupBy(BLOCK).count().collect()), k)
+
+    first_visits = _route(with_floors(users), lambda some: summaries.best_block(some, k))
+    lists = checkpoint(search(first_visits))
+    searched = first_visits.drop("floor").withColumnRenamed(BLOCK, "searched")
+    seekers = checkpoint(with_floors(searched, lists, k))
+
+    reach = _calibrate(summaries, _missed_blocks(panel_lists, seekers, catalogue), spare)
+    visits = _route(seekers, lambda some: summaries.distances(some) <= reach)
+    return merge_lists(lists, search(visits), len(catalogue.sizes), k).drop(BLOCK)
 
 
 def _route(users: DataFrame, choose: Callable[[pa.Table], np.ndarray]) -> DataFrame:
@@ -188,11 +207,11 @@ def _missed_blocks(exact_lists: DataFrame, seekers: DataFrame, catalogue: Catalo
     return missed.groupBy(*seekers.columns).agg(F.collect_list(BLOCK).alias("missed")).toArrow()
 
 
-def _calibrate(summaries: _Summaries, panel: pa.Table, spare: int, spare_per_user: int) -> float:
+def _calibrate(summaries: _Summaries, panel: pa.Table, spare: _Spare) -> float:
     """The least reach that misses no more than the spare entries, overall and for any user."""
     reach, needed = -np.inf, []
     for position, missed in enumerate(panel["missed"].to_pylist()):
         furthest_first = -np.sort(-summaries.distances(panel.slice(position, 1))[0, missed])
-        reach = furthest_first[spare_per_user:].max(initial=reach)
+        reach = furthest_first[spare.per_user :].max(initial=reach)
         needed.extend(furthest_first)
-    return max([reach, *sorted(needed, reverse=True)[spare : spare + 1]])
+    return max([reach, *sorted(needed, reverse=True)[spare.overall : spare.overall + 1]])

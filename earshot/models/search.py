@@ -37,15 +37,17 @@ def recommend(
     k: int = K,
     audience: DataFrame | None = None,
     heard: DataFrame | None = None,
+    catalogue: SortedCatalogue | None = None,
 ) -> DataFrame:
     """Each user's ``k`` best tracks with their scores, ties by ascending id; one row per user.
 
-    ``audience`` limits the users to those in a table, and ``heard`` names pairs to leave out.
+    ``audience`` limits the users to those in a table, and ``heard`` names pairs to leave out. Pass
+    the model's ``catalogue`` if it has been built before.
 
     All users first search the most promising block. Their k-th best score so far is a floor, and
     they go on only while the blocks' bounds reach it. The floors are raised between waves.
     """
-    catalogue = SortedCatalogue.of(model)
+    catalogue = catalogue or SortedCatalogue.of(model)
     users = model.vectors_of(audience)
     if not catalogue.sizes:
         return users.select(USER, F.array().cast(_list_type(catalogue)).alias(RECOMMENDATIONS))

@@ -48,13 +48,13 @@ def draw_cohort(
     return {**splits, "train": train, "val": restrict_to_users(splits["val"], cohort)}
 
 
-def split_by_chance(counts: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED) -> Splits:
-    """Send each pair to train with chance ``share``, and otherwise to validation.
+def split_by_chance(counts: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+    """Label each pair 'train' with chance ``share``, and otherwise 'val'. Needs no shuffle.
 
     The chance is the same within every user, but a user may end up on one side only.
     """
     in_train = keyed_uniform(seed, "split", *PAIR) < _check_share(share)
-    return {"train": counts.where(in_train), "val": counts.where(~in_train)}
+    return counts.withColumn(SPLIT, _label(in_train))
 
 
 def split_by_share(counts: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
@@ -71,7 +71,16 @@ def split_by_share(counts: DataFrame, share: float = TRAIN_SHARE, seed: int = SE
     drawn = counts.withColumn("_draw", keyed_uniform(seed, "split", *PAIR))
     shuffled = number_within(drawn, [USER], ["_draw", TRACK], "_place")
     in_train = quota(F.col("_place")) > quota(F.col("_place") - 1)
-    return shuffled.select(*counts.columns, F.when(in_train, "train").otherwise("val").alias(SPLIT))
+    return shuffled.select(*counts.columns, _label(in_train).alias(SPLIT))
+
+
+def separate(labelled: DataFrame) -> Splits:
+    """The train and validation tables of labelled pairs."""
+    return {name: labelled.where(F.col(SPLIT) == name).drop(SPLIT) for name in ("train", "val")}
+
+
+def _label(in_train: Column) -> Column:
+    return F.when(in_train, "train").otherwise("val")
 
 
 def _check_share(share: float) -> float:

@@ -3,11 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +11,7 @@ from earshot.columns import LISTENED_AT, TRACK, USER
 from earshot.defaults import BETA
 from earshot.functions.dates import utc_month
 from earshot.functions.scores import damped_mean
-from earshot.operators.counts import has_ids, stack
-from earshot.operators.ranking import top_within
+from earshot.operators.counts import has_ids
 from earshot.operators.summaries import sum_or_zero
 
 # HyperLogLog sketches of 2**bits registers have a standard error of 1.04 / sqrt(2**bits):
@@ -27,9 +22,6 @@ TRACK_SKETCH_BITS = 13
 # The sketches of all input partitions meet in this many tasks before they meet in one.
 MERGE_FAN = 64
 
-# Listens that a task gathers before it folds them into its frequent-items summary.
-SUMMARY_BATCH_ROWS = 250_000
-
 
 def monthly_summaries(log: DataFrame) -> DataFrame:
     """Per UTC month ('unknown' without a time): the listens, and sketches of users and tracks."""
@@ -39,8 +31,8 @@ def monthly_summaries(log: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.isnotnull(key), F.xxhash64(key)), PERIOD_SKETCH_BITS)
 
     shares = (
-        log.withColumn("share", F.spark_partition_id() % MERGE_FAN)
-        .groupBy(utc_month(LISTENED_AT).alias("month"), "share")
+        log.withColumn("branch", _merge_branch())
+        .groupBy(utc_month(LISTENED_AT).alias("month"), "branch")
         .agg(
             F.count("*").alias("num_interactions"),
             sketch(USER).alias("users"),
@@ -84,27 +76,39 @@ def estimate_popularity(log: DataFrame, beta: float = BETA) -> DataFrame:
 def heavy_keys(log: DataFrame, share: float = 0.002) -> DataFrame:
     """The tracks and users that hold ``share`` or more of the listens on their side.
 
-    Each task keeps a Misra-Gries summary, and only the summaries are shuffled. Counts are low by
-    at most a quarter of ``share`` of the listens, so no heavy key is missed and none under three
-    quarters of ``share`` is reported.
+    Only frequent-items sketches are shuffled. They are sized so that a count is off by less than a
+    quarter of ``share`` of the listens: no heavy key is missed, and none under half is reported.
     """
-    summarize = partial(_summarize_frequent, capacity=math.ceil(4 / share))
-    sides = {}
-    for side, key in (("track", TRACK), ("user", USER)):
-        ids = log.where(F.isnotnull(key)).select(F.col(key).alias("id"))
-        summaries = ids.mapInArrow(summarize, f"id {dict(ids.dtypes)['id']}, plays bigint")
-        sides[side] = summaries.select(F.col("id").cast("string").alias("entity_id"), "plays")
-    merged = stack(sides, "side").groupBy("side", "entity_id").agg(F.sum("plays").alias("plays"))
-
-    # The row without an id holds the side's total. Only so many others can pass the threshold.
-    threshold = 0.75 * share
-    order = [F.desc("plays"), "entity_id"]
-    leaders = top_within(merged, ["side"], order, 1 + math.floor(1 / threshold))
-    return (
-        leaders.withColumn("total", F.max("plays").over(Window.partitionBy("side")))
-        .where(F.isnotnull("entity_id") & (F.col("plays") >= threshold * F.col("total")))
-        .select("side", "entity_id", F.col("plays").alias("approx_plays"))
+    if not 0 < share <= 1:
+        raise ValueError(f"the share must be above 0 and at most 1, not {share}")
+    tracked = math.ceil(16 / share)
+    entry_type = "struct<entity_id: string, plays: bigint>"
+
+    def summary(side: str, key: str) -> Column:
+        frequent = F.call_function("approx_top_k", key, F.lit(tracked), F.lit(tracked))
+        entries = frequent.cast(f"array<{entry_type}>")
+        named = F.filter(entries, lambda entry: entry["entity_id"].isNotNull())
+        # The entry without an id carries the number of listens on this side.
+        listens = F.struct(F.lit(None), F.count(key)).cast(entry_type)
+        return F.struct(F.lit(side).alias("side"), F.array_append(named, listens).alias("entries"))
+
+    merged = (
+        log.withColumn("branch", _merge_branch())
+        .groupBy("branch")
+        .agg(F.array(summary("track", TRACK), summary("user", USER)).alias("sides"))
+        .select(F.inline("sides"))
+        .select("side", F.inline("entries"))
+        .groupBy("side", "entity_id")
+        .agg(F.sum("plays").alias("approx_plays"))
     )
+    # A side has at most MERGE_FAN * tracked rows here.
+    threshold = 0.75 * share * F.max("approx_plays").over(Window.partitionBy("side"))
+    marked = merged.withColumn("is_heavy", F.col("approx_plays") >= threshold)
+    return marked.where(F.col("is_heavy") & F.isnotnull("entity_id")).drop("is_heavy")
+
+
+def _merge_branch() -> Column:
+    return F.spark_partition_id() % MERGE_FAN
 
 
 def _merge_summaries(summaries: GroupedData) -> DataFrame:
@@ -113,29 +117,3 @@ def _merge_summaries(summaries: GroupedData) -> DataFrame:
         F.hll_union_agg("users").alias("users"),
         F.hll_union_agg("tracks").alias("tracks"),
     )
-
-
-def _summarize_frequent(
-    batches: Iterator[pa.RecordBatch], capacity: int
-) -> Iterator[pa.RecordBatch]:
-    """At most ``capacity`` counted ids of a partition, and its row count under a null id."""
-    pending, n_pending, n_rows = [], 0, 0
-    for batch in batches:
-        pending.append(pa.table({"id": batch["id"], "plays": np.ones(len(batch), np.int64)}))
-        n_pending, n_rows = n_pending + len(batch), n_rows + len(batch)
-        if n_pending >= SUMMARY_BATCH_ROWS:
-            pending, n_pending = [_shrink(pending, capacity)], 0
-    if pending:
-        summary = _shrink(pending, capacity)
-        yield from summary.to_batches()
-        yield pa.record_batch([[None], [n_rows]], schema=summary.schema)
-
-
-def _shrink(tables: list[pa.Table], capacity: int) -> pa.Table:
-    """Add up counts, then lower them all until no more than ``capacity`` stay positive."""
-    by_id = pa.concat_tables(tables).group_by("id", use_threads=False)
-    counts = by_id.aggregate([("plays", "sum")])
-    plays = counts["plays_sum"].to_numpy()
-    if len(plays) > capacity:
-        plays = plays - np.partition(plays, -capacity - 1)[-capacity - 1]
-    return pa.table({"id": counts["id"], "plays": plays}).filter(plays > 0)

@@ -69,7 +69,7 @@ def extend_track_dictionary(
     path = files.join(output_folder(spark, output, "extend_track_dictionary"), "track_dictionary")
     table = UpsertTable(spark, path, f"{TRACK} string, {TRACK_NUMBER} int, is_new boolean")
     listens = read_table(spark, delivery or log_path(folder, "test"), LOG_COLUMNS)
-    if not table.commits():
+    if not table.commits:
         start = encoding.fit_dictionary(read_interactions(spark, folder), TRACK)
         table.replace(start.entries.withColumn("is_new", F.lit(False)), version=0)
     added = encoding.number_unknown_ids(table.read(), listens, TRACK)

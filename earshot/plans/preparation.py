@@ -43,9 +43,8 @@ def prepare_splits(
     tally = materialize(counts.tally_listens(log))
     pairs = tally.where(counts.has_ids())
     kept = materialize(support.keep_supported(pairs, pairs, min_users, min_tracks))
-    splits = sampling.split_by_chance(
-        sampling.sample_users(kept, user_share, seed), train_share, seed
-    )
+    cohort = sampling.sample_users(kept, user_share, seed)
+    splits = sampling.separate(sampling.split_by_chance(cohort, train_share, seed))
 
     stored, shapes = run_together(
         spark,
@@ -184,11 +183,11 @@ def merge_play_counts(
         table.upsert(changes.withColumn("delivery", F.lit(version).cast("bigint")), version, label)
 
     def start() -> None:
-        if not table.commits():
+        if not table.commits:
             commit(interaction_counts(spark, folder).withColumn("action", F.lit("kept")), "start")
 
     _, name = run_together(spark, [start, partial(counts.fingerprint, listens)])
-    if name not in {applied.label for applied in table.commits()}:
+    if name not in {applied.label for applied in table.commits}:
         commit(counts.add_counts(table.read(), counts.count_plays(listens)), name)
 
     is_latest = F.col("delivery") == table.next_version() - 1

@@ -32,6 +32,18 @@ def sample_users_exact(
     return sampling.sample_exactly(users.where(F.col("train_rows") > 0), share, seed)
 
 
+def stratified_split(
+    spark: SparkSession,
+    folder: str,
+    size: str = "all",
+    train_share: float = TRAIN_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Send each pair of each user to train with chance ``train_share``, else to validation."""
+    pairs = count_plays(read_interactions(spark, folder, size))
+    return sampling.split_by_chance(pairs, train_share, seed)
+
+
 def split_exact_share(
     spark: SparkSession,
     folder: str,

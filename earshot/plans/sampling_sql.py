@@ -17,6 +17,11 @@ QUALIFY row_number() OVER (ORDER BY {uniform("model", "user_id")}, user_id)
     <= round_even(count(*) OVER () / 2, 0)
 """
 
+SPLIT_BY_CHANCE = f"""
+SELECT *, if({uniform("split", "user_id", "recording_msid")} < 0.8e0, 'train', 'val') AS split
+FROM {play_counts("interactions_train")}
+"""
+
 EXACT_SHARE_SPLIT = f"""
 SELECT user_id, recording_msid, frequency,
     if(round(place * 0.8) > round((place - 1) * 0.8), 'train', 'val') AS split

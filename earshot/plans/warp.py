@@ -21,7 +21,7 @@ from earshot.sources.models import load_model, save_model
 from earshot.sources.progress import Progress
 from earshot.sources.reports import write_report
 from earshot.sources.scratch import output_folder
-from earshot.sources.splits import read_splits
+from earshot.sources.splits import find_split, read_splits
 
 
 def fit_warp(
@@ -86,8 +86,9 @@ def tune_warp_epochs(
     """
     splits = read_splits(spark, folder, size, ("train", "val"))
     output = output_folder(spark, output, "tune_warp_epochs")
-    fixed = {**settings.describe(), "epochs": None, "folder": str(folder), "size": size, "k": k}
-    progress = Progress(spark, output, "tune_warp_epochs", fixed)
+    fixed = {**settings.describe(), "epochs": None, "k": k}
+    inputs = [find_split(spark, folder, name, size) for name in splits]
+    progress = Progress(spark, output, "tune_warp_epochs", fixed, inputs)
     epochs = range(1, settings.epochs + 1)
     paths = {epoch: files.join(output, "epochs", str(epoch)) for epoch in epochs}
     ratings = cache(partial(Ratings.of, splits))

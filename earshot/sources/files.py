@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     system, location = locate(spark, path)
     encoded = json.dumps(content, indent=2).encode()

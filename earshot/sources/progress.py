@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,11 +18,20 @@ class Progress:
     """Tracks which stages of a job have finished in an output folder.
 
     A stage is marked only after all its writes have returned, so a half-written stage is done
-    again. The folder is tied to the settings it was started with, because stages run with
-    different settings must not be mixed.
+    again. The folder is tied to the settings it was started with, and to the sizes of the
+    ``inputs`` that several stages read, so that stages of different runs are never mixed.
     """
 
-    def __init__(self, spark: SparkSession, output: str, job: str, settings: Mapping[str, Any]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        job: str,
+        settings: Mapping[str, Any],
+        inputs: Sequence[str] = (),
+    ):
+        sizes = {path: files.stored_bytes(spark, path) for path in inputs}
+        settings = {**settings, "input_bytes": sizes}
         self._spark = spark
         self._folder = files.join(output, "progress", job)
         path = files.join(self._folder, "settings.json")
@@ -30,7 +39,7 @@ class Progress:
         if started_with is None:
             files.write_json(spark, path, settings)
         elif started_with != json.loads(json.dumps(settings)):
-            raise ValueError(f"{output} holds a run with other settings: {started_with}")
+            raise ValueError(f"{output} holds a run with other settings or inputs: {started_with}")
 
     def once(self, stage: str, work: Callable[[], Any]) -> Any:
         """Do a stage unless it has finished before. Returns the figures that it gave."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,12 @@ class Commit(NamedTuple):
 class UpsertTable:
     """A table stored as numbered versions, each holding the changed rows or a full snapshot.
 
-    An upsert writes only the changed rows. A version counts once its marker exists, and writing
-    it again replaces it. A single writer that derives version n from ``read(before=n)`` can
-    therefore be stopped and rerun at any point. A table without ``keys`` only gains rows.
+    An upsert writes only the changed rows. A version counts once its marker exists; until then it
+    can be written again, and after that a repeat does nothing. A single writer that derives
+    version n from ``read(before=n)`` can therefore be stopped and rerun at any point. A table
+    without ``keys`` only gains rows.
+
+    Versions are never deleted here. Those before the last but one snapshot are no longer read.
     """
 
     spark: SparkSession
@@ -36,33 +40,30 @@ class UpsertTable:
     schema: str
     keys: Sequence[str] = ()
 
+    @cached_property
     def commits(self) -> list[Commit]:
-        """The finished versions, oldest first."""
+        """The finished versions, oldest first: as found at first use, plus those written since."""
         markers = files.list_names(self.spark, files.join(self.path, "_commits"))
         parts = (marker.split("-", 2) for marker in markers)
         return [Commit(int(version), kind == "snapshot", label) for version, kind, label in parts]
 
     def next_version(self) -> int:
-        return max((commit.version + 1 for commit in self.commits()), default=0)
+        return max((commit.version + 1 for commit in self.commits), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        commits = [c for c in self.commits() if before is None or c.version < before]
+        commits = [c for c in self.commits if before is None or c.version < before]
         if not commits:
             return small_table(self.spark, [], self.schema)
         start = max((c.version for c in commits if c.is_snapshot), default=commits[0].version)
         later = [c.version for c in commits if c.version > start]
-        base = self.written_in(start)
+        base = self.spark.read.schema(self.schema).parquet(self._folder(start))
         return self._overlay(base, self._newest_rows(later)) if later else base
 
-    def written_in(self, version: int) -> DataFrame:
-        """The rows that one version holds."""
-        return self.spark.read.schema(self.schema).parquet(self._folder(version))
-
     def upsert(self, changes: DataFrame, version: int, label: str = "") -> None:
         """Insert rows, replacing those with the same key. ``changes`` has one row per key."""
         if version % VERSIONS_PER_SNAPSHOT:
-            self._write(changes, version, "changes", label)
+            self._write(changes, Commit(version, False, label))
         elif version:
             self.replace(self._overlay(self.read(before=version), changes), version, label)
         else:
@@ -70,12 +71,18 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame, version: int, label: str = "") -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, version, "snapshot", label)
-
-    def _write(self, rows: DataFrame, version: int, kind: str, label: str) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        marker = files.join(self.path, "_commits", f"{version:012d}-{kind}-{label}")
-        files.write_json(self.spark, marker, {})
+        self._write(rows, Commit(version, True, label))
+
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        if self.commits[-1:] == [commit]:
+            return
+        if commit.version < self.next_version():
+            raise ValueError(f"{self.path} is already past version {commit.version}")
+        rows.write.mode("overwrite").parquet(self._folder(commit.version))
+        kind = "snapshot" if commit.is_snapshot else "changes"
+        marker = f"{commit.version:012d}-{kind}-{commit.label}"
+        files.write_json(self.spark, files.join(self.path, "_commits", marker), {})
+        self.commits.append(commit)
 
     def _folder(self, version: int) -> str:
         return files.join(self.path, f"version={version}")

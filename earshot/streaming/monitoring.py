@@ -86,4 +86,4 @@ def stream_list_metrics(
         report.replace(current_report(), batch)
 
     job.run(running_counts(stamp(job.read(folder, "test")), is_new()), apply)
-    return report.read() if report.commits() else current_report()
+    return report.read() if report.commits else current_report()

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from earshot.models import als, catalogue, least_squares, search
-from earshot.operators import popularity, sketches, skew
+from earshot.operators import popularity, skew
 from earshot.session import build_session
 from tests import made_up
 
@@ -55,7 +55,6 @@ def as_if_large(spark, monkeypatch):
         (skew, "SMALL_TABLE_BYTES", -1),
         (skew, "MIN_HOT_ROWS", 10),
         (popularity, "HEAD_MARGIN", 20),
-        (sketches, "SUMMARY_BATCH_ROWS", 100),
         (catalogue, "BLOCK_TRACKS", 64),
         (catalogue, "MAX_CELL_VISITS", 16),
         (search, "WAVE_GROWTH", 1),

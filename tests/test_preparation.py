@@ -95,7 +95,7 @@ def test_exact_sample_takes_a_half_to_the_even_number(spark, n_users, n_drawn):
 
 
 def test_split_by_chance_is_a_fair_partition(many_pairs):
-    train, val = map(rows, sampling.split_by_chance(many_pairs).values())
+    train, val = map(rows, sampling.separate(sampling.split_by_chance(many_pairs)).values())
     assert sorted(train + val) == rows(many_pairs)
     assert_binomial(len(train), len(train + val), 0.8)
 

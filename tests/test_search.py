@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from earshot.models import blocks, catalogue
+from earshot.models import approximate, blocks, catalogue
 from earshot.plans import serving, serving_sql
 from tests import brute_force, made_up
 from tests.helpers import assert_matches_sql, rows
@@ -72,15 +72,19 @@ def write_model(folder, users, tracks):
     return made_up.write_tables(folder, tables)
 
 
-def test_exact_search_skips_most_of_a_long_tailed_catalogue(
-    spark, tmp_path, monkeypatch, scored_pairs
+@pytest.mark.parametrize(
+    ("job", "panel"), [(serving.recommend_factors, 0), (serving.approx_recommend_factors, 10)]
+)
+def test_a_long_tailed_catalogue_is_searched_exactly_and_mostly_skipped(
+    spark, tmp_path, monkeypatch, scored_pairs, job, panel
 ):
     random = np.random.default_rng(1)
     tracks = random.normal(size=(4_000, 8)) * random.lognormal(size=(4_000, 1))
     folder = write_model(tmp_path, random.normal(size=(100, 8)), tracks)
     monkeypatch.setattr(catalogue, "BLOCK_TRACKS", 400)
-    assert_matches_sql(serving.recommend_factors(spark, folder), folder, serving_sql.FACTOR_LISTS)
-    assert sum(scored_pairs) < 0.4 * 100 * 4_000
+    monkeypatch.setattr(approximate, "PANEL_USERS", panel)
+    assert_matches_sql(job(spark, folder), folder, serving_sql.FACTOR_LISTS)
+    assert sum(scored_pairs) < 0.4 * (100 + panel) * 4_000
 
 
 def assert_nearly_exact(found, folder, k):
@@ -108,13 +112,14 @@ def test_approximate_search_holds_beyond_its_panel(
     points = genres[random.integers(8, size=12_300)] + random.normal(size=(12_300, 12))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     folder = write_model(tmp_path, points[:300], points[300:])
-    monkeypatch.setattr("earshot.models.approximate.PANEL_USERS", 100)
+    monkeypatch.setattr(approximate, "PANEL_USERS", 100)
+    monkeypatch.setattr(catalogue, "BLOCK_TRACKS", 2_000)
     assert_nearly_exact(serving.approx_recommend_factors(spark, folder, k=20), folder, 20)
-    _, *searches = scored_pairs
-    assert sum(searches) < 0.5 * 300 * 12_000
+    assert sum(scored_pairs) - 100 * 12_000 < 0.5 * 300 * 12_000
 
 
-def test_approximate_search_copes_with_copies_and_zero_vectors(spark, awkward, as_if_large):
+def test_clusters_cope_with_copies_and_zero_vectors(spark, awkward, as_if_large, monkeypatch):
+    monkeypatch.setattr(approximate, "CHEAP_DEPTH", 0)
     assert_nearly_exact(serving.approx_recommend_factors(spark, awkward, k=10), awkward, 10)
 
 

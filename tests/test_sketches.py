@@ -77,7 +77,7 @@ def test_listeners_of_a_hit(wide_log):
 
 
 @pytest.mark.parametrize("share", [0.002, 0.05])
-def test_heavy_keys(spark, folder, as_if_large, share):
+def test_heavy_keys(spark, folder, share):
     found = profiling.approx_heavy_keys(spark, folder, share=share).collect()
     for side, key in (("track", "recording_msid"), ("user", "user_id")):
         sql = f"SELECT {key}::VARCHAR, count(*) FROM interactions_train WHERE {key} NOT NULL"
@@ -86,9 +86,10 @@ def test_heavy_keys(spark, folder, as_if_large, share):
         reported = {row.entity_id: row.approx_plays for row in found if row.side == side}
         assert {name for name, plays in exact.items() if plays >= heavy} <= reported.keys()
         for name, plays in reported.items():
-            assert heavy * 0.75 <= plays <= exact[name] <= plays + heavy / 4
+            assert exact[name] >= heavy / 2
+            assert abs(plays - exact[name]) <= heavy / 4
 
 
-def test_heavy_keys_survive_many_foldings_of_the_summary(wide_log, as_if_large):
+def test_heavy_keys_among_far_more_keys_than_a_sketch_holds(wide_log):
     found = rows(sketches.heavy_keys(wide_log.coalesce(1)))
     assert found == [("track", "hit", pytest.approx(40_000, abs=60))]

@@ -28,7 +28,13 @@ def test_upserts_replace_by_key_across_snapshots(spark, tmp_path, monkeypatch):
         assert dict(rows(table.read(before=version))) == expected
         expected.update(changes)
         assert rows(table.read()) == sorted(expected.items())
-    assert [commit.version for commit in table.commits() if commit.is_snapshot] == [0, 4]
+    assert [commit.version for commit in table.commits if commit.is_snapshot] == [0, 4]
+
+    reopened, other = replace(table), spark.createDataFrame([(9, "ignored")], table.schema)
+    reopened.upsert(other, version=5)
+    assert rows(reopened.read()) == sorted(expected.items())
+    with pytest.raises(ValueError, match="already past"):
+        reopened.upsert(other, version=0)
 
 
 @pytest.mark.parametrize(
@@ -77,6 +83,15 @@ def test_progress_skips_only_finished_stages(spark, tmp_path):
         progress(betas=(1, 3))
 
 
+def test_progress_refuses_inputs_that_have_changed(spark, tmp_path):
+    table = str(tmp_path / "counts.parquet")
+    made_up.write_file(table, [(1, "a", 1)], made_up.COUNTS)
+    Progress(spark, tmp_path, "job", {}, [table])
+    made_up.write_file(table, [(1, "a", 1), (2, "b", 1)], made_up.COUNTS)
+    with pytest.raises(ValueError, match="or inputs"):
+        Progress(spark, tmp_path, "job", {}, [table])
+
+
 def test_saving_again_leaves_one_model(spark, awkward, tmp_path):
     whole = models.save_model(models.load_model(spark, awkward, handed_over=True), tmp_path)
     part = FactorModel.from_tables(whole.users.where("user_id <= 0"), whole.tracks, {"note": "cut"})
