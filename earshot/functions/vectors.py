@@ -1,5 +1,7 @@
 """Arithmetic on array columns, in double precision. Sums run from left to right."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ from pyspark.sql import functions as F
 MAX_SPELLED_OUT = 128
 
 
+def integer_array(values: Iterable[int]) -> Column:
+    """A constant array of bigint. Unlike ``lit`` it takes one call to the JVM, however long."""
+    return F.expr(f"array({', '.join(f'{value:d}L' for value in values)})")
+
+
 def total(values: Column) -> Column:
     """The sum of an array; 0 for an empty one."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -29,7 +29,7 @@ from earshot.columns import BIAS, FEATURES, RECOMMENDATIONS, SCORE, TRACK, USER
 from earshot.defaults import SEED, K
 from earshot.functions.draws import fast_uniform
 from earshot.models.blocks import BLOCK
-from earshot.models.catalogue import Catalogue, SortedCatalogue, count_blocks, pack_blocks
+from earshot.models.catalogue import Catalogue, SortedCatalogue, count_blocks
 from earshot.models.cells import to_doubles, to_lists, to_matrix
 from earshot.models.factors import FactorModel
 from earshot.models.search import merge_lists, recommend, search_blocks, with_floors
@@ -152,12 +152,11 @@ def _cluster(model: FactorModel, n_clusters: int, seed: int) -> tuple[Catalogue,
 
     vector = array_to_vector(F.array_append(features, F.col(BIAS).cast("double")))
     moments = Summarizer.metrics("count", "mean", "variance").summary(vector)
-    blocks = checkpoint(pack_blocks(placed, moments.alias("moments")))
     sizes = np.zeros(n_blocks, int)
     means, variances = np.zeros((2, n_blocks, model.rank + 1))
-    for number, (size, mean, variance) in blocks.select(BLOCK, "moments").collect():
+    for number, (size, mean, variance) in placed.groupBy(BLOCK).agg(moments).collect():
         sizes[number], means[number], variances[number] = size, mean.toArray(), variance.toArray()
-    return Catalogue(blocks, sizes.tolist()), _Summaries(sizes, means, variances)
+    return Catalogue(placed, sizes.tolist()), _Summaries(sizes, means, variances)
 
 
 def _search_clusters(
@@ -202,7 +201,7 @@ def _missed_blocks(exact_lists: DataFrame, seekers: DataFrame, catalogue: Catalo
     panel = exact_lists.join(seekers, USER)
     # At most k rows for each of PANEL_USERS.
     entries = panel.select(*seekers.columns, F.inline(RECOMMENDATIONS))
-    placed = catalogue.placement().join(F.broadcast(entries), TRACK)
+    placed = catalogue.tracks.select(TRACK, BLOCK).join(F.broadcast(entries), TRACK)
     missed = placed.where((F.col(SCORE) > F.col("floor")) & (F.col(BLOCK) != F.col("searched")))
     return missed.groupBy(*seekers.columns).agg(F.collect_list(BLOCK).alias("missed")).toArrow()
 

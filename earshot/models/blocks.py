@@ -30,11 +30,10 @@ class BlockScores:
     """The scores of some users (rows) for the tracks of a block (columns, in order of id)."""
 
     def __init__(self, visits: pa.Table, block: pa.Table):
-        tracks = block["tracks"][0].values
-        tracks = tracks.take(pc.sort_indices(tracks.field(TRACK)))
-        self.ids = tracks.field(TRACK)
-        self._tracks = to_matrix(tracks.field(FEATURES))
-        self._track_bias = to_doubles(tracks.field(BIAS))
+        tracks = block.sort_by(TRACK)
+        self.ids = tracks[TRACK].combine_chunks()
+        self._tracks = to_matrix(tracks[FEATURES])
+        self._track_bias = to_doubles(tracks[BIAS])
         self._users = to_matrix(visits[FEATURES])
         self._user_bias = to_doubles(visits[BIAS])
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.columns import BIAS, FEATURES, TRACK, USER
-from earshot.functions.vectors import norm
+from earshot.functions.vectors import integer_array, norm
 from earshot.models.blocks import BLOCK
 from earshot.models.cells import CELL, apply_per_cell, count_cells
 from earshot.models.factors import FactorModel
@@ -28,35 +29,30 @@ MIN_TASK_SCORES = 2e7
 MAX_TASK_SCORES = 5e8
 MAX_CELL_VISITS = 20_000
 
+# A block that is needed in more cells than this is spread over several tasks before it is copied.
+MAX_TASK_COPIES = 16
+
 # Moving a visit and its result takes about as long as computing this many scores.
 SCORES_PER_VISIT = 8_000
 
 # Users decide whether to go on at blocks whose numbers grow by this factor.
 STOP_GROWTH = 1.2
 
+_BOUND_TERMS = ("potential", "length", BIAS)
+
 
 def count_blocks(n_tracks: int, of_all: int) -> int:
     """How many blocks some of the catalogue's ``of_all`` tracks fill."""
     return math.ceil(n_tracks / max(BLOCK_TRACKS, of_all / MAX_BLOCKS))
 
 
-def pack_blocks(placed: DataFrame, *summaries: Column) -> DataFrame:
-    """One row per block: its ``tracks`` and the given aggregates."""
-    tracks = F.collect_list(F.struct(TRACK, FEATURES, BIAS))
-    return placed.groupBy(BLOCK).agg(tracks.alias("tracks"), *summaries)
-
-
 @dataclass(frozen=True)
 class Catalogue:
-    """The packed ``blocks``, and the number of tracks in each."""
+    """The track vectors with their ``block``, and the number of tracks in each block."""
 
-    blocks: DataFrame
+    tracks: DataFrame
     sizes: Sequence[int]
 
-    def placement(self) -> DataFrame:
-        """The block of each track."""
-        return self.blocks.select(F.explode(F.col("tracks")[TRACK]).alias(TRACK), BLOCK)
-
     def serve(
         self,
         visits: DataFrame,
@@ -76,19 +72,20 @@ class Catalogue:
             return small_table(spark, [], schema)
         total = sum(work.values())
         n_shares = count_cells(spark, total, MIN_TASK_SCORES, MAX_TASK_SCORES)
-        layout, n_cells = [], 0
-        for block in sorted(work, key=work.get, reverse=True):
+        n_copies = [0] * len(self.sizes)
+        for block in work:
             needed = max(n_shares * work[block] / total, n_visits[block] / MAX_CELL_VISITS)
-            layout.append((block, n_cells, math.ceil(needed)))
-            n_cells += math.ceil(needed)
+            n_copies[block] = math.ceil(needed)
+        copies = integer_array(n_copies)[F.col(BLOCK)].cast("int")
+        first = integer_array(accumulate(n_copies, initial=0))[F.col(BLOCK)].cast("int")
 
-        cells = F.broadcast(small_table(spark, layout, f"{BLOCK} int, first int, copies int"))
-        first, copies = F.col("first"), F.col("copies")
-        chosen = first + F.pmod(F.hash(*spread_by), copies)
-        routed = visits.join(cells, BLOCK).select(*visits.columns, chosen.alias(CELL))
-        every = F.explode(F.sequence(first, first + copies - 1))
-        copied = self.blocks.join(cells, BLOCK).select("tracks", every.alias(CELL))
-        return apply_per_cell(routed, copied, min(n_cells, 2 * n_shares), function, schema)
+        wanted = self.tracks.where(copies > 0).select(TRACK, FEATURES, BIAS, BLOCK)
+        if max(n_copies) > MAX_TASK_COPIES:
+            wanted = wanted.repartition(math.ceil(sum(n_copies) / MAX_TASK_COPIES), TRACK)
+        copied = wanted.withColumn(CELL, F.explode(F.sequence(first, first + copies - 1)))
+        routed = visits.withColumn(CELL, first + F.pmod(F.hash(*spread_by), copies))
+        n_tasks = min(sum(n_copies), 2 * n_shares)
+        return apply_per_cell(routed, copied.drop(BLOCK), n_tasks, function, schema)
 
 
 @dataclass(frozen=True)
@@ -101,30 +98,29 @@ class SortedCatalogue(Catalogue):
 
     rank: int
     pivot: float = 1.0
-    maxima: Sequence[Row] = ()
+    maxima: Sequence[Sequence[float]] = ()
 
     @classmethod
     def of(cls, model: FactorModel) -> SortedCatalogue:
         tracks = model.tracks.select(TRACK, FEATURES, BIAS)
         n_blocks = count_blocks(model.n_tracks, model.n_tracks)
         if n_blocks <= 1:
-            single = pack_blocks(tracks.withColumn(BLOCK, F.lit(0)))
-            return cls(single, [model.n_tracks] * n_blocks, model.rank)
+            return cls(tracks.withColumn(BLOCK, F.lit(0)), [model.n_tracks] * n_blocks, model.rank)
 
         pivot = model.typical_user_length()
-        placed = (
+        placed = checkpoint(
             tracks.withColumn("length", norm(FEATURES, model.rank))
             .withColumn("potential", pivot * F.col("length") + F.col(BIAS))
             .repartitionByRange(n_blocks, F.desc("potential"), TRACK)
             .withColumn(BLOCK, F.spark_partition_id())
         )
-        highest = F.struct(*(F.max(name).alias(name) for name in ("potential", "length", BIAS)))
-        blocks = checkpoint(pack_blocks(placed, F.count("*").alias("n"), highest.alias("highest")))
-        found = {row[BLOCK]: row for row in blocks.drop("tracks").collect()}
-        # An empty range has no row. It gets size 0, and the last block's maxima to stand in.
-        rows = [found.get(block, found[max(found)]) for block in range(max(found) + 1)]
-        sizes = [row["n"] if row[BLOCK] == block else 0 for block, row in enumerate(rows)]
-        return cls(blocks, sizes, model.rank, pivot, [row["highest"] for row in rows])
+        sizes, maxima = [0] * n_blocks, [(-math.inf, 0.0, -math.inf)] * n_blocks
+        per_block = placed.groupBy(BLOCK).agg(F.count("*"), *map(F.max, _BOUND_TERMS))
+        for block, size, *highest in per_block.collect():
+            sizes[block], maxima[block] = size, highest
+        while not sizes[-1]:
+            del sizes[-1], maxima[-1]
+        return cls(placed, sizes, model.rank, pivot, maxima)
 
     def with_depth(self, users: DataFrame) -> DataFrame:
         """Add ``depth``: the number of leading blocks beyond which no score reaches ``floor``."""
@@ -153,8 +149,8 @@ class SortedCatalogue(Catalogue):
             highest = map(max, zip(*self.maxima[block:]))
             stops.append(F.struct(*map(F.lit, (block, *highest))))
             block = max(block + 1, math.floor(block * STOP_GROWTH))
-        fields = f"{BLOCK}: int, potential: double, length: double, {BIAS}: double"
-        return F.array(*stops).cast(f"array<struct<{fields}>>")
+        terms = ", ".join(f"{name}: double" for name in _BOUND_TERMS)
+        return F.array(*stops).cast(f"array<struct<{BLOCK}: int, {terms}>>")
 
 
 def count_visits(users: DataFrame, start: int = 0) -> dict[int, int]:

@@ -143,7 +143,7 @@ def merge_lists(lists: DataFrame, found: DataFrame, n_blocks: int, k: int) -> Da
 
 
 def _list_type(catalogue: Catalogue) -> str:
-    return f"array<struct<{TRACK}: {dict(catalogue.placement().dtypes)[TRACK]}, {SCORE}: double>>"
+    return f"array<struct<{TRACK}: {dict(catalogue.tracks.dtypes)[TRACK]}, {SCORE}: double>>"
 
 
 def _best_first(entries: Column, k: int) -> Column:
@@ -154,6 +154,6 @@ def _best_first(entries: Column, k: int) -> Column:
 def _heard_by_block(catalogue: Catalogue, heard: DataFrame) -> DataFrame:
     """Each user's heard tracks per block, so that no array is longer than a block."""
     distinct_pairs = heard.where(has_ids()).select(*PAIR).distinct()
-    pairs, placement = materialize_all(distinct_pairs, catalogue.placement())
+    pairs, placement = materialize_all(distinct_pairs, catalogue.tracks.select(TRACK, BLOCK))
     placed = join_lookup(pairs, placement, TRACK)
     return materialize(placed.groupBy(USER, BLOCK).agg(F.collect_list(TRACK).alias("heard")))

@@ -19,7 +19,7 @@ def recommended_ids(k: int | None = None) -> Column:
 
 
 def non_empty(lists: DataFrame) -> DataFrame:
-    return lists.where(F.size(RECOMMENDATIONS) > 0)
+    return lists.where(F.size(recommended_ids()) > 0)
 
 
 def flatten(lists: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.columns import RANK
+from earshot.functions.vectors import integer_array
 from earshot.operators.skew import PARTS, hot_keys, with_parts
 from earshot.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def number_rows(rows: DataFrame, order: Order, out: str) -> tuple[DataFrame, int
     part = F.shiftright(out, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(part).count().collect())
     starts = [0, *accumulate(sizes.get(p, 0) for p in range(max(sizes, default=0) + 1))]
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[part]
+    start = integer_array(starts)[part]
     within = F.col(out).bitwiseAND((1 << _ROW_BITS) - 1)
     return stored.withColumn(out, start + within + 1), starts[-1]
 

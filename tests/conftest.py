@@ -15,6 +15,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Makes Spark refuse any join that ends up without a condition.
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, to expose any date that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -57,6 +59,7 @@ def as_if_large(spark, monkeypatch):
         (popularity, "HEAD_MARGIN", 20),
         (catalogue, "BLOCK_TRACKS", 64),
         (catalogue, "MAX_CELL_VISITS", 16),
+        (catalogue, "MAX_TASK_COPIES", 1),
         (search, "WAVE_GROWTH", 1),
         (search, "MERGE_FAN", 3),
         (search, "TARGETS_PER_VISIT", 4),

@@ -1,6 +1,7 @@
 """Reading tables with DuckDB, comparing results, and stopping jobs half-way."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -53,11 +54,16 @@ def rows(frame):
 
 
 def plan_of(frame):
-    """The physical plan after running a DataFrame."""
-    frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_plan_scales(frame):
+    """No join compares all rows, no window spans a whole table, and no Python runs per row."""
+    plan = plan_of(frame)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n(.*(Sort|WindowGroupLimit) .*\n)*.*SinglePartition", plan)
+
+
 def assert_matches_sql(frame, folder, sql):
     """The DataFrame and the statement have the same columns and the same bag of rows."""
     expected = pa.table(connect(folder).sql(sql).arrow())

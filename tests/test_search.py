@@ -18,7 +18,7 @@ vectors = st.lists(st.tuples(st.lists(values, min_size=3, max_size=3), values),
 
 
 def as_tables(users, tracks):
-    """A table of visits, a packed block, and each user's true ranking of the block."""
+    """A table of visits, a block, and each user's true ranking of the block."""
     entries = [dict(recording_msid=str(i), features=f, bias=b) for i, (f, b) in enumerate(tracks)]
     visits = [dict(user_id=i, block=0, features=f, bias=b) for i, (f, b) in enumerate(users)]
 
@@ -30,7 +30,7 @@ def as_tables(users, tracks):
     for user in visits:
         ordered = sorted((-score(user, track), track["recording_msid"]) for track in entries)
         rankings.append([{"recording_msid": name, "score": -value} for value, name in ordered])
-    return pa.Table.from_pylist(visits), pa.table({"tracks": [entries]}), rankings
+    return pa.Table.from_pylist(visits), pa.Table.from_pylist(entries), rankings
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -64,6 +64,14 @@ def scored_pairs(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def even_blocks(spark):
+    """Makes Spark look at every track when it cuts ranges, so that all blocks have one size."""
+    spark.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", "100000")
+    yield
+    spark.conf.unset("spark.sql.execution.rangeExchange.sampleSizePerPartition")
+
+
 def write_model(folder, users, tracks):
     tables = {
         "model_users": [(i, vector, 0.0) for i, vector in enumerate(users.tolist())],
@@ -76,15 +84,21 @@ def write_model(folder, users, tracks):
     ("job", "panel"), [(serving.recommend_factors, 0), (serving.approx_recommend_factors, 10)]
 )
 def test_a_long_tailed_catalogue_is_searched_exactly_and_mostly_skipped(
-    spark, tmp_path, monkeypatch, scored_pairs, job, panel
+    spark, tmp_path, monkeypatch, scored_pairs, even_blocks, job, panel
 ):
     random = np.random.default_rng(1)
     tracks = random.normal(size=(4_000, 8)) * random.lognormal(size=(4_000, 1))
-    folder = write_model(tmp_path, random.normal(size=(100, 8)), tracks)
+    users = random.normal(size=(100, 8))
+    folder = write_model(tmp_path, users, tracks)
     monkeypatch.setattr(catalogue, "BLOCK_TRACKS", 400)
     monkeypatch.setattr(approximate, "PANEL_USERS", panel)
     assert_matches_sql(job(spark, folder), folder, serving_sql.FACTOR_LISTS)
-    assert sum(scored_pairs) < 0.4 * (100 + panel) * 4_000
+    assert sum(scored_pairs) <= 0.4 * (100 + panel) * 4_000
+
+    longest_first = tracks[np.argsort(-np.linalg.norm(tracks, axis=1))]
+    floors = np.sort(users @ longest_first[:400].T)[:, [-100]]
+    bounds = np.outer(*(np.linalg.norm(some, axis=1) for some in (users, longest_first[400::400])))
+    assert scored_pairs[-2:] == [100 * 400, np.count_nonzero(bounds >= floors) * 400]
 
 
 def assert_nearly_exact(found, folder, k):
