@@ -17,6 +17,7 @@ from earshot.session import small_table
 
 # Below these sizes one task handles a table or a key in no time, however skewed it is.
 SMALL_TABLE_BYTES = 16 << 20
+SMALL_TABLE_ROWS = 500_000
 MIN_HOT_ROWS = 50_000
 
 # Keys are measured on a sample in which a hot key has at least this many rows. The sample only
@@ -36,17 +37,19 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def hot_keys(
-    rows: DataFrame, keys: Sequence[str], partitions: int | None = None
+    rows: DataFrame, keys: Sequence[str], partitions: int | None = None, n_rows: int | None = None
 ) -> DataFrame | None:
     """The keys that would fill over half an average shuffle partition, or ``None`` if none would.
 
     The result has the keys and the number of parts to cut each into. By its definition it has
-    fewer than two rows per partition, so it can be broadcast. Null counts as a key.
+    fewer than two rows per partition, so it can be broadcast. Null counts as a key. A small table
+    is not measured; without ``n_rows``, small is judged by Spark's estimate of its bytes.
     """
-    if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
+    is_small = n_rows <= SMALL_TABLE_ROWS if n_rows else estimated_bytes(rows) <= SMALL_TABLE_BYTES
+    if is_small:
         return None
     spark = rows.sparkSession
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions or spark._jconf.numShufflePartitions()
     share = min(1.0, SAMPLED_HOT_ROWS / MIN_HOT_ROWS)
     sizes = rows.select(*keys).sample(fraction=share, seed=0).groupBy(*keys).count()
     seen = Observation()

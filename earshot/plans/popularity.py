@@ -61,8 +61,8 @@ def evaluate_popularity(
     split: str = "val",
 ) -> DataFrame:
     """Score the chart of one damping value on a held-out split."""
-    train, heldout = read_splits(spark, folder, size, ("train", split)).values()
-    matches = metrics.match_chart(popularity.fit_chart(train, beta, k), heldout)
+    splits = read_splits(spark, folder, size, ("train", split))
+    matches = metrics.match_chart(popularity.fit_chart(splits["train"], beta, k), splits[split])
     return metrics.mean_metrics(matches, k).select(F.lit(beta).alias("beta"), "*")
 
 

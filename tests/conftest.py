@@ -55,6 +55,7 @@ def as_if_large(spark, monkeypatch):
     """Lowers every size limit, so that small tables take the paths meant for huge ones."""
     limits = [
         (skew, "SMALL_TABLE_BYTES", -1),
+        (skew, "SMALL_TABLE_ROWS", 0),
         (skew, "MIN_HOT_ROWS", 10),
         (popularity, "HEAD_MARGIN", 20),
         (catalogue, "BLOCK_TRACKS", 64),
