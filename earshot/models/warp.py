@@ -7,8 +7,8 @@ weighted by the plays and by the logarithm of the rank.
 Training is stratified (Gemulla and others, 2011). Users and tracks are hashed into B blocks each,
 which cuts the pairs into a B by B grid and spreads a hot user or track over B cells. The cells on
 one diagonal share no vector, so they train side by side, drawing unheard tracks from their own
-block. On large grids one step takes several diagonals and averages the copies of each vector, so
-an epoch is never more than ``MAX_STEPS`` Spark jobs.
+block. On large grids one step takes several diagonals and adds up their changes to each vector,
+so an epoch never has more than ``MAX_STEPS`` steps.
 """
 
 from __future__ import annotations
@@ -17,19 +17,18 @@ import math
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.columns import BIAS, FEATURES, FREQUENCY, PAIR, TRACK, USER
+from earshot.columns import BIAS, FEATURES, PAIR, TRACK, USER
 from earshot.defaults import SEED
 from earshot.functions.draws import random_vector
-from earshot.models.cells import CELL, apply_per_cell, from_matrix, to_doubles, to_matrix
+from earshot.models.cells import CELL, apply_per_cell
 from earshot.models.factors import FactorModel
 from earshot.models.ratings import Ratings
+from earshot.models.warp_cell import CHANGES_SCHEMA, SQUARES, STATE_SCHEMA, CellTrainer
 from earshot.session import parallelism
-from earshot.sources.scratch import checkpoint
+from earshot.sources.scratch import checkpoint, materialize
 
 MAX_STEPS = 8
 
@@ -41,16 +40,8 @@ MAX_BLOCK_VECTORS = 1_000_000
 # unheard tracks to draw from.
 MIN_BLOCK_TRACKS = 50
 
-# A cell takes at least this many gradient steps, on batches of at most this many pairs.
-MIN_BATCHES = 64
-MAX_BATCH_PAIRS = 1_024
-
-# Adagrad's sums of squared gradients. A saved model carries them, so that training can go on.
-SQUARES = "squared_gradients"
-
-_TRAINED_SCHEMA = (
-    f"is_track boolean, id int, weights array<float>, {SQUARES} array<float>, effort double"
-)
+# The most updates of one vector that the cells of a step may simply add up.
+MAX_SUMMED_UPDATES = 256
 
 
 @dataclass(frozen=True)
@@ -83,26 +74,23 @@ def fit(ratings: Ratings, settings: WarpSettings = WarpSettings()) -> FactorMode
 def train_epoch(
     model: FactorModel | None, ratings: Ratings, settings: WarpSettings, epoch: int
 ) -> FactorModel:
-    """Visit every pair once, continuing from a model on numbered ids or starting afresh.
-
-    All draws are fixed by the seed, the epoch and the cell, so a retried task repeats its result.
-    """
+    """Visit every pair once, continuing from a model on numbered ids or starting afresh."""
     grid = _Grid(settings.blocks or _count_blocks(ratings), settings.seed, epoch)
+    n_tracks = ratings.dictionaries.tracks.size
     state = _fresh_state(ratings, settings) if model is None else _to_state(model)
+    if grid.blocks > MAX_STEPS:
+        state = materialize(state)
     for step, diagonals in enumerate(grid.steps()):
+        entropy = (settings.seed % 2**64, epoch, step)
+        trainer = CellTrainer(settings.learning_rate, settings.max_sampled, n_tracks, entropy)
         pairs = grid.pairs_on(ratings.pairs, diagonals)
-        train = partial(
-            _train_cell,
-            settings=settings,
-            n_tracks=ratings.dictionaries.tracks.size,
-            entropy=(settings.seed % 2**64, epoch, step),
-        )
         vectors = grid.route(state, pairs, diagonals)
-        n_cells = grid.blocks * len(diagonals)
-        trained = apply_per_cell(vectors, pairs, n_cells, train, _TRAINED_SCHEMA, keep_left=True)
-        if len(diagonals) > 1:
-            trained = _average_copies(trained, settings.rank + 1)
-        state = checkpoint(trained.drop("effort"))
+        in_cells = partial(apply_per_cell, vectors, pairs, grid.blocks * len(diagonals))
+        if len(diagonals) == 1:
+            state = checkpoint(in_cells(trainer.new_state, STATE_SCHEMA, keep_left=True))
+        else:
+            changes = in_cells(trainer.changes, CHANGES_SCHEMA)
+            state = materialize(_apply_changes(state, changes, settings.rank + 1))
     return _to_model(state, replace(settings, epochs=epoch))
 
 
@@ -164,7 +152,7 @@ def _count_blocks(ratings: Ratings) -> int:
 
 
 def _fresh_state(ratings: Ratings, settings: WarpSettings) -> DataFrame:
-    """One row per vector. The last weight is a track's bias, and for a user the constant 1."""
+    """Small random features and no bias for each user and track that has a pair."""
     ends = [F.struct(F.lit(key == TRACK).alias("is_track"), F.col(key).alias("id")) for key in PAIR]
     features = random_vector(settings.seed, settings.rank, 1 / settings.rank, "is_track", "id")
     weights = F.array_append(features, (~F.col("is_track")).cast("double"))
@@ -192,88 +180,25 @@ def _to_model(state: DataFrame, settings: WarpSettings) -> FactorModel:
     return FactorModel.from_tables(users, tracks, settings.describe())
 
 
-def _average_copies(trained: DataFrame, width: int) -> DataFrame:
-    """One row per vector, weighting each copy by the squared gradients that it has just seen."""
-
-    def averaged(name: str) -> Column:
-        means = ", ".join(f"float(sum(effort * {name}[{i}]) / sum(effort))" for i in range(width))
-        return F.expr(f"array({means})").alias(name)
-
-    never_zero = trained.withColumn("effort", F.col("effort") + 1e-30)
-    return never_zero.groupBy("is_track", "id").agg(averaged("weights"), averaged(SQUARES))
-
-
-def _train_cell(
-    vectors: pa.Table,
-    pairs: pa.Table,
-    settings: WarpSettings,
-    n_tracks: int,
-    entropy: tuple[int, ...],
-) -> pa.Table:
-    """One pass over a cell's pairs in random order. Returns all of the cell's vectors."""
-    random = np.random.default_rng([*entropy, vectors[CELL][0].as_py()])
-    vectors = vectors.sort_by([("is_track", "ascending"), ("id", "ascending")])
-    ids, n_users = np.asarray(vectors["id"]), np.count_nonzero(~np.asarray(vectors["is_track"]))
-    weights, earlier = to_matrix(vectors["weights"]), to_matrix(vectors[SQUARES])
-    squares = earlier.copy()
-
-    if len(pairs):
-        users = np.searchsorted(ids[:n_users], pairs[USER])
-        tracks = np.searchsorted(ids[n_users:], pairs[TRACK]) + n_users
-        plays = to_doubles(pairs[FREQUENCY])
-        heard, in_order = np.unique(users * len(ids) + tracks, return_index=True)
-        n_batches = min(len(pairs), max(MIN_BATCHES, math.ceil(len(pairs) / MAX_BATCH_PAIRS)))
-        for batch in np.array_split(random.permutation(in_order), n_batches):
-            drawn = random.integers(n_users, len(ids), (len(batch), settings.max_sampled))
-            codes = users[batch, None] * len(ids) + drawn
-            unheard = heard.take(np.searchsorted(heard, codes), mode="clip") != codes
-            rows, rivals, n_draws = _find_violations(
-                weights, users[batch], tracks[batch], drawn, unheard
-            )
-            violated = batch[rows]
-            loss = plays[violated] * np.log1p((n_tracks - 1) // n_draws)
-            touched, sums, square_sums = _gradients(
-                weights, users[violated], tracks[violated], rivals, loss
-            )
-            squares[touched] += square_sums
-            weights[touched] -= settings.learning_rate * sums / np.sqrt(squares[touched])
-
-    return pa.table(
-        {
-            "is_track": vectors["is_track"],
-            "id": vectors["id"],
-            "weights": from_matrix(weights.astype(np.float32)),
-            SQUARES: from_matrix(squares.astype(np.float32)),
-            "effort": (squares - earlier).sum(axis=1),
-        }
-    )
+def _apply_changes(state: DataFrame, changes: DataFrame, width: int) -> DataFrame:
+    """Add up the cells' changes to each vector, as one Adagrad step on all their gradients.
+
+    A hit track settles within every cell, so the sum of its changes would overshoot. Beyond
+    ``MAX_SUMMED_UPDATES`` the sum is therefore scaled down, at most to the mean of the cells.
+    """
 
+    def each_weight(formula: str) -> Column:
+        terms = (f"float({formula.format(i=i)})" for i in range(width))
+        return F.expr(f"array({', '.join(terms)})")
 
-def _find_violations(
-    weights: np.ndarray,
-    users: np.ndarray,
-    tracks: np.ndarray,
-    drawn: np.ndarray,
-    unheard: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs with a violating draw, that draw's track, and the unheard draws it took."""
-    tastes = weights[users]
-    margin = (tastes * weights[tracks]).sum(axis=1, keepdims=True) - 1
-    violates = unheard & (np.einsum("pf,pdf->pd", tastes, weights[drawn]) > margin)
-    rows = np.flatnonzero(violates.any(axis=1))
-    first = violates[rows].argmax(axis=1)
-    return rows, drawn[rows, first], unheard.cumsum(axis=1)[rows, first]
-
-
-def _gradients(
-    weights: np.ndarray, users: np.ndarray, tracks: np.ndarray, rivals: np.ndarray, loss: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The vectors in the violations, with the sums of their gradients and of their squares."""
-    on_users = loss[:, None] * (weights[rivals] - weights[tracks])
-    on_users[:, -1] = 0
-    on_rivals = loss[:, None] * weights[users]
-    vectors = np.concatenate([users, tracks, rivals])
-    order = np.argsort(vectors, kind="stable")
-    gradients = np.concatenate([on_users, -on_rivals, on_rivals])[order]
-    touched, starts = np.unique(vectors[order], return_index=True)
-    return touched, np.add.reduceat(gradients, starts), np.add.reduceat(gradients**2, starts)
+    trusted = F.greatest(F.max("updates"), F.lit(MAX_SUMMED_UPDATES))
+    sums = changes.groupBy("is_track", "id").agg(
+        each_weight("sum(push[{i}])").alias("push"),
+        each_weight("sum(added[{i}])").alias("added"),
+        F.least(trusted / F.sum("updates"), F.lit(1.0)).alias("scale"),
+    )
+    squares = SQUARES + "[{i}] + coalesce(scale * added[{i}], 0)"
+    weights = "weights[{i}] + coalesce(scale * push[{i}], 0) / sqrt(" + squares + ")"
+    return state.join(sums, ["is_track", "id"], "left").select(
+        "is_track", "id", each_weight(weights).alias("weights"), each_weight(squares).alias(SQUARES)
+    )

@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from earshot.models import als, catalogue, least_squares, search
-from earshot.operators import popularity, skew
 from earshot.session import build_session
 from tests import made_up
+from tests.helpers import lowered_limits
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +14,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "20",
         # Makes Spark refuse any join that ends up without a condition.
         "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, to expose any date that depends on the session's zone.
@@ -51,24 +51,6 @@ def empty(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Lowers every size limit, so that small tables take the paths meant for huge ones."""
-    limits = [
-        (skew, "SMALL_TABLE_BYTES", -1),
-        (skew, "SMALL_TABLE_ROWS", 0),
-        (skew, "MIN_HOT_ROWS", 10),
-        (popularity, "HEAD_MARGIN", 20),
-        (catalogue, "BLOCK_TRACKS", 64),
-        (catalogue, "MAX_CELL_VISITS", 16),
-        (catalogue, "MAX_TASK_COPIES", 1),
-        (search, "WAVE_GROWTH", 1),
-        (search, "MERGE_FAN", 3),
-        (search, "TARGETS_PER_VISIT", 4),
-        (least_squares, "MAX_CELL_VALUES", 8_000),
-        (als, "MAX_BLOCK_PAIRS", 200),
-    ]
-    for module, name, value in limits:
-        monkeypatch.setattr(module, name, value)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with lowered_limits(spark):
+        yield

@@ -1,4 +1,4 @@
-"""Reading tables with DuckDB, comparing results, and stopping jobs half-way."""
+"""Reading tables with DuckDB, comparing results, and running jobs under stress."""
 
 import math
 import re
@@ -10,9 +10,39 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from earshot.models import als, catalogue, least_squares, search
+from earshot.operators import popularity, skew
 from earshot.sources import files
 from tests.made_up import SCHEMAS
 
+LOW_LIMITS = [
+    (skew, "SMALL_TABLE_BYTES", -1),
+    (skew, "SMALL_TABLE_ROWS", 0),
+    (skew, "MIN_HOT_ROWS", 10),
+    (popularity, "HEAD_MARGIN", 20),
+    (catalogue, "BLOCK_TRACKS", 64),
+    (catalogue, "MAX_CELL_VISITS", 16),
+    (catalogue, "MAX_TASK_COPIES", 1),
+    (search, "WAVE_GROWTH", 1),
+    (search, "MERGE_FAN", 3),
+    (search, "TARGETS_PER_VISIT", 4),
+    (least_squares, "MAX_CELL_VALUES", 8_000),
+    (als, "MAX_BLOCK_PAIRS", 200),
+]
+
+
+@contextmanager
+def lowered_limits(spark):
+    """Lowers every size limit, so that small tables take the paths meant for huge ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        for module, name, value in LOW_LIMITS:
+            patch.setattr(module, name, value)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
 
 class Stop(Exception):
     """A made-up crash."""

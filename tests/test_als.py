@@ -86,16 +86,16 @@ def test_warm_start_resumes_and_equals_dense_iterations(spark, awkward, tmp_path
     assert_close_vectors(brute_force.vectors(tmp_path / "model_als", "tracks"), tracks, 1e-7)
 
 
-def test_grid_search_tests_and_saves_only_the_winner(spark, tiny, tmp_path):
+def test_grid_search_tests_and_saves_only_the_winner(spark, awkward, tmp_path):
     grid = {"ranks": (2, 8), "regs": (0.1,), "alphas": (1, 10), "iterations": 2}
-    results = jobs.grid_search_als(spark, tiny, output=tmp_path, **grid).collect()
+    results = jobs.grid_search_als(spark, awkward, output=tmp_path, **grid).collect()
     assert sorted((row.rank, row.alpha) for row in results) == [(2, 1), (2, 10), (8, 1), (8, 10)]
     (best,) = [row for row in results if row.is_best or row.test_map_at_k is not None]
     assert best.is_best and best.val_map_at_k == max(row.val_map_at_k for row in results)
 
     lists = brute_force.rankings(tmp_path / "model_als")
     val, test = (
-        brute_force.mean_metrics(lists, brute_force.play_counts(tiny, split))
+        brute_force.mean_metrics(lists, brute_force.play_counts(awkward, split))
         for split in ("val", "test")
     )
     assert (best.n_val_users, best.val_map_at_k) == pytest.approx(val[:2])

@@ -30,10 +30,11 @@ def test_metrics_are_those_of_the_saved_model(spark, sample, tmp_path, name, eva
 @each_evaluation
 def test_a_user_share_limits_the_model_and_its_judges(spark, awkward, tmp_path, name, evaluate):
     results = rows(evaluate(spark, awkward, output=tmp_path, user_share=0.5))
-    cohort = brute_force.vectors(tmp_path / f"model_{name}", "users").keys()
-    assert set() < cohort < {user for user, _ in brute_force.play_counts(awkward, "train")}
-    for split, n_users, *_ in results:
-        assert n_users == len(cohort & {u for u, _ in brute_force.play_counts(awkward, split)})
+    lists = brute_force.rankings(tmp_path / f"model_{name}")
+    assert set() < lists.keys() < {user for user, _ in brute_force.play_counts(awkward, "train")}
+    for split, *found in results:
+        heldout = brute_force.play_counts(awkward, split)
+        assert found == pytest.approx(brute_force.mean_metrics(lists, heldout))
 
 
 @each_evaluation

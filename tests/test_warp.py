@@ -3,11 +3,13 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from earshot.models import search, warp
 from earshot.models.ratings import Ratings
 from earshot.models.warp import WarpSettings
+from earshot.models.warp_cell import CHANGES_SCHEMA, STATE_SCHEMA, CellTrainer
 from earshot.operators.lists import flatten
 from earshot.plans import warp as jobs
 from earshot.session import small_table
@@ -33,7 +35,7 @@ def ratings(train):
     return Ratings.of({"train": train})
 
 
-@pytest.mark.parametrize(("blocks", "steps"), [(2, 2), (3, 2)], ids=["disjoint", "averaged"])
+@pytest.mark.parametrize(("blocks", "steps"), [(2, 2), (3, 2)], ids=["disjoint", "merged"])
 def test_planted_groups_are_recovered(train, ratings, monkeypatch, blocks, steps):
     monkeypatch.setattr(warp, "MAX_STEPS", steps)
     model = warp.fit(ratings, WarpSettings(epochs=2, blocks=blocks)).decoded(ratings.dictionaries)
@@ -51,15 +53,39 @@ def test_every_pair_takes_part(spark, monkeypatch):
     assert squares.shape == (200, 11) and (squares.max(axis=1) > 1).all()
 
 
+def test_one_violation_gives_the_textbook_step():
+    weights = np.array([[0.5, 1.0], [0.25, 0.0], [-0.5, 0.125]])
+    keys = {"is_track": [False, True, True], "id": [1, 1, 2], "cell": [0, 0, 0]}
+    vectors = pa.table({**keys, "weights": weights.tolist(), warp.SQUARES: [[1.0, 1.0]] * 3})
+    pairs = pa.table({"user_id": [1], "recording_msid": [1], "frequency": [3]})
+    trainer = CellTrainer(learning_rate=0.05, max_sampled=50, n_tracks=101, entropy=(1,))
+    trained = trainer.new_state(vectors, pairs)
+
+    # Draws of the heard track do not count, so the first draw violates and the rank is 100.
+    gradients = 3 * np.log(1 + 100) * np.array([[-0.5 - 0.25, 0], [-0.5, -1], [0.5, 1]])
+    expected = weights - 0.05 * gradients / np.sqrt(1 + gradients**2)
+    assert np.array(trained["weights"].to_pylist()) == pytest.approx(expected)
+
+
+def test_few_updates_are_summed_and_many_are_averaged(spark):
+    state = small_table(spark, [(True, track, [1.0], [1.0]) for track in range(3)], STATE_SCHEMA)
+    per_cell = [(True, 1, [6.0], [2.0], 1), (True, 2, [6.0], [3.0], 1_000)]
+    changed = warp._apply_changes(state, small_table(spark, per_cell * 4, CHANGES_SCHEMA), width=1)
+    expected = [([1], [1]), ([1 + 24 / 3], [9]), ([1 + 6 / 2], [4])]
+    assert [row[2:] for row in rows(changed)] == expected
+
+
 def test_training_does_not_depend_on_row_order(ratings):
     shuffled = replace(ratings, pairs=ratings.pairs.repartition(5))
     first, second = (warp.fit(each, WarpSettings(blocks=2)) for each in (ratings, shuffled))
     assert rows(first.as_rows()) == rows(second.as_rows())
 
 
-def test_one_epoch_puts_heard_tracks_first(spark, sample, tmp_path):
-    found = jobs.fit_warp(spark, sample, output=tmp_path).collect()
-    train = brute_force.play_counts(sample, "train")
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_one_epoch_puts_heard_tracks_first(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    found = jobs.fit_warp(spark, folder, output=tmp_path).collect()
+    train = brute_force.play_counts(folder, "train")
     ids = {("user", str(user)) for user, _ in train} | {("track", track) for _, track in train}
     assert sorted(row[:2] for row in found) == sorted(ids)
     assert np.isfinite([[*row.features, row.bias] for row in found]).sum() == 11 * len(ids)
