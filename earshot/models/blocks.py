@@ -8,6 +8,7 @@ results are exact and identical vectors tie wherever they lie.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ BLOCK = "block"
 # Scores screened at a time.
 TILE_SCORES = 1 << 21
 
+# Copies of a track vector tie for every user, and all tracks may tie for an all-zero user. More
+# undecided tracks than this are a crowd, which is settled one user at a time to bound the memory.
+CROWD = 512
+
 # Screened scores lie within [-1, 1]. Heard tracks are set below every possible cut.
 _LOWEST_CUT = -2.0
 _HEARD = -3.0
@@ -50,7 +55,7 @@ class BlockScores:
 
     def tiles(self) -> Iterator[tuple[int, np.ndarray]]:
         """The screened scores, a few rows at a time, each tile with its first row's number."""
-        step = max(1, TILE_SCORES // len(self.ids))
+        step = min(len(self._left), max(1, TILE_SCORES // len(self.ids)))
         space = np.empty((step, len(self.ids)), np.float32)
         for first in range(0, len(self._left), step):
             left = self._left[first : first + step]
@@ -68,9 +73,26 @@ class BlockScores:
 
     def exact(self, rows: np.ndarray | int, columns: np.ndarray) -> np.ndarray:
         """True scores, summed from left to right as the column function ``dot`` does."""
+        return self._dots(rows, columns) + self._user_bias[rows] + self._track_bias[columns]
+
+    def exact_in_row(self, row: int, columns: np.ndarray) -> np.ndarray:
+        """``exact`` for one user. In a crowd, tracks that must tie are multiplied only once."""
+        if len(columns) <= CROWD:
+            return self.exact(row, columns)
+        alike = self._originals[columns] if self._users[row].any() else np.zeros_like(columns)
+        distinct, which = np.unique(alike, return_inverse=True)
+        return self._dots(row, distinct)[which] + self._user_bias[row] + self._track_bias[columns]
+
+    def _dots(self, rows: np.ndarray | int, columns: np.ndarray) -> np.ndarray:
         products = self._users.take(rows, axis=0) * self._tracks.take(columns, axis=0)
-        dots = products.cumsum(axis=1)[:, -1:].sum(axis=1)
-        return dots + self._user_bias[rows] + self._track_bias[columns]
+        return products.cumsum(axis=1)[:, -1] if products.size else np.zeros(len(columns))
+
+    @cached_property
+    def _originals(self) -> np.ndarray:
+        """For each column, the first column with the same features."""
+        as_bytes = self._tracks.view(f"V{self._tracks[0].nbytes}").ravel()
+        _, first, which = np.unique(as_bytes, return_index=True, return_inverse=True)
+        return first[which]
 
 
 def best_tracks(visits: pa.Table, block: pa.Table, k: int) -> pa.Table:
@@ -90,11 +112,14 @@ def best_tracks(visits: pa.Table, block: pa.Table, k: int) -> pa.Table:
         masked = slice(*np.searchsorted(heard_rows, [span.start, span.stop]))
         tile[heard_rows[masked] - first, heard_columns[masked]] = _HEARD
         cuts = np.maximum(floors[span], _below_kth_largest(tile, k)) - 2 * margins[span]
-        passed = np.flatnonzero(tile >= cuts.clip(min=_LOWEST_CUT)[:, None])
-        rows, columns = np.divmod(passed, tile.shape[1])
+        passed = tile >= cuts.clip(min=_LOWEST_CUT)[:, None]
+        if np.count_nonzero(passed) > (k + CROWD) * len(tile):
+            _keep_best(scores, passed, first, k)
+        rows, columns = np.divmod(np.flatnonzero(passed), tile.shape[1])
         exact = scores.exact(rows + first, columns)
+        place_in_row = np.arange(len(rows)) - np.searchsorted(rows, rows)
         # The sort is stable, so ties stay in order of id.
-        order = np.lexsort((-exact, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        order = np.lexsort((-exact, rows))[place_in_row < k]
         found.append((rows[order] + first, columns[order], exact[order]))
 
     rows, columns, exact = map(np.concatenate, zip(*found))
@@ -124,12 +149,20 @@ def count_tracks_ahead(visits: pa.Table, block: pa.Table) -> pa.Table:
             ahead[target] = np.count_nonzero(surely)
             if np.count_nonzero(possibly) > ahead[target]:
                 close = np.flatnonzero(possibly != surely)
-                gaps = scores.exact(rows[target], close) - target_scores[target]
+                gaps = scores.exact_in_row(rows[target], close) - target_scores[target]
                 wins_tie = (gaps == 0) & (id_order[close] < target_id_order[target])
                 ahead[target] += np.count_nonzero((gaps > 0) | wins_tie)
     return pa.table({USER: visits[USER].take(rows), "target": targets, "ahead": ahead})
 
 
+def _keep_best(scores: BlockScores, passed: np.ndarray, first: int, k: int) -> None:
+    """Leave only the ``k`` best of each row's marks in a tile."""
+    for row, marks in enumerate(passed, first):
+        columns = np.flatnonzero(marks)
+        best_first = np.argsort(-scores.exact_in_row(row, columns), kind="stable")
+        marks[columns[best_first[k:]]] = False
+
+
 def _below_kth_largest(tile: np.ndarray, k: int) -> np.ndarray:
     """A close lower bound on each row's k-th largest value, far cheaper than the value itself.
 

@@ -1,5 +1,7 @@
 """Ranking the catalogue: exactness under hard numbers, pruning, and the approximate search."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -51,6 +53,24 @@ def test_a_block_counts_the_exact_places_for_any_finite_values(users, tracks):
     assert counted["ahead"].to_pylist() == list(range(2 * len(tracks))) * len(users)
 
 
+def test_a_crowd_of_ties_is_settled_exactly_in_little_memory():
+    random = np.random.default_rng(3)
+    kinds = [(vector, 0.0) for vector in random.normal(size=(3, 3)).tolist()]
+    users = [([0.0] * 3, 0.0), *((vector, 1.0) for vector in random.normal(size=(99, 3)).tolist())]
+    visits, block, rankings = as_tables(users, kinds * 2 * blocks.CROWD)
+
+    tracemalloc.start()
+    found = blocks.best_tracks(visits.append_column("floor", [[-np.inf] * len(users)]), block, 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["recommendations"].to_pylist() == [ranking[:5] for ranking in rankings]
+    assert peak < 8 * len(users) * len(block)
+
+    targets = visits.append_column("targets", [[ranking[::1000] for ranking in rankings]])
+    places = blocks.count_tracks_ahead(targets, block)["ahead"].to_pylist()
+    assert places == list(range(0, len(block), 1000)) * len(users)
+
+
 @pytest.fixture
 def scored_pairs(monkeypatch):
     """Collects how many user-track scores each search of the catalogue computes."""
