@@ -127,7 +127,9 @@ def search_blocks(
         visits = visits.join(exclusions, [USER, BLOCK], "left")
     user_type = dict(visits.dtypes)[USER]
     schema = f"{USER} {user_type}, {BLOCK} int, {RECOMMENDATIONS} {_list_type(catalogue)}"
-    return catalogue.serve(visits, n_visits, partial(best_tracks, k=check_length(k)), schema)
+    # A long list takes the time and memory of several ordinary visits.
+    load = {block: n * math.ceil(check_length(k) / K) for block, n in n_visits.items()}
+    return catalogue.serve(visits, load, partial(best_tracks, k=k), schema)
 
 
 def merge_lists(lists: DataFrame, found: DataFrame, n_blocks: int, k: int) -> DataFrame:

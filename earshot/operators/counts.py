@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.columns import FREQUENCY, PAIR, SPLIT, TRACK, USER
-from earshot.operators.skew import join_lookup
+from earshot.operators.skew import join_lookup, join_stored
 
 STATUSES = ("ok", "no_user", "no_track", "no_ids")
 
@@ -76,7 +76,7 @@ def complement(counts: DataFrame, others: DataFrame) -> DataFrame:
 def add_counts(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The new totals of the delivered pairs, with ``action`` 'inserted' or 'updated'."""
     earlier = F.col("_earlier")
-    matched = delivered.join(stored.select(*PAIR, F.col(FREQUENCY).alias("_earlier")), PAIR, "left")
+    matched = join_stored(delivered, stored.select(*PAIR, F.col(FREQUENCY).alias("_earlier")), PAIR)
     return matched.select(
         *PAIR,
         (F.col(FREQUENCY) + F.coalesce(earlier, F.lit(0))).alias(FREQUENCY),

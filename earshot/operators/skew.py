@@ -36,6 +36,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark would broadcast a table by itself."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], partitions: int | None = None, n_rows: int | None = None
 ) -> DataFrame | None:
@@ -88,10 +93,9 @@ def join_lookups(
     rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner"
 ) -> DataFrame:
     """``join_lookup`` on several keys in turn, measuring all of them before any join runs."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     joined = rows
     for key, lookup in lookups.items():
-        hot = hot_keys(rows, [key]) if estimated_bytes(lookup) > threshold else None
+        hot = None if fits_broadcast(lookup) else hot_keys(rows, [key])
         if hot is None:
             joined = joined.join(lookup, key, how)
         else:
@@ -99,6 +103,18 @@ def join_lookups(
     return joined
 
 
+def join_stored(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join changed rows to a large stored table; both have one row per key.
+
+    Spark cannot broadcast the left side of a left join, so it would shuffle the whole table for a
+    handful of changes. Few changes therefore filter the table first, during its scan.
+    """
+    wanted = changes.select(*keys)
+    if fits_broadcast(wanted) and not fits_broadcast(stored):
+        stored = stored.join(wanted, list(keys), "left_semi")
+    return changes.join(stored, list(keys), "left")
+
+
 def _join_salted(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: DataFrame
 ) -> DataFrame:

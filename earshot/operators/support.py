@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from earshot.columns import FREQUENCY, TRACK, USER
 from earshot.defaults import MIN_SUPPORT
 from earshot.operators.counts import tracks_per_user, users_per_track
-from earshot.operators.skew import join_lookup, join_lookups
+from earshot.operators.skew import fits_broadcast, join_lookup, join_lookups
 from earshot.operators.summaries import totals_for
 from earshot.session import run_together, small_table
 from earshot.sources.scratch import materialize, materialize_all
@@ -111,6 +111,9 @@ def support_core(
         if not n_falling[side]:
             continue
         fallen = partners[side].where(is_falling(side)).select(side)
+        if not fits_broadcast(fallen):
+            # Spark sizes a filtered table as if it were whole. Stored, few keys are broadcast.
+            fallen = materialize(fallen)
         lost = join_lookup(pairs, fallen, side, "left_semi")
         changes = partners[other].unionByName(lost.select(other, F.lit(-1).alias("partners")))
         remaining = changes.groupBy(other).agg(F.sum("partners").alias("partners"))

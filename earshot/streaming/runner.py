@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from earshot.columns import FREQUENCY, LISTENED_AT, PAIR, TRACK, USER
 from earshot.operators.counts import has_ids
+from earshot.operators.skew import join_stored
 from earshot.sources import files
 from earshot.sources.logs import log_path
 from earshot.sources.scratch import materialize, output_folder, scratch_scope
@@ -135,5 +136,5 @@ def add_to_earlier(table: UpsertTable, rows: DataFrame, batch: int, *increments:
     """Upsert rows whose named columns are to be added to their values before this batch."""
     earlier = table.read(before=batch).select(*table.keys, F.struct(*increments).alias("earlier"))
     sums = {name: F.col(name) + F.coalesce(f"earlier.{name}", F.lit(0)) for name in increments}
-    joined = rows.join(earlier, list(table.keys), "left")
+    joined = join_stored(rows, earlier, table.keys)
     table.upsert(joined.withColumns(sums).drop("earlier"), batch)

@@ -31,17 +31,24 @@ LOW_LIMITS = [
 ]
 
 
+@contextmanager
+def setting(spark, name, value):
+    """Changes a setting that the test session leaves at its default."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 @contextmanager
 def lowered_limits(spark):
     """Lowers every size limit, so that small tables take the paths meant for huge ones."""
-    with pytest.MonkeyPatch.context() as patch:
+    no_broadcasts = setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.MonkeyPatch.context() as patch, no_broadcasts:
         for module, name, value in LOW_LIMITS:
             patch.setattr(module, name, value)
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        try:
-            yield
-        finally:
-            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        yield
 
 
 class Stop(Exception):

@@ -38,9 +38,12 @@ RADIO, HIT = USERS[2], TRACKS[0]
 
 
 def write_file(path, rows, schema):
-    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    """Write a Parquet file that appears all at once, as a running stream needs it."""
+    hidden = Path(path).with_name(".writing")
+    hidden.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    hidden.replace(path)
 
 
 def write_tables(folder, tables, n_files=3):

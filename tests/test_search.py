@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from earshot.models import approximate, blocks, catalogue
 from earshot.plans import serving, serving_sql
 from tests import brute_force, made_up
-from tests.helpers import assert_matches_sql, rows
+from tests.helpers import assert_matches_sql, rows, setting
 
 values = st.sampled_from([0.0, 1.0, -1.0, 1 + 2**-23]) | st.floats(
     allow_nan=False, allow_infinity=False, width=32
@@ -87,9 +87,8 @@ def scored_pairs(monkeypatch):
 @pytest.fixture
 def even_blocks(spark):
     """Makes Spark look at every track when it cuts ranges, so that all blocks have one size."""
-    spark.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", "100000")
-    yield
-    spark.conf.unset("spark.sql.execution.rangeExchange.sampleSizePerPartition")
+    with setting(spark, "spark.sql.execution.rangeExchange.sampleSizePerPartition", "100000"):
+        yield
 
 
 def write_model(folder, users, tracks):

@@ -1,12 +1,14 @@
 """Hot keys are spread over tasks, and results stay whole."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from earshot.operators.ranking import number_rows, number_within, top_rows, top_within
-from earshot.operators.skew import hot_keys, join_lookup
-from tests.helpers import plan_of, rows
+from earshot.operators.skew import hot_keys, join_lookup, join_stored
+from tests.helpers import plan_of, rows, setting
 
 N_ROWS = 6_000
 
@@ -27,9 +29,8 @@ def lookup(spark):
 
 @pytest.fixture
 def partitions_as_planned(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        yield
 
 
 def largest_partition(frame):
@@ -66,6 +67,13 @@ def test_small_lookup_is_joined_without_a_shuffle(skewed, lookup):
     assert "hashpartitioning" not in plan_of(join_lookup(skewed, lookup, "key"))
 
 
+def test_few_changes_filter_a_large_table_before_it_is_shuffled(spark):
+    stored = spark.range(2_000_000).withColumn("earlier", -F.col("id"))
+    joined = join_stored(spark.range(-1, 2), stored, ["id"])
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(joined))
+    assert rows(joined) == [(-1, None), (0, 0), (1, -1)]
+
+
 def test_row_numbers_equal_a_global_window(spark, partitions_as_planned):
     table = spark.range(N_ROWS).withColumn("name", F.md5(F.col("id").cast("string")))
     numbered, n_rows = number_rows(table, [F.desc("name")], "number")

@@ -1,6 +1,9 @@
 """Streams end with the batch result, whatever the batches, stops and restarts on the way."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +13,14 @@ from earshot.sources.logs import read_interactions
 from earshot.streaming import counts, ingest, models, monitoring, results_sql
 from earshot.streaming.runner import STATE_SETTINGS, Pace
 from tests import brute_force, made_up
-from tests.helpers import assert_close_vectors, assert_matches_sql, fetch, rows, stopping_before
+from tests.helpers import (
+    assert_close_vectors,
+    assert_matches_sql,
+    fetch,
+    rows,
+    setting,
+    stopping_before,
+)
 
 # Each job with its statement and the table that it writes last in a batch.
 AGGREGATING_JOBS = [
@@ -98,6 +108,39 @@ def test_every_listen_lands_once_under_its_day_or_in_quarantine(spark, awkward,
     assert rows(everything) == rows(read_interactions(spark, awkward))
 
 
+def test_a_huge_day_is_written_by_several_tasks(spark, tmp_path):
+    unset_clock = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    listens = [(user, f"t{user}", unset_clock) for user in range(30_000)]
+    listens += [(user, "a", unset_clock + timedelta(days=1 + user % 20)) for user in range(60)]
+    folder = made_up.write_tables(tmp_path / "input", {"interactions_train": listens})
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"):
+        landed = ingest.stream_ingest_listens(spark, folder, output=tmp_path / "output")
+    assert landed.count() == len(listens)
+    assert sum("1970-01-01" in name for name in landed.inputFiles()) == 3
+
+
+def test_a_stream_with_an_interval_takes_files_that_arrive_later(spark, awkward, deliver, tmp_path):
+    def await_batch(number):
+        commits = tmp_path / "output" / "stream_play_counts" / "play_counts" / "_commits"
+        deadline = time.monotonic() + 120
+        while not any(commits.glob(f"{number:012d}-*")):
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    options = {"output": tmp_path / "output", "pace": Pace(interval="1 second", max_files=1)}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(counts.stream_play_counts, spark, deliver(0), **options)
+        try:
+            await_batch(0)
+            deliver(1, 2)
+            await_batch(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_matches_sql(running.result(), awkward, results_sql.PLAY_COUNTS_WITH_LAST_TIME)
+
+
 def test_ingesting_an_empty_log(spark, empty):
     landed = ingest.stream_ingest_listens(spark, empty)
     assert_matches_sql(landed, empty, results_sql.LANDED_LISTENS)
