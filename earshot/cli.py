@@ -67,6 +67,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and print the start of its result."""
     arguments = _build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)

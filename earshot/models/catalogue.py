@@ -102,6 +102,7 @@ class SortedCatalogue(Catalogue):
 
     @classmethod
     def of(cls, model: FactorModel) -> SortedCatalogue:
+        """Sort a model's tracks into blocks. Tracks that fit one block need no sorting."""
         tracks = model.tracks.select(TRACK, FEATURES, BIAS)
         n_blocks = count_blocks(model.n_tracks, model.n_tracks)
         if n_blocks <= 1:

@@ -40,6 +40,7 @@ def count_plays(log: DataFrame) -> DataFrame:
 
 
 def distinct_users(table: DataFrame) -> DataFrame:
+    """The non-null users of a table, each once."""
     return table.select(USER).where(F.col(USER).isNotNull()).distinct()
 
 

@@ -30,6 +30,7 @@ class Dictionary:
 
     @property
     def number(self) -> str:
+        """The name of the column that holds the numbers."""
         return NUMBER_OF[self.key]
 
     def encode(self, table: DataFrame) -> DataFrame:
@@ -39,6 +40,8 @@ class Dictionary:
 
 
 class Dictionaries(NamedTuple):
+    """The numberings of both sides of a matrix."""
+
     users: Dictionary
     tracks: Dictionary
 

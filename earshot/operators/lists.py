@@ -19,6 +19,7 @@ def recommended_ids(k: int | None = None) -> Column:
 
 
 def non_empty(lists: DataFrame) -> DataFrame:
+    """The lists that have at least one entry."""
     return lists.where(F.size(recommended_ids()) > 0)
 
 

@@ -85,6 +85,7 @@ def match_charts(charts: DataFrame, heldout: DataFrame, by: str, values: Sequenc
 
 
 def truth_sizes(heldout: DataFrame) -> DataFrame:
+    """How many tracks each user has in a table with one row per held-out pair."""
     return heldout.where(has_ids()).groupBy(USER).agg(F.count("*").alias(TRUTH_SIZE))
 
 

@@ -32,6 +32,7 @@ def with_score(totals: DataFrame, beta: float = BETA) -> DataFrame:
 
 
 def damped_popularity(counts: DataFrame, beta: float = BETA) -> DataFrame:
+    """``plays``, ``listeners`` and ``score`` of every track of a play-count table."""
     return with_score(track_totals(counts), beta)
 
 
@@ -41,6 +42,7 @@ def top_tracks(scores: DataFrame, k: int = K) -> DataFrame:
 
 
 def fit_chart(counts: DataFrame, beta: float = BETA, k: int = K) -> DataFrame:
+    """The chart of a play-count table for one damping value."""
     return top_tracks(damped_popularity(counts, beta), k)
 
 

@@ -23,10 +23,12 @@ from earshot.sources.scratch import materialize, materialize_all
 
 
 def supported_tracks(pairs: DataFrame, min_users: int = MIN_SUPPORT) -> DataFrame:
+    """The tracks with at least ``min_users`` listeners, and that number."""
     return users_per_track(pairs).where(F.col("num_users") >= min_users)
 
 
 def active_users(pairs: DataFrame, min_tracks: int = MIN_SUPPORT) -> DataFrame:
+    """The users with at least ``min_tracks`` tracks, and that number."""
     return tracks_per_user(pairs).where(F.col("num_tracks") >= min_tracks)
 
 

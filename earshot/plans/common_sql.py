@@ -15,12 +15,14 @@ MEANS = """count(user_id) AS n_users, avg(ap_at_k) AS map_at_k,
 
 
 def play_counts(log: str) -> str:
+    """A log's plays per user and track."""
     return f"""(
     SELECT user_id, recording_msid, count(*) AS frequency FROM {log} WHERE {HAS_IDS} GROUP BY ALL
 )"""
 
 
 def supported_listens(log: str) -> str:
+    """A log's listens that pass the support filter."""
     return f"""(
     SELECT * FROM {log}
     WHERE recording_msid IN (

@@ -28,7 +28,7 @@ from earshot.sources.models import load_dictionaries, load_model, save_dictionar
 from earshot.sources.progress import Progress
 from earshot.sources.reports import write_report
 from earshot.sources.scratch import output_folder
-from earshot.sources.splits import Splits, read_splits, write_splits
+from earshot.sources.splits import Splits, read_split, read_splits, write_splits
 
 MODELS = ("popularity", "als", "warp")
 
@@ -74,7 +74,8 @@ def run_full_experiment(
 
     def serve_factors(name: str, fit: Callable, model_settings: Any) -> None:
         def train() -> None:
-            ratings = Ratings.of(splits, load_dictionaries(spark, output))
+            encoded = read_split(spark, output, "train", size, encoded=True)
+            ratings = Ratings.of_encoded(encoded, load_dictionaries(spark, output))
             training.fit_and_save(fit, ratings, model_settings, output)
 
         def publish() -> None:

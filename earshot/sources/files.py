@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a glob pattern names."""
+    system, location = locate(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     system, location = locate(spark, path)

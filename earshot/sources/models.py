@@ -18,7 +18,7 @@ from earshot.operators.encoding import NUMBER_OF, Dictionaries, Dictionary
 from earshot.session import run_together
 from earshot.sources import files
 from earshot.sources.logs import LOG_COLUMNS
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import materialize_all
 from earshot.sources.tables import check_columns, read_table, write_table
 
 MANIFEST = "model.json"
@@ -36,9 +36,11 @@ def save_model(model: FactorModel, folder: str) -> FactorModel:
     spark = model.users.sparkSession
     sides = {USER: model.users, TRACK: model.tracks}
     manifest = files.join(folder, MANIFEST)
-    if files.exists(spark, folder):
+    if files.exists(spark, manifest):
         # The model may be derived from the tables that are about to be replaced.
-        sides = {key: materialize(side) for key, side in sides.items()}
+        sides = dict(zip(sides, materialize_all(*sides.values())))
+    elif any(files.exists(spark, files.join(folder, name)) for name in VECTOR_TABLES.values()):
+        raise FileExistsError(f"{folder} holds a handed-over model, which is not replaced")
     files.write_json(spark, manifest, {"complete": False})
     writes = [
         partial(write_table, side, files.join(folder, VECTOR_TABLES[key]))
@@ -83,6 +85,8 @@ def save_dictionaries(dictionaries: Dictionaries, folder: str) -> Dictionaries:
 
 
 def load_dictionaries(spark: SparkSession, folder: str) -> Dictionaries:
+    """Load what ``save_dictionaries`` wrote."""
+
     def load(key: str) -> Dictionary:
         required = {key: LOG_COLUMNS[key], NUMBER_OF[key]: ("int",)}
         entries = read_table(spark, files.join(folder, DICTIONARY_TABLES[key]), required)

@@ -25,6 +25,7 @@ def write_report(spark: SparkSession, folder: str, job: str, **figures: Any) ->
 
 
 def read_report(spark: SparkSession, folder: str, job: str) -> dict[str, Any] | None:
+    """The figures of a job's last run in an output folder, or ``None`` if there was none."""
     return files.read_json(spark, _report_path(folder, job))
 
 

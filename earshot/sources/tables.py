@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.sources import files
+
 # Accepted types of a column. Readers convert to the first of them.
 INTEGER = ("bigint", "int", "smallint", "tinyint")
 TEXT = ("string",)
@@ -47,6 +49,20 @@ def read_table(
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
-    """Write a table in place of an earlier one and return it as stored."""
+    """Write a table in place of an earlier one and return it as stored.
+
+    Anything else at the path is left alone and raises ``FileExistsError``.
+    """
+    spark = table.sparkSession
+    if files.exists(spark, path) and not _is_written_table(spark, path):
+        raise FileExistsError(f"{path} is not a table that Spark wrote, so it is not replaced")
     table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def _is_written_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder with nothing but the files of a finished or stopped write."""
+    if files.is_file(spark, path):
+        return False
+    from_writes = files.count_matches(spark, files.join(path, "{part-*,_*,.*.crc}"))
+    return from_writes == files.count_matches(spark, files.join(path, "*"))

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from earshot.session import small_table
 from earshot.sources import files
+from earshot.sources.tables import write_table
 
 # Every so many versions the table is written whole, which limits what a reader has to merge.
 VERSIONS_PER_SNAPSHOT = 16
 
 
 class Commit(NamedTuple):
+    """A finished version. The writer may ``label`` it, for example with the delivery it holds."""
+
     version: int
     is_snapshot: bool
     label: str
@@ -78,7 +81,7 @@ class UpsertTable:
             return
         if commit.version < self.next_version():
             raise ValueError(f"{self.path} is already past version {commit.version}")
-        rows.write.mode("overwrite").parquet(self._folder(commit.version))
+        write_table(rows, self._folder(commit.version))
         kind = "snapshot" if commit.is_snapshot else "changes"
         marker = f"{commit.version:012d}-{kind}-{commit.label}"
         files.write_json(self.spark, files.join(self.path, "_commits", marker), {})

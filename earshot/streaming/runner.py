@@ -111,9 +111,11 @@ class StreamJob:
         self._pace = pace
 
     def read(self, folder: str, dataset: str) -> DataFrame:
+        """A log's listens, at this job's pace."""
         return read_log_stream(self._spark, folder, dataset, self._pace)
 
     def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> UpsertTable:
+        """One of this job's tables. Its versions are the batch numbers."""
         return UpsertTable(self._spark, files.join(self._folder, name), schema, keys)
 
     def run(self, aggregate: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:

@@ -70,6 +70,22 @@ def test_later_deliveries_build_on_earlier_ones(spark, tmp_path):
     assert rows(extended) == [("a", 3, True), ("b", 4, True), ("m", 1, False), ("z", 2, True)]
 
 
+@pytest.mark.parametrize("name", ["playcounts_test.parquet", "playcounts_test.parquet/notes.txt"])
+def test_only_earlier_tables_are_replaced(spark, awkward, tmp_path, name):
+    foreign = tmp_path / name
+    foreign.parent.mkdir(exist_ok=True)
+    foreign.write_text("not ours")
+    with pytest.raises(FileExistsError):
+        preparation.prepare_test(spark, awkward, output=tmp_path)
+    assert foreign.read_text() == "not ours"
+
+
+def test_a_handed_over_model_is_not_replaced(spark, awkward):
+    with pytest.raises(FileExistsError):
+        models.save_model(models.load_model(spark, awkward, handed_over=True), awkward)
+    assert models.load_model(spark, awkward, handed_over=True).rank == 6
+
+
 def test_progress_skips_only_finished_stages(spark, tmp_path):
     def progress(**settings):
         return Progress(spark, tmp_path, "job", settings)
