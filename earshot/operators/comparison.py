@@ -30,7 +30,11 @@ def with_activity_band(per_user: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def paired_differences(per_user: DataFrame, metric: str = "ap_at_k") -> DataFrame:
-    """For each two recommenders: wins, mean gap and its standard error on the users they share."""
+    """For each two recommenders: wins, mean gap and its standard error on the users they share.
+
+    A user has one row per recommender, so they add at most one gap to each row of the result. The
+    gaps are summed where they arise and are never shuffled.
+    """
 
     def as_side(side: str) -> DataFrame:
         name = F.col(RECOMMENDER).alias(f"{RECOMMENDER}_{side}")

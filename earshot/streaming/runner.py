@@ -55,7 +55,8 @@ def read_log_stream(spark: SparkSession, folder: str, dataset: str, pace: Pace)
     if files.is_file(spark, path):
         # A file source wants a folder or a pattern, so the file is named by a pattern.
         path = files.join(folder, f"{{{posixpath.basename(path)}}}")
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    # By default Spark would skip a file that is a week older than the newest, such as a backfill.
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", "36500d")
     if pace.max_files:
         return reader.option("maxFilesPerTrigger", pace.max_files).parquet(path)
     return reader.option("maxBytesPerTrigger", pace.max_bytes).parquet(path)

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the batches, stops and restarts on the way."""
 
+import os
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -108,6 +109,15 @@ def test_every_listen_lands_once_under_its_day_or_in_quarantine(spark, awkward,
     assert rows(everything) == rows(read_interactions(spark, awkward))
 
 
+def test_a_backfilled_file_counts_however_old_it_is(spark, awkward, deliver, tmp_path):
+    counts.stream_play_counts(spark, deliver(0, 1), output=tmp_path / "output")
+    folder = deliver(2)
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(f"{folder}/interactions_train.parquet/part-2.parquet", (a_year_ago, a_year_ago))
+    stored = counts.stream_play_counts(spark, folder, output=tmp_path / "output")
+    assert_matches_sql(stored, awkward, results_sql.PLAY_COUNTS_WITH_LAST_TIME)
+
+
 def test_a_huge_day_is_written_by_several_tasks(spark, tmp_path):
     unset_clock = datetime(1970, 1, 1, tzinfo=timezone.utc)
     listens = [(user, f"t{user}", unset_clock) for user in range(30_000)]
