@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import language, license_scan, quality, secret_scan, url_filter
+from earshot.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    language,
+    license_scan,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    url_filter,
+)
+from earshot.llm.expressions import split_words
 from earshot.llm.license_templates import COPYLEFT, PERMISSIVE, RESTRICTED
 from earshot.llm.url_filter import ALLOW, BLOCK, SiteRule
 from earshot.sources import files
@@ -60,6 +72,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.drop("text", "n_lines", "rejected_by")
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens; a row is a piece, with its ids' checksum."""
+    pieces = packing.pack(read_table(spark, folder, "documents"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's secrets as kind:start:end, with counts and a digest of the base kinds."""
 
@@ -80,6 +99,40 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Name each document's group of near duplicates after its smallest id."""
+    groups = jaccard_join.group_near_duplicates(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how much of each document is benchmark text, with a digest of the items it quotes."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_overlap(docs, read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "overlap.*").select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the passages that an earlier document has, and give a digest of the words that stay."""
+    cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    digest = F.sha2(F.concat_ws(" ", split_words("text")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract every page's article with the wrapper of its host."""
+    pages = read_table(spark, folder, "pages")
+    texts = html_extraction.extract_text(pages, html_extraction.infer_wrappers(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Name the licences that each document declares, and the strictest of their terms."""
     docs = read_table(spark, folder, "documents")
