@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import logging
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import partial
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,19 @@ from earshot.sources import files
 
 logger = logging.getLogger(__name__)
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
+
+class _Scope(NamedTuple):
+    """What a ``scratch_scope`` has made: its folder of tables, and its checkpoints."""
+
+    folder: str
+    checkpoints: list[DataFrame]
+
+
 _application_folders: dict[str, str] = {}
-_scoped_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
+_scope: ContextVar[_Scope | None] = ContextVar("scratch scope", default=None)
+_planning = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,11 +58,16 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return folder
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute a DataFrame once and return a scan of the stored rows, in ``reader`` if given."""
-    spark = reader or frame.sparkSession
-    path = files.join(_scoped_folder.get() or _application_folder(spark), uuid.uuid4().hex)
-    frame.write.parquet(path)
+def materialize(
+    frame: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
+    """Compute a DataFrame once and return a scan of the stored rows, in ``reader`` if given.
+
+    A filter on the column ``partition_by`` then reads only the files that it needs.
+    """
+    spark, scope = reader or frame.sparkSession, _scope.get()
+    path = files.join(scope.folder if scope else _application_folder(spark), uuid.uuid4().hex)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -74,21 +92,77 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     context = frame.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if scope := _scope.get():
+        scope.checkpoints.append(stored)
+    return stored
+
+
+def checkpoint_in_place(frame: DataFrame) -> DataFrame:
+    """A ``checkpoint`` that keeps its partitioning and order, so joins need not shuffle it again.
+
+    An adaptive plan does not declare its partitioning, so this one is planned without adaptation.
+    """
+    settings = frame.sparkSession.conf
+    with _planning:
+        before = settings.get(ADAPTIVE)
+        settings.set(ADAPTIVE, "false")
+        try:
+            frame._jdf.queryExecution().executedPlan()
+        finally:
+            settings.set(ADAPTIVE, before)
+    return checkpoint(frame)
+
+
+class Succession:
+    """The checkpoints of an iteration. Only the latest few are kept."""
+
+    def __init__(self, kept: int = 1):
+        self._kept = kept
+        self._made: list[DataFrame] = []
+
+    def checkpoint(self, frame: DataFrame) -> DataFrame:
+        self._made.append(checkpoint(frame))
+        if len(self._made) > self._kept:
+            _free(self._made.pop(0))
+        return self._made[-1]
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give the block a scratch folder of its own, and free that folder when the block ends."""
-    folder = _new_folder(spark, "scratch")
-    system, location = files.locate(spark, folder)
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., list[DataFrame]]]:
+    """Free the tables and checkpoints that the block makes when it ends.
+
+    Yields a ``materialize_all`` for the results that must outlive the block.
+    """
+    scope, outside = _Scope(_new_folder(spark, "scratch"), []), copy_context()
+    system, location = files.locate(spark, scope.folder)
     system.mkdirs(location)
-    token = _scoped_folder.set(folder)
+    token = _scope.set(scope)
     try:
-        yield
+        yield partial(outside.run, materialize_all)
     finally:
-        _scoped_folder.reset(token)
+        _scope.reset(token)
         system.delete(location, True)
+        for stored in scope.checkpoints:
+            _free(stored)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a ``scratch_scope``. For jobs whose result reads only their own output."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
+def _free(stored: DataFrame) -> None:
+    """Delete the files of a checkpoint that ``checkpoint`` made in this run."""
+    path = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    system, location = files.locate(stored.sparkSession, path)
+    system.delete(location, True)
 
 
 def _application_folder(spark: SparkSession) -> str:
