@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from earshot.columns import BIAS, FEATURES, TRACK, USER
 from earshot.functions.vectors import integer_array, norm
 from earshot.models.blocks import BLOCK
-from earshot.models.cells import CELL, apply_per_cell, count_cells
+from earshot.models.cells import CELL, apply_per_cell, count_cells, deal_cells
 from earshot.models.factors import FactorModel
 from earshot.session import small_table
 from earshot.sources.scratch import checkpoint
@@ -85,7 +85,8 @@ class Catalogue:
         copied = wanted.withColumn(CELL, F.explode(F.sequence(first, first + copies - 1)))
         routed = visits.withColumn(CELL, first + F.pmod(F.hash(*spread_by), copies))
         n_tasks = min(sum(n_copies), 2 * n_shares)
-        return apply_per_cell(routed, copied.drop(BLOCK), n_tasks, function, schema)
+        sides = (deal_cells(side, n_tasks) for side in (routed, copied.drop(BLOCK)))
+        return apply_per_cell(*sides, function, schema)
 
 
 @dataclass(frozen=True)

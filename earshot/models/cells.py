@@ -22,20 +22,27 @@ def count_cells(spark: SparkSession, work: float, least: float, most: float) ->
     return max(1, math.ceil(work / most), min(parallelism(spark), math.floor(work / least)))
 
 
+def deal_cells(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Deal the cells, which are numbered from 0, to the tasks in turn.
+
+    Hashing would leave some tasks idle, and adaptive execution would merge partitions that are
+    small in bytes but heavy in arithmetic.
+    """
+    # Spark would shuffle a single partition again, so there are always at least two.
+    return rows.repartitionById(max(2, n_tasks), CELL)
+
+
 def apply_per_cell(
     left: DataFrame,
     right: DataFrame,
-    n_tasks: int,
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     keep_left: bool = False,
 ) -> DataFrame:
     """Call ``function`` on the two tables' rows of each ``cell`` that occurs in both.
 
-    With ``keep_left`` it is also called for cells that only the left table has.
-
-    Cells are numbered from 0 and dealt to the tasks in turn. Hashing would leave some tasks idle,
-    and adaptive execution would merge partitions that are small in bytes but heavy in arithmetic.
+    Both tables come from ``deal_cells`` with the same number of tasks. With ``keep_left`` the
+    function is also called for cells that only the left table has.
     """
     columns = StructType.fromDDL(schema)
     nothing = to_arrow_schema(columns).empty_table()
@@ -44,9 +51,7 @@ def apply_per_cell(
         is_wanted = len(one) and (len(other) or keep_left)
         return function(one, other).cast(nothing.schema) if is_wanted else nothing
 
-    # Spark would shuffle a single partition again, so there are always at least two.
-    cells = [side.repartitionById(max(2, n_tasks), CELL).groupBy(CELL) for side in (left, right)]
-    return cells[0].cogroup(cells[1]).applyInArrow(run, columns)
+    return left.groupBy(CELL).cogroup(right.groupBy(CELL)).applyInArrow(run, columns)
 
 
 def to_doubles(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -7,15 +7,15 @@ weighted by the plays and by the logarithm of the rank.
 Training is stratified (Gemulla and others, 2011). Users and tracks are hashed into B blocks each,
 which cuts the pairs into a B by B grid and spreads a hot user or track over B cells. The cells on
 one diagonal share no vector, so they train side by side, drawing unheard tracks from their own
-block. On large grids one step takes several diagonals and adds up their changes to each vector,
-so an epoch never has more than ``MAX_STEPS`` steps.
+block. An epoch takes the B diagonals one after another. B is a setting, so the same data and
+settings give the same model on any cluster.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,41 +23,33 @@ from pyspark.sql import functions as F
 from earshot.columns import BIAS, FEATURES, PAIR, TRACK, USER
 from earshot.defaults import SEED
 from earshot.functions.draws import random_vector
-from earshot.models.cells import CELL, apply_per_cell
+from earshot.models.cells import CELL, apply_per_cell, deal_cells
 from earshot.models.factors import FactorModel
 from earshot.models.ratings import Ratings
-from earshot.models.warp_cell import CHANGES_SCHEMA, SQUARES, STATE_SCHEMA, CellTrainer
-from earshot.session import parallelism
-from earshot.sources.scratch import checkpoint, materialize
+from earshot.models.warp_cell import SQUARES, STATE_SCHEMA, CellTrainer
+from earshot.sources.scratch import Succession, materialize, scratch_scope
 
-MAX_STEPS = 8
+logger = logging.getLogger(__name__)
 
-MIN_CELL_PAIRS = 30_000
-MAX_CELL_PAIRS = 2_000_000
-MAX_BLOCK_VECTORS = 1_000_000
-
-# Blocks are not made smaller than this for the sake of parallelism, so that a cell has enough
-# unheard tracks to draw from.
-MIN_BLOCK_TRACKS = 50
-
-# The most updates of one vector that the cells of a step may simply add up.
-MAX_SUMMED_UPDATES = 256
+# What fits comfortably in one Python worker. These only decide when to advise more blocks.
+MAX_CELL_PAIRS = 5_000_000
+MAX_BLOCK_VECTORS = 2_000_000
 
 
 @dataclass(frozen=True)
 class WarpSettings:
-    """``blocks`` is B; by default it follows the size of the data and of the cluster."""
+    """``blocks`` is B: that many tasks train at once, each on 1 / B**2 of the pairs."""
 
     rank: int = 10
     epochs: int = 1
     learning_rate: float = 0.05
     max_sampled: int = 10
     seed: int = SEED
-    blocks: int | None = None
+    blocks: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.rank, self.epochs, self.max_sampled) < 1:
-            raise ValueError(f"rank, epochs and max_sampled must be at least 1: {self}")
+        if min(self.rank, self.epochs, self.max_sampled, self.blocks) < 1:
+            raise ValueError(f"rank, epochs, max_sampled and blocks must be at least 1: {self}")
 
     def describe(self) -> dict:
         return {"algorithm": "warp", **asdict(self)}
@@ -75,80 +67,41 @@ def train_epoch(
     model: FactorModel | None, ratings: Ratings, settings: WarpSettings, epoch: int
 ) -> FactorModel:
     """Visit every pair once, continuing from a model on numbered ids or starting afresh."""
-    grid = _Grid(settings.blocks or _count_blocks(ratings), settings.seed, epoch)
-    n_tracks = ratings.dictionaries.tracks.size
-    state = _fresh_state(ratings, settings) if model is None else _to_state(model)
-    if grid.blocks > MAX_STEPS:
-        state = materialize(state)
-    for step, diagonals in enumerate(grid.steps()):
-        entropy = (settings.seed % 2**64, epoch, step)
+    blocks, n_tracks = settings.blocks, ratings.dictionaries.tracks.size
+    if blocks < (advised := least_blocks(ratings)):
+        logger.warning("%d blocks may not fit the tasks' memory; set at least %d", blocks, advised)
+
+    def block(key: str, is_track: Column | bool) -> Column:
+        salt = F.lit(f"{settings.seed}|{epoch}")
+        return F.pmod(F.xxhash64(salt, F.lit(is_track), key), blocks).cast("int")
+
+    # Diagonal d pairs user block u with track block u + d, in the cell numbered u.
+    def step(state: DataFrame, pairs: DataFrame, diagonal: int) -> DataFrame:
+        shift = F.when(F.col("is_track"), diagonal).otherwise(0)
+        vectors = state.withColumn(CELL, F.pmod(block("id", F.col("is_track")) - shift, blocks))
+        own_pairs = pairs.where(F.col("diagonal") == diagonal).drop("diagonal")
+        entropy = (settings.seed % 2**64, epoch, diagonal)
         trainer = CellTrainer(settings.learning_rate, settings.max_sampled, n_tracks, entropy)
-        pairs = grid.pairs_on(ratings.pairs, diagonals)
-        vectors = grid.route(state, pairs, diagonals)
-        in_cells = partial(apply_per_cell, vectors, pairs, grid.blocks * len(diagonals))
-        if len(diagonals) == 1:
-            state = checkpoint(in_cells(trainer.new_state, STATE_SCHEMA, keep_left=True))
-        else:
-            changes = in_cells(trainer.changes, CHANGES_SCHEMA)
-            state = materialize(_apply_changes(state, changes, settings.rank + 1))
+        sides = (deal_cells(side, blocks) for side in (vectors, own_pairs))
+        return apply_per_cell(*sides, trainer.new_state, STATE_SCHEMA, keep_left=True)
+
+    placed = ratings.pairs.withColumn(CELL, block(USER, False))
+    placed = placed.withColumn("diagonal", F.pmod(block(TRACK, True) - F.col(CELL), blocks))
+    state = _fresh_state(ratings, settings) if model is None else _to_state(model)
+    with scratch_scope(placed.sparkSession) as keep:
+        pairs = materialize(placed.hint("rebalance", "diagonal"), partition_by="diagonal")
+        latest = Succession()
+        for diagonal in range(blocks - 1):
+            state = latest.checkpoint(step(state, pairs, diagonal))
+        (state,) = keep(step(state, pairs, blocks - 1))
     return _to_model(state, replace(settings, epochs=epoch))
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """Diagonal d pairs user block u with track block u + d. Blocks are drawn anew each epoch."""
-
-    blocks: int
-    seed: int
-    epoch: int
-
-    def steps(self) -> list[range]:
-        width = math.ceil(self.blocks / MAX_STEPS)
-        return [range(d, min(d + width, self.blocks)) for d in range(0, self.blocks, width)]
-
-    def pairs_on(self, pairs: DataFrame, diagonals: range) -> DataFrame:
-        """The pairs of some diagonals, with their cells."""
-        user_block = self._block(USER, is_track=False)
-        diagonal = F.pmod(self._block(TRACK, is_track=True) - user_block, self.blocks)
-        chosen = pairs.where(diagonal.between(diagonals[0], diagonals[-1]))
-        return chosen.withColumn(CELL, self._cell(user_block, diagonal, diagonals))
-
-    def route(self, state: DataFrame, pairs: DataFrame, diagonals: range) -> DataFrame:
-        """Send each vector to its cell on the first diagonal, and copies to the further ones.
-
-        A further cell gets all tracks of its block, to draw from, but only the users it trains.
-        """
-        is_track, block = F.col("is_track"), self._block("id", F.col("is_track"))
-        last = F.when(is_track, diagonals[-1]).otherwise(diagonals[0])
-        user_block = F.when(is_track, F.pmod(block - F.col("on"), self.blocks)).otherwise(block)
-        routed = state.withColumn("on", F.explode(F.sequence(F.lit(diagonals[0]), last))).select(
-            *state.columns, self._cell(user_block, F.col("on"), diagonals).alias(CELL)
-        )
-        if len(diagonals) == 1:
-            return routed
-        further = pairs.where(F.col(CELL) >= self.blocks).select(F.col(USER).alias("id"), CELL)
-        return routed.unionByName(state.where(~is_track).join(further.distinct(), "id"))
-
-    def _block(self, key: str, is_track: Column | bool) -> Column:
-        salt = F.lit(f"{self.seed}|{self.epoch}")
-        return F.pmod(F.xxhash64(salt, F.lit(is_track), key), self.blocks).cast("int")
-
-    def _cell(self, user_block: Column, diagonal: Column, diagonals: range) -> Column:
-        return (diagonal - diagonals[0]) * self.blocks + user_block
-
-
-def _count_blocks(ratings: Ratings) -> int:
-    """As many blocks as keep the cores busy with worthwhile cells, and more if memory needs it."""
-    n_users, n_tracks = (dictionary.size for dictionary in ratings.dictionaries)
-    for_speed = min(
-        math.sqrt(parallelism(ratings.pairs.sparkSession) * MAX_STEPS),
-        max(2, math.sqrt(ratings.n_pairs / MIN_CELL_PAIRS)),
-        n_tracks / MIN_BLOCK_TRACKS,
-    )
-    for_memory = max(
-        math.sqrt(ratings.n_pairs / MAX_CELL_PAIRS), max(n_users, n_tracks) / MAX_BLOCK_VECTORS
-    )
-    return max(1, math.floor(for_speed), math.ceil(for_memory))
+def least_blocks(ratings: Ratings) -> int:
+    """The fewest blocks whose cells fit the memory of a task. More blocks use more cores."""
+    n_vectors = max(dictionary.size for dictionary in ratings.dictionaries)
+    by_pairs = math.sqrt(ratings.n_pairs / MAX_CELL_PAIRS)
+    return math.ceil(max(1, by_pairs, n_vectors / MAX_BLOCK_VECTORS))
 
 
 def _fresh_state(ratings: Ratings, settings: WarpSettings) -> DataFrame:
@@ -178,27 +131,3 @@ def _to_model(state: DataFrame, settings: WarpSettings) -> FactorModel:
 
     users, tracks = side(USER, F.lit(0).cast("float")), side(TRACK, F.element_at("weights", -1))
     return FactorModel.from_tables(users, tracks, settings.describe())
-
-
-def _apply_changes(state: DataFrame, changes: DataFrame, width: int) -> DataFrame:
-    """Add up the cells' changes to each vector, as one Adagrad step on all their gradients.
-
-    A hit track settles within every cell, so the sum of its changes would overshoot. Beyond
-    ``MAX_SUMMED_UPDATES`` the sum is therefore scaled down, at most to the mean of the cells.
-    """
-
-    def each_weight(formula: str) -> Column:
-        terms = (f"float({formula.format(i=i)})" for i in range(width))
-        return F.expr(f"array({', '.join(terms)})")
-
-    trusted = F.greatest(F.max("updates"), F.lit(MAX_SUMMED_UPDATES))
-    sums = changes.groupBy("is_track", "id").agg(
-        each_weight("sum(push[{i}])").alias("push"),
-        each_weight("sum(added[{i}])").alias("added"),
-        F.least(trusted / F.sum("updates"), F.lit(1.0)).alias("scale"),
-    )
-    squares = SQUARES + "[{i}] + coalesce(scale * added[{i}], 0)"
-    weights = "weights[{i}] + coalesce(scale * push[{i}], 0) / sqrt(" + squares + ")"
-    return state.join(sums, ["is_track", "id"], "left").select(
-        "is_track", "id", each_weight(weights).alias("weights"), each_weight(squares).alias(SQUARES)
-    )

@@ -17,7 +17,6 @@ SQUARES = "squared_gradients"
 
 # One row per vector. The last weight is a track's bias, and for a user the constant 1.
 STATE_SCHEMA = f"is_track boolean, id int, weights array<float>, {SQUARES} array<float>"
-CHANGES_SCHEMA = "is_track boolean, id int, push array<float>, added array<float>, updates bigint"
 
 # A cell takes at least this many gradient steps, on batches of at most this many pairs.
 MIN_BATCHES = 64
@@ -30,7 +29,6 @@ class _Trained(NamedTuple):
     vectors: pa.Table
     weights: np.ndarray
     squares: np.ndarray
-    updates: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -43,25 +41,15 @@ class CellTrainer:
     entropy: tuple[int, ...]
 
     def new_state(self, vectors: pa.Table, pairs: pa.Table) -> pa.Table:
-        """All of the cell's vectors after the pass, for when no other cell has them."""
+        """All of the cell's vectors after the pass."""
         trained = self._train(vectors, pairs)
         return _keyed_table(trained.vectors, {"weights": trained.weights, SQUARES: trained.squares})
 
-    def changes(self, vectors: pa.Table, pairs: pa.Table) -> pa.Table:
-        """What the pass did to the vectors that it touched, in a form that cells can add up.
-
-        ``push`` is the move before Adagrad's scaling, and ``added`` the new squared gradients.
-        """
-        before, weights, squares, updates = self._train(vectors, pairs)
-        push = (weights - to_matrix(before["weights"])) * np.sqrt(squares)
-        table = _keyed_table(before, {"push": push, "added": squares - to_matrix(before[SQUARES])})
-        return table.append_column("updates", [updates]).filter(updates > 0)
-
     def _train(self, vectors: pa.Table, pairs: pa.Table) -> _Trained:
         random = np.random.default_rng([*self.entropy, vectors[CELL][0].as_py()])
         vectors = vectors.sort_by([("is_track", "ascending"), ("id", "ascending")])
         weights, squares = (to_matrix(vectors[name]).copy() for name in ("weights", SQUARES))
-        state = _Trained(vectors, weights, squares, np.zeros(len(vectors), np.int64))
+        state = _Trained(vectors, weights, squares)
         if not len(pairs):
             return state
 
@@ -100,9 +88,8 @@ class CellTrainer:
         rows = np.concatenate([users, tracks, rivals])
         order = np.argsort(rows, kind="stable")
         gradients = np.concatenate([on_users, -on_rivals, on_rivals])[order]
-        touched, starts, counts = np.unique(rows[order], return_index=True, return_counts=True)
+        touched, starts = np.unique(rows[order], return_index=True)
 
-        state.updates[touched] += counts
         state.squares[touched] += np.add.reduceat(gradients**2, starts)
         step = np.add.reduceat(gradients, starts) / np.sqrt(state.squares[touched])
         state.weights[touched] -= self.learning_rate * step

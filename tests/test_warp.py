@@ -1,5 +1,6 @@
 """Stratified WARP training."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from earshot.models import search, warp
 from earshot.models.ratings import Ratings
 from earshot.models.warp import WarpSettings
-from earshot.models.warp_cell import CHANGES_SCHEMA, STATE_SCHEMA, CellTrainer
+from earshot.models.warp_cell import CellTrainer
 from earshot.operators.lists import flatten
 from earshot.plans import warp as jobs
 from earshot.session import small_table
@@ -17,7 +18,7 @@ from earshot.sources.models import load_model
 from earshot.sources.reports import read_report
 from earshot.sources.splits import read_splits
 from tests import brute_force
-from tests.helpers import rows, stopping_before
+from tests.helpers import plan_of, rows, stopping_before
 
 # Three groups of 20 users each hear their own 100 tracks. A fifth of the pairs is held out.
 GROUP_PAIRS = [(u, t) for u in range(60) for t in range(300) if u // 20 == t // 100]
@@ -35,17 +36,15 @@ def ratings(train):
     return Ratings.of({"train": train})
 
 
-@pytest.mark.parametrize(("blocks", "steps"), [(2, 2), (3, 2)], ids=["disjoint", "merged"])
-def test_planted_groups_are_recovered(train, ratings, monkeypatch, blocks, steps):
-    monkeypatch.setattr(warp, "MAX_STEPS", steps)
+@pytest.mark.parametrize("blocks", [2, 3])
+def test_planted_groups_are_recovered(train, ratings, blocks):
     model = warp.fit(ratings, WarpSettings(epochs=2, blocks=blocks)).decoded(ratings.dictionaries)
     assert (model.n_users, model.n_tracks) == (60, 300)
     listed = {(u, t) for u, _, t, _ in rows(flatten(search.recommend(model, 20, heard=train)))}
     assert len(listed & HELD_OUT) >= 0.9 * len(HELD_OUT)
 
 
-def test_every_pair_takes_part(spark, monkeypatch):
-    monkeypatch.setattr(warp, "MAX_STEPS", 2)
+def test_every_pair_takes_part(spark):
     plays = [(number, f"t{number}", 1) for number in range(200)]
     train = small_table(spark, plays, "user_id bigint, recording_msid string, frequency bigint")
     model = warp.fit(Ratings.of({"train": train}), WarpSettings(blocks=5))
@@ -67,12 +66,16 @@ def test_one_violation_gives_the_textbook_step():
     assert np.array(trained["weights"].to_pylist()) == pytest.approx(expected)
 
 
-def test_few_updates_are_summed_and_many_are_averaged(spark):
-    state = small_table(spark, [(True, track, [1.0], [1.0]) for track in range(3)], STATE_SCHEMA)
-    per_cell = [(True, 1, [6.0], [2.0], 1), (True, 2, [6.0], [3.0], 1_000)]
-    changed = warp._apply_changes(state, small_table(spark, per_cell * 4, CHANGES_SCHEMA), width=1)
-    expected = [([1], [1]), ([1 + 24 / 3], [9]), ([1 + 6 / 2], [4])]
-    assert [row[2:] for row in rows(changed)] == expected
+def test_a_step_reads_only_its_diagonal(ratings, monkeypatch):
+    filters, apply_per_cell = [], warp.apply_per_cell
+
+    def watching(vectors, pairs, *arguments, **options):
+        filters.extend(re.findall(r"PartitionFilters: [^]]*diagonal#\d+ = (\d)", plan_of(pairs)))
+        return apply_per_cell(vectors, pairs, *arguments, **options)
+
+    monkeypatch.setattr(warp, "apply_per_cell", watching)
+    model = warp.fit(ratings)
+    assert filters == [str(diagonal) for diagonal in range(model.settings["blocks"])]
 
 
 def test_training_does_not_depend_on_row_order(ratings):
