@@ -26,6 +26,7 @@ from earshot.plans import (
     profiling,
     sampling,
     serving,
+    stages,
     views,
     warp,
 )
@@ -44,6 +45,7 @@ JOB_MODULES = (
     warp,
     serving,
     evaluation,
+    stages,
     experiment,
     ingest,
     counts,
@@ -111,6 +113,10 @@ def _defaults(job: Callable) -> dict[str, Any]:
 def _add_option(
     command: argparse.ArgumentParser, name: str, target: str, kind: Any, default: Any
 ) -> None:
+    flag = f"--{name.replace('_', '-')}"
+    if kind is bool:
+        command.add_argument(flag, dest=target, action="store_true")
+        return
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     details = {"dest": target, "default": default, "metavar": name.upper()}
@@ -122,7 +128,7 @@ def _add_option(
         details.update(choices=SIZES, metavar=None)
     if default is not None and "\n" not in str(default):
         details["help"] = "default: %(default)s"
-    command.add_argument(f"--{name.replace('_', '-')}", type=kind, **details)
+    command.add_argument(flag, type=kind, **details)
 
 
 def _renames(text: str) -> dict[str, str]:

@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.columns import LISTENED_AT, PAIR, TRACK, TRACK_NUMBER
 from earshot.operators import encoding
 from earshot.operators.counts import has_ids, stack
+from earshot.session import run_together
 from earshot.sources import files
 from earshot.sources.logs import LOG_COLUMNS, log_path, read_interactions
 from earshot.sources.models import save_dictionaries
-from earshot.sources.scratch import output_folder
+from earshot.sources.scratch import frees_scratch, output_folder
 from earshot.sources.splits import read_splits, write_splits
 from earshot.sources.tables import read_table
 from earshot.sources.upserts import UpsertTable
 
 
+@frees_scratch
 def encode_splits(
     spark: SparkSession, folder: str, size: str = "all", output: str | None = None
 ) -> DataFrame:
-    """Write the three splits with track numbers that mean the same track in all of them."""
+    """Write the three splits with track numbers that mean the same track in all of them.
+
+    The dictionaries are saved beside them, so the model jobs can start from there with ``encoded``.
+    """
     splits = read_splits(spark, folder, size)
-    tracks = encoding.fit_dictionary(stack(splits), TRACK)
-    encoded = {name: tracks.encode(split.where(has_ids())) for name, split in splits.items()}
+    fitted = encoding.fit_dictionaries(splits)
+    encoded = {name: fitted.tracks.encode(split.where(has_ids())) for name, split in splits.items()}
     output = output_folder(spark, output, "encode_splits")
-    return stack(write_splits(encoded, output, size, encoded=True))
+    write = partial(write_splits, encoded, output, size, encoded=True)
+    stored, _ = run_together(spark, [write, partial(save_dictionaries, fitted, output, size)])
+    return stack(stored)
 
 
 def dense_encode_log(spark: SparkSession, folder: str, size: str = "all") -> DataFrame:
@@ -34,6 +43,7 @@ def dense_encode_log(spark: SparkSession, folder: str, size: str = "all") -> Dat
     return encoding.fit_dictionary(log, TRACK).encode(log)
 
 
+@frees_scratch
 def fit_dictionaries(
     spark: SparkSession, folder: str, size: str = "all", output: str | None = None
 ) -> DataFrame:
@@ -58,6 +68,7 @@ def rating_triples(spark: SparkSession, folder: str, size: str = "all") -> DataF
     return encoding.rating_triples(tracks.encode(splits["train"]))
 
 
+@frees_scratch
 def extend_track_dictionary(
     spark: SparkSession, folder: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:

@@ -12,27 +12,27 @@ from pyspark.sql import functions as F
 from earshot.defaults import BETAS, SEED, TRAIN_SHARE, K
 from earshot.models import als, warp
 from earshot.models.als import AlsSettings
-from earshot.models.ratings import Ratings
 from earshot.models.warp import WarpSettings
 from earshot.operators import metrics
 from earshot.operators.counts import distinct_users, stack
-from earshot.operators.encoding import fit_dictionaries
 from earshot.operators.popularity import recommend_chart
 from earshot.plans import training
+from earshot.plans.encoding import encode_splits
 from earshot.plans.popularity import tune_chart
 from earshot.plans.preparation import prepare_splits, prepare_test
 from earshot.session import run_together, small_table
 from earshot.sources.lists import read_lists, write_lists
-from earshot.sources.logs import check_size
-from earshot.sources.models import load_dictionaries, load_model, save_dictionaries
+from earshot.sources.logs import check_size, log_path
+from earshot.sources.models import load_model
 from earshot.sources.progress import Progress
 from earshot.sources.reports import write_report
-from earshot.sources.scratch import output_folder
-from earshot.sources.splits import Splits, read_split, read_splits, write_splits
+from earshot.sources.scratch import frees_scratch, output_folder
+from earshot.sources.splits import Splits, read_splits
 
 MODELS = ("popularity", "als", "warp")
 
 
+@frees_scratch
 def run_full_experiment(
     spark: SparkSession,
     folder: str,
@@ -48,7 +48,8 @@ def run_full_experiment(
     """Prepare and encode the splits, fit all three models, publish their lists and compare them.
 
     All models learn from the same users and are judged on all test users; a user whom a model does
-    not know scores 0. A run with the same ``output`` skips the stages that have finished.
+    not know scores 0. A run with the same ``output`` skips the stages that have finished, and is
+    refused if the settings or the logs have changed since.
     """
     output = output_folder(spark, output, "run_full_experiment")
     settings = {
@@ -56,7 +57,8 @@ def run_full_experiment(
         "models": [list(betas), als_settings.describe(), warp_settings.describe()],
         "k": k,
     }
-    progress = Progress(spark, output, "run_full_experiment", settings)
+    logs = [log_path(folder, dataset) for dataset in (size, "test")]
+    progress = Progress(spark, output, "run_full_experiment", settings, logs)
 
     def prepare_history() -> int:
         shares = {"user_share": 1.0, "train_share": train_share}
@@ -70,13 +72,12 @@ def run_full_experiment(
         ],
     )
     splits = read_splits(spark, output, size)
-    progress.once("encoding", partial(_encode, splits, output, size))
+    progress.once("encoding", lambda: encode_splits(spark, output, size, output).count())
 
     def serve_factors(name: str, fit: Callable, model_settings: Any) -> None:
         def train() -> None:
-            encoded = read_split(spark, output, "train", size, encoded=True)
-            ratings = Ratings.of_encoded(encoded, load_dictionaries(spark, output))
-            training.fit_and_save(fit, ratings, model_settings, output)
+            inputs = training.read_inputs(spark, output, size, encoded=True, names=("train",))
+            training.fit_and_save(fit, inputs, model_settings, output)
 
         def publish() -> None:
             model = load_model(spark, training.model_folder(output, name))
@@ -99,12 +100,6 @@ def run_full_experiment(
     return comparison.select("model", pairs, *comparison.columns[1:])
 
 
-def _encode(splits: Splits, output: str, size: str) -> None:
-    tracks = save_dictionaries(fit_dictionaries(splits), output).tracks
-    encoded = {name: tracks.encode(split) for name, split in splits.items()}
-    write_splits(encoded, output, size, encoded=True)
-
-
 def _serve_chart(splits: Splits, betas: Sequence[float], k: int, output: str) -> None:
     chart, best, sweep = tune_chart(splits["train"], splits["val"], betas, k)
     write_report(chart.sparkSession, output, "tune_popularity", validation=sweep, beta=best["beta"])

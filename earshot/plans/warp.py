@@ -1,4 +1,7 @@
-"""Fitting, tuning and measuring factor models with the WARP ranking loss."""
+"""Fitting, tuning and measuring factor models with the WARP ranking loss.
+
+With ``encoded``, a job starts from the splits and dictionaries that ``encode_splits`` wrote.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,6 @@ from pyspark.sql import functions as F
 from earshot.defaults import K
 from earshot.models import warp
 from earshot.models.factors import FactorModel
-from earshot.models.ratings import Ratings
 from earshot.models.warp import WarpSettings
 from earshot.operators import metrics
 from earshot.operators.lists import flatten
@@ -20,8 +22,8 @@ from earshot.sources import files
 from earshot.sources.models import load_model, save_model
 from earshot.sources.progress import Progress
 from earshot.sources.reports import write_report
-from earshot.sources.scratch import output_folder
-from earshot.sources.splits import find_split, read_splits
+from earshot.sources.scratch import frees_scratch, output_folder
+from earshot.sources.splits import find_split
 
 
 def fit_warp(
@@ -30,11 +32,12 @@ def fit_warp(
     size: str = "all",
     output: str | None = None,
     settings: WarpSettings = WarpSettings(),
+    encoded: bool = False,
 ) -> DataFrame:
     """Learn vectors and biases from the train split, save them and return them."""
-    ratings = Ratings.of(read_splits(spark, folder, size, ("train",)))
+    inputs = training.read_inputs(spark, folder, size, encoded, ("train",))
     output = output_folder(spark, output, "fit_warp")
-    return training.fit_and_save(warp.fit, ratings, settings, output).as_rows()
+    return training.fit_and_save(warp.fit, inputs, settings, output).as_rows()
 
 
 def recommend_warp(
@@ -44,12 +47,13 @@ def recommend_warp(
     output: str | None = None,
     settings: WarpSettings = WarpSettings(),
     k: int = K,
+    encoded: bool = False,
 ) -> DataFrame:
     """Fit the WARP model and publish the top ``k`` tracks of each test user whom it knows."""
-    train, test = read_splits(spark, folder, size, ("train", "test")).values()
+    inputs = training.read_inputs(spark, folder, size, encoded, ("train", "test"))
     output = output_folder(spark, output, "recommend_warp")
-    model = training.fit_and_save(warp.fit, Ratings.of({"train": train}), settings, output)
-    return flatten(training.publish_lists(model, test, k, output))
+    model = training.fit_and_save(warp.fit, inputs, settings, output)
+    return flatten(training.publish_lists(model, inputs.splits["test"], k, output))
 
 
 def evaluate_warp(
@@ -60,17 +64,20 @@ def evaluate_warp(
     settings: WarpSettings = WarpSettings(),
     user_share: float = 1.0,
     k: int = K,
+    encoded: bool = False,
 ) -> DataFrame:
     """Fit the WARP model, save it, and score the saved model on validation and test.
 
     Users whom train lacks have no vector and are left out; ``n_users`` counts the others.
     """
-    splits = training.read_cohort(spark, folder, size, user_share, settings.seed, exact=True)
+    cohort = {"user_share": user_share, "seed": settings.seed, "exact": True}
+    inputs = training.read_inputs(spark, folder, size, encoded, **cohort)
     output = output_folder(spark, output, "evaluate_warp")
-    model = training.fit_and_save(warp.fit, Ratings.of(splits), settings, output)
-    return training.score_on_heldout(model, splits, k)
+    model = training.fit_and_save(warp.fit, inputs, settings, output)
+    return training.score_on_heldout(model, inputs.splits, k)
 
 
+@frees_scratch
 def tune_warp_epochs(
     spark: SparkSession,
     folder: str,
@@ -78,20 +85,21 @@ def tune_warp_epochs(
     output: str | None = None,
     settings: WarpSettings = WarpSettings(epochs=5),
     k: int = K,
+    encoded: bool = False,
 ) -> DataFrame:
     """Train one WARP model epoch by epoch, and mark the epoch with the best validation MAP.
 
     Each epoch's model is saved under ``output/epochs``, and the report names the best. A run with
     the same ``output`` resumes after the last finished epoch, and may ask for more epochs.
     """
-    splits = read_splits(spark, folder, size, ("train", "val"))
+    splits, encode = training.read_inputs(spark, folder, size, encoded, ("train", "val"))
     output = output_folder(spark, output, "tune_warp_epochs")
     fixed = {**settings.describe(), "epochs": None, "k": k}
-    inputs = [find_split(spark, folder, name, size) for name in splits]
+    inputs = [find_split(spark, folder, name, size, encoded) for name in splits]
     progress = Progress(spark, output, "tune_warp_epochs", fixed, inputs)
     epochs = range(1, settings.epochs + 1)
     paths = {epoch: files.join(output, "epochs", str(epoch)) for epoch in epochs}
-    ratings = cache(partial(Ratings.of, splits))
+    ratings = cache(encode)
     saved: dict[int, FactorModel] = {}
 
     def model_after(epoch: int) -> FactorModel:

@@ -6,6 +6,7 @@ import json
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -43,10 +44,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def listing_digest(spark: SparkSession, *paths: str) -> str:
+    """Changes when a file of these tables is added, removed or rewritten. Reads no content."""
+    listed = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    entry = F.xxhash64("path", "length", "modificationTime")
+    count, digest = listed.agg(F.count("*"), F.bit_xor(entry)).first()
+    return f"{count}x{(digest or 0) % 2**64:016x}"
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

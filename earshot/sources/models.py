@@ -1,7 +1,8 @@
 """Factor models and dictionaries on disk.
 
 A model's folder holds the tables ``model_users.parquet`` and ``model_tracks.parquet``, and a
-manifest ``model.json`` with its rank, sizes and settings.
+manifest ``model.json`` with its rank, sizes and settings. A second model in the same folder goes by
+another name than ``model``.
 """
 
 from __future__ import annotations
@@ -17,16 +18,18 @@ from earshot.models.factors import FactorModel, ModelError
 from earshot.operators.encoding import NUMBER_OF, Dictionaries, Dictionary
 from earshot.session import run_together
 from earshot.sources import files
-from earshot.sources.logs import LOG_COLUMNS
+from earshot.sources.logs import LOG_COLUMNS, check_size
 from earshot.sources.scratch import materialize_all
 from earshot.sources.tables import check_columns, read_table, write_table
 
-MANIFEST = "model.json"
-VECTOR_TABLES = {USER: "model_users.parquet", TRACK: "model_tracks.parquet"}
-DICTIONARY_TABLES = {USER: "dictionary_users.parquet", TRACK: "dictionary_tracks.parquet"}
+SIDES = {USER: "users", TRACK: "tracks"}
 VECTOR_COLUMNS = {FEATURES: ("array<float>", "array<double>"), BIAS: ("float", "double")}
 
 
+def vectors_path(folder: str, key: str, name: str = "model") -> str:
+    return files.join(folder, f"{name}_{SIDES[key]}.parquet")
+
+
 def save_model(model: FactorModel, folder: str) -> FactorModel:
     """Save a model in place of an earlier one and return it as stored.
 
@@ -35,17 +38,14 @@ def save_model(model: FactorModel, folder: str) -> FactorModel:
     """
     spark = model.users.sparkSession
     sides = {USER: model.users, TRACK: model.tracks}
-    manifest = files.join(folder, MANIFEST)
+    manifest = files.join(folder, "model.json")
     if files.exists(spark, manifest):
         # The model may be derived from the tables that are about to be replaced.
         sides = dict(zip(sides, materialize_all(*sides.values())))
-    elif any(files.exists(spark, files.join(folder, name)) for name in VECTOR_TABLES.values()):
+    elif any(files.exists(spark, vectors_path(folder, key)) for key in SIDES):
         raise FileExistsError(f"{folder} holds a handed-over model, which is not replaced")
     files.write_json(spark, manifest, {"complete": False})
-    writes = [
-        partial(write_table, side, files.join(folder, VECTOR_TABLES[key]))
-        for key, side in sides.items()
-    ]
+    writes = [partial(write_table, side, vectors_path(folder, key)) for key, side in sides.items()]
     users, tracks = run_together(spark, writes)
     files.write_json(
         spark, manifest, {"complete": True, "shape": _shape(model), "settings": model.settings}
@@ -53,13 +53,15 @@ def save_model(model: FactorModel, folder: str) -> FactorModel:
     return replace(model, users=users, tracks=tracks)
 
 
-def load_model(spark: SparkSession, folder: str, handed_over: bool = False) -> FactorModel:
+def load_model(
+    spark: SparkSession, folder: str, handed_over: bool = False, name: str = "model"
+) -> FactorModel:
     """Load a model, refusing one that is incomplete or whose vectors differ in length.
 
     A ``handed_over`` model was written by another system and need not have a manifest.
     """
-    manifest = _read_manifest(spark, folder, handed_over)
-    reads = [partial(_read_vectors, spark, folder, key) for key in VECTOR_TABLES]
+    manifest = _read_manifest(spark, folder, handed_over, name)
+    reads = [partial(_read_vectors, spark, folder, key, name) for key in SIDES]
     model = FactorModel.from_tables(*run_together(spark, reads), manifest.get("settings"))
     if manifest and manifest["shape"] != _shape(model):
         raise ModelError(f"{folder} holds {_shape(model)}, but {manifest['shape']} was saved")
@@ -68,35 +70,39 @@ def load_model(spark: SparkSession, folder: str, handed_over: bool = False) -> F
 
 def load_track_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     """Only the track side of a saved or handed-over model, and its rank."""
-    _read_manifest(spark, folder, handed_over=True)
-    tracks = _read_vectors(spark, folder, TRACK)
+    _read_manifest(spark, folder, handed_over=True, name="model")
+    tracks = _read_vectors(spark, folder, TRACK, "model")
     return tracks, FactorModel.from_tables(tracks.where(F.lit(False)), tracks).rank
 
 
-def save_dictionaries(dictionaries: Dictionaries, folder: str) -> Dictionaries:
-    """Save both dictionaries in place of earlier ones and return them as stored."""
+def save_dictionaries(dictionaries: Dictionaries, folder: str, size: str = "all") -> Dictionaries:
+    """Save both dictionaries of a size in place of earlier ones and return them as stored."""
 
     def save(dictionary: Dictionary) -> Dictionary:
-        path = files.join(folder, DICTIONARY_TABLES[dictionary.key])
+        path = _dictionary_path(folder, dictionary.key, size)
         return replace(dictionary, entries=write_table(dictionary.entries, path))
 
     spark = dictionaries.users.entries.sparkSession
     return Dictionaries(*run_together(spark, [partial(save, each) for each in dictionaries]))
 
 
-def load_dictionaries(spark: SparkSession, folder: str) -> Dictionaries:
+def load_dictionaries(spark: SparkSession, folder: str, size: str = "all") -> Dictionaries:
     """Load what ``save_dictionaries`` wrote."""
 
     def load(key: str) -> Dictionary:
         required = {key: LOG_COLUMNS[key], NUMBER_OF[key]: ("int",)}
-        entries = read_table(spark, files.join(folder, DICTIONARY_TABLES[key]), required)
+        entries = read_table(spark, _dictionary_path(folder, key, size), required)
         return Dictionary(key, entries, entries.count())
 
-    return Dictionaries(*run_together(spark, [partial(load, key) for key in DICTIONARY_TABLES]))
+    return Dictionaries(*run_together(spark, [partial(load, key) for key in SIDES]))
+
+
+def _dictionary_path(folder: str, key: str, size: str) -> str:
+    return files.join(folder, f"dictionary_{SIDES[key]}_{check_size(size)}.parquet")
 
 
-def _read_manifest(spark: SparkSession, folder: str, handed_over: bool) -> dict:
-    path = files.join(folder, MANIFEST)
+def _read_manifest(spark: SparkSession, folder: str, handed_over: bool, name: str) -> dict:
+    path = files.join(folder, f"{name}.json")
     if handed_over and not files.exists(spark, path):
         return {}
     manifest = files.read_json(spark, path)
@@ -105,10 +111,10 @@ def _read_manifest(spark: SparkSession, folder: str, handed_over: bool) -> dict:
     return manifest
 
 
-def _read_vectors(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    path = files.join(folder, VECTOR_TABLES[key])
+def _read_vectors(spark: SparkSession, folder: str, key: str, name: str) -> DataFrame:
+    path = vectors_path(folder, key, name)
     if not files.exists(spark, path):
-        raise ModelError(f"the model in {folder} lacks {VECTOR_TABLES[key]}")
+        raise ModelError(f"the model lacks {path}")
     vectors = read_table(spark, path, {key: LOG_COLUMNS[key]})
     check_columns(vectors, VECTOR_COLUMNS, path)
     return vectors

@@ -18,8 +18,8 @@ class Progress:
     """Tracks which stages of a job have finished in an output folder.
 
     A stage is marked only after all its writes have returned, so a half-written stage is done
-    again. The folder is tied to the settings it was started with, and to the sizes of the
-    ``inputs`` that several stages read, so that stages of different runs are never mixed.
+    again. The folder is tied to the settings it was started with, and to the files of its
+    ``inputs``, so that stages of different runs are never mixed.
     """
 
     def __init__(
@@ -30,8 +30,7 @@ class Progress:
         settings: Mapping[str, Any],
         inputs: Sequence[str] = (),
     ):
-        sizes = {path: files.stored_bytes(spark, path) for path in inputs}
-        settings = {**settings, "input_bytes": sizes}
+        settings = {**settings, "inputs": files.listing_digest(spark, *inputs) if inputs else None}
         self._spark = spark
         self._folder = files.join(output, "progress", job)
         path = files.join(self._folder, "settings.json")

@@ -31,10 +31,12 @@ def split_path(folder: str, name: str, size: str = "all", encoded: bool = False)
     return files.join(folder, f"playcounts_{name}{suffix}.parquet")
 
 
-def find_split(spark: SparkSession, folder: str, name: str, size: str = "all") -> str:
-    """Where a folder holds a plain split. A table with no size in its name counts as size 'all'."""
-    path = split_path(folder, name, size)
-    if size == "all" and not files.exists(spark, path):
+def find_split(
+    spark: SparkSession, folder: str, name: str, size: str = "all", encoded: bool = False
+) -> str:
+    """Where a folder holds a split. A plain one with no size in its name counts as size 'all'."""
+    path = split_path(folder, name, size, encoded)
+    if size == "all" and not encoded and not files.exists(spark, path):
         return files.join(folder, f"playcounts_{name}.parquet")
     return path
 
@@ -43,10 +45,8 @@ def read_split(
     spark: SparkSession, folder: str, name: str, size: str = "all", encoded: bool = False
 ) -> DataFrame:
     """Read one split, with its columns checked."""
-    if encoded:
-        path, required = split_path(folder, name, size, encoded), ENCODED_COLUMNS
-    else:
-        path, required = find_split(spark, folder, name, size), COUNT_COLUMNS
+    path = find_split(spark, folder, name, size, encoded)
+    required = ENCODED_COLUMNS if encoded else COUNT_COLUMNS
     return read_table(spark, path, required).select(*required)
 
 

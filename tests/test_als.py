@@ -1,15 +1,21 @@
 """Fitting, tuning and updating ALS models, checked against dense least squares."""
 
+import re
+from itertools import product
+
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from earshot.models import als
+from earshot.models.factors import FactorModel
 from earshot.models.ratings import Ratings
 from earshot.plans import als as jobs
 from earshot.sources.models import load_model
 from earshot.sources.reports import read_report
 from earshot.sources.splits import read_splits
-from tests import brute_force
-from tests.helpers import assert_close_vectors, rows, stopping_before
+from tests import brute_force, made_up
+from tests.helpers import assert_close_vectors, plan_of, rows, stopping_before
 
 
 def sides_of(result):
@@ -32,27 +38,51 @@ def test_fit_ends_with_optimal_users_and_is_saved(spark, awkward, tmp_path):
     assert read_report(spark, tmp_path, "fit_als")["fit_seconds"] > 0
 
 
-def test_a_hot_user_is_fitted_across_tasks(spark, awkward, as_if_large, monkeypatch):
-    monkeypatch.delattr(als, "ALS")
+def test_a_hot_user_is_fitted_across_tasks(spark, awkward, as_if_large):
     settings = als.AlsSettings(rank=4, reg=0.5, alpha=5, iterations=2)
     users, tracks = sides_of(jobs.fit_als(spark, awkward, settings=settings))
     train = brute_force.play_counts(awkward, "train")
     assert_close_vectors(users, brute_force.best_vectors(train, tracks, reg=0.5, alpha=5), 1e-3)
 
 
-def test_high_ranks_fit_together_as_well_as_alone_in_spark_ml(spark, awkward, monkeypatch):
+@pytest.mark.parametrize("rank", [8, 50])
+def test_a_batch_fits_as_well_as_each_model_alone_and_as_spark_ml(spark, awkward, rank):
     def loss(model):
         alphas, reg = [model.settings["alpha"]], model.settings["reg"]
         return als.loss(model, ratings.pairs, alphas, reg).first().total_loss
 
+    def fit_with_spark_ml(settings):
+        solver = ALS(rank=rank, maxIter=6, regParam=settings.reg, alpha=settings.alpha, seed=1)
+        triples = ratings.pairs.toDF("user", "item", "rating")
+        fitted = solver.setImplicitPrefs(True).setNumBlocks(1).fit(triples)
+        users, tracks = (
+            side.toDF(key, "features").withColumn("bias", F.lit(0.0))
+            for side, key in zip((fitted.userFactors, fitted.itemFactors), ratings.pairs.columns)
+        )
+        return FactorModel.from_tables(users, tracks, settings.describe())
+
     ratings = Ratings.of(read_splits(spark, awkward))
-    grid = [als.AlsSettings(50, reg, alpha, iterations=4) for reg, alpha in [(0.1, 1), (1, 10)]]
+    grid = tuple(als.AlsSettings(rank, *point, iterations=6) for point in [(0.1, 1), (1, 10)])
     assert als.into_batches(grid) == [grid]
-    together = [loss(model) for model in als.fit_together(ratings, grid)]
+    together = list(map(loss, als.Alternation(ratings.pairs, ratings.n_pairs, 2 * rank).fit(grid)))
     assert together[1] == pytest.approx(loss(als.fit(ratings, grid[1])))
+    assert together == pytest.approx([loss(fit_with_spark_ml(each)) for each in grid], rel=0.03)
+
+
+def test_a_half_iteration_shuffles_only_vectors(spark, awkward):
+    train = read_splits(spark, awkward)["train"]
+    tracks = load_model(spark, awkward, handed_over=True).tracks
+    solved = als.Alternation(train, train.count(), 6).solve("user_id", tracks, [als.AlsSettings(6)])
+    assert len(re.findall("Exchange shufflepartitionid", plan_of(solved))) == 1
+
 
-    monkeypatch.setattr(als, "HIGH_RANK", 51)
-    assert together == pytest.approx([loss(als.fit(ratings, each)) for each in grid], rel=0.03)
+def test_warm_start_refuses_to_resume_from_a_replaced_model(spark, awkward, tmp_path):
+    options = {"model": tmp_path / "start", "output": tmp_path / "output", "iterations": 1}
+    made_up.write_tables(options["model"], {"model_tracks": [("a", [1.0], 0.0)]})
+    jobs.als_warm_start(spark, awkward, **options)
+    made_up.write_tables(options["model"], {"model_tracks": [("a", [2.0], 0.0)]})
+    with pytest.raises(ValueError, match="or inputs"):
+        jobs.als_warm_start(spark, awkward, **options)
 
 
 @pytest.mark.parametrize("split_hot_users", [False, True])
@@ -86,10 +116,11 @@ def test_warm_start_resumes_and_equals_dense_iterations(spark, awkward, tmp_path
     assert_close_vectors(brute_force.vectors(tmp_path / "model_als", "tracks"), tracks, 1e-7)
 
 
-def test_grid_search_tests_and_saves_only_the_winner(spark, awkward, tmp_path):
-    grid = {"ranks": (2, 8), "regs": (0.1,), "alphas": (1, 10), "iterations": 2}
+@pytest.mark.parametrize("ranks", [(20, 50, 100), (50,)])
+def test_grid_search_tests_and_saves_only_the_winner(spark, awkward, tmp_path, ranks):
+    grid = {"ranks": ranks, "iterations": 2}
     results = jobs.grid_search_als(spark, awkward, output=tmp_path, **grid).collect()
-    assert sorted((row.rank, row.alpha) for row in results) == [(2, 1), (2, 10), (8, 1), (8, 10)]
+    assert sorted(row[:3] for row in results) == list(product(ranks, (0.1, 1, 10), (1, 5, 10)))
     (best,) = [row for row in results if row.is_best or row.test_map_at_k is not None]
     assert best.is_best and best.val_map_at_k == max(row.val_map_at_k for row in results)
 
@@ -102,4 +133,6 @@ def test_grid_search_tests_and_saves_only_the_winner(spark, awkward, tmp_path):
     assert best.test_map_at_k == pytest.approx(test[1])
     report = read_report(spark, tmp_path, "grid_search_als")
     assert tuple(report["test"].values()) == pytest.approx(test)
-    assert all({"fit_seconds", "ndcg_at_k"} <= trial.keys() for trial in report["validation"])
+    assert all({"batch_seconds", "ndcg_at_k"} <= trial.keys() for trial in report["validation"])
+    seconds = {trial["fit_seconds"] for trial in report["validation"]}
+    assert min(seconds) > 0 and len(seconds) > 0.8 * len(results)

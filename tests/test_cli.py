@@ -32,6 +32,8 @@ def test_list_options_reach_the_job_and_the_result_is_saved(spark, tiny, tmp_pat
 
 
 def test_settings_are_options(spark, tiny, tmp_path):
-    cli.main(["fit_warp", tiny, "--output", str(tmp_path), "--rank", "3", "--blocks", "1"])
+    study = str(tmp_path)
+    cli.main(["encode_splits", tiny, "--output", study])
+    cli.main(["fit_warp", study, "--encoded", "--output", study, "--rank", "3", "--blocks", "1"])
     model = load_model(spark, tmp_path / "model_warp")
     assert (model.rank, model.settings["blocks"], model.settings["epochs"]) == (3, 1, 1)

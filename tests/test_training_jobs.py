@@ -1,14 +1,27 @@
 """The jobs that fit a model and then score or publish it, up to the whole experiment."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
-from earshot.plans import als, experiment, warp
+from earshot.models import cells, least_squares
+from earshot.plans import als, experiment, preparation, stages, warp
 from earshot.plans.common_sql import play_counts, supported_listens
 from earshot.sources.lists import read_lists
 from earshot.sources.models import load_model
+from earshot.sources.reports import read_report
+from earshot.sources.scratch import shared_folder
 from earshot.sources.splits import read_splits
-from tests import brute_force
-from tests.helpers import assert_same_rows, fetch, rows, stopping_before
+from tests import brute_force, made_up
+from tests.helpers import (
+    assert_close_vectors,
+    assert_same_rows,
+    fetch,
+    lowered_limits,
+    rows,
+    stopping_before,
+)
 
 each_evaluation = pytest.mark.parametrize(
     ("name", "evaluate"), [("als", als.evaluate_als), ("warp", warp.evaluate_warp)]
@@ -83,3 +96,58 @@ def test_experiment_resumes_and_reports_its_published_lists(spark, sample, tmp_p
 
     encoded = read_splits(spark, tmp_path, encoded=True)
     assert encoded["train"].count() + encoded["val"].count() == len(kept)
+
+
+@pytest.mark.parametrize("log", ["interactions_train", "interactions_test"])
+def test_experiment_refuses_to_resume_after_a_log_has_grown(spark, tmp_path, log):
+    folder = made_up.write_tables(tmp_path / "input", made_up.awkward_tables())
+    with stopping_before("splits.done"):
+        experiment.run_full_experiment(spark, folder, output=tmp_path)
+    made_up.write_file(f"{folder}/{log}.parquet/later.parquet", [(1, "a")], made_up.LOG)
+    with pytest.raises(ValueError, match="or inputs"):
+        experiment.run_full_experiment(spark, folder, output=tmp_path)
+
+
+@pytest.mark.parametrize("job", [als.fit_als, warp.fit_warp])
+def test_cluster_size_and_size_limits_do_not_change_a_model(spark, awkward, monkeypatch, job):
+    def vectors(cores):
+        monkeypatch.setattr(cells, "parallelism", lambda _: cores)
+        return {row[:2]: row[2] for row in rows(job(spark, awkward))}
+
+    small = vectors(2)
+    monkeypatch.setattr(least_squares, "MIN_CELL_VALUES", 4_000)
+    with lowered_limits(spark):
+        assert_close_vectors(vectors(512), small, 1e-4)
+
+
+@pytest.mark.parametrize("job", [preparation.prepare_splits, als.fit_als, warp.fit_warp])
+def test_jobs_that_write_their_result_leave_no_scratch_data(spark, awkward, tmp_path, job):
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.rglob("part-*"))
+    assert job(spark, awkward, output=tmp_path).count() > 0
+    assert set(scratch.rglob("part-*")) <= before
+
+
+def test_encoded_splits_give_the_same_models_and_number_nothing_again(
+    spark, awkward, tmp_path, monkeypatch
+):
+    found = rows(stages.train_from_encoded_splits(spark, awkward, output=tmp_path))
+    splits = [brute_force.play_counts(awkward, split) for split in ("train", "val", "test")]
+    tracks = sorted({track for split in splits for _, track in split}, key=str.encode)
+    tested = {user for user, _ in splits[-1]}
+    expected = [
+        (name, user, rank, tracks.index(track) + 1, track, score)
+        for name in ("als", "warp")
+        for user, ranking in sorted(brute_force.rankings(tmp_path / f"model_{name}").items())
+        for rank, (track, score) in zip(range(1, 101), ranking.items())
+        if user in tested
+    ]
+    assert_same_rows(found, expected)
+
+    for name, evaluate in (("als", als.evaluate_als), ("warp", warp.evaluate_warp)):
+        plain = rows(evaluate(spark, awkward))
+        reported = read_report(spark, tmp_path, f"evaluate_{name}")["heldout"]
+        assert_same_rows(sorted(tuple(row.values()) for row in reported), plain)
+        assert read_report(spark, tmp_path, f"fit_{name}")["fit_seconds"] > 0
+    monkeypatch.delattr("earshot.operators.encoding.number_rows")
+    assert_same_rows(rows(warp.evaluate_warp(spark, tmp_path, encoded=True)), plain)
