@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from itertools import accumulate
+from itertools import accumulate, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.columns import RECOMMENDER, USER
 from earshot.defaults import SEED
 from earshot.functions.draws import fast_uniform
 from earshot.operators.counts import tracks_per_user
+from earshot.operators.skew import join_lookup
 from earshot.session import parallelism
+from earshot.sources.scratch import materialize, materialize_counted
 
 # Two values of a metric that are closer than this are a draw.
 DRAW_MARGIN = 1e-12
@@ -63,11 +65,28 @@ def bootstrap_interval(
     confidence: float = 0.95,
     seed: int = SEED,
 ) -> DataFrame:
-    """Per recommender: ``n_users``, the ``mean`` of a metric, and its interval ``low``..``high``.
+    """Per recommender: ``n_users``, a metric's ``mean``, and its interval ``low``..``high``."""
+    is_original, tail = F.col("resample") == 0, (1 - confidence) / 2
+    drawn = F.when(~is_original, F.col("mean"))
+    return (
+        resample_means(per_user, metric, resamples, seed)
+        .groupBy(RECOMMENDER)
+        .agg(
+            F.max(F.when(is_original, F.col("size"))).alias("n_users"),
+            F.max(F.when(is_original, F.col("mean"))).alias("mean"),
+            F.percentile(drawn, tail).alias("low"),
+            F.percentile(drawn, 1 - tail).alias("high"),
+        )
+    )
+
+
+def resample_means(per_user: DataFrame, metric: str, resamples: int, seed: int = SEED) -> DataFrame:
+    """The ``size`` and ``mean`` of that many resamples per recommender; number 0 is the original.
 
     This is the Poisson bootstrap: a user is drawn into each resample a Poisson(1) number of times,
     independently of the others. Resamples are thus sums that every task computes for its own users,
-    and a shuffle carries one row per resample. Sums are exact, so reruns agree to the last digit.
+    and a shuffle carries one row per resample. One that drew nobody is replaced by a further draw.
+    Sums are exact, so reruns agree to the last digit.
     """
     # Values are summed as two whole numbers: their first nine decimals, and the next nine.
     billionths = F.col(metric) * 1e9
@@ -77,27 +96,29 @@ def bootstrap_interval(
         F.floor(billionths).alias("whole"),
         F.floor(billionths % 1 * 1e9).alias("rest"),
     )
-    # Resample 0 holds every user once and gives the mean itself.
-    is_original = F.col("resample") == 0
-    sums = (
+    users = materialize(users)
+    means = materialize(_draw(users, 0, resamples, seed))
+    for first in count(resamples + 1, resamples):
+        usable = means.groupBy(RECOMMENDER).count()
+        short, n_short = materialize_counted(usable.where(F.col("count") <= resamples))
+        if not n_short:
+            break
+        few = join_lookup(users, short, RECOMMENDER, "left_semi")
+        means = means.union(materialize(_draw(few, first, first + resamples - 1, seed)))
+    nth = F.row_number().over(Window.partitionBy(RECOMMENDER).orderBy("resample")) - 1
+    return means.withColumn("resample", nth).where(F.col("resample") <= resamples)
+
+
+def _draw(users: DataFrame, first: int, last: int, seed: int) -> DataFrame:
+    total = F.expr("sum(times * whole) / 1e9 + sum(times * rest) / 1e18")
+    return (
         users.repartition(parallelism(users.sparkSession), "key")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("resample", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .withColumn("draw", fast_uniform(seed, "key", "resample"))
-        .withColumn("times", F.when(is_original, 1).otherwise(_poisson(F.col("draw"))))
+        .withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(_poisson(F.col("draw"))))
         .groupBy(RECOMMENDER, "resample")
-        .agg(
-            F.sum("times").alias("size"),
-            F.expr("sum(times * whole) / 1e9 + sum(times * rest) / 1e18").alias("total"),
-        )
-    )
-    # A resample that drew nobody has no mean and is skipped.
-    means = F.when(~is_original, F.try_divide("total", "size"))
-    tail = (1 - confidence) / 2
-    return sums.groupBy(RECOMMENDER).agg(
-        F.max(F.when(is_original, F.col("size"))).alias("n_users"),
-        F.max(F.when(is_original, F.col("total") / F.col("size"))).alias("mean"),
-        F.percentile(means, tail).alias("low"),
-        F.percentile(means, 1 - tail).alias("high"),
+        .agg(F.sum("times").alias("size"), F.try_divide(total, F.sum("times")).alias("mean"))
+        .where(F.col("size") > 0)
     )
 
 

@@ -8,17 +8,18 @@ stay separate rows throughout, so a user with millions of them needs no large ar
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.columns import FREQUENCY, RANK, RECOMMENDATIONS, TRACK, USER
+from earshot.columns import FREQUENCY, PAIR, RANK, TRACK, USER
 from earshot.defaults import K
 from earshot.functions import scores
 from earshot.operators.counts import has_ids
 from earshot.operators.lists import non_empty, recommended_ids
 from earshot.operators.ranking import check_length, number_within
-from earshot.operators.skew import join_lookup
 from earshot.operators.summaries import aggregate_for
 
 HIT_RANKS = "hit_ranks"
@@ -57,18 +58,27 @@ def match_lists(
     ``by`` names further columns of either table that tell evaluations apart, such as the split or
     the recommender. Null tracks and later repeats in a list keep their place but never hit.
     An empty list counts as no list, unless ``judge_empty`` is set.
-    """
-    located = locate_in_lists(lists if judge_empty else non_empty(lists), heldout, k)
-    ranks = F.sort_array(F.collect_list(RANK))
-    return located.groupBy(*by, USER).agg(F.count("*").alias(TRUTH_SIZE), ranks.alias(HIT_RANKS))
-
 
-def locate_in_lists(lists: DataFrame, pairs: DataFrame, k: int = K) -> DataFrame:
-    """One row per pair and list of its user, with the track's ``rank`` there, or null if none."""
-    listed = lists.withColumn("listed", recommended_ids(k)).drop(RECOMMENDATIONS)
-    position = F.array_position("listed", F.col(TRACK)).cast("int")
-    located = join_lookup(pairs.where(has_ids()), listed, USER).withColumn(RANK, position)
-    return located.withColumn(RANK, F.nullifzero(RANK)).drop("listed")
+    Lists that are much alike compress several hundredfold, so Spark's size estimate cannot be
+    trusted and the joins are told to merge. Entries meet the truth by pair, which is never hot.
+    """
+    owner = [*(name for name in by if name in lists.columns), USER]
+    cases = [name for name in by if name not in lists.columns]
+    judged = lists if judge_empty else non_empty(lists)
+    entries = judged.select(*owner, F.posexplode_outer(recommended_ids(k)).alias("above", TRACK))
+    truth = heldout.where(has_ids()).select(*cases, *PAIR, F.lit(True).alias("is_true"))
+
+    hit = F.when(F.col("is_true"), F.struct(*cases, TRACK, (F.col("above") + 1).alias(RANK)))
+    located = entries.join(truth.hint("merge"), PAIR, "left")
+    hits = located.groupBy(*owner).agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    sizes = truth.groupBy(*cases, USER).agg(F.count("*").alias(TRUTH_SIZE))
+
+    def counts(hit: Column, position: Column) -> Column:
+        is_repeat = hit.dropFields(RANK).eqNullSafe(F.get("hits", position - 1).dropFields(RANK))
+        return reduce(and_, (hit[name] == F.col(name) for name in cases), ~is_repeat)
+
+    ranks = F.sort_array(F.filter("hits", counts)[RANK]).alias(HIT_RANKS)
+    return hits.join(sizes.hint("merge"), USER).select(*by, USER, TRUTH_SIZE, ranks)
 
 
 def match_chart(chart: DataFrame, heldout: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from earshot.plans import evaluation
 from earshot.plans.popularity import evaluate_best_popularity
 from earshot.session import small_table
 from earshot.sources.reports import read_report
-from tests.helpers import rows
+from tests.helpers import plan_of, rows
 
 COUNTS = "user_id bigint, recording_msid string, frequency bigint"
 LISTS = "user_id bigint, recommendations array<struct<recording_msid: string>>"
@@ -90,6 +90,19 @@ def test_bootstrap_agrees_with_plain_resampling_and_repeats(spark):
     assert intervals == rows(comparison.bootstrap_interval(table.repartition(3)))
 
 
+def test_two_users_still_get_all_their_resamples(spark):
+    users = [("pair", 0, 0.0), ("pair", 1, 1.0), *(("many", user, 0.5) for user in range(40))]
+    table = small_table(spark, users, "recommender string, user_id bigint, ap_at_k double")
+    drawn = comparison.resample_means(table, "ap_at_k", 1000).where("resample > 0 AND size > 0")
+    assert rows(drawn.groupBy("recommender").count()) == [("many", 1000), ("pair", 1000)]
+
+
+@pytest.mark.parametrize("job", [evaluation.pair_with_truth, evaluation.metrics_by_cutoff])
+def test_lists_are_not_broadcast_however_small_their_files(spark, tiny, job):
+    result = job(spark, tiny)
+    assert result.collect() and "Broadcast" not in plan_of(result)
+
+
 def test_intervals_surround_the_exact_means(spark, awkward):
     served = evaluation.mean_ranking_metrics(spark, awkward).where("cold = 'drop' AND n_users > 0")
     exact = {row.recommender: (row.n_users, row.map_at_k) for row in served.collect()}
