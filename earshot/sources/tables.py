@@ -13,6 +13,9 @@ from earshot.sources import files
 INTEGER = ("bigint", "int", "smallint", "tinyint")
 TEXT = ("string",)
 
+# The partition column of tables that are laid out by a hash of their key.
+BUCKET = "key_bucket"
+
 Required = Mapping[str, tuple[str, ...]]
 
 
@@ -48,7 +51,7 @@ def read_table(
     return table.withColumns(widened) if widened else table
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
+def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a table in place of an earlier one and return it as stored.
 
     Anything else at the path is left alone and raises ``FileExistsError``.
@@ -56,7 +59,7 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
     if files.exists(spark, path) and not _is_written_table(spark, path):
         raise FileExistsError(f"{path} is not a table that Spark wrote, so it is not replaced")
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("overwrite").parquet(path, partitionBy=partition_by)
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -64,5 +67,5 @@ def _is_written_table(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder with nothing but the files of a finished or stopped write."""
     if files.is_file(spark, path):
         return False
-    from_writes = files.count_matches(spark, files.join(path, "{part-*,_*,.*.crc}"))
+    from_writes = files.count_matches(spark, files.join(path, f"{{part-*,_*,.*.crc,{BUCKET}=*}}"))
     return from_writes == files.count_matches(spark, files.join(path, "*"))

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.session import small_table
 from earshot.sources import files
-from earshot.sources.tables import write_table
+from earshot.sources.scratch import materialize_counted
+from earshot.sources.tables import BUCKET, write_table
 
 # Every so many versions the table is written whole, which limits what a reader has to merge.
 VERSIONS_PER_SNAPSHOT = 16
 
+# A version is cut into a power of two of buckets, each with at most about this many rows.
+BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 1 << 16
+
 
 class Commit(NamedTuple):
     """A finished version. The writer may ``label`` it, for example with the delivery it holds."""
@@ -24,6 +29,7 @@ class Commit(NamedTuple):
     version: int
     is_snapshot: bool
     label: str
+    buckets: int = 1
 
 
 @dataclass(frozen=True)
@@ -35,6 +41,9 @@ class UpsertTable:
     version n from ``read(before=n)`` can therefore be stopped and rerun at any point. A table
     without ``keys`` only gains rows.
 
+    A large version is partitioned by a hash of the first key, so that a reader who wants a few keys
+    opens only their buckets.
+
     Versions are never deleted here. Those before the last but one snapshot are no longer read.
     """
 
@@ -47,20 +56,23 @@ class UpsertTable:
     def commits(self) -> list[Commit]:
         """The finished versions, oldest first: as found at first use, plus those written since."""
         markers = files.list_names(self.spark, files.join(self.path, "_commits"))
-        parts = (marker.split("-", 2) for marker in markers)
-        return [Commit(int(version), kind == "snapshot", label) for version, kind, label in parts]
+        return list(map(_parse_marker, markers))
 
     def next_version(self) -> int:
         return max((commit.version + 1 for commit in self.commits), default=0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version.
+
+        Given a table ``near`` that has the first key, all rows with those values are read, and may
+        come with others, which need not be current.
+        """
         commits = [c for c in self.commits if before is None or c.version < before]
         if not commits:
             return small_table(self.spark, [], self.schema)
         start = max((c.version for c in commits if c.is_snapshot), default=commits[0].version)
-        later = [c.version for c in commits if c.version > start]
-        base = self.spark.read.schema(self.schema).parquet(self._folder(start))
+        touched = None if near is None else cache(partial(self._touched_buckets, near))
+        base, *later = (self._read_version(c, touched) for c in commits if c.version >= start)
         return self._overlay(base, self._newest_rows(later)) if later else base
 
     def upsert(self, changes: DataFrame, version: int, label: str = "") -> None:
@@ -77,22 +89,43 @@ class UpsertTable:
         self._write(rows, Commit(version, True, label))
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
-        if self.commits[-1:] == [commit]:
+        if self.commits and self.commits[-1]._replace(buckets=1) == commit:
             return
         if commit.version < self.next_version():
             raise ValueError(f"{self.path} is already past version {commit.version}")
-        write_table(rows, self._folder(commit.version))
+        if self.keys:
+            rows, n_rows = materialize_counted(rows)
+            needed = 1 << (n_rows // BUCKET_ROWS).bit_length()
+            commit = commit._replace(buckets=min(needed, MAX_BUCKETS))
+        if commit.buckets > 1:
+            rows = rows.withColumn(BUCKET, self._bucket(commit.buckets)).hint("rebalance", BUCKET)
+        write_table(rows, self._folder(commit.version), BUCKET if commit.buckets > 1 else None)
         kind = "snapshot" if commit.is_snapshot else "changes"
-        marker = f"{commit.version:012d}-{kind}-{commit.label}"
+        marker = f"{commit.version:012d}-{kind}.{commit.buckets}-{commit.label}"
         files.write_json(self.spark, files.join(self.path, "_commits", marker), {})
         self.commits.append(commit)
 
     def _folder(self, version: int) -> str:
         return files.join(self.path, f"version={version}")
 
-    def _newest_rows(self, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, version bigint")
-        rows = reader.option("basePath", self.path).parquet(*map(self._folder, versions))
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), buckets).cast("int")
+
+    def _touched_buckets(self, near: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in near.select(self._bucket(MAX_BUCKETS)).distinct().collect()]
+
+    def _read_version(self, commit: Commit, touched: Callable[[], list[int]] | None) -> DataFrame:
+        folder = self._folder(commit.version)
+        paths = [folder]
+        if touched and commit.buckets > 1:
+            wanted = {f"{BUCKET}={bucket % commit.buckets}" for bucket in touched()}
+            present = wanted.intersection(files.list_names(self.spark, folder))
+            paths = [files.join(folder, name) for name in sorted(present)]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _newest_rows(self, versions: Sequence[DataFrame]) -> DataFrame:
+        numbered = (rows.withColumn("version", F.lit(n)) for n, rows in enumerate(versions))
+        rows = reduce(DataFrame.union, numbered)
         if len(versions) == 1 or not self.keys:
             return rows.drop("version")
         values = [name for name in rows.columns if name not in (*self.keys, "version")]
@@ -101,3 +134,9 @@ class UpsertTable:
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         kept = base.join(changes, list(self.keys), "left_anti") if self.keys else base
         return kept.unionByName(changes).select(*base.columns)
+
+
+def _parse_marker(name: str) -> Commit:
+    version, layout, label = name.split("-", 2)
+    kind, _, buckets = layout.partition(".")
+    return Commit(int(version), kind == "snapshot", label, int(buckets or 1))

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from earshot.columns import FREQUENCY, LISTENED_AT, PAIR, TRACK, USER
 from earshot.defaults import MIN_SUPPORT
-from earshot.operators.skew import join_lookups
+from earshot.operators.ranking import top_within
+from earshot.operators.skew import join_lookups, join_stored
 from earshot.session import run_together
 from earshot.sources.logs import check_size
 from earshot.sources.scratch import materialize
+from earshot.sources.upserts import UpsertTable
 from earshot.streaming.runner import COUNTS_SCHEMA, Pace, StreamJob, running_counts
 
 
@@ -43,34 +45,43 @@ def stream_supported_counts(
     """Keep the support-filtered play counts current.
 
     A pair waits until its user and its track both qualify, and is then released with all its
-    plays. Every pair of a key that has not qualified is still waiting, so support is counted on the
-    waiting and changed pairs alone, and released pairs are never read again.
+    plays. A key that has not qualified has only a few pairs, so its own row holds them. A batch
+    reads the buckets of the keys that it touches, and writes only changed and released pairs.
     """
     job = StreamJob(spark, "stream_supported_counts", output, pace)
     released = job.table("supported_counts", COUNTS_SCHEMA, PAIR)
-    waiting = job.table("waiting", COUNTS_SCHEMA)
-    qualified = {
-        USER: job.table("qualified_users", f"{USER} bigint"),
-        TRACK: job.table("qualified_tracks", f"{TRACK} string"),
+    pairs = f"pairs array<struct<{USER}: bigint, {TRACK}: string, {FREQUENCY}: bigint>>"
+    first_pairs = {
+        USER: job.table("first_pairs_of_users", f"{USER} bigint, {pairs}", [USER]),
+        TRACK: job.table("first_pairs_of_tracks", f"{TRACK} string, {pairs}", [TRACK]),
     }
-    least = {USER: min_tracks, TRACK: min_users}
-
-    def qualify(key: str, candidates: DataFrame, batch: int) -> DataFrame:
-        enough = candidates.groupBy(key).count().where(F.col("count") >= least[key]).select(key)
-        table = qualified[key]
-        table.upsert(enough.join(table.read(before=batch), key, "left_anti"), batch)
-        return table.read().withColumn(f"{key}_qualifies", F.lit(True))
+    least = {USER: max(1, min_tracks), TRACK: max(1, min_users)}
 
     def apply(changed: DataFrame, batch: int) -> None:
-        both = changed.unionByName(waiting.read(before=batch))
-        candidates = materialize(both.groupBy(*PAIR).agg(F.max(FREQUENCY).alias(FREQUENCY)))
-        users, tracks = run_together(spark, [partial(qualify, k, candidates, batch) for k in PAIR])
-        flagged = join_lookups(candidates, {USER: users, TRACK: tracks}, "left")
-        passes = F.isnotnull(f"{USER}_qualifies") & F.isnotnull(f"{TRACK}_qualifies")
-        passed, held = (flagged.where(p).select(*candidates.columns) for p in (passes, ~passes))
-        run_together(
-            spark, [partial(released.upsert, passed, batch), partial(waiting.replace, held, batch)]
-        )
+        notes = [partial(_note_pairs, first_pairs[key], least[key], changed, batch) for key in PAIR]
+        of_users, of_tracks = run_together(spark, notes)
+        due = changed.unionByName(of_users).unionByName(of_tracks).groupBy(*PAIR)
+        due = materialize(due.agg(F.max(FREQUENCY).alias(FREQUENCY)))
+        qualified = {
+            key: table.read(near=due).where(F.size("pairs") >= least[key]).select(key)
+            for key, table in first_pairs.items()
+        }
+        released.upsert(join_lookups(due, qualified, "left_semi"), batch)
 
     job.run(running_counts(job.read(folder, check_size(size))), apply)
     return released.read()
+
+
+def _note_pairs(table: UpsertTable, least: int, changed: DataFrame, batch: int) -> DataFrame:
+    """Update the keys that had fewer than ``least`` pairs; give the pairs of those that qualify."""
+    (key,) = table.keys
+    partner = TRACK if key == USER else USER
+    few = top_within(changed, [key], [partner], least).groupBy(key)
+    fresh = materialize(few.agg(F.collect_list(F.struct(*PAIR, FREQUENCY)).alias("fresh")))
+    known = join_stored(fresh, table.read(before=batch, near=fresh), [key])
+    earlier = F.coalesce("pairs", F.array())
+    unchanged = F.filter(earlier, lambda pair: ~F.array_contains(f"fresh.{partner}", pair[partner]))
+    waiting = known.where(F.size(earlier) < least)
+    updated = materialize(waiting.select(key, F.concat("fresh", unchanged).alias("pairs")))
+    table.upsert(updated, batch)
+    return updated.where(F.size("pairs") >= least).select(F.inline("pairs"))

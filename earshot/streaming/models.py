@@ -71,21 +71,25 @@ def stream_user_vectors(
 ) -> DataFrame:
     """Keep the ALS vector of each user of the test log current, against saved track vectors.
 
-    Only the users with new listens are solved again, each from all their plays so far.
+    Only the users with new listens are solved again, each from all their plays so far. The first
+    run copies the track vectors into buckets, so a batch reads only those near its own tracks.
     """
     job = StreamJob(spark, "stream_user_vectors", output, pace)
     plays = job.table("play_counts", COUNTS_SCHEMA, PAIR)
     columns = f"{USER} bigint, num_plays bigint, num_tracks bigint, {FEATURES} array<double>"
     vectors = job.table("user_vectors", columns, [USER])
-    tracks, rank = load_track_vectors(spark, model or folder)
-    equations = equations_against(tracks, [AlsSettings(rank, reg, alpha)])
+    tracks = job.table("track_vectors", f"{TRACK} string, {FEATURES} array<double>", [TRACK])
+    saved, rank = load_track_vectors(spark, model or folder)
+    job.fill_once(tracks, saved.select(TRACK, F.col(FEATURES).cast("array<double>")))
+    equations = equations_against(tracks.read(), [AlsSettings(rank, reg, alpha)])
 
     def apply(changed: DataFrame, batch: int) -> None:
         plays.upsert(changed, batch)
         histories, n_pairs = materialize_counted(
-            restrict_to_users(plays.read(), distinct_users(changed))
+            restrict_to_users(plays.read(near=changed), distinct_users(changed))
         )
-        solved = Side.of(histories, USER, n_pairs, rank).solve(tracks, equations)
+        heard = tracks.read(near=histories)
+        solved = Side.of(histories, USER, n_pairs, rank).solve(heard, equations)
         renamed = solved.withColumnsRenamed({"plays": "num_plays", "n_pairs": "num_tracks"})
         vectors.upsert(renamed, batch)
 

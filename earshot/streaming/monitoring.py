@@ -7,17 +7,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.columns import LISTENED_AT, PAIR, RANK, RECOMMENDER, TRACK, USER
+from earshot.columns import LISTENED_AT, PAIR, RECOMMENDATIONS, RECOMMENDER, TRACK, USER
 from earshot.defaults import K
 from earshot.functions.dates import utc_date
 from earshot.operators import metrics
-from earshot.operators.counts import has_ids
-from earshot.operators.lists import non_empty
+from earshot.operators.counts import distinct_users, has_ids
+from earshot.operators.lists import recommended_ids
+from earshot.operators.metrics import HIT_RANKS, MEANS, TRUTH_SIZE
+from earshot.operators.skew import join_stored
+from earshot.operators.summaries import totals_for
 from earshot.session import run_together
 from earshot.sources.lists import read_submitted_lists
 from earshot.sources.logs import check_size
+from earshot.sources.scratch import materialize
 from earshot.streaming.runner import Pace, StreamJob, add_to_earlier, is_new, running_counts, stamp
 
+# Metrics are summed as decimals, so that taking back a user's old value leaves no trace.
+_SUM = "decimal(30,18)"
+
 
 def stream_daily_shapes(
     spark: SparkSession,
@@ -61,29 +68,55 @@ def stream_list_metrics(
 ) -> DataFrame:
     """Score the submitted lists against the test log as its listens arrive.
 
-    A pair's first listen adds one to its user's truth and may add a hit to their lists. The report
-    is refreshed from the stored truth sizes and hits, without going back to earlier listens.
+    A pair's first listen adds one to its user's truth and may add a hit to their lists. Only those
+    users' lists are read and scored again, and the differences go into running sums.
     """
     job = StreamJob(spark, "stream_list_metrics", output, pace)
-    sizes = job.table("truth_sizes", f"{USER} bigint, {metrics.TRUTH_SIZE} bigint", [USER])
-    hits = job.table("hits", f"{RECOMMENDER} string, {USER} bigint, {RANK} int")
-    means = ", ".join(f"{mean} double" for mean in metrics.MEANS.values())
-    report = job.table("list_metrics", f"{RECOMMENDER} string, n_users bigint, {means}")
+    keys, owner = [USER, RECOMMENDER], f"{USER} bigint, {RECOMMENDER} string"
+    lists = job.table("lists", f"{owner}, {RECOMMENDATIONS} array<struct<{TRACK}: string>>", keys)
+    matches = job.table("matches", f"{owner}, {TRUTH_SIZE} bigint, {HIT_RANKS} array<int>", keys)
+    head = f"{RECOMMENDER} string, n_users bigint"
+    sums = job.table("metric_sums", ", ".join([head, *(f"{name} {_SUM}" for name in MEANS)]))
+    report = job.table("list_metrics", ", ".join([head, *(f"{m} double" for m in MEANS.values())]))
+    entries = F.transform(recommended_ids(k), lambda track: F.struct(track.alias(TRACK)))
     submitted = read_submitted_lists(spark, folder)
-    owners = non_empty(submitted).select(RECOMMENDER, USER)
+    job.fill_once(lists, submitted.select(*keys, entries.alias(RECOMMENDATIONS)))
 
-    def current_report() -> DataFrame:
-        matches = metrics.attach_hits(owners.join(sizes.read(), USER), hits.read(), owners.columns)
-        return metrics.mean_metrics(matches, k, submitted.select(RECOMMENDER))
+    def sums_before(batch: int) -> DataFrame:
+        stored = sums.read(before=batch)
+        return stored if batch else _summed(submitted.select(RECOMMENDER), stored)
 
     def apply(changed: DataFrame, batch: int) -> None:
         first_heard = changed.where("is_new").select(*PAIR)
-        located = metrics.locate_in_lists(submitted, first_heard, k)
-        new_hits = located.where(F.isnotnull(RANK)).select(RECOMMENDER, USER, RANK)
-        growth = metrics.truth_sizes(first_heard)
-        grow = partial(add_to_earlier, sizes, growth, batch, metrics.TRUTH_SIZE)
-        run_together(spark, [grow, partial(hits.upsert, new_hits, batch)])
-        report.replace(current_report(), batch)
+        users = materialize(distinct_users(first_heard))
+        theirs = lists.read(near=users).join(users, USER, "left_semi")
+        gains = materialize(metrics.match_lists(theirs, first_heard, k, [RECOMMENDER]))
+        stored = matches.read(before=batch, near=users)
+        earlier = materialize(join_stored(gains.select(*keys), stored, keys).dropna())
+        totals = F.sum(TRUTH_SIZE), F.sort_array(F.flatten(F.collect_list(HIT_RANKS)))
+        now = earlier.unionByName(gains).groupBy(*keys).agg(*totals)
+        now = materialize(now.toDF(*keys, TRUTH_SIZE, HIT_RANKS))
+
+        before = sums_before(batch)
+        terms = before.union(_terms(now, 1, k)).union(_terms(earlier, -1, k))
+        add_up = partial(sums.replace, _summed(before.select(RECOMMENDER), terms), batch)
+        run_together(spark, [partial(matches.upsert, now, batch), add_up])
+        report.replace(_means(sums.read()), batch)
 
     job.run(running_counts(stamp(job.read(folder, "test")), is_new()), apply)
-    return report.read() if report.commits else current_report()
+    return report.read() if report.commits else _means(sums_before(0))
+
+
+def _terms(matches: DataFrame, sign: int, k: int) -> DataFrame:
+    signed = ((sign * F.col(name)).cast(_SUM).alias(name) for name in MEANS)
+    return metrics.user_metrics(matches, k).select(RECOMMENDER, F.lit(sign), *signed)
+
+
+def _summed(recommenders: DataFrame, terms: DataFrame) -> DataFrame:
+    totals = totals_for(recommenders, terms, "n_users", *MEANS)
+    return totals.withColumns({name: F.col(name).cast(_SUM) for name in MEANS})
+
+
+def _means(sums: DataFrame) -> DataFrame:
+    means = (F.try_divide(F.col(m).cast("double"), "n_users").alias(MEANS[m]) for m in MEANS)
+    return sums.select(RECOMMENDER, "n_users", *means)

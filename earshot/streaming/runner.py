@@ -15,7 +15,7 @@ from earshot.columns import FREQUENCY, LISTENED_AT, PAIR, TRACK, USER
 from earshot.operators.counts import has_ids
 from earshot.operators.skew import join_stored
 from earshot.sources import files
-from earshot.sources.logs import log_path
+from earshot.sources.logs import log_path, read_log
 from earshot.sources.scratch import materialize, output_folder, scratch_scope
 from earshot.sources.upserts import UpsertTable
 
@@ -50,9 +50,15 @@ class Pace:
 
 
 def read_log_stream(spark: SparkSession, folder: str, dataset: str, pace: Pace) -> DataFrame:
-    """The listens of a log, which may be a folder of Parquet files or a single file."""
+    """The listens of a log, which may be a folder of Parquet files or a single file.
+
+    A declared schema would read a missing column as nulls, so the files at hand are checked first.
+    """
     path = log_path(folder, dataset)
-    if files.is_file(spark, path):
+    is_file = files.is_file(spark, path)
+    if is_file or files.count_matches(spark, files.join(path, "[^_.]*")):
+        read_log(spark, folder, dataset)
+    if is_file:
         # A file source wants a folder or a pattern, so the file is named by a pattern.
         path = files.join(folder, f"{{{posixpath.basename(path)}}}")
     # By default Spark would skip a file that is a week older than the newest, such as a backfill.
@@ -119,6 +125,12 @@ class StreamJob:
         """One of this job's tables. Its versions are the batch numbers."""
         return UpsertTable(self._spark, files.join(self._folder, name), schema, keys)
 
+    def fill_once(self, table: UpsertTable, rows: DataFrame) -> None:
+        """Copy a fixed input into one of this job's tables, unless an earlier run has."""
+        if not table.commits:
+            with scratch_scope(self._spark):
+                table.replace(rows, version=0)
+
     def run(self, aggregate: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch's changed rows of the aggregate, and the batch's number, to ``apply``.
 
@@ -137,7 +149,8 @@ class StreamJob:
 
 def add_to_earlier(table: UpsertTable, rows: DataFrame, batch: int, *increments: str) -> None:
     """Upsert rows whose named columns are to be added to their values before this batch."""
-    earlier = table.read(before=batch).select(*table.keys, F.struct(*increments).alias("earlier"))
+    stored = table.read(before=batch, near=rows)
+    earlier = stored.select(*table.keys, F.struct(*increments).alias("earlier"))
     sums = {name: F.col(name) + F.coalesce(f"earlier.{name}", F.lit(0)) for name in increments}
     joined = join_stored(rows, earlier, table.keys)
     table.upsert(joined.withColumns(sums).drop("earlier"), batch)

@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from earshot.models import als, catalogue, least_squares, search
+from earshot.models import catalogue, least_squares, search, warp
 from earshot.operators import popularity, skew
-from earshot.sources import files
+from earshot.sources import files, upserts
 from tests.made_up import SCHEMAS
 
 LOW_LIMITS = [
@@ -27,7 +27,8 @@ LOW_LIMITS = [
     (search, "MERGE_FAN", 3),
     (search, "TARGETS_PER_VISIT", 4),
     (least_squares, "MAX_CELL_VALUES", 8_000),
-    (als, "MAX_BLOCK_PAIRS", 200),
+    (warp, "MAX_CELL_PAIRS", 10),
+    (upserts, "BUCKET_ROWS", 100),
 ]
 
 

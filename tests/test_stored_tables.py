@@ -37,6 +37,21 @@ def test_upserts_replace_by_key_across_snapshots(spark, tmp_path, monkeypatch):
         reopened.upsert(other, version=0)
 
 
+def test_a_few_keys_are_read_from_their_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "BUCKET_ROWS", 100)
+    table = UpsertTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.upsert(spark.range(1500).selectExpr("id", "id AS value"), version=0)
+    with stopping_before("_commits/000000000001"):
+        table.upsert(spark.range(700).selectExpr("id", "0L AS value"), version=1)
+    table.upsert(spark.range(300).selectExpr("id", "-id AS value"), version=1)
+
+    wanted = spark.createDataFrame([(7,), (1234,)], "id bigint")
+    near = replace(table).read(near=wanted)
+    assert rows(near.join(wanted, "id")) == [(7, -7), (1234, 1234)]
+    assert len(near.inputFiles()) <= 4 and len(table.read().inputFiles()) == 16 + 4
+    assert rows(table.read(near=wanted.limit(0))) == [] and table.read().count() == 1500
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from earshot.sources import upserts
 from earshot.sources.logs import read_interactions
+from earshot.sources.tables import SchemaError
 from earshot.streaming import counts, ingest, models, monitoring, results_sql
 from earshot.streaming.runner import STATE_SETTINGS, Pace
 from tests import brute_force, made_up
@@ -57,6 +58,7 @@ def deliver(tmp_path):
 def with_a_crash(spark, deliver, tmp_path, monkeypatch):
     """Runs a job in three batches. It fails at the very end of the second and is restarted."""
     monkeypatch.setattr(upserts, "VERSIONS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(upserts, "BUCKET_ROWS", 40)
 
     def run(job, last_table):
         options = {"output": tmp_path / "output", "pace": Pace(max_files=1)}
@@ -83,6 +85,26 @@ def test_an_empty_log(spark, empty, job, sql, table):
     assert_matches_sql(job(spark, empty), empty, sql)
 
 
+def test_a_log_without_an_id_column_is_refused(spark, tmp_path):
+    renamed = made_up.LOG.set(0, made_up.LOG.field(0).with_name("account"))
+    made_up.write_file(tmp_path / "interactions_train.parquet" / "a.parquet", [(1, "a")], renamed)
+    with pytest.raises(SchemaError, match="user_id is missing"):
+        counts.stream_play_counts(spark, tmp_path)
+
+
+def test_a_small_batch_writes_only_changed_and_released_pairs(spark, tmp_path):
+    waiting = [(user, f"t{track}") for user in range(5) for track in range(400)]
+    folder = made_up.write_tables(tmp_path / "input", {"interactions_train": waiting})
+    assert counts.stream_supported_counts(spark, folder, output=tmp_path).count() == 0
+    later = [(5, f"t{track}") for track in range(10)]
+    made_up.write_file(f"{folder}/interactions_train.parquet/later.parquet", later, made_up.LOG)
+    assert counts.stream_supported_counts(spark, folder, output=tmp_path).count() == 60
+
+    versions = tmp_path.glob("stream_supported_counts/*/version=1")
+    written = {path.parent.name: spark.read.parquet(str(path)).count() for path in versions}
+    assert written == dict(supported_counts=60, first_pairs_of_tracks=10, first_pairs_of_users=1)
+
+
 def test_user_vectors_rest_on_all_listens_so_far(awkward, with_a_crash):
     found = rows(with_a_crash(models.stream_user_vectors, "user_vectors"))
     tracks = brute_force.vectors(awkward, "tracks")
