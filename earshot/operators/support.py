@@ -7,19 +7,18 @@ partners.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
-from itertools import cycle, product
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.columns import FREQUENCY, TRACK, USER
+from earshot.columns import FREQUENCY, PAIR, TRACK, USER
 from earshot.defaults import MIN_SUPPORT
 from earshot.operators.counts import tracks_per_user, users_per_track
-from earshot.operators.skew import fits_broadcast, join_lookup, join_lookups
+from earshot.operators.skew import join_lookups
 from earshot.operators.summaries import totals_for
-from earshot.session import run_together, small_table
-from earshot.sources.scratch import materialize, materialize_all
+from earshot.session import small_table
+from earshot.sources.scratch import Succession, materialize_all, materialize_counted, scratch_scope
 
 
 def supported_tracks(pairs: DataFrame, min_users: int = MIN_SUPPORT) -> DataFrame:
@@ -89,41 +88,20 @@ def support_core(
 ) -> DataFrame:
     """The largest set of pairs in which every user and track meets its threshold.
 
-    Users and tracks below their threshold are peeled off in turn until none is left. Only the
-    partner counts are rewritten: each pass subtracts the pairs of the keys that just fell, so its
-    shuffles shrink with the number of those keys.
+    Each pass finds the users and tracks below their threshold in one scan, and stores the pairs
+    that are left without them. The next pass reads only those, until nobody falls.
     """
-    least = {TRACK: min_users, USER: min_tracks}
-    partners, n_falling = {}, {}
-
-    def is_falling(side: str) -> Column:
-        return F.col("partners") < least[side]
-
-    def store(side: str, counts: DataFrame) -> None:
-        seen = Observation()
-        partners[side] = materialize(counts.observe(seen, F.count_if(is_falling(side)).alias("n")))
-        n_falling[side] = seen.get["n"]
-
-    initial = {side: pairs.groupBy(side).agg(F.count("*").alias("partners")) for side in least}
-    run_together(pairs.sparkSession, [partial(store, *item) for item in initial.items()])
-
-    for side, other in cycle([(TRACK, USER), (USER, TRACK)]):
-        if not any(n_falling.values()):
-            break
-        if not n_falling[side]:
-            continue
-        fallen = partners[side].where(is_falling(side)).select(side)
-        if not fits_broadcast(fallen):
-            # Spark sizes a filtered table as if it were whole. Stored, few keys are broadcast.
-            fallen = materialize(fallen)
-        lost = join_lookup(pairs, fallen, side, "left_semi")
-        changes = partners[other].unionByName(lost.select(other, F.lit(-1).alias("partners")))
-        remaining = changes.groupBy(other).agg(F.sum("partners").alias("partners"))
-        # Keys that fell earlier sum to less than zero. Keys at zero have no pair left to take away.
-        store(other, remaining.where(F.col("partners") > 0))
-        partners[side], n_falling[side] = partners[side].where(~is_falling(side)), 0
-
-    return _keep_keys(pairs, partners[TRACK].select(TRACK), partners[USER].select(USER))
+    least = F.when(F.isnull(USER), min_users).otherwise(min_tracks)
+    with scratch_scope(pairs.sparkSession) as keep:
+        survivors = Succession()
+        while True:
+            pairs = survivors.checkpoint(pairs)
+            partners = pairs.groupingSets([[USER], [TRACK]], *PAIR).count()
+            fallen, n_fallen = materialize_counted(partners.where(F.col("count") < least))
+            if not n_fallen:
+                return keep(pairs)[0]
+            keys = {key: fallen.select(key).dropna() for key in PAIR}
+            pairs = join_lookups(pairs, keys, "left_anti").select(*pairs.columns)
 
 
 def _keep_keys(rows: DataFrame, tracks: DataFrame, users: DataFrame) -> DataFrame:
