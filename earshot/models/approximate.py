@@ -1,21 +1,20 @@
 """Nearly exact top lists for catalogues that are too costly to search exactly.
 
 The exact search skips tracks with short vectors, so it slows down when many tracks are equally
-long. A panel of users is ranked exactly first, which shows whether that is the case.
+long. Here all tracks are clustered instead, and each block of a cluster is summarised by the mean
+and variance of its vectors. These give the distribution of a user's scores in the block.
 
-If so, tracks are clustered, and each block of a cluster is summarised by the mean and variance of
-its vectors. These give a user's mean score in the block and its spread. A user searches their most
-promising block, and then every block whose mean lies within ``reach`` spreads of their k-th score.
-No fixed reach suits all models, so it is the least that finds enough of the panel's lists.
+A user searches their most promising block first. For every other block, a normal curve then tells
+how many of its tracks should beat the user's k-th score. The least promising blocks are skipped for
+as long as those expected misses add up to no more than ``recall`` allows; the rest are searched.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,29 +24,22 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.columns import BIAS, FEATURES, RECOMMENDATIONS, SCORE, TRACK, USER
+from earshot.columns import BIAS, FEATURES, RECOMMENDATIONS, TRACK, USER
 from earshot.defaults import SEED, K
-from earshot.functions.draws import fast_uniform
+from earshot.functions.vectors import norm
 from earshot.models.blocks import BLOCK
-from earshot.models.catalogue import Catalogue, SortedCatalogue, count_blocks
+from earshot.models.catalogue import Catalogue, count_blocks
 from earshot.models.cells import to_doubles, to_lists, to_matrix
 from earshot.models.factors import FactorModel
-from earshot.models.search import merge_lists, recommend, search_blocks, with_floors
+from earshot.models.search import empty_lists, merge_lists, search_blocks, with_floors
+from earshot.operators.ranking import check_length
 from earshot.session import small_table
-from earshot.sources.scratch import checkpoint
+from earshot.sources.scratch import checkpoint, materialize_counted
 
-# The exact search is the cheaper one while a user visits no more than this many of its blocks.
-CHEAP_DEPTH = 3
-
-MAX_CLUSTERS = 4_096
-
-# The centres are learnt from about this many tracks per cluster; all tracks are then assigned.
-TRAINING_TRACKS_PER_CLUSTER = 64
 CLUSTERING_ITERATIONS = 5
+BISECTIONS = 10
 
-PANEL_USERS = 1_000
-
-# Users whose distances to all blocks are held at a time.
+# Users whose prospects in all blocks are held at a time.
 ROUTING_USERS = 256
 
 
@@ -55,45 +47,60 @@ def recommend_approximately(
     model: FactorModel,
     k: int = K,
     recall: float = 0.97,
-    least_recall: float = 0.6,
+    clusters: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Full-length lists with true scores that hold about ``recall`` of the exact lists' tracks.
 
-    No user of the panel finds less than ``least_recall`` of their own exact list. Where the exact
-    search is the cheaper one, the lists are exact.
+    By default there are as many ``clusters`` as leave each several lists' worth of tracks.
     """
-    by_potential = SortedCatalogue.of(model)
-    exact_search = partial(recommend, k=k, catalogue=by_potential)
-    cluster_size = max(4 * k, 8 * math.sqrt(model.n_tracks))
-    n_clusters = min(MAX_CLUSTERS, int(model.n_tracks / cluster_size))
-    if n_clusters < 2 or len(by_potential.sizes) <= CHEAP_DEPTH or not model.n_users:
-        return exact_search(model)
-
-    members = model.vectors_of(None).orderBy(fast_uniform(seed, USER), USER).limit(PANEL_USERS)
-    panel = replace(model, users=checkpoint(members), n_users=min(model.n_users, PANEL_USERS))
-    panel_lists = checkpoint(exact_search(panel))
-    depths = by_potential.with_depth(with_floors(panel.users, panel_lists, k))
-    if depths.agg(F.avg("depth")).first()[0] <= CHEAP_DEPTH:
-        return exact_search(model)
-
-    spare = _Spare(int((1 - recall) * k * panel.n_users), int((1 - least_recall) * k))
+    if not 0 <= recall <= 1 or clusters is not None and clusters < 1:
+        raise ValueError(f"recall must be a share and clusters positive: {recall}, {clusters}")
+    users = model.vectors_of(None)
+    if not model.n_tracks:
+        return empty_lists(users, model.tracks)
+    cluster_size = max(4 * check_length(k), 4 * math.sqrt(model.n_tracks))
+    n_clusters = clusters or math.ceil(model.n_tracks / cluster_size)
     catalogue, summaries = _cluster(model, n_clusters, seed)
-    return _search_clusters(model.vectors_of(None), catalogue, summaries, k, panel_lists, spare)
 
+    def search(visits: DataFrame) -> DataFrame:
+        return search_blocks(catalogue, visits, dict(visits.groupBy(BLOCK).count().collect()), k)
 
-class _Spare(NamedTuple):
-    """How many entries of the panel's exact lists may be missed."""
+    first_visits = _route(with_floors(users), partial(summaries.best_block, k=k))
+    lists = checkpoint(search(first_visits))
+    searched = first_visits.drop("floor").withColumnRenamed(BLOCK, "searched")
+    worthwhile = partial(summaries.worthwhile, k=k, recall=recall)
+    visits = _route(with_floors(searched, lists, k), worthwhile)
+    return merge_lists(lists, search(visits), len(catalogue.sizes), k).drop(BLOCK)
 
-    overall: int
-    per_user: int
+
+def similar_tracks(
+    tracks: DataFrame,
+    rank: int,
+    k: int = 10,
+    recall: float = 0.97,
+    clusters: int | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """For each track, a list of nearly the ``k`` others with the highest cosine as their score.
+
+    Tracks with an all-zero vector have no direction and are left out.
+    """
+    measured = tracks.withColumn("length", norm(FEATURES, rank)).where(F.col("length") > 0)
+    unit = F.transform(FEATURES, lambda value: value / F.col("length")).alias(FEATURES)
+    directions, n_tracks = materialize_counted(measured.select(TRACK, unit, F.lit(0.0).alias(BIAS)))
+    seekers = directions.withColumnRenamed(TRACK, USER)
+    model = FactorModel(seekers, directions, rank, n_tracks, n_tracks)
+    lists = recommend_approximately(model, check_length(k) + 1, recall, clusters, seed)
+    others = F.filter(RECOMMENDATIONS, lambda entry: entry[TRACK] != F.col(USER))
+    return lists.select(F.col(USER).alias(TRACK), F.slice(others, 1, k).alias(RECOMMENDATIONS))
 
 
 @dataclass(frozen=True)
 class _Summaries:
     """Size, mean and variance of each block, by block number; the bias is the last dimension.
 
-    They travel with the tasks, and have at most ``MAX_CLUSTERS + MAX_BLOCKS`` rows.
+    They travel with the tasks, and have at most ``MAX_BLOCKS`` rows more than there are clusters.
     """
 
     sizes: np.ndarray
@@ -106,40 +113,66 @@ class _Summaries:
         promise = np.where(self.sizes >= min(k, self.sizes.max()), means + spreads, -np.inf)
         return np.arange(len(self.sizes)) == promise.argmax(axis=1)[:, None]
 
-    def distances(self, users: pa.Table) -> np.ndarray:
-        """By how many spreads each block's mean falls short of each user's floor."""
+    def worthwhile(self, users: pa.Table, k: int, recall: float) -> np.ndarray:
+        """Marks the further blocks that each user needs to fill a list with that recall."""
         means, spreads = self._moments(users)
+
+        def expected_above(scores: np.ndarray) -> np.ndarray:
+            # A block without spread has either all of its tracks above a score, or none.
+            flat = np.where(means > scores, -np.inf, np.inf)
+            distances = np.divide(scores - means, spreads, out=flat, where=spreads > 0)
+            return self.sizes * _normal_tail(distances)
+
+        # The final k-th score is the one that k tracks should beat, and at least the floor so far.
+        low = (means - 4 * spreads).min(axis=1, keepdims=True)
+        high = (means + 8 * spreads).max(axis=1, keepdims=True)
+        for _ in range(BISECTIONS):
+            middle = (low + high) / 2
+            is_beaten = expected_above(middle).sum(axis=1, keepdims=True) >= k
+            low, high = np.where(is_beaten, middle, low), np.where(is_beaten, high, middle)
         floors = (to_doubles(users["floor"]) - to_doubles(users[BIAS]))[:, None]
-        # A block without spread is near only if its tracks beat the floor.
-        flat = np.where(means > floors, -np.inf, np.inf)
-        distances = np.divide(floors - means, spreads, out=flat, where=spreads > 0)
-        distances[np.arange(len(users)), np.asarray(users["searched"])] = np.nan
-        distances[:, self.sizes == 0] = np.nan
-        return distances
+        expected = expected_above(np.maximum(low, floors))
+        is_searched = np.arange(len(self.sizes)) == np.asarray(users["searched"])[:, None]
+        expected[is_searched] = np.inf
+
+        order = np.argsort(expected, axis=1)
+        missed = np.take_along_axis(expected, order, axis=1).cumsum(axis=1)
+        left = self.sizes.sum() - self.sizes[order].cumsum(axis=1)
+        needed = np.empty_like(is_searched)
+        np.put_along_axis(needed, order, (missed > (1 - recall) * k) | (left < k), axis=1)
+        return needed & ~is_searched & (self.sizes > 0)
 
     def _moments(self, users: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tastes = np.c_[to_matrix(users[FEATURES]), np.ones(len(users))]
         return tastes @ self.means.T, np.sqrt(tastes**2 @ self.variances.T)
 
 
+def _normal_tail(distances: np.ndarray) -> np.ndarray:
+    """The chance that a standard normal value exceeds each distance, to within 6% of itself."""
+    x = distances.clip(0, 30)
+    bound = np.exp(-x * x / 2) * math.sqrt(2 / math.pi) / (x + np.sqrt(x * x + 8 / math.pi))
+    return np.where(distances < 0, 1 - bound, bound)
+
+
 def _cluster(model: FactorModel, n_clusters: int, seed: int) -> tuple[Catalogue, _Summaries]:
     """Cut the catalogue into blocks of similar tracks. A large cluster fills several blocks."""
     spark = model.tracks.sparkSession
-    # A difference in bias counts as much as the difference in features that moves a score equally.
-    typical_length = model.typical_user_length()
     features = F.col(FEATURES).cast("array<double>")
-    point = array_to_vector(F.array_append(features, F.col(BIAS) / typical_length))
-    points = model.tracks.select(TRACK, FEATURES, BIAS, point.alias("point"))
-    share = TRAINING_TRACKS_PER_CLUSTER * n_clusters / model.n_tracks
-    clustering = KMeans(
-        k=n_clusters,
-        featuresCol="point",
-        predictionCol="cluster",
-        initMode="random",
-        maxIter=CLUSTERING_ITERATIONS,
-        seed=seed,
-    ).fit(points.where(fast_uniform(seed, TRACK) < share))
-    clustered = checkpoint(clustering.transform(points).drop("point"))
+    clustered = model.tracks.select(TRACK, FEATURES, BIAS, F.lit(0).alias("cluster"))
+    if n_clusters > 1:
+        # A difference in bias counts as much as one in features that moves a score equally.
+        point = F.array_append(features, F.col(BIAS) / model.typical_user_length())
+        points = clustered.drop("cluster").withColumn("point", array_to_vector(point))
+        clustering = KMeans(
+            k=n_clusters,
+            featuresCol="point",
+            predictionCol="cluster",
+            initMode="random",
+            maxIter=CLUSTERING_ITERATIONS,
+            seed=seed,
+        )
+        clustered = clustering.fit(points).transform(points).drop("point")
+    clustered = checkpoint(clustered)
 
     layout, n_blocks = [], 0
     for cluster, size in sorted(clustered.groupBy("cluster").count().collect()):
@@ -159,27 +192,6 @@ def _cluster(model: FactorModel, n_clusters: int, seed: int) -> tuple[Catalogue,
     return Catalogue(placed, sizes.tolist()), _Summaries(sizes, means, variances)
 
 
-def _search_clusters(
-    users: DataFrame,
-    catalogue: Catalogue,
-    summaries: _Summaries,
-    k: int,
-    panel_lists: DataFrame,
-    spare: _Spare,
-) -> DataFrame:
-    def search(visits: DataFrame) -> DataFrame:
-        return search_blocks(catalogue, visits, dict(visits.groupBy(BLOCK).count().collect()), k)
-
-    first_visits = _route(with_floors(users), lambda some: summaries.best_block(some, k))
-    lists = checkpoint(search(first_visits))
-    searched = first_visits.drop("floor").withColumnRenamed(BLOCK, "searched")
-    seekers = checkpoint(with_floors(searched, lists, k))
-
-    reach = _calibrate(summaries, _missed_blocks(panel_lists, seekers, catalogue), spare)
-    visits = _route(seekers, lambda some: summaries.distances(some) <= reach)
-    return merge_lists(lists, search(visits), len(catalogue.sizes), k).drop(BLOCK)
-
-
 def _route(users: DataFrame, choose: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """One visit for each user and block that ``choose`` marks in a users-by-blocks matrix."""
 
@@ -194,23 +206,3 @@ def _route(users: DataFrame, choose: Callable[[pa.Table], np.ndarray]) -> DataFr
     columns = ", ".join(f"{name} {kind}" for name, kind in users.dtypes)
     routed = checkpoint(users.mapInArrow(add_blocks, f"{columns}, blocks array<int>"))
     return routed.select(*users.columns, F.explode("blocks").alias(BLOCK))
-
-
-def _missed_blocks(exact_lists: DataFrame, seekers: DataFrame, catalogue: Catalogue) -> pa.Table:
-    """The panel's users, with the block of each true entry that their first search left open."""
-    panel = exact_lists.join(seekers, USER)
-    # At most k rows for each of PANEL_USERS.
-    entries = panel.select(*seekers.columns, F.inline(RECOMMENDATIONS))
-    placed = catalogue.tracks.select(TRACK, BLOCK).join(F.broadcast(entries), TRACK)
-    missed = placed.where((F.col(SCORE) > F.col("floor")) & (F.col(BLOCK) != F.col("searched")))
-    return missed.groupBy(*seekers.columns).agg(F.collect_list(BLOCK).alias("missed")).toArrow()
-
-
-def _calibrate(summaries: _Summaries, panel: pa.Table, spare: _Spare) -> float:
-    """The least reach that misses no more than the spare entries, overall and for any user."""
-    reach, needed = -np.inf, []
-    for position, missed in enumerate(panel["missed"].to_pylist()):
-        furthest_first = -np.sort(-summaries.distances(panel.slice(position, 1))[0, missed])
-        reach = furthest_first[spare.per_user :].max(initial=reach)
-        needed.extend(furthest_first)
-    return max([reach, *sorted(needed, reverse=True)[spare.overall : spare.overall + 1]])

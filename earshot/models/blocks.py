@@ -30,6 +30,12 @@ CROWD = 512
 _LOWEST_CUT = -2.0
 _HEARD = -3.0
 
+# Screened scores are sorted as whole numbers of this many bits.
+_LEVEL_BITS = 26
+
+# Scores computed exactly at a time.
+_EXACT_SCORES = 1 << 14
+
 
 class BlockScores:
     """The scores of some users (rows) for the tracks of a block (columns, in order of id)."""
@@ -129,30 +135,63 @@ def best_tracks(visits: pa.Table, block: pa.Table, k: int) -> pa.Table:
 
 
 def count_tracks_ahead(visits: pa.Table, block: pa.Table) -> pa.Table:
-    """For each of the visitors' ``targets``: the tracks of the block that are ranked before it."""
+    """For each of the visitors' ``targets``: the tracks of the block that are ranked before it.
+
+    A user's screened scores are sorted once, and all their targets are placed by bisection. Only
+    the tracks that are too close to some target to tell are scored again and sorted exactly.
+    """
     scores = BlockScores(visits, block)
+    width = len(scores.ids)
     lists = visits["targets"].combine_chunks()
     targets, rows = lists.flatten(), np.asarray(pc.list_parent_indices(lists))
     target_scores = to_doubles(targets.field(SCORE))
     marks, margins = scores.screened(rows, target_scores), scores.margins()[rows]
-    lows, highs = marks - margins, marks + margins
     all_ids = pa.concat_arrays([scores.ids, targets.field(TRACK)])
-    id_order, target_id_order = np.split(
-        np.asarray(pc.rank(all_ids, tiebreaker="dense")), [len(scores.ids)]
-    )
+    id_order, target_order = np.split(np.asarray(pc.rank(all_ids, tiebreaker="dense")), [width])
 
     ahead = np.zeros(len(targets), np.int64)
     for first, tile in scores.tiles():
-        for target in range(*np.searchsorted(rows, [first, first + len(tile)])):
-            row = tile[rows[target] - first]
-            surely, possibly = row > highs[target], row >= lows[target]
-            ahead[target] = np.count_nonzero(surely)
-            if np.count_nonzero(possibly) > ahead[target]:
-                close = np.flatnonzero(possibly != surely)
-                gaps = scores.exact_in_row(rows[target], close) - target_scores[target]
-                wins_tie = (gaps == 0) & (id_order[close] < target_id_order[target])
-                ahead[target] += np.count_nonzero((gaps > 0) | wins_tie)
-    return pa.table({USER: visits[USER].take(rows), "target": targets, "ahead": ahead})
+        own = slice(*np.searchsorted(rows, [first, first + len(tile)]))
+        keys = _levels(tile, np.arange(len(tile))[:, None]) * width + np.arange(width)
+        keys.sort(axis=1)
+        keys, line = keys.ravel(), rows[own] - first
+        starts = np.searchsorted(keys, _levels(marks[own] - margins[own], line) * width)
+        stops = np.searchsorted(keys, (_levels(marks[own] + margins[own], line) + 1) * width)
+        close, row_ends = _covered(starts, stops), (line + 1) * width
+        close_above = np.searchsorted(close, row_ends) - np.searchsorted(close, stops)
+
+        close_rows, columns = close // width + first, keys[close] % width
+        parts = np.array_split(np.arange(len(close)), len(close) // _EXACT_SCORES + 1)
+        exact = np.concatenate([scores.exact(close_rows[part], columns[part]) for part in parts])
+        close_before = _count_before(
+            (id_order[columns], -exact, close_rows),
+            (target_order[own], -target_scores[own], rows[own]),
+        )
+        close_before -= np.searchsorted(close_rows, rows[own])
+        ahead[own] = row_ends - stops - close_above + close_before
+    return pa.table({"visit": rows, "ahead": ahead})
+
+
+def _levels(screened: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Whole numbers that rise with the line, and within it never fall as the score rises."""
+    steps = (screened.clip(-1.5, 1.5) + np.float32(2)) * np.float32(1 << _LEVEL_BITS - 2)
+    return steps.astype(np.int64) + (lines.astype(np.int64) << _LEVEL_BITS)
+
+
+def _covered(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The positions that lie in any of some half-open ranges, each once and in order."""
+    starts, stops = np.sort(starts), np.sort(stops)
+    starts[1:] = np.maximum(starts[1:], stops[:-1])
+    sizes = stops - starts
+    return np.arange(sizes.sum()) + np.repeat(stops - np.cumsum(sizes), sizes)
+
+
+def _count_before(items: tuple[np.ndarray, ...], probes: tuple[np.ndarray, ...]) -> np.ndarray:
+    """How many items sort strictly before each probe, by keys as ``lexsort`` takes them."""
+    order = np.lexsort([np.concatenate(key) for key in zip(probes, items)])
+    counts = np.empty(len(order), np.int64)
+    counts[order] = np.cumsum(order >= len(probes[0]))
+    return counts[: len(probes[0])]
 
 
 def _keep_best(scores: BlockScores, passed: np.ndarray, first: int, k: int) -> None:

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from earshot.columns import PAIR, RECOMMENDATIONS, SCORE, TRACK, USER
 from earshot.defaults import K
 from earshot.models.blocks import BLOCK, best_tracks, count_tracks_ahead
 from earshot.models.catalogue import Catalogue, SortedCatalogue, count_visits, visits_to
+from earshot.models.cells import to_lists
 from earshot.models.factors import FactorModel
 from earshot.operators.counts import has_ids
 from earshot.operators.lists import non_empty
@@ -29,7 +32,7 @@ WAVE_GROWTH = 8
 MERGE_FAN = 64
 
 # A user's pairs travel to the blocks in bundles of at most this many.
-TARGETS_PER_VISIT = 32
+TARGETS_PER_VISIT = 64
 
 
 def recommend(
@@ -37,20 +40,18 @@ def recommend(
     k: int = K,
     audience: DataFrame | None = None,
     heard: DataFrame | None = None,
-    catalogue: SortedCatalogue | None = None,
 ) -> DataFrame:
     """Each user's ``k`` best tracks with their scores, ties by ascending id; one row per user.
 
-    ``audience`` limits the users to those in a table, and ``heard`` names pairs to leave out. Pass
-    the model's ``catalogue`` if it has been built before.
+    ``audience`` limits the users to those in a table, and ``heard`` names pairs to leave out.
 
     All users first search the most promising block. Their k-th best score so far is a floor, and
     they go on only while the blocks' bounds reach it. The floors are raised between waves.
     """
-    catalogue = catalogue or SortedCatalogue.of(model)
+    catalogue = SortedCatalogue.of(model)
     users = model.vectors_of(audience)
     if not catalogue.sizes:
-        return users.select(USER, F.array().cast(_list_type(catalogue)).alias(RECOMMENDATIONS))
+        return empty_lists(users, model.tracks)
     exclusions = None if heard is None else _heard_by_block(catalogue, heard)
 
     newcomers = with_floors(users).withColumn(BLOCK, F.lit(0))
@@ -83,7 +84,8 @@ def match_model(
 def rank_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """Add the ``score`` of each known pair and its ``catalogue_rank`` in the user's full ranking.
 
-    No ranking is built. Each block counts its tracks that beat the pair, and the counts are added.
+    No ranking is built. A user's pairs visit the blocks in bundles. Each block answers a bundle
+    with one array, of its tracks that beat each pair, and the arrays are added.
     """
     catalogue = SortedCatalogue.of(model)
     scored = materialize(model.score(pairs))
@@ -94,16 +96,22 @@ def rank_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
         .agg(F.collect_list(target).alias("targets"), F.min(SCORE).alias("floor"))
     )
     bundles = checkpoint(catalogue.with_depth(join_lookup(bundles, model.vectors_of(None), USER)))
-    target_type = scored.select(target).dtypes[0][1]
     counts = catalogue.serve(
         visits_to(bundles, 0, len(catalogue.sizes)),
         count_visits(bundles),
-        count_tracks_ahead,
-        f"{USER} {dict(scored.dtypes)[USER]}, target {target_type}, ahead bigint",
+        _count_per_bundle,
+        f"{USER} {dict(scored.dtypes)[USER]}, bundle bigint, ahead array<bigint>",
         spread_by=(USER, "bundle"),
     )
-    per_pair = counts.select(USER, "target.*", "ahead").groupBy(*scored.columns)
-    return per_pair.agg((F.sum("ahead") + 1).alias("catalogue_rank"))
+    sums = ", ".join(f"sum(get(ahead, {place})) + 1" for place in range(TARGETS_PER_VISIT))
+    ranks = counts.groupBy(USER, "bundle").agg(F.expr(f"array({sums})").alias("ranks"))
+    ranked = bundles.join(ranks, [USER, "bundle"]).select(USER, "ranks", F.posexplode("targets"))
+    return ranked.select(USER, "col.*", F.get("ranks", "pos").alias("catalogue_rank"))
+
+
+def empty_lists(users: DataFrame, tracks: DataFrame) -> DataFrame:
+    """What users get from a model whose table of ``tracks`` is empty."""
+    return users.select(USER, F.array().cast(_list_type(tracks)).alias(RECOMMENDATIONS))
 
 
 def with_floors(vectors: DataFrame, lists: DataFrame | None = None, k: int = K) -> DataFrame:
@@ -126,7 +134,7 @@ def search_blocks(
     if exclusions is not None:
         visits = visits.join(exclusions, [USER, BLOCK], "left")
     user_type = dict(visits.dtypes)[USER]
-    schema = f"{USER} {user_type}, {BLOCK} int, {RECOMMENDATIONS} {_list_type(catalogue)}"
+    schema = f"{USER} {user_type}, {BLOCK} int, {RECOMMENDATIONS} {_list_type(catalogue.tracks)}"
     # A long list takes the time and memory of several ordinary visits.
     load = {block: n * math.ceil(check_length(k) / K) for block, n in n_visits.items()}
     return catalogue.serve(visits, load, partial(best_tracks, k=k), schema)
@@ -144,8 +152,14 @@ def merge_lists(lists: DataFrame, found: DataFrame, n_blocks: int, k: int) -> Da
     return merged
 
 
-def _list_type(catalogue: Catalogue) -> str:
-    return f"array<struct<{TRACK}: {dict(catalogue.tracks.dtypes)[TRACK]}, {SCORE}: double>>"
+def _count_per_bundle(visits: pa.Table, block: pa.Table) -> pa.Table:
+    visit, ahead = count_tracks_ahead(visits, block).columns
+    arrays = to_lists(ahead.combine_chunks(), np.bincount(visit, minlength=len(visits)))
+    return visits.select([USER, "bundle"]).append_column("ahead", arrays)
+
+
+def _list_type(tracks: DataFrame) -> str:
+    return f"array<struct<{TRACK}: {dict(tracks.dtypes)[TRACK]}, {SCORE}: double>>"
 
 
 def _best_first(entries: Column, k: int) -> Column:

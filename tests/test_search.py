@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from earshot.models import approximate, blocks, catalogue
+from earshot.models import blocks, catalogue
 from earshot.plans import serving, serving_sql
 from tests import brute_force, made_up
 from tests.helpers import assert_matches_sql, rows, setting
@@ -99,20 +99,16 @@ def write_model(folder, users, tracks):
     return made_up.write_tables(folder, tables)
 
 
-@pytest.mark.parametrize(
-    ("job", "panel"), [(serving.recommend_factors, 0), (serving.approx_recommend_factors, 10)]
-)
 def test_a_long_tailed_catalogue_is_searched_exactly_and_mostly_skipped(
-    spark, tmp_path, monkeypatch, scored_pairs, even_blocks, job, panel
+    spark, tmp_path, monkeypatch, scored_pairs, even_blocks
 ):
     random = np.random.default_rng(1)
     tracks = random.normal(size=(4_000, 8)) * random.lognormal(size=(4_000, 1))
     users = random.normal(size=(100, 8))
     folder = write_model(tmp_path, users, tracks)
     monkeypatch.setattr(catalogue, "BLOCK_TRACKS", 400)
-    monkeypatch.setattr(approximate, "PANEL_USERS", panel)
-    assert_matches_sql(job(spark, folder), folder, serving_sql.FACTOR_LISTS)
-    assert sum(scored_pairs) <= 0.4 * (100 + panel) * 4_000
+    assert_matches_sql(serving.recommend_factors(spark, folder), folder, serving_sql.FACTOR_LISTS)
+    assert sum(scored_pairs) <= 0.4 * 100 * 4_000
 
     longest_first = tracks[np.argsort(-np.linalg.norm(tracks, axis=1))]
     floors = np.sort(users @ longest_first[:400].T)[:, [-100]]
@@ -137,7 +133,7 @@ def assert_nearly_exact(found, folder, k):
 
 
 @pytest.mark.parametrize("genre_strength", [0, 4])
-def test_approximate_search_holds_beyond_its_panel(
+def test_approximate_search_finds_most_and_scores_under_half(
     spark, tmp_path, monkeypatch, scored_pairs, genre_strength
 ):
     random = np.random.default_rng(2)
@@ -145,17 +141,41 @@ def test_approximate_search_holds_beyond_its_panel(
     points = genres[random.integers(8, size=12_300)] + random.normal(size=(12_300, 12))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     folder = write_model(tmp_path, points[:300], points[300:])
-    monkeypatch.setattr(approximate, "PANEL_USERS", 100)
     monkeypatch.setattr(catalogue, "BLOCK_TRACKS", 2_000)
     assert_nearly_exact(serving.approx_recommend_factors(spark, folder, k=20), folder, 20)
-    assert sum(scored_pairs) - 100 * 12_000 < 0.5 * 300 * 12_000
+    assert sum(scored_pairs) < 0.5 * 300 * 12_000
 
 
-def test_clusters_cope_with_copies_and_zero_vectors(spark, awkward, as_if_large, monkeypatch):
-    monkeypatch.setattr(approximate, "CHEAP_DEPTH", 0)
+def test_clusters_cope_with_copies_and_zero_vectors(spark, awkward, as_if_large):
     assert_nearly_exact(serving.approx_recommend_factors(spark, awkward, k=10), awkward, 10)
 
 
+@pytest.mark.parametrize("clusters", [None, 60])
+def test_clusters_are_searched_on_the_sample_too(spark, sample, scored_pairs, clusters):
+    found = serving.approx_recommend_factors(spark, sample, clusters=clusters)
+    assert_nearly_exact(found, sample, 100)
+    n_users, n_tracks = (len(brute_force.vectors(sample, side)) for side in ("users", "tracks"))
+    assert sum(scored_pairs) < n_users * n_tracks
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_similar_tracks_are_nearly_the_nearest(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    vectors = brute_force.vectors(folder, "tracks")
+    units = {track: own / np.linalg.norm(own) for track, own in vectors.items() if own.any()}
+    lists = {track: [] for track in units}
+    for track, *entry in rows(serving.similar_tracks(spark, folder)):
+        lists[track].append(entry)
+    matrix, recalls = np.array(list(units.values())), [1.0]
+    for track, entries in lists.items():
+        ranks, others, cosines = zip(*entries)
+        assert ranks == tuple(range(1, 11)) and len({track, *others}) == 11
+        assert cosines == pytest.approx([units[track] @ units[other] for other in others])
+        assert list(cosines) == sorted(cosines, reverse=True)
+        recalls.append(np.mean(cosines >= np.sort(matrix @ units[track])[-11] - 1e-6))
+    assert np.mean(recalls) >= 0.9 and np.quantile(recalls, 0.01) >= 0.5
+
+
 def test_a_model_with_few_tracks_gives_short_lists(spark, tmp_path):
     folder = write_model(tmp_path, np.array([[1.0], [0.0]]), np.array([[-2.0], [3.0]]))
     expected = [(0, 1, "t1", 3.0), (0, 2, "t0", -2.0), (1, 1, "t0", 0.0), (1, 2, "t1", 0.0)]
