@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.columns import PAIR, RANK, RECOMMENDATIONS, RECOMMENDER, TRACK, USER
 from earshot.defaults import K
+from earshot.functions.vectors import total
 from earshot.operators.counts import users_per_track
 from earshot.operators.ranking import check_length
 from earshot.operators.summaries import aggregate_for, sum_or_zero
@@ -83,6 +84,27 @@ def coverage(lists: DataFrame, train: DataFrame, k: int = K) -> DataFrame:
     return report.withColumn("coverage", F.try_divide("coverage", catalogue_size))
 
 
+def list_overlap(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per user of either table: who serves them, the tracks on both lists, and how far those move.
+
+    The two lists of a user meet in one row, so no entry is shuffled by itself.
+    """
+    sides = {"old": old, "new": new}
+    old, new = (side.select(USER, recommended_ids().alias(name)) for name, side in sides.items())
+    status = F.when(F.isnull("new"), "old_only").when(F.isnull("old"), "new_only").otherwise("both")
+    shifts = F.transform(
+        F.array_intersect("old", "new"),
+        lambda track: F.abs(F.array_position("old", track) - F.array_position("new", track)),
+    )
+    joined = old.join(new, USER, "full").withColumn("shifts", F.coalesce(shifts, F.array()))
+    return joined.select(
+        USER,
+        status.alias("status"),
+        F.size("shifts").cast("bigint").alias("shared_tracks"),
+        F.try_divide(total(F.col("shifts")), F.size("shifts")).alias("mean_rank_shift"),
+    )
+
+
 def chart_agreement(first: DataFrame, second: DataFrame, settings: DataFrame) -> DataFrame:
     """For each row of ``settings``: the tracks two charts share, and how far those move."""
     keys = [*settings.columns, TRACK]

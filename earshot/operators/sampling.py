@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.columns import PAIR, SPLIT, TRACK, USER
+from earshot.columns import FREQUENCY, LISTENED_AT, PAIR, SPLIT, TRACK, USER
 from earshot.defaults import SEED, TRAIN_SHARE, USER_SHARE
 from earshot.functions.draws import keyed_uniform
-from earshot.operators.counts import distinct_users, restrict_to_users
+from earshot.operators.counts import distinct_users, has_ids, restrict_to_users
 from earshot.operators.ranking import number_rows, number_within
+from earshot.operators.skew import join_lookup
+from earshot.sources.scratch import materialize, materialize_all
 from earshot.sources.splits import Splits
 
 
@@ -63,7 +65,7 @@ def split_by_share(counts: DataFrame, share: float = TRAIN_SHARE, seed: int = SE
     A user's pairs are shuffled and dealt out: a pair goes to train if the quota grows at its place.
     Every prefix then meets its quota, so the user's total is never needed.
     """
-    exact_share = F.lit(str(_check_share(share))).cast("decimal(13,12)")
+    exact_share = _as_decimal(share)
 
     def quota(n_pairs: Column) -> Column:
         return F.round(n_pairs * exact_share)
@@ -74,6 +76,27 @@ def split_by_share(counts: DataFrame, share: float = TRAIN_SHARE, seed: int = SE
     return shuffled.select(*counts.columns, _label(in_train).alias(SPLIT))
 
 
+def split_by_time(log: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
+    """Count plays per pair and split. A listen is 'val' if ``share`` of its user's came earlier.
+
+    Listens with equal times stay together, and those that lack an id or a time are dropped. Only
+    the times are sorted, to find each user's last moment of training.
+    """
+    listens = log.where(has_ids() & F.isnotnull(LISTENED_AT))
+    # Equal times may be in any order, and the input partition keeps a crowd of them divisible.
+    times = listens.select(USER, LISTENED_AT, F.spark_partition_id().alias("part"))
+    place = F.ceil(F.count("*") * _as_decimal(share)).alias("cut_place")
+    ordered, places = materialize_all(
+        number_within(times, [USER], [LISTENED_AT, "part"], "place").drop("part"),
+        listens.groupBy(USER).agg(place),
+    )
+    at_cut = join_lookup(ordered, places, USER).where(F.col("place") == F.col("cut_place"))
+    cuts = materialize(at_cut.select(USER, F.col(LISTENED_AT).alias("cut")))
+    split = _label(F.col(LISTENED_AT) <= F.col("cut")).alias(SPLIT)
+    labelled = join_lookup(listens.select(*PAIR, LISTENED_AT), cuts, USER, "left")
+    return labelled.groupBy(*PAIR, split).agg(F.count("*").alias(FREQUENCY))
+
+
 def separate(labelled: DataFrame) -> Splits:
     """The train and validation tables of labelled pairs."""
     return {name: labelled.where(F.col(SPLIT) == name).drop(SPLIT) for name in ("train", "val")}
@@ -83,6 +106,10 @@ def _label(in_train: Column) -> Column:
     return F.when(in_train, "train").otherwise("val")
 
 
+def _as_decimal(share: float) -> Column:
+    return F.lit(str(_check_share(share))).cast("decimal(13,12)")
+
+
 def _check_share(share: float) -> float:
     if not 0 <= share <= 1:
         raise ValueError(f"a share must lie between 0 and 1, not {share}")

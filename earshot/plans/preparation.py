@@ -8,19 +8,20 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.columns import FREQUENCY, PAIR, SPLIT, TRACK, USER
+from earshot.columns import FREQUENCY, LISTENED_AT, PAIR, SPLIT, TRACK, USER
 from earshot.defaults import MIN_SUPPORT, SEED, TRAIN_SHARE, USER_SHARE
 from earshot.operators import counts, profiling, sampling, support
 from earshot.session import run_together, small_table
 from earshot.sources import files
 from earshot.sources.logs import LOG_COLUMNS, LOG_TABLES, log_path, read_interactions, read_log
 from earshot.sources.reports import as_records, write_report
-from earshot.sources.scratch import materialize, output_folder
+from earshot.sources.scratch import frees_scratch, materialize, output_folder
 from earshot.sources.splits import write_splits
-from earshot.sources.tables import read_table, write_table
+from earshot.sources.tables import check_columns, read_table, write_table
 from earshot.sources.upserts import UpsertTable
 
 
+@frees_scratch
 def prepare_splits(
     spark: SparkSession,
     folder: str,
@@ -62,6 +63,31 @@ def prepare_splits(
     return counts.stack(stored).select(*PAIR, FREQUENCY, SPLIT)
 
 
+@frees_scratch
+def split_by_time(
+    spark: SparkSession,
+    folder: str,
+    size: str = "all",
+    output: str | None = None,
+    train_share: float = TRAIN_SHARE,
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Hold out each user's latest listens, so that their future cannot leak into training.
+
+    Writes train and validation play counts for the model jobs, unfiltered and unsampled. A pair
+    that was heard on both sides of its user's cut is in both.
+    """
+    log = read_interactions(spark, folder, size, columns)
+    check_columns(log, {LISTENED_AT: ("timestamp", "timestamp_ntz")}, log_path(folder, size))
+    output = output_folder(spark, output, "split_by_time")
+    labelled = materialize(sampling.split_by_time(log, train_share))
+    stored = write_splits(sampling.separate(labelled), output, size)
+    sizes = as_records(profiling.split_sizes(stored))
+    write_report(spark, output, f"split_by_time_{size}", split_sizes=sizes)
+    return counts.stack(stored).select(*PAIR, FREQUENCY, SPLIT)
+
+
+@frees_scratch
 def prepare_test(
     spark: SparkSession,
     folder: str,
@@ -154,8 +180,7 @@ def support_core(
     min_tracks: int = MIN_SUPPORT,
 ) -> DataFrame:
     """Repeat the support filter until every remaining user and track meets its threshold."""
-    pairs = materialize(interaction_counts(spark, folder, size))
-    return support.support_core(pairs, min_users, min_tracks)
+    return support.support_core(interaction_counts(spark, folder, size), min_users, min_tracks)
 
 
 def holdout_complement(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,6 +189,7 @@ def holdout_complement(spark: SparkSession, folder: str) -> DataFrame:
     return counts.complement(full, small)
 
 
+@frees_scratch
 def merge_play_counts(
     spark: SparkSession, folder: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:

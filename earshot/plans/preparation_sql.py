@@ -1,6 +1,6 @@
 """The results of the preparation jobs with default settings, in DuckDB SQL."""
 
-from earshot.plans.common_sql import play_counts, supported_listens, uniform
+from earshot.plans.common_sql import HAS_IDS, play_counts, supported_listens, uniform
 
 PREPARED_SPLITS = f"""
 SELECT *, if({uniform("split", "user_id", "recording_msid")} < 0.8e0, 'train', 'val') AS split
@@ -74,3 +74,15 @@ SELECT user_id, recording_msid,
 FROM {play_counts("interactions_train")} AS earlier
 FULL JOIN {play_counts("interactions_test")} AS delivered USING (user_id, recording_msid)
 """
+
+SPLIT_BY_TIME = f"""
+SELECT user_id, recording_msid, count(*) AS frequency, split
+FROM (
+    SELECT *, if(
+        5 * (rank() OVER (PARTITION BY user_id ORDER BY listened_at) - 1)
+            >= 4 * count(*) OVER (PARTITION BY user_id),
+        'val', 'train') AS split
+    FROM interactions_train WHERE {HAS_IDS} AND listened_at IS NOT NULL
+)
+GROUP BY ALL
+"""

@@ -23,6 +23,8 @@ SCHEMAS = {
     "playcounts_test": COUNTS,
     "model_users": pa.schema([_USER, *_VECTOR]),
     "model_tracks": pa.schema([_TRACK, *_VECTOR]),
+    "refit_users": pa.schema([_USER, *_VECTOR]),
+    "refit_tracks": pa.schema([_TRACK, *_VECTOR]),
     "submitted_lists": pa.schema(
         [_USER, ("recommender", pa.string()), ("recommendations", _ENTRIES)]
     ),
@@ -73,6 +75,8 @@ def awkward_tables():
         "model_users": _vectors(random, [*USERS[:-10], 999]),
         "model_tracks": _vectors(random, [*TRACKS[:-40], "only in the model"]),
         "submitted_lists": _lists(random),
+        "refit_users": _vectors(random, USERS[2:], rank=4),
+        "refit_tracks": _vectors(random, TRACKS[5:], rank=4),
     }
 
 
@@ -105,9 +109,9 @@ def _counts(random, users, n):
     return [(user, track, int(random.geometric(0.5))) for user, track in pairs]
 
 
-def _vectors(random, ids):
+def _vectors(random, ids, rank=6):
     """Vectors of very different lengths. A third are copies of one, and some are all zero."""
-    features = random.normal(size=(len(ids), 6)) * random.lognormal(size=(len(ids), 1))
+    features = random.normal(size=(len(ids), rank)) * random.lognormal(size=(len(ids), 1))
     biases = random.normal(scale=0.1, size=len(ids))
     features[::3], biases[::3] = features[0], biases[0]
     features[1::10], biases[1::20] = 0, 0
