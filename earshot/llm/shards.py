@@ -13,14 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from earshot.llm.words import run_starts
+from earshot.models.cells import count_cells
 
 SHARD = "shard"
 SHARD_BYTES = 4 << 20
+SHARDS_PER_TASK = 8
 
 # What a row costs besides its content, so that shards of empty texts are bounded too.
 ROW_BYTES = 200
@@ -30,7 +32,7 @@ SEVERAL = 2
 
 _HALF = np.uint64(32)
 _PACKETS = pa.schema(
-    {SHARD: pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "values": pa.binary()}
+    {SHARD: pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "values": pa.binary()}
 )
 
 Entries = tuple[np.ndarray, np.ndarray]
@@ -73,7 +75,7 @@ class Shards:
         """Deal the rows by a hashed ``key`` into shards of about ``SHARD_BYTES``."""
         (total,) = rows.agg(F.sum(F.greatest(n_bytes, F.lit(0)) + ROW_BYTES)).first()
         count = max(1, math.ceil((total or 0) / SHARD_BYTES))
-        return cls(rows.withColumn(SHARD, F.pmod(key, F.lit(count)).cast("long")), count)
+        return cls(rows.withColumn(SHARD, F.pmod(key, F.lit(count)).cast("int")), count)
 
     @classmethod
     def of_documents(cls, docs: DataFrame) -> Shards:
@@ -82,7 +84,7 @@ class Shards:
         return cls.of(rows, F.col("row_key"), F.octet_length("text"))
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
-        grouped = self.rows.groupBy(SHARD)
+        grouped = self._dealt(self.rows, SHARD)
         return grouped.applyInArrow(lambda shard: function(shard), from_arrow_schema(schema))
 
     def apply_with(
@@ -92,7 +94,7 @@ class Shards:
         schema: pa.Schema,
     ) -> DataFrame:
         """Join each shard to the ``messages`` with its number, and call ``function`` on both."""
-        paired = self.rows.groupBy(SHARD).cogroup(messages.groupBy(SHARD))
+        paired = self._dealt(self.rows, SHARD).cogroup(self._dealt(messages, SHARD))
         return paired.applyInArrow(lambda own, sent: function(own, sent), from_arrow_schema(schema))
 
     def tally(self, entries: Callable[[pa.Table], Entries], tally: Tally) -> DataFrame:
@@ -126,9 +128,14 @@ class Shards:
             heads = bucket.select([SHARD, "bucket"]).take(packet[notable[cuts]])
             return _packets(*heads.columns, keys[notable], totals[notable], cuts)
 
-        grouped = self.apply(send, _PACKETS).groupBy("bucket")
+        grouped = self._dealt(self.apply(send, _PACKETS), "bucket")
         return grouped.applyInArrow(lambda bucket: answer(bucket), from_arrow_schema(_PACKETS))
 
+    def _dealt(self, rows: DataFrame, number: str) -> GroupedData:
+        """Deal shards or buckets to the tasks in turn; hashing would give some task several shares."""
+        n_tasks = count_cells(rows.sparkSession, self.count, 1, SHARDS_PER_TASK)
+        return rows.repartitionById(max(2, n_tasks), number).groupBy(number)
+
 
 def look_up(messages: pa.Table, keys: np.ndarray, n_shards: int, tally: Tally) -> np.ndarray:
     """The totals of keys that this shard sent to ``Shards.tally``; 0 where they are not notable."""
@@ -163,5 +170,5 @@ def _packets(
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
         return pa.Array.from_buffers(pa.binary(), len(cuts), buffers)
 
-    heads = [np.asarray(column).astype(np.int64) for column in (shards, buckets)]
+    heads = [np.asarray(column).astype(np.int32) for column in (shards, buckets)]
     return pa.table([*heads, packed(keys), packed(values)], schema=_PACKETS)

@@ -41,7 +41,7 @@ from earshot.operators.skew import join_lookup
 
 _PATHS = pa.schema(
     {
-        SHARD: pa.int64(),
+        SHARD: pa.int32(),
         "digest": pa.binary(),
         "length": pa.int64(),
         "source_id": pa.int64(),
