@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from earshot.llm.bm25 import Bm25Index
 from earshot.llm.shards import SHARD, Shards
-from earshot.llm.tokens import encode, load_tokenizer
+from earshot.llm.tokens import Encoder, load_tokenizer
 from earshot.llm.words import ALPHANUMERIC, Words, encoded
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -44,26 +44,36 @@ def pack(
     """
     if window < 1:
         raise ValueError(f"a sequence needs room for a token, not {window}")
-    pack_shard = partial(_pack_shard, load_tokenizer(tokenizer_path), window, end_id, query_terms)
-    return Shards.of_documents(docs).apply(pack_shard, _PIECES)
-
-
-def _pack_shard(
-    tokenizer: str, window: int, end_id: int, query_terms: int, shard: pa.Table
-) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
-    texts = encoded(shard["text"])
-    end = np.array([end_id], "<u4").tobytes()
-    ids = [own.astype("<u4").tobytes() + end for own in encode(Tokenizer.from_str(tokenizer), texts)]
-    sizes = [len(own) // 4 for own in ids]
-    index = Bm25Index(Words.of(texts, ALPHANUMERIC, lower=True), query_terms)
-
-    pieces = list(_fill(sizes, index, window))
-    row, start, length, position = np.array(pieces).T
-    sequence = shard[SHARD][0].as_py() << 32 | position // window
-    content = [ids[at][4 * first : 4 * (first + count)] for at, first, count, _ in pieces]
-    numbers = [start, length, np.array(sizes)[row], sequence, position % window]
-    return pa.table([shard["doc_id"].take(row), *numbers, content], schema=_PIECES)
+    packer = _Packer(load_tokenizer(tokenizer_path), window, end_id, query_terms)
+    return Shards.of_documents(docs).apply(packer.pack_shard, _PIECES)
+
+
+@dataclass
+class _Packer:
+    tokenizer: str
+    window: int
+    end_id: int
+    query_terms: int
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        """Built once in each task, so what it learns serves all shards of the task."""
+        return Encoder(self.tokenizer)
+
+    def pack_shard(self, shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
+        texts = encoded(shard["text"])
+        end = self.end_id.to_bytes(4, "little")
+        ids = [own.astype("<u4").tobytes() + end for own in self.encoder.encode(texts)]
+        sizes = [len(own) // 4 for own in ids]
+        index = Bm25Index(Words.of(texts, ALPHANUMERIC, lower=True), self.query_terms)
+
+        pieces = list(_fill(sizes, index, self.window))
+        row, start, length, position = np.array(pieces).T
+        sequence = shard[SHARD][0].as_py() << 32 | position // self.window
+        content = [ids[at][4 * first : 4 * (first + count)] for at, first, count, _ in pieces]
+        numbers = [start, length, np.array(sizes)[row], sequence, position % self.window]
+        return pa.table([shard["doc_id"].take(row), *numbers, content], schema=_PIECES)
 
 
 def _fill(sizes: Sequence[int], index: Bm25Index, window: int) -> Iterator[tuple[int, ...]]:

@@ -1,12 +1,14 @@
-"""Token ids for a batch of texts, with each distinct word encoded only once."""
+"""Token ids for many texts, with each distinct word encoded only once."""
 
 from __future__ import annotations
 
 import os
-from itertools import batched, chain
+from collections.abc import Iterable
+from itertools import batched, chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from earshot.llm.words import bounds_of, ranges
@@ -21,8 +23,9 @@ _KINDS = bytes(
     for byte in range(256)
 )
 
-# Words per call to the tokenizer.
-_CALL_WORDS = 500
+# Words per call to the tokenizer, and the number beyond which an encoder forgets those it knows.
+_CALL_WORDS = 200
+MAX_KNOWN_WORDS = 1_000_000
 
 
 def load_tokenizer(path: str | None = None) -> str:
@@ -31,52 +34,85 @@ def load_tokenizer(path: str | None = None) -> str:
     return Tokenizer.from_file(path).to_str()
 
 
-def encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[np.ndarray]:
-    """The ids that ``tokenizer.encode(text, add_special_tokens=False)`` gives for each text.
+class Encoder:
+    """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A plain byte-level tokenizer encodes every word by itself, so the distinct words can be encoded
-    in bulk, with a special token between them. Texts that hold a special token, and all texts under
-    other tokenizers, are encoded as they stand.
+    A plain byte-level tokenizer encodes every word by itself, so new words are encoded in bulk and
+    then remembered. Texts that hold a special token, and all texts under other tokenizers, are encoded
+    as they stand.
     """
-    special = {token.content: at for at, token in tokenizer.get_added_tokens_decoder().items()}
-    can_split = bool(special) and _splits_words(tokenizer)
-    is_plain = [can_split and not any(s.encode() in text for s in special) for text in texts]
-    plain = [text for text, wanted in zip(texts, is_plain) if wanted]
-    by_words = iter(_encode_by_words(tokenizer, plain, *min(special.items())) if plain else ())
-    return [
-        next(by_words) if wanted else _ids(tokenizer, [text.decode()])
-        for text, wanted in zip(texts, is_plain)
-    ]
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._special = {token.content: number for number, token in added.items()}
+        self._can_split = bool(added) and _splits_words(self._tokenizer)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._forget()
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        special = [token.encode() for token in self._special]
+        is_plain = [self._can_split and not any(s in text for s in special) for text in texts]
+        plain = list(compress(texts, is_plain))
+        by_words = iter(self._encode_by_words(plain) if plain else ())
+        return [
+            next(by_words) if wanted else self._encode_whole([text.decode()])
+            for text, wanted in zip(texts, is_plain)
+        ]
+
+    def _encode_whole(self, texts: Iterable[str]) -> np.ndarray:
+        encode = self._tokenizer.encode_batch_fast
+        ids = (encode([text], add_special_tokens=False)[0].ids for text in texts)
+        return np.fromiter(chain.from_iterable(ids), np.uint32)
+
+    def _encode_by_words(self, texts: list[bytes]) -> list[np.ndarray]:
+        data = b"".join(texts)
+        text_bounds = bounds_of(np.array([len(text) for text in texts]))
+        cuts = _safe_cuts(data, text_bounds)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        number = self._number(words.dictionary)[words.indices.to_numpy()]
+        sizes = np.diff(self._bounds)[number]
+        ids = self._ids[ranges(self._bounds[number], sizes)]
+        return np.split(ids, bounds_of(sizes)[np.searchsorted(cuts, text_bounds[1:-1])])
+
+    def _forget(self) -> None:
+        """Known word ``i`` has the ids from ``_bounds[i]`` to ``_bounds[i + 1]``."""
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _number(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words are among the known ones, once the new ones have been learned."""
+        if len(self._words) > MAX_KNOWN_WORDS:
+            self._forget()
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._learn(words.take(new))
+        return numbers
+
+    def _learn(self, words: pa.Array) -> None:
+        """A space and a letter part a word from the one before. Others get a special token first."""
+        separator, separator_id = min(self._special.items())
+        parted = (w if w[0] == " " and w[1:2].isalpha() else separator + w for w in words.to_pylist())
+        ids = self._encode_whole(map("".join, batched(parted, _CALL_WORDS)))
+        ids = ids[ids != separator_id]
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
+        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), word_ends)
+        self._bounds = np.append(self._bounds, len(self._ids) + ends)
+        self._ids = np.append(self._ids, ids)
+        self._words = pa.concat_arrays([self._words, words])
 
 
 def _splits_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and tokenizer.normalizer is None
-    return is_byte_level and splitter.use_regex and not splitter.add_prefix_space
-
-
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
-    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
-    return np.fromiter(chain.from_iterable(one.ids for (one,) in encodings), np.uint32)
-
-
-def _encode_by_words(
-    tokenizer: Tokenizer, texts: list[bytes], separator: str, separator_id: int
-) -> list[np.ndarray]:
-    data = b"".join(texts)
-    text_bounds = bounds_of(np.array([len(text) for text in texts]))
-    cuts = _safe_cuts(data, text_bounds)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-
-    calls = batched(words.dictionary.to_pylist(), _CALL_WORDS)
-    ids = _ids(tokenizer, [separator.join((*call, "")) for call in calls])
-    ends = np.flatnonzero(ids == separator_id)
-    sizes = np.diff(ends, prepend=-1) - 1
-
-    word = words.indices.to_numpy()
-    spelled = ids[ranges((ends - sizes)[word], sizes[word])]
-    return np.split(spelled, bounds_of(sizes[word])[np.searchsorted(cuts, text_bounds[1:-1])])
+    if not is_byte_level or splitter.add_prefix_space or not splitter.use_regex:
+        return False
+    return all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
 
 
 def _safe_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:

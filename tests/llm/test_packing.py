@@ -21,6 +21,11 @@ def tokenizer():
     return Tokenizer.from_str(tokens.load_tokenizer())
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return tokens.Encoder(tokens.load_tokenizer())
+
+
 def assert_packed(spark, folder, tokenizer):
     """Every id of every row is in exactly one piece, and sequences have no gaps. Returns their sizes."""
     pieces = queries.packed_sequences(spark, folder).collect()
@@ -56,9 +61,11 @@ def test_odd_rows(spark, tmp_path, tokenizer, many_shards, docs):
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=15).map("".join), max_size=4))
-def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, texts):
+def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids.tolist() for ids in tokens.encode(tokenizer, [t.encode() for t in texts])] == expected
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokens, "MAX_KNOWN_WORDS", 100)
+        assert [ids.tolist() for ids in encoder.encode([t.encode() for t in texts])] == expected
 
 
 def test_documents_on_one_topic_share_sequences_whatever_the_layout(frame):
