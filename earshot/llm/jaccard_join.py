@@ -6,8 +6,9 @@
    to the shortest lists. Any partner is in one of the probed lists.
 3. Each set is verified against one anchor from those lists. That links most of a large group of near
    copies with as many comparisons as it has members.
-4. The remaining candidates are verified in tiles of bounded size. Only pairs that are known to be
-   connected are skipped, so the groups are exactly those of the full join.
+4. The remaining candidates are verified in tiles of bounded size, in waves that link a dense group
+   long before its tiles are used up. The last wave skips only pairs that are known to be connected, so
+   the groups are exactly those of the full join.
 
 Shingles are compared as 64-bit hashes.
 """
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from earshot.llm.components import connected_components
 from earshot.llm.expressions import unused_name
 from earshot.llm.pigeonhole import LIST_LENGTHS, Segments, Sets
 from earshot.llm.shards import CONTESTED, Entries, Shards, as_tags, look_up, row_key
-from earshot.llm.storage import store
+from earshot.llm.storage import store, store_measured
 from earshot.llm.words import Words, encoded, mix, ranges
 from earshot.operators.skew import join_lookup
 
@@ -39,6 +40,9 @@ SHINGLE_BYTES = 16
 # About how many shingles one side of a tile holds.
 TILE_SHINGLES = 60_000
 
+# In the first wave a part meets this many others, and in each further wave that many times more.
+WAVE_GROWTH = 8
+
 _TOKENS = pa.list_(pa.int64())
 _SCREENED = pa.schema(
     {
@@ -77,9 +81,8 @@ def group_near_duplicates(
     sets = store(distinct.withColumn("set_id", F.monotonically_increasing_id()))
 
     needy = sets.where("size(shingles) > 0").select("set_id", "shingles")
-    roots = _components(store(_index(needy, threshold)), threshold).toDF("set_id", "root")
-    rooted = sets.join(roots, "set_id", "left")
-    rooted = store(rooted.select("digest", "first", F.coalesce("root", "set_id").alias("root")))
+    components = _components(store(_index(needy, threshold)), threshold)
+    rooted = store(_with_root(sets, components).select("digest", "first", "root"))
     leaders = store(rooted.groupBy("root").agg(F.min("first").alias("leader")))
     led = store(join_lookup(rooted, leaders, "root").select("digest", "leader"))
     leader = F.coalesce("leader", own)
@@ -151,30 +154,52 @@ def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _components(indexed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Verify the candidates, anchors first, and return ``connected_components`` of the links.
-
-    Sets that proved similar to their anchors form a family, named after their root; nothing within
-    it needs verifying. Those that did not are the family's fringe, under the complement of that name.
-    """
+    """Verify the candidates, anchors first, and return ``connected_components`` of the links."""
     anchored = store(_verify_anchors(indexed, threshold))
     known = connected_components(anchored.where("is_linked").select("set_id", "anchor"))
-    root = F.coalesce("root", "anchor")
-    family = F.when(F.col("is_linked"), root).otherwise(F.bitwise_not(root)).alias("family")
-    rooted = join_lookup(anchored, known.toDF("anchor", "root"), "anchor", "left")
-    families = store(rooted.select("set_id", "n_shingles", family))
-    members = indexed.join(families, "set_id")
-    tiles = _tiles(members, store(_meeting_families(members, families)))
-    grouped = tiles.groupBy("asking", "asked", "asking_part", "asked_part")
-    links = grouped.applyInArrow(lambda tile: _verify_tile(tile, threshold), "node long, root long")
-    return connected_components(known.union(links))
+    # A crowd has the sets that their anchors connect, similar or not.
+    crowds = _with_root(anchored, connected_components(anchored.select("set_id", "anchor")))
+    crowds = crowds.select("set_id", "n_shingles", F.col("root").alias("crowd"))
+    for wave in count(1):
+        families = store(_families(store(_with_root(crowds, known))))
+        members, reach = indexed.join(families, "set_id"), WAVE_GROWTH**wave
+        pairs, widest = store_measured(_meeting_families(members, families), F.max("width"))
+        tiles = _tiles(members, pairs, reach).groupBy("asking", "asked", "asking_part", "asked_part")
+        links = tiles.applyInArrow(lambda tile: _verify_tile(tile, threshold), "node long, root long")
+        known = connected_components(known.union(links))
+        if widest <= reach:
+            return known
+
+
+def _with_root(sets: DataFrame, components: DataFrame) -> DataFrame:
+    joined = sets.join(components.toDF("set_id", "root"), "set_id", "left")
+    return joined.withColumn("root", F.coalesce("root", "set_id"))
+
+
+def _families(sets: DataFrame) -> DataFrame:
+    """Gather each crowd into few families, so that few pairs of families can meet.
+
+    A component that holds most of its crowd, or several tiles' worth of it, is a family named after
+    its root, and needs no verifying within. The rest of the crowd is its fringe, with a negative name.
+    """
+
+    def weighed(rows: DataFrame, key: str) -> DataFrame:
+        weights = store(sets.groupBy(key).agg(F.sum("n_shingles").alias(f"{key}_weight")))
+        return join_lookup(rows, weights, key)
+
+    least = F.least(F.col("crowd_weight") / 2, F.lit(WAVE_GROWTH * TILE_SHINGLES))
+    family = F.when(F.col("root_weight") > least, F.col("root")).otherwise(F.bitwise_not("crowd"))
+    weights = weighed(weighed(sets, "crowd"), "root")
+    return weights.select("set_id", "n_shingles", "root", family.alias("family"))
 
 
 def _verify_anchors(indexed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare each set with its anchor, the first set that probes any of the same lists."""
+    """Compare each set with its anchor: the earlier set that most often is first to probe its lists."""
     probes = indexed.select("set_id", F.explode("probes").alias("list"))
     firsts = store(probes.groupBy("list").agg(F.min("set_id").alias("anchor")))
-    anchors = join_lookup(probes, firsts, "list").groupBy("set_id")
-    anchors = store(anchors.agg(F.min("anchor").alias("anchor")))
+    votes = join_lookup(probes, firsts, "list").groupBy("set_id", "anchor").count()
+    preference = F.struct(F.col("anchor") == F.col("set_id"), -F.col("count"), "anchor")
+    anchors = store(votes.groupBy("set_id").agg(F.min(preference)["anchor"].alias("anchor")))
     sets = indexed.select("set_id", "shingles").hint("merge")
     pairs = join_lookup(anchors.join(sets, "set_id"), sets.toDF("anchor", "others"), "anchor")
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
@@ -185,45 +210,51 @@ def _verify_anchors(indexed: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _meeting_families(members: DataFrame, families: DataFrame) -> DataFrame:
-    """The pairs of families in which one probes a list of the other, and their numbers of parts.
+    """The pairs of families that probe each other's lists, and their numbers of parts.
 
-    Each of two similar sets finds the other, so one direction is enough.
+    Each of two similar sets finds the other, so a meeting in one direction only means nothing.
     """
 
     def lists(column: str, side: str) -> DataFrame:
         return members.select(F.explode(column).alias("list"), F.col("family").alias(side)).distinct()
 
     met = lists("probes", "asking").join(lists("postings", "asked"), "list")
-    pairs = met.where("asking < asked OR asking = asked AND asked < 0").drop("list").distinct()
+    sides = F.least("asking", "asked").alias("asking"), F.greatest("asking", "asked").alias("asked")
+    is_mutual = F.expr("any(asking <= asked) AND any(asking >= asked)").alias("is_mutual")
+    pairs = met.where("asking != asked OR asked < 0").groupBy(*sides).agg(is_mutual).where("is_mutual")
     parts = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES))
     for side in ("asking", "asked"):
         pairs = pairs.join(parts.toDF(side, f"{side}_parts"), side)
-    return pairs
+    return pairs.withColumn("width", F.least("asking_parts", "asked_parts"))
 
 
-def _tiles(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Send each part of a family to every part of the families that it meets."""
+def _tiles(members: DataFrame, pairs: DataFrame, reach: int) -> DataFrame:
+    """Bring together the parts whose numbers differ by less than ``reach``, modulo the pair's width."""
 
-    def sent(side: str, other: str, lists: str) -> DataFrame:
-        met = join_lookup(members, pairs.withColumn("family", F.col(side)), "family")
-        return met.select(
+    def sent(side: str, other: str, lists: str, sign: int) -> DataFrame:
+        own, width = F.pmod(F.xxhash64("set_id", F.lit(reach)), f"{side}_parts"), F.col("width")
+        others = F.transform(
+            F.sequence(F.lit(0), F.least(width, F.lit(reach)) - 1),
+            lambda gap: F.sequence(F.pmod(own + sign * gap, width), F.col(f"{other}_parts") - 1, width),
+        )
+        return join_lookup(members, pairs.withColumn("family", F.col(side)), "family").select(
             "asking",
             "asked",
-            F.pmod(F.xxhash64("set_id"), f"{side}_parts").alias(f"{side}_part"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
+            own.alias(f"{side}_part"),
+            F.explode(F.flatten(others)).alias(f"{other}_part"),
             F.lit(side == "asking").alias("is_asking"),
-            F.when(F.col("family") < 0, F.col("set_id")).otherwise(F.col("family")).alias("node"),
+            "root",
             "shingles",
             F.col(lists).alias("lists"),
         )
 
-    return sent("asking", "asked", "probes").unionByName(sent("asked", "asking", "postings"))
+    return sent("asking", "asked", "probes", 1).unionByName(sent("asked", "asking", "postings", -1))
 
 
 def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Links that connect all similar candidates of a tile, at most one per row."""
     shingles, lists = _Overlaps(tile["shingles"]), _Overlaps(tile["lists"])
-    is_asking, label = tile["is_asking"].to_numpy(), tile["node"].to_numpy().copy()
+    is_asking, label = tile["is_asking"].to_numpy(), tile["root"].to_numpy().copy()
     links = []
     for row in np.flatnonzero(is_asking):
         others = np.flatnonzero(~is_asking & (label != label[row]))

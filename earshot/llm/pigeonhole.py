@@ -133,12 +133,13 @@ class Segments:
         """The inverted lists that each set probes, and those it is posted in.
 
         ``totals`` are those of ``entries``. A unit costs the length of the lists that it adds, and the
-        cheapest units are taken. Lists in which a set would meet nobody are left out.
+        cheapest units are taken. Empty subsets come last, because unrelated sets share them. Lists in
+        which a set would meet nobody are left out.
         """
         n_segments = len(self.signature)
         whole, deleted = _list_lengths(totals)
         equal, larger, smaller = whole[:n_segments] - 1, deleted[:n_segments], whole[n_segments:]
-        first = np.maximum(equal, 0)
+        first = np.where(self.is_filled, np.maximum(equal, 0), np.iinfo(np.int64).max)
         second = larger + np.bincount(self.segment, smaller, n_segments).astype(np.int64)
         costs = np.concatenate((first, np.maximum(first, second)))
         by_cost = np.lexsort((costs, np.tile(self.placement, 2)))

@@ -14,3 +14,4 @@ def frame(spark):
 def many_shards(monkeypatch):
     monkeypatch.setattr(shards, "SHARD_BYTES", 30_000)
     monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 1500)
+    monkeypatch.setattr(jaccard_join, "WAVE_GROWTH", 2)
