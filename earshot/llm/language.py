@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.columns import RANK
+from earshot.functions.draws import fast_uniform
 from earshot.llm import gru
+from earshot.llm.storage import store
 from earshot.llm.words import bounds_of, encoded, slices
-from earshot.operators.ranking import top_within
+from earshot.operators.skew import join_lookup
 
 UNDETERMINED = "und"
 
@@ -30,7 +31,7 @@ READ_BATCH = 1024
 
 @dataclass(frozen=True)
 class Training:
-    """Fitting reads at most ``max_rows`` excerpts of ``excerpt_chars`` characters."""
+    """Fitting reads about ``rows_per_language`` excerpts of each language, ``max_rows`` at most."""
 
     max_rows: int = 20_000
     rows_per_language: int = 1000
@@ -106,13 +107,16 @@ def fit(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
 
 
 def _sample(labelled: DataFrame, training: Training) -> list[tuple[str, bytes]]:
+    """A row's draw times its language's size is about its place in a shuffle of that language."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64("text")
+    sizes = store(usable.groupBy("lang").count())
+    place = fast_uniform(training.seed, "text") * F.col("count")
     room = F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))
-    excerpt = F.substr("text", F.pmod(draw, room).cast("int") + 1, F.lit(training.excerpt_chars))
-    drawn = usable.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-    chosen = top_within(drawn, ["lang"], ["draw"], training.rows_per_language)
-    rows = chosen.orderBy(RANK, "lang").limit(training.max_rows).collect()
+    excerpt = F.substr("text", F.pmod(F.hash("text"), room) + 1, F.lit(training.excerpt_chars))
+    drawn = join_lookup(usable.select("lang", "text"), sizes, "lang")
+    chosen = drawn.where(place < training.rows_per_language).select(place, "lang", excerpt)
+    distinct = chosen.toDF("place", "lang", "excerpt").distinct()
+    rows = distinct.orderBy("place", "lang").limit(training.max_rows).collect()
     return [(row["lang"], row["excerpt"].encode()) for row in rows]
 
 
