@@ -4,11 +4,7 @@
    thereby proved to have no partner. Equal sets become one.
 2. The other sets are indexed by their subsets and one-deletion neighbours, and each allots its probes
    to the shortest lists. Any partner is in one of the probed lists.
-3. Each set is verified against one anchor from those lists. That links most of a large group of near
-   copies with as many comparisons as it has members.
-4. The remaining candidates are verified in tiles of bounded size, in waves that link a dense group
-   long before its tiles are used up. The last wave skips only pairs that are known to be connected, so
-   the groups are exactly those of the full join.
+3. The candidates are verified on their shingles (see ``set_verification``).
 
 Shingles are compared as 64-bit hashes.
 """
@@ -17,19 +13,19 @@ from __future__ import annotations
 
 import hashlib
 from fractions import Fraction
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.components import connected_components
 from earshot.llm.expressions import unused_name
 from earshot.llm.pigeonhole import LIST_LENGTHS, Segments, Sets
+from earshot.llm.set_verification import Candidates, with_root
 from earshot.llm.shards import CONTESTED, Entries, Shards, as_tags, look_up, row_key
-from earshot.llm.storage import store, store_measured
-from earshot.llm.words import Words, encoded, mix, ranges
+from earshot.llm.storage import store
+from earshot.llm.words import Words, encoded, mix
 from earshot.operators.skew import join_lookup
 
 THRESHOLD = Fraction(3, 4)
@@ -37,12 +33,6 @@ THRESHOLD = Fraction(3, 4)
 # A shingle counts as this many bytes of a shard, because indexing makes several entries of it.
 SHINGLE_BYTES = 16
 
-# About how many shingles one side of a tile holds.
-TILE_SHINGLES = 60_000
-
-# In the first wave a part meets this many others, and in each further wave that many times more.
-WAVE_GROWTH = 8
-
 _TOKENS = pa.list_(pa.int64())
 _SCREENED = pa.schema(
     {
@@ -71,30 +61,36 @@ def group_near_duplicates(
     rows each get the same result, and a null id counts as larger than any other. No rows give no
     rows, and other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    threshold = Fraction(threshold).limit_denominator(10_000)
-    screened = store(_screen(Shards.of_documents(docs), threshold, shingle_words))
-    own = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
-    distinct = screened.where("n_shingles > 0").groupBy("digest")
-    distinct = distinct.agg(F.min(own).alias("first"), F.first("shingles").alias("shingles"))
-    sets = store(distinct.withColumn("set_id", F.monotonically_increasing_id()))
-
-    needy = sets.where("size(shingles) > 0").select("set_id", "shingles")
-    components = _components(store(_index(needy, threshold)), threshold)
-    rooted = store(_with_root(sets, components).select("digest", "first", "root"))
+    screened, sets, candidates = _join(docs, threshold, shingle_words)
+    rooted = store(with_root(sets, candidates.components()).select("digest", "first", "root"))
     leaders = store(rooted.groupBy("root").agg(F.min("first").alias("leader")))
     led = store(join_lookup(rooted, leaders, "root").select("digest", "leader"))
-    leader = F.coalesce("leader", own)
-    return join_lookup(screened.drop("shingles"), led, "digest", "left").select(
+    leader = F.coalesce("leader", _precedence())
+    return join_lookup(screened, led, "digest", "left").select(
         "doc_id",
         "n_shingles",
         leader["doc_id"].alias("component_id"),
         "row_key",
-        (leader == own).alias("is_first"),
+        (leader == _precedence()).alias("is_first"),
     )
 
 
+def count_links(
+    docs: DataFrame, threshold: Fraction = THRESHOLD, shingle_words: int = 5
+) -> DataFrame:
+    """Per row: ``doc_id`` and ``n_links``, the number of other rows that it links with.
+
+    Odd rows are treated as in ``group_near_duplicates``. Exact copies are only counted, but every
+    pair of near copies has to be compared, which grouping avoids.
+    """
+    screened, sets, candidates = _join(docs, threshold, shingle_words)
+    counted = sets.join(candidates.partners(sets.select("set_id", "copies")), "set_id", "left")
+    n_links = F.col("copies") - 1 + F.coalesce("n_partners", F.lit(0))
+    links = store(counted.select("digest", n_links.alias("n_links")))
+    joined = join_lookup(screened, links, "digest", "left")
+    return joined.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, threshold: Fraction = THRESHOLD, shingle_words: int = 5
 ) -> DataFrame:
@@ -104,8 +100,31 @@ def drop_near_duplicates(
     firsts = groups.where("is_first").select("doc_id", "row_key").toDF(doc, key)
     is_same = F.col("doc_id").eqNullSafe(F.col(doc)) & (row_key() == F.col(key))
     kept = docs.join(store(firsts.distinct()), is_same)
-    numbered = kept.withColumn(number, F.row_number().over(Window.partitionBy(doc, key).orderBy(key)))
-    return numbered.where(F.col(number) == 1).drop(doc, key, number)
+    nth = F.row_number().over(Window.partitionBy(doc, key).orderBy(key))
+    return kept.withColumn(number, nth).where(F.col(number) == 1).drop(doc, key, number)
+
+
+def _precedence() -> Column:
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key")
+
+
+def _join(
+    docs: DataFrame, threshold: Fraction, width: int
+) -> tuple[DataFrame, DataFrame, Candidates]:
+    """The rows with the digests of their sets, the distinct sets, and the candidates among them."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    threshold = Fraction(threshold).limit_denominator(10_000)
+    screened = store(_screen(Shards.of_documents(docs), threshold, width))
+    equal = screened.where("n_shingles > 0").groupBy("digest")
+    distinct = equal.agg(
+        F.min(_precedence()).alias("first"),
+        F.count("*").alias("copies"),
+        F.first("shingles").alias("shingles"),
+    )
+    sets = store(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+    needy = sets.where("size(shingles) > 0").select("set_id", "shingles")
+    return screened.drop("shingles"), sets, Candidates(store(_index(needy, threshold)), threshold)
 
 
 def _screen(shards: Shards, threshold: Fraction, width: int) -> DataFrame:
@@ -151,138 +170,3 @@ def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     lengths = shards.tally(lambda shard: cut(shard).entries(), LIST_LENGTHS)
     return shards.apply_with(lengths, allot, _INDEXED)
-
-
-def _components(indexed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Verify the candidates, anchors first, and return ``connected_components`` of the links."""
-    anchored = store(_verify_anchors(indexed, threshold))
-    known = connected_components(anchored.where("is_linked").select("set_id", "anchor"))
-    # A crowd has the sets that their anchors connect, similar or not.
-    crowds = _with_root(anchored, connected_components(anchored.select("set_id", "anchor")))
-    crowds = crowds.select("set_id", "n_shingles", F.col("root").alias("crowd"))
-    for wave in count(1):
-        families = store(_families(store(_with_root(crowds, known))))
-        members, reach = indexed.join(families, "set_id"), WAVE_GROWTH**wave
-        pairs, widest = store_measured(_meeting_families(members, families), F.max("width"))
-        tiles = _tiles(members, pairs, reach).groupBy("asking", "asked", "asking_part", "asked_part")
-        links = tiles.applyInArrow(lambda tile: _verify_tile(tile, threshold), "node long, root long")
-        known = connected_components(known.union(links))
-        if widest <= reach:
-            return known
-
-
-def _with_root(sets: DataFrame, components: DataFrame) -> DataFrame:
-    joined = sets.join(components.toDF("set_id", "root"), "set_id", "left")
-    return joined.withColumn("root", F.coalesce("root", "set_id"))
-
-
-def _families(sets: DataFrame) -> DataFrame:
-    """Gather each crowd into few families, so that few pairs of families can meet.
-
-    A component that holds most of its crowd, or several tiles' worth of it, is a family named after
-    its root, and needs no verifying within. The rest of the crowd is its fringe, with a negative name.
-    """
-
-    def weighed(rows: DataFrame, key: str) -> DataFrame:
-        weights = store(sets.groupBy(key).agg(F.sum("n_shingles").alias(f"{key}_weight")))
-        return join_lookup(rows, weights, key)
-
-    least = F.least(F.col("crowd_weight") / 2, F.lit(WAVE_GROWTH * TILE_SHINGLES))
-    family = F.when(F.col("root_weight") > least, F.col("root")).otherwise(F.bitwise_not("crowd"))
-    weights = weighed(weighed(sets, "crowd"), "root")
-    return weights.select("set_id", "n_shingles", "root", family.alias("family"))
-
-
-def _verify_anchors(indexed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare each set with its anchor: the earlier set that most often is first to probe its lists."""
-    probes = indexed.select("set_id", F.explode("probes").alias("list"))
-    firsts = store(probes.groupBy("list").agg(F.min("set_id").alias("anchor")))
-    votes = join_lookup(probes, firsts, "list").groupBy("set_id", "anchor").count()
-    preference = F.struct(F.col("anchor") == F.col("set_id"), -F.col("count"), "anchor")
-    anchors = store(votes.groupBy("set_id").agg(F.min(preference)["anchor"].alias("anchor")))
-    sets = indexed.select("set_id", "shingles").hint("merge")
-    pairs = join_lookup(anchors.join(sets, "set_id"), sets.toDF("anchor", "others"), "anchor")
-    shared = F.size(F.array_intersect("shingles", "others")).cast("long")
-    is_linked = _is_similar(shared, F.size("shingles") + F.size("others"), threshold)
-    return pairs.select(
-        "set_id", "anchor", F.size("shingles").alias("n_shingles"), is_linked.alias("is_linked")
-    )
-
-
-def _meeting_families(members: DataFrame, families: DataFrame) -> DataFrame:
-    """The pairs of families that probe each other's lists, and their numbers of parts.
-
-    Each of two similar sets finds the other, so a meeting in one direction only means nothing.
-    """
-
-    def lists(column: str, side: str) -> DataFrame:
-        return members.select(F.explode(column).alias("list"), F.col("family").alias(side)).distinct()
-
-    met = lists("probes", "asking").join(lists("postings", "asked"), "list")
-    sides = F.least("asking", "asked").alias("asking"), F.greatest("asking", "asked").alias("asked")
-    is_mutual = F.expr("any(asking <= asked) AND any(asking >= asked)").alias("is_mutual")
-    pairs = met.where("asking != asked OR asked < 0").groupBy(*sides).agg(is_mutual).where("is_mutual")
-    parts = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES))
-    for side in ("asking", "asked"):
-        pairs = pairs.join(parts.toDF(side, f"{side}_parts"), side)
-    return pairs.withColumn("width", F.least("asking_parts", "asked_parts"))
-
-
-def _tiles(members: DataFrame, pairs: DataFrame, reach: int) -> DataFrame:
-    """Bring together the parts whose numbers differ by less than ``reach``, modulo the pair's width."""
-
-    def sent(side: str, other: str, lists: str, sign: int) -> DataFrame:
-        own, width = F.pmod(F.xxhash64("set_id", F.lit(reach)), f"{side}_parts"), F.col("width")
-        others = F.transform(
-            F.sequence(F.lit(0), F.least(width, F.lit(reach)) - 1),
-            lambda gap: F.sequence(F.pmod(own + sign * gap, width), F.col(f"{other}_parts") - 1, width),
-        )
-        return join_lookup(members, pairs.withColumn("family", F.col(side)), "family").select(
-            "asking",
-            "asked",
-            own.alias(f"{side}_part"),
-            F.explode(F.flatten(others)).alias(f"{other}_part"),
-            F.lit(side == "asking").alias("is_asking"),
-            "root",
-            "shingles",
-            F.col(lists).alias("lists"),
-        )
-
-    return sent("asking", "asked", "probes", 1).unionByName(sent("asked", "asking", "postings", -1))
-
-
-def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Links that connect all similar candidates of a tile, at most one per row."""
-    shingles, lists = _Overlaps(tile["shingles"]), _Overlaps(tile["lists"])
-    is_asking, label = tile["is_asking"].to_numpy(), tile["root"].to_numpy().copy()
-    links = []
-    for row in np.flatnonzero(is_asking):
-        others = np.flatnonzero(~is_asking & (label != label[row]))
-        others = others[lists.shared(row, others) > 0]
-        sizes = shingles.sizes[row] + shingles.sizes[others]
-        reached = np.unique(label[others[_is_similar(shingles.shared(row, others), sizes, threshold)]])
-        links += [(other, label[row]) for other in reached]
-        label[np.isin(label, reached)] = label[row]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "root"])
-
-
-class _Overlaps:
-    """Sizes of intersections among the non-empty sets of a column."""
-
-    def __init__(self, column: pa.ChunkedArray):
-        sets = Sets.of_column(column)
-        distinct, self.codes = np.unique(sets.tokens, return_inverse=True)
-        self.bounds, self.sizes = sets.bounds, sets.sizes
-        self.marks = np.zeros(len(distinct), bool)
-
-    def shared(self, row: int, others: np.ndarray) -> np.ndarray:
-        own, sizes = self.codes[self.bounds[row] : self.bounds[row + 1]], self.sizes[others]
-        self.marks[own] = True
-        hits = self.marks[self.codes[ranges(self.bounds[others], sizes)]]
-        self.marks[own] = False
-        return np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
-
-
-def _is_similar[T: (Column, np.ndarray)](shared: T, sizes: T, threshold: Fraction) -> T:
-    """Compare the Jaccard similarity in integers; ``sizes`` is the sum of both set sizes."""
-    return shared * threshold.denominator >= (sizes - shared) * threshold.numerator

@@ -1,6 +1,6 @@
 import pytest
 
-from earshot.llm import jaccard_join, shards
+from earshot.llm import set_verification, shards
 from tests.llm import made_up
 
 
@@ -13,5 +13,5 @@ def frame(spark):
 @pytest.fixture
 def many_shards(monkeypatch):
     monkeypatch.setattr(shards, "SHARD_BYTES", 30_000)
-    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 1500)
-    monkeypatch.setattr(jaccard_join, "WAVE_GROWTH", 2)
+    monkeypatch.setattr(set_verification, "TILE_SHINGLES", 1500)
+    monkeypatch.setattr(set_verification, "WAVE_GROWTH", 2)

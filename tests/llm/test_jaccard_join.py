@@ -51,6 +51,14 @@ def test_another_threshold_with_salted_joins(frame, many_shards, as_if_large):
     assert_rows(groups.select("doc_id", "n_shingles", "component_id"), expected)
 
 
+def test_every_link_is_counted(frame, many_shards):
+    docs = list(enumerate([*crowded_sets(0, 200), None, "", "copy", "copy"]))
+    sets = [brute_force.shingles_of(text, 1) for _, text in docs]
+    n_links = [sum(4 * len(a & b) >= 3 * len(a | b) > 0 for b in sets) - bool(a) for a in sets]
+    counted = jaccard_join.count_links(frame("documents", docs), shingle_words=1)
+    assert_rows(counted, enumerate(n_links))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 4), Fraction(9, 10)])
 def test_every_set_probes_a_list_of_each_of_its_partners(threshold):
     for seed in range(40):
