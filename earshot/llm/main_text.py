@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import takewhile
 
 from earshot.llm.markup import HEADINGS
 from earshot.llm.wrappers import TEXT, Pattern, align
@@ -42,7 +43,7 @@ def main_text(page: Pattern, wrapper: Pattern | None) -> str:
         is_menu = 2 * text.linked_chars > text.chars
         if not is_protected and (is_menu or _is_fixed(text) and not are_copies):
             text.chars, text.linked_chars, text.blocks = 0, 0, []
-    blocks = [block for part in _article(page).walk() for block in part.blocks]
+    blocks = [block for root in _article(page) for part in root.walk() for block in part.blocks]
     return "\n".join(text for _, text in sorted(blocks))
 
 
@@ -73,8 +74,9 @@ def _drop_furniture(pattern: Pattern, total: float, inside_article: bool) -> Non
     for part in pattern.parts:
         tag, *words = [""] if part.is_group else part.label.split(".")
         if tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
-            landmarks = COMMENT_WORDS.isdisjoint(words) and _find(part, "h1", "main", "article")
-            if not (landmarks and 2 * _weight(part) > total):
+            may_wrap = COMMENT_WORDS.isdisjoint(words) and tag in CONTAINER_TAGS | {"article"}
+            share = 0.5 if _find(part, "h1", "main", "article") else 0.9
+            if not (may_wrap and _weight(part) > share * total):
                 kept += _find(part, "h1") if inside_article else []
                 continue
         _drop_furniture(part, total, inside_article or tag in ("article", "main"))
@@ -91,18 +93,24 @@ def _texts(pattern: Pattern, inside_article: bool) -> Iterator[tuple[Pattern, bo
             yield from _texts(part, inside_article or part.tag == "article")
 
 
-def _article(page: Pattern) -> Pattern:
-    """The declared article, or else the innermost container that holds the bulk of the prose."""
+def _article(page: Pattern) -> list[Pattern]:
+    """The declared article, or else the innermost container of most prose, and headings above it."""
     if declared := _find(page, "article"):
-        return max(declared, key=lambda article: (bool(_find(article, "h1")), _weight(article)))
-    current = max(_find(page, "main"), key=_weight, default=page)
-    while filled := [part for part in current.parts if _weight(part) > 0]:
-        if any(part.tag in PROSE_TAGS or part.is_group for part in filled):
-            break
-        titled = [part for part in filled if any(map(_weight, _find(part, "h1")))]
-        best = max(titled or filled, key=_weight)
-        least = (0.25 if titled else 0.5) * _weight(current)
+        return [max(declared, key=lambda article: (bool(_find(article, "h1")), _weight(article)))]
+    current, headings = max(_find(page, "main"), key=_weight, default=page), []
+    while True:
+        filled = [part for part in current.parts if _weight(part) > 0]
+        titles = list(takewhile(_is_title, filled))
+        bodies = filled[len(titles) :]
+        if not bodies or any(part.tag in PROSE_TAGS - HEADINGS or part.is_group for part in bodies):
+            return [*headings, current]
+        titled = [part for part in bodies if any(map(_weight, _find(part, "h1")))]
+        best = max(titled or bodies, key=_weight)
+        least = (0.25 if titled else 0.5) * sum(map(_weight, bodies))
         if best.tag not in CONTAINER_TAGS or _weight(best) < least:
-            break
-        current = best
-    return current
+            return [*headings, current]
+        current, headings = best, headings + titles
+
+
+def _is_title(pattern: Pattern) -> bool:
+    return 2 * sum(map(_weight, _find(pattern, *HEADINGS))) > _weight(pattern)

@@ -25,6 +25,12 @@ ALONE = [
         "<section id='comments'><article><p>Nice</article></section>",
         "Head\nBody text\na\nb",
     ),
+    (
+        "<div><div class=a><h1>Head</h1></div><div class=b>The story<br><br>goes on and on</div>"
+        "<h3>Said</h3><div class=c><p>First!</div></div>",
+        "Head\nThe story\ngoes on and on",
+    ),
+    ("<div class=with-sidebar><p>All there is</p></div>", "All there is"),
     ("<form><h1>In a form</h1><p>stays</p></form>", "In a form\nstays"),
     ("<div>" * 5000 + "deep" + "</i></div>" * 9000, "deep"),
     ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
