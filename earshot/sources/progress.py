@@ -42,11 +42,18 @@ class Progress:
 
     def once(self, stage: str, work: Callable[[], Any]) -> Any:
         """Do a stage unless it has finished before. Returns the figures that it gave."""
-        path = files.join(self._folder, f"{stage}.done.json")
-        marker = files.read_json(self._spark, path)
-        if marker is None:
-            marker = {"figures": work()}
-            files.write_json(self._spark, path, marker)
-        else:
+        if marker := files.read_json(self._spark, self._marker_path(stage)):
             logger.info("stage %s has already finished", stage)
-        return marker["figures"]
+            return marker["figures"]
+        return self.mark(stage, work())
+
+    def is_done(self, stage: str) -> bool:
+        return files.read_json(self._spark, self._marker_path(stage)) is not None
+
+    def mark(self, stage: str, figures: Any = None) -> Any:
+        """Record that a stage has finished, with the figures that it gave."""
+        files.write_json(self._spark, self._marker_path(stage), {"figures": figures})
+        return figures
+
+    def _marker_path(self, stage: str) -> str:
+        return files.join(self._folder, f"{stage}.done.json")

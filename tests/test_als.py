@@ -1,6 +1,5 @@
 """Fitting, tuning and updating ALS models, checked against dense least squares."""
 
-import re
 from itertools import product
 
 import pytest
@@ -13,6 +12,7 @@ from earshot.models.ratings import Ratings
 from earshot.plans import als as jobs
 from earshot.sources.models import load_model
 from earshot.sources.reports import read_report
+from earshot.sources.scratch import checkpoint
 from earshot.sources.splits import read_splits
 from tests import brute_force, made_up
 from tests.helpers import assert_close_vectors, plan_of, rows, stopping_before
@@ -69,11 +69,18 @@ def test_a_batch_fits_as_well_as_each_model_alone_and_as_spark_ml(spark, awkward
     assert together == pytest.approx([loss(fit_with_spark_ml(each)) for each in grid], rel=0.03)
 
 
-def test_a_half_iteration_shuffles_only_vectors(spark, awkward):
-    train = read_splits(spark, awkward)["train"]
-    tracks = load_model(spark, awkward, handed_over=True).tracks
-    solved = als.Alternation(train, train.count(), 6).solve("user_id", tracks, [als.AlsSettings(6)])
-    assert len(re.findall("Exchange shufflepartitionid", plan_of(solved))) == 1
+def test_a_half_iteration_is_one_shuffle_of_vectors(spark, awkward):
+    def store(vectors):
+        plans.append(plan_of(vectors))
+        return checkpoint(vectors)
+
+    train, batch, plans = read_splits(spark, awkward)["train"], [als.AlsSettings(rank=6)], []
+    alternation = als.Alternation(train, train.count(), width=6)
+    vectors = als.Vectors.of(load_model(spark, awkward, handed_over=True).tracks, batch)
+    for key in ("user_id", "recording_msid"):
+        vectors = alternation.solve(key, vectors, batch, store)
+    assert plans[-1].count("Exchange") == 1 and "Join" not in plans[-1]
+    assert vectors.grams == pytest.approx(als.Vectors.of(vectors.rows, batch).grams)
 
 
 def test_warm_start_refuses_to_resume_from_a_replaced_model(spark, awkward, tmp_path):

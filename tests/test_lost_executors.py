@@ -5,8 +5,8 @@ from contextlib import contextmanager
 
 import pytest
 
-from earshot.plans import encoding, encoding_sql, serving, serving_sql, warp
-from tests.helpers import assert_matches_sql, rows
+from earshot.plans import als, encoding, encoding_sql, serving, serving_sql, warp
+from tests.helpers import assert_close_vectors, assert_matches_sql, rows
 
 
 @contextmanager
@@ -46,3 +46,13 @@ def test_training_repeats_its_draws(spark, awkward):
     with losing_shuffle_output(spark):
         disturbed = rows(warp.fit_warp(spark, awkward))
     assert disturbed == rows(warp.fit_warp(spark, awkward))
+
+
+def test_repeated_tasks_add_nothing_to_the_gram_matrices(spark, awkward, as_if_large):
+    def vectors():
+        fitted = als.fit_als(spark, awkward, settings=als.AlsSettings(rank=4, iterations=3))
+        return {row[:2]: row[2] for row in rows(fitted)}
+
+    with losing_shuffle_output(spark):
+        disturbed = vectors()
+    assert_close_vectors(disturbed, vectors(), 1e-5)
