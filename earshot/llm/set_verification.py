@@ -33,15 +33,16 @@ WAVE_GROWTH = 8
 class Candidates:
     """The pairs among rows of ``set_id``, ``shingles``, ``probes`` and ``postings``.
 
-    The sets that their anchors connect, similar or not, are a crowd. Crowds are divided into
+    Sets that probe the same list, similar or not, are in the same crowd. Crowds are divided into
     families, and families into parts; a tile has a part from each of two families that meet.
     """
 
     def __init__(self, indexed: DataFrame, threshold: Fraction):
         self._indexed, self._threshold = indexed, threshold
-        anchored = store(_verify_anchors(indexed, threshold))
+        votes = store(_first_probers(indexed))
+        anchored = store(_verify_anchors(indexed, votes, threshold))
         self._anchor_links = anchored.where("is_linked").select("set_id", "anchor")
-        crowds = with_root(anchored, connected_components(anchored.select("set_id", "anchor")))
+        crowds = with_root(anchored, connected_components(votes.select("set_id", "anchor")))
         self._crowds = crowds.select("set_id", "n_shingles", F.col("root").alias("crowd"))
 
     def components(self) -> DataFrame:
@@ -84,11 +85,15 @@ def with_root(sets: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "set_id"))
 
 
-def _verify_anchors(indexed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare each set with its anchor: the earlier set that is first in most of its lists."""
+def _first_probers(indexed: DataFrame) -> DataFrame:
+    """Per set and possible ``anchor``: the ``count`` of its lists that the anchor probes first."""
     probes = indexed.select("set_id", F.explode("probes").alias("list"))
     firsts = store(probes.groupBy("list").agg(F.min("set_id").alias("anchor")))
-    votes = join_lookup(probes, firsts, "list").groupBy("set_id", "anchor").count()
+    return join_lookup(probes, firsts, "list").groupBy("set_id", "anchor").count()
+
+
+def _verify_anchors(indexed: DataFrame, votes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare each set with its anchor: the earlier set that is first in most of its lists."""
     preference = F.struct(F.col("anchor") == F.col("set_id"), -F.col("count"), "anchor")
     anchors = store(votes.groupBy("set_id").agg(F.min(preference)["anchor"].alias("anchor")))
     sets = indexed.select("set_id", "shingles").hint("merge")
