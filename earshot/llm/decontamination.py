@@ -1,8 +1,8 @@
 """Finding and removing benchmark passages in training texts.
 
-The benchmark becomes a suffix automaton that travels with the tasks, and each text streams through it
-once, with no shuffle. Words are compared as they are, not as hashes. A benchmark too large for one
-automaton is measured and cut into parts, each of which takes a pass of its own.
+The benchmark becomes a suffix automaton that travels with the tasks, and each text streams through
+it once, with no shuffle. Words are compared as they are, not as hashes. A benchmark too large for
+one automaton is measured and cut into parts, each of which takes a pass of its own.
 """
 
 from __future__ import annotations
@@ -40,8 +40,9 @@ _OVERLAP = pa.struct(
 class Limits:
     """A span is hit if it has ``window`` words of an item in a row, or ``item_share`` of the item.
 
-    A text is contaminated if at least one in ``words_per_hit`` of its words is hit. One automaton is
-    built from about ``part_bytes`` of benchmark text, and takes some twelve times as much in a task.
+    A text is contaminated if at least one in ``words_per_hit`` of its words is hit. One automaton
+    is built from about ``part_bytes`` of benchmark text, and takes some twelve times as much in a
+    task.
     """
 
     window: int = 13
@@ -55,14 +56,14 @@ def find_overlap(
 ) -> DataFrame:
     """Add to each row a struct that says how its ``text`` overlaps the benchmark's items.
 
-    The fields are ``n_words``, ``n_hit``, the sorted ``items`` (ids as strings), the hit ``spans`` in
-    words, ``clean_text`` without them, and ``contaminated``. Words are runs of ASCII letters, digits
-    and non-ASCII characters, with A to Z in lower case.
+    The fields are ``n_words``, ``n_hit``, the sorted ``items`` (ids as strings), the hit ``spans``
+    in words, ``clean_text`` without them, and ``contaminated``. Words are runs of ASCII letters,
+    digits and non-ASCII characters, with A to Z in lower case.
 
-    A null or empty text has no words and stays as it is; as an item it matches nothing. An item with a
-    null id hits words but is not listed. Long texts are read whole. An empty benchmark hits nothing,
-    and no rows give no rows. All rows and other columns, repeated or null, come back unchanged, except
-    that a column named ``out`` is replaced.
+    A null or empty text has no words and stays as it is; as an item it matches nothing. An item
+    with a null id hits words but is not listed. Long texts are read whole. An empty benchmark hits
+    nothing, and no rows give no rows. All rows and other columns, repeated or null, come back
+    unchanged, except that a column named ``out`` is replaced.
     """
     items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
     items = items.distinct()
@@ -109,7 +110,7 @@ class _Matcher:
         self.automaton = SuffixAutomaton.of(sequences, windows)
 
     def scan(self, earlier: Column) -> Column:
-        """The overlap of ``text`` with this part, united with what other parts found ``earlier``."""
+        """The overlap of ``text`` with this part, and what other parts found ``earlier``."""
 
         @F.arrow_udf(from_arrow_type(_OVERLAP))
         def stream_texts(texts: pa.Array, known: pa.Array) -> pa.Array:

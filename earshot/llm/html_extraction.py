@@ -1,8 +1,8 @@
 """The main text of web pages, by wrappers that are inferred from all pages of each host.
 
-Each task folds its own pages into wrappers, and only those are shuffled. A host's wrappers then merge
-in a tree, so a host with a third of all pages is no bottleneck. A second pass matches every page
-against its host's wrapper and reads the article's slots.
+Each task folds its own pages into wrappers, and only those are shuffled. A host's wrappers then
+merge in a tree, so a host with a third of all pages is no bottleneck. A second pass matches every
+page against its host's wrapper and reads the article's slots.
 """
 
 from __future__ import annotations
@@ -46,9 +46,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row: its blocks, decoded, one per line.
 
-    Null or empty HTML, or a page without an article, gives an empty text. A page whose URL is null or
-    whose host has no wrapper is judged by itself. Long and broken pages are read whole. Repeated rows
-    and null ids stay as they are, no rows give no rows, and other columns are ignored.
+    Null or empty HTML, or a page without an article, gives an empty text. A page whose URL is null
+    or whose host has no wrapper is judged by itself. Long and broken pages are read whole. Repeated
+    rows and null ids stay as they are, no rows give no rows, and other columns are ignored.
     """
 
     @F.arrow_udf("string")

@@ -1,9 +1,9 @@
 """Groups of near duplicates, by an exact Jaccard join on word shingles.
 
-1. Every set is cut into segments (see ``pigeonhole``). A set with enough subsets that no other has is
-   thereby proved to have no partner. Equal sets become one.
-2. The other sets are indexed by their subsets and one-deletion neighbours, and each allots its probes
-   to the shortest lists. Any partner is in one of the probed lists.
+1. Every set is cut into segments (see ``pigeonhole``). A set with enough subsets that no other has
+   is thereby proved to have no partner. Equal sets become one.
+2. The other sets are indexed by their subsets and one-deletion neighbours, and each allots its
+   probes to the shortest lists. Any partner is in one of the probed lists.
 3. The candidates are verified on their shingles (see ``set_verification``).
 
 Shingles are compared as 64-bit hashes.
@@ -54,8 +54,8 @@ def group_near_duplicates(
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``row_key`` and ``is_first``.
 
     A text's set has its distinct shingles, with A to Z in lower case; a text of fewer words is one
-    shingle. Texts link if their Jaccard similarity is ``threshold`` or more. ``component_id`` is the
-    smallest id reachable by links, and ``is_first`` marks the row that has it.
+    shingle. Texts link if their Jaccard similarity is ``threshold`` or more. ``component_id`` is
+    the smallest id reachable by links, and ``is_first`` marks the row that has it.
 
     A null or empty text has no shingles and links with nothing. Long texts are read whole. Repeated
     rows each get the same result, and a null id counts as larger than any other. No rows give no
@@ -94,7 +94,7 @@ def count_links(
 def drop_near_duplicates(
     docs: DataFrame, threshold: Fraction = THRESHOLD, shingle_words: int = 5
 ) -> DataFrame:
-    """Keep, with all its columns, the row with the smallest id of each group; once if it repeats."""
+    """Keep the whole row with the smallest id of each group, once even if it is repeated."""
     doc, key, number = (unused_name(docs, name) for name in ("doc", "row_key", "number"))
     groups = group_near_duplicates(docs, threshold, shingle_words)
     firsts = groups.where("is_first").select("doc_id", "row_key").toDF(doc, key)

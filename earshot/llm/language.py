@@ -92,8 +92,8 @@ class LanguageModel:
 def fit(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a letter or a language are passed over.
 
-    The sample is drawn by hashes of the texts, evenly over the languages, so the layout of the table
-    does not change the model. An empty table gives a model that knows no language.
+    The sample is drawn by hashes of the texts, evenly over the languages, so the layout of the
+    table does not change the model. An empty table gives a model that knows no language.
     """
     sample = _sample(labelled, training)
     languages = sorted({language for language, _ in sample})

@@ -67,9 +67,10 @@ def find_licenses(
 ) -> DataFrame:
     """One row per ``doc_id`` and ``license``, with its ``terms``, ``containment`` and ``passage``.
 
-    A template matches where one passage has ``min_containment`` of its three-word shingles, whatever
-    the case, punctuation and line breaks. Such a passage is retrieved with a chance of at least
-    ``recall``; nothing else is ever reported. The best passage is given, the earliest among equals.
+    A template matches where one passage has ``min_containment`` of its three-word shingles,
+    whatever the case, punctuation and line breaks. Such a passage is retrieved with a chance of at
+    least ``recall``; nothing else is ever reported. The best passage is given, the earliest among
+    equals.
 
     Null and empty texts and empty tables give no rows, and long texts are searched whole. Rows with
     the same id, or with none, count as one document. Other columns are ignored.
@@ -123,14 +124,13 @@ def _spelled(shingle: Column) -> Column:
 
 
 def _band_keys(texts: DataFrame, width: int, stride: int, banding: Banding) -> DataFrame:
-    """Repeat each row for every window and band, with the window's ``start`` and the band's ``key``.
+    """Repeat each row for every window and band, with their ``start`` and ``key``.
 
     A window's hashes become plain columns, so its bands are a tight loop in generated code and the
     repeated rows are never built. Each MinHash function multiplies by an odd number modulo 2^32.
     """
-    hashes = F.transform(
-        _shingle_words(F.col("words")), lambda shingle: F.shiftrightunsigned(F.xxhash64(shingle), 33)
-    )
+    shingles = _shingle_words(F.col("words"))
+    hashes = F.transform(shingles, lambda shingle: F.shiftrightunsigned(F.xxhash64(shingle), 33))
     last_start = F.greatest(F.size("hashes") - width + stride - 1, F.lit(0))
     windows = texts.withColumn("hashes", hashes).withColumn(
         "start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride)))

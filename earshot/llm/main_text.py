@@ -1,4 +1,4 @@
-"""Choosing the slots of a page that hold its article, with what the site's wrapper knows of them."""
+"""Choosing the slots of a page that hold its article, with the help of the site's wrapper."""
 
 from __future__ import annotations
 
@@ -16,8 +16,9 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 COMMENT_WORDS = frozenset("comment comments discussion replies reply respond responses".split())
 FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     "[hidden] ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice "
-    "pagination popup promo related share sidebar social sponsor sponsored subscribe widget".split()
+    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter "
+    "notice pagination popup promo related share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 
 # A text that is the same on this many pages belongs to the template...
@@ -29,9 +30,9 @@ MAX_TEMPLATE_SHARE = 0.95
 def main_text(page: Pattern, wrapper: Pattern | None) -> str:
     """The blocks of the page's article, one per line. Uses ``page`` up.
 
-    Each text takes on the figures of its slot over the whole site. So a short article is found where
-    the site's articles are, and a long advert is not mistaken for one. Parts that the wrapper lacks
-    are judged by their own figures.
+    Each text takes on the figures of its slot over the whole site. So a short article is found
+    where the site's articles are, and a long advert is not mistaken for one. Parts that the wrapper
+    lacks are judged by their own figures.
     """
     if wrapper:
         _adopt_figures(page, wrapper)
@@ -69,7 +70,7 @@ def _find(pattern: Pattern, *tags: str) -> list[Pattern]:
 
 
 def _drop_furniture(pattern: Pattern, total: float, inside_article: bool) -> None:
-    """An element that wraps the article is no furniture, whatever it is called; nor is a headline."""
+    """An element that wraps the article is no furniture, whatever its name; nor is a headline."""
     kept = []
     for part in pattern.parts:
         tag, *words = [""] if part.is_group else part.label.split(".")
@@ -94,7 +95,7 @@ def _texts(pattern: Pattern, inside_article: bool) -> Iterator[tuple[Pattern, bo
 
 
 def _article(page: Pattern) -> list[Pattern]:
-    """The declared article, or else the innermost container of most prose, and headings above it."""
+    """The declared article, or else the innermost container of most prose and its headings."""
     if declared := _find(page, "article"):
         return [max(declared, key=lambda article: (bool(_find(article, "h1")), _weight(article)))]
     current, headings = max(_find(page, "main"), key=_weight, default=page), []

@@ -39,7 +39,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""(?i)\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?true""")
 
 # Python refuses to read numbers of thousands of digits; no character has more than seven.
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")

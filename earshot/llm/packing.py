@@ -1,9 +1,9 @@
 """Packing related documents into training sequences, by lexical retrieval.
 
-The corpus is dealt into shards, each with a BM25 index of its own. A sequence starts with a seed, and
-the seed's best unused neighbours fill it. The document that crosses the end is cut, and its rest seeds
-the next sequence; where neighbours run out, the next unused document is the seed. So only a shard's
-last sequence needs padding, and the texts are shuffled once.
+The corpus is dealt into shards, each with a BM25 index of its own. A sequence starts with a seed,
+and the seed's best unused neighbours fill it. The document that crosses the end is cut, and its
+rest seeds the next sequence; where neighbours run out, the next unused document is the seed. So
+only a shard's last sequence needs padding, and the texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -35,12 +35,13 @@ def pack(
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of at most ``window`` tokens.
 
-    A document is its token ids and then ``end_id``, ``doc_tokens`` in all. A piece has ``length`` of
-    them from ``start`` on, as little-endian 32-bit ``ids``, at ``offset`` in ``sequence_id``.
+    A document is its token ids and then ``end_id``, ``doc_tokens`` in all. A piece has ``length``
+    of them from ``start`` on, as little-endian 32-bit ``ids``, at ``offset`` in ``sequence_id``.
 
-    A null or empty text is the end id alone, and a long one spans as many sequences as it needs. Every
-    row is packed, repeated ones and those with a null id too. Ties between neighbours go to the smaller
-    id, so reruns give the same sequences. No rows give no rows, and other columns are ignored.
+    A null or empty text is the end id alone, and a long one spans as many sequences as it needs.
+    Every row is packed, repeated ones and those with a null id too. Ties between neighbours go to
+    the smaller id, so reruns give the same sequences. No rows give no rows, and other columns are
+    ignored.
     """
     if window < 1:
         raise ValueError(f"a sequence needs room for a token, not {window}")

@@ -85,8 +85,8 @@ class Sets:
 class Segments:
     """Sets cut into segments, once for each size band in which they can have a partner.
 
-    A pair belongs to the band of its smaller set, and band ``b`` has the sizes of ``b`` bits. A set in
-    one band is a placement.
+    A pair belongs to the band of its smaller set, and band ``b`` has the sizes of ``b`` bits. A set
+    in one band is a placement.
     """
 
     owner: np.ndarray  # per placement: its set
@@ -132,9 +132,9 @@ class Segments:
     def allot(self, totals: np.ndarray, n_sets: int) -> tuple[Sets, Sets]:
         """The inverted lists that each set probes, and those it is posted in.
 
-        ``totals`` are those of ``entries``. A unit costs the length of the lists that it adds, and the
-        cheapest units are taken. Empty subsets come last, because unrelated sets share them. Lists in
-        which a set would meet nobody are left out.
+        ``totals`` are those of ``entries``. A unit costs the length of the lists that it adds, and
+        the cheapest units are taken. Empty subsets come last, because unrelated sets share them.
+        Lists in which a set would meet nobody are left out.
         """
         n_segments = len(self.signature)
         whole, deleted = _list_lengths(totals)

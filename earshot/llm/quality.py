@@ -114,7 +114,8 @@ def apply_cascade(docs: DataFrame, cascade: Sequence[Rule]) -> DataFrame:
 
     Too short or too repetitive a text fails the base test and reaches no rule; so do null and empty
     texts, whose counts are 0. Texts of any length are read whole. Rows are judged one by one, so
-    repeated rows and null ids stay as they are, and no rows give no rows. Other columns are ignored.
+    repeated rows and null ids stay as they are, and no rows give no rows. Other columns are
+    ignored.
     """
     reason = F.when(F.col("base_failed"), "base")
     for rule in cascade:

@@ -73,14 +73,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens; a row is a piece, with its ids' checksum."""
+    """Pack all documents into sequences of 1024 tokens; a row is a piece and its checksum."""
     pieces = packing.pack(read_table(spark, folder, "documents"))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """List each document's secrets as kind:start:end, with counts and a digest of the base kinds."""
+    """List each document's secrets as kind:start:end, and count and digest the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
@@ -120,7 +120,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove the passages that an earlier document has, and give a digest of the words that stay."""
+    """Remove the passages that an earlier document has, and digest the words that stay."""
     cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
     digest = F.sha2(F.concat_ws(" ", split_words("text")), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))

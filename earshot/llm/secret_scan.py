@@ -85,7 +85,7 @@ def read_ledger(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def unseen_pairs(versions: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """Each blob that is due, once: ``blob_id``, ``text`` and the ``rule_versions`` it has not met."""
+    """Each due blob once: ``blob_id``, ``text`` and the ``rule_versions`` it has not met."""
     blobs = versions.select(blob_id("text").alias("blob_id"), or_empty("text").alias("text"))
     seen = ledger.groupBy("blob_id").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
     due = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
@@ -119,8 +119,8 @@ def find_secrets(
     """Add to each row, as ``out``, the secrets in its ``text``: start, end and kind.
 
     Offsets count code points from 0 with the end excluded, ordered by start and then as the rules
-    are. New scans are appended to the ledger at ``ledger_path``; without one, they last for this run.
-    A ledger row is complete in itself, so a stopped or doubled append does no harm.
+    are. New scans are appended to the ledger at ``ledger_path``; without one, they last for this
+    run. A ledger row is complete in itself, so a stopped or doubled append does no harm.
 
     All rows and other columns (paths, revisions, ids, null or repeated) come back unchanged, except
     that a column named ``out`` is replaced. Null and empty texts have no findings, long ones are

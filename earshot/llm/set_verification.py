@@ -147,7 +147,7 @@ def _tiles(members: DataFrame, pairs: DataFrame, reach: int) -> DataFrame:
         own = F.pmod(F.xxhash64("set_id", F.lit(reach)), f"{side}_parts")
         width, last = F.col("width"), F.col(f"{other}_parts") - 1
         gaps = F.sequence(F.lit(0), F.least(width, F.lit(reach)) - 1)
-        met = F.transform(gaps, lambda gap: F.sequence(F.pmod(own + sign * gap, width), last, width))
+        met = F.transform(gaps, lambda by: F.sequence(F.pmod(own + sign * by, width), last, width))
         return join_lookup(members, pairs.withColumn("family", F.col(side)), "family").select(
             "asking",
             "asked",

@@ -40,7 +40,7 @@ Entries = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Tally:
-    """How the values of a key combine, given where each key's run starts, and which totals matter."""
+    """How the values of a key combine, given where its run starts, and which totals matter."""
 
     dtype: type
     combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -132,7 +132,7 @@ class Shards:
         return grouped.applyInArrow(lambda bucket: answer(bucket), from_arrow_schema(_PACKETS))
 
     def _dealt(self, rows: DataFrame, number: str) -> GroupedData:
-        """Deal shards or buckets to the tasks in turn; hashing would give some task several shares."""
+        """Deal shards or buckets to the tasks in turn; hashing would overload some task."""
         n_tasks = count_cells(rows.sparkSession, self.count, 1, SHARDS_PER_TASK)
         return rows.repartitionById(max(2, n_tasks), number).groupBy(number)
 

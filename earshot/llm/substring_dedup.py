@@ -3,14 +3,14 @@
 Every window of k words is an edge between its first and its last k - 1 words, so a text is a walk.
 
 1. A node is a junction unless it has the same word before and after it wherever it occurs.
-2. The junctions are joined back to the walks and cut them into nonbranching paths. All edges of such
-   a path occur in the same places, so the path stands for them all, however long it is.
+2. The junctions are joined back to the walks and cut them into nonbranching paths. All edges of
+   such a path occur in the same places, so the path stands for them all, however long it is.
 3. Paths are joined across the corpus to their first occurrence, the source. An occurrence is a
    repeat only if the words at its coordinates and at the source's have the same SHA-256.
 
 The work is linear in the corpus, however often a passage is copied. Hashes only decide where paths
-are cut: a collision can add a harmless cut or, for one junction in 2^31, hide one and leave a repeat
-in place. It cannot remove text that is not repeated.
+are cut: a collision can add a harmless cut or, for one junction in 2^31, hide one and leave a
+repeat in place. It cannot remove text that is not repeated.
 """
 
 from __future__ import annotations
@@ -65,13 +65,14 @@ _DEDUPLICATED = pa.schema(
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut from each text the words of every window that a document with a smaller id also has.
 
-    Returns per row ``doc_id``, the remaining ``text`` with its white space, ``n_words``, ``n_removed``
-    and ``repeats``: where each repeated span starts, in words, its length, and where its source is.
-    Windows are judged on the input, and repeats within one document stay.
+    Returns per row ``doc_id``, the remaining ``text`` with its white space, ``n_words``,
+    ``n_removed`` and ``repeats``: where each repeated span starts, in words, its length, and where
+    its source is. Windows are judged on the input, and repeats within one document stay.
 
     A null text counts as empty, and one shorter than the window loses nothing. Long texts are read
-    whole. Equal ids are not smaller than each other, so repeated rows get the same result. A row with
-    a null id neither loses words nor is a source. No rows give no rows; other columns are ignored.
+    whole. Equal ids are not smaller than each other, so repeated rows get the same result. A row
+    with a null id neither loses words nor is a source. No rows give no rows; other columns are
+    ignored.
     """
     if window < 2:
         raise ValueError(f"a window needs at least two words, not {window}")
@@ -156,7 +157,8 @@ def _remove(shard: pa.Table, copies: pa.Table) -> pa.Table:
         spans = merge_spans((start, start + length) for start, length, _, _ in found)
         n_removed[row] = sum(end - start for start, end in spans)
         texts[row] = cut_out(texts[row], (words.byte_span(row, *span) for span in spans))
-    return pa.table([shard["doc_id"], texts, words.counts, n_removed, repeats], schema=_DEDUPLICATED)
+    columns = [shard["doc_id"], texts, words.counts, n_removed, repeats]
+    return pa.table(columns, schema=_DEDUPLICATED)
 
 
 def _repeats(shard: pa.Table, copies: pa.Table) -> list[list[tuple[int, int, int, int]]]:

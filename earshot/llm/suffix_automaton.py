@@ -17,7 +17,7 @@ LANE = 128
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """Accepts every substring of its items. Marks name the states in which an item's windows end."""
+    """Accepts every substring of its items. Marks name the states in which their windows end."""
 
     keys: np.ndarray  # per transition, sorted: state << 32 | word
     targets: np.ndarray  # per transition
@@ -89,7 +89,8 @@ class SuffixAutomaton:
                 lengths[step + 1, waiting[moves]] = length[moves] + 1
                 waiting, state = waiting[~moves], self.link[state[~moves]].astype(np.int64)
                 length = self.length[state]
-        return states[lead + 1 :].T.ravel()[: len(words)], lengths[lead + 1 :].T.ravel()[: len(words)]
+        states, lengths = (values[lead + 1 :].T.ravel() for values in (states, lengths))
+        return states[: len(words)], lengths[: len(words)]
 
 
 class _Builder:

@@ -38,8 +38,8 @@ class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     A plain byte-level tokenizer encodes every word by itself, so new words are encoded in bulk and
-    then remembered. Texts that hold a special token, and all texts under other tokenizers, are encoded
-    as they stand.
+    then remembered. Texts that hold a special token, and all texts under other tokenizers, are
+    encoded as they stand.
     """
 
     def __init__(self, definition: str):
@@ -95,9 +95,12 @@ class Encoder:
         return numbers
 
     def _learn(self, words: pa.Array) -> None:
-        """A space and a letter part a word from the one before. Others get a special token first."""
+        """A space and a letter part a word from the last; others get a special token first."""
         separator, separator_id = min(self._special.items())
-        parted = (w if w[0] == " " and w[1:2].isalpha() else separator + w for w in words.to_pylist())
+        parted = (
+            word if word[0] == " " and word[1:2].isalpha() else separator + word
+            for word in words.to_pylist()
+        )
         ids = self._encode_whole(map("".join, batched(parted, _CALL_WORDS)))
         ids = ids[ids != separator_id]
         word_ends = np.cumsum(pc.binary_length(words).to_numpy())
@@ -116,7 +119,7 @@ def _splits_words(tokenizer: Tokenizer) -> bool:
 
 
 def _safe_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
-    """Places where the byte-level split pattern is sure to cut, judged by ASCII characters alone."""
+    """Places where the byte-level split pattern is sure to cut, judged by ASCII alone."""
     kind = np.frombuffer(data.translate(_KINDS), np.uint8)
     before, after = kind[:-1], kind[1:]
     is_cut = np.zeros(len(data) + 1, bool)

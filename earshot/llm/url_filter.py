@@ -62,7 +62,7 @@ def url_tokens(url: Column | str) -> Column:
 
 
 def listed_rule(host: Column, path: Column, sites: Sequence[SiteRule]) -> Column:
-    """``rule`` and ``verdict`` of the longest site rule that fits, the first among equals, or null."""
+    """``rule`` and ``verdict`` of the longest fitting site rule (the first of equals), or null."""
     fitting = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{site.host}") & path.startswith(site.path),
@@ -82,11 +82,13 @@ def mine_rules(
 ) -> DataFrame:
     """Learn from all rows of ``url`` and ``blocked`` which token combinations mean blocking.
 
-    A rule has up to ``max_tokens`` tokens. It fits at least ``min_urls`` of the blocked rows and the
-    share ``min_support`` of them, and ``min_confidence`` of the rows that it fits are blocked. Rules
-    that merely extend another are dropped. ``token`` is a rule's rarest, its key in the index.
+    A rule has up to ``max_tokens`` tokens. It fits at least ``min_urls`` of the blocked rows and
+    the share ``min_support`` of them, and ``min_confidence`` of the rows that it fits are blocked.
+    Rules that merely extend another are dropped. ``token`` is a rule's rarest, its key in the
+    index.
 
-    Rows with a null label are ignored and repeated rows count each time. Too few rows give no rules.
+    Rows with a null label are ignored and repeated rows count each time. Too few rows give no
+    rules.
     """
     known = labelled.where(F.col("blocked").isNotNull())
     counted = known.groupBy(url_tokens("url").alias("tokens")).agg(

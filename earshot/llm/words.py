@@ -62,7 +62,8 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
 class Words:
     """Word ``i`` is ``data[starts[i]:ends[i]]``.
 
-    Text ``t`` begins at byte ``offsets[t]`` and has the words from ``bounds[t]`` to ``bounds[t + 1]``.
+    Text ``t`` begins at byte ``offsets[t]`` and has the words from ``bounds[t]`` to
+    ``bounds[t + 1]``.
     """
 
     data: bytes

@@ -1,9 +1,9 @@
 """Union-free regular expressions over the token streams of pages.
 
 After Crescenzi, Mecca and Merialdo, "RoadRunner" (VLDB 2001). A wrapper starts as one page and is
-aligned with further ones. Different texts become a slot, tags that come again become a repeated group,
-and tags that one side lacks become optional. Two wrappers merge in the same way, so parts of a site
-can be learned apart.
+aligned with further ones. Different texts become a slot, tags that come again become a repeated
+group, and tags that one side lacks become optional. Two wrappers merge in the same way, so parts of
+a site can be learned apart.
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ class Pattern:
                 element.parts = _fold_repeats(element.parts)
                 path[-1].parts.append(element)
             else:
-                text = cls(TEXT, chars=len(content), linked_chars=linked, blocks=[(position, content)])
-                text.literal = zlib.crc32(content.encode())
+                text = cls(TEXT, literal=zlib.crc32(content.encode()), blocks=[(position, content)])
+                text.chars, text.linked_chars = len(content), linked
                 path[-1].parts.append(text)
         path[0].parts = _fold_repeats(path[0].parts)
         return path[0]
@@ -95,7 +95,7 @@ class Pattern:
         return iter(found)
 
     def absorb(self, other: Pattern, same_page: bool = False) -> None:
-        """Generalise this pattern so that it also matches what ``other`` does. Uses ``other`` up."""
+        """Generalise this pattern to match also what ``other`` does. Uses ``other`` up."""
         self.optional |= other.optional
         self.repeated |= other.repeated
         self.literal = self.literal if self.literal == other.literal else None

@@ -42,8 +42,12 @@ def quality_counts(text):
 
 
 def base_secrets(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     spans = sorted(
         (match.start(group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(kinds)

@@ -51,7 +51,8 @@ def test_odd_rows_and_empty_tables(spark, tmp_path, docs, items):
 def test_a_benchmark_in_parts_gives_the_same_result(frame):
     docs, items = frame("documents", DOCS), frame("benchmark", ITEMS)
     whole, in_parts = find_overlap(docs, items), find_overlap(docs, items, Limits(part_bytes=4000))
-    assert sorted(map(str, in_parts.select(whole.columns).collect())) == sorted(map(str, whole.collect()))
+    one, other = (sorted(map(str, found[whole.columns].collect())) for found in (whole, in_parts))
+    assert one == other
 
 
 def test_spans_that_cover_enough_of_an_item_are_cut_out(frame):
@@ -75,4 +76,5 @@ def test_the_automaton_finds_every_window_and_nothing_else(items, text):
         for at, window in enumerate(brute_force.windows_of(text, width))
         if item and window in brute_force.windows_of(item, width)
     ]
-    assert sorted(SuffixAutomaton.of(items, widths).matches(np.array(text, int))) == sorted(expected)
+    found = SuffixAutomaton.of(items, widths).matches(np.array(text, int))
+    assert sorted(found) == sorted(expected)

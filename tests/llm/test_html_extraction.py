@@ -20,8 +20,8 @@ ALONE = [
     ("<nav><p>menu</nav><article></article><footer>a long footer</footer>", ""),
     (
         "<header><h1>Site</h1></header><div class='has-sidebar'><article><header><h1>Head</h1>By"
-        "</header><p>Body text<span hidden>no</span><div class='ad-slot'>Buy</div><ul><li>a<li>b</ul>"
-        "<form>Sign up</form></article><aside>Side</aside></div>"
+        "</header><p>Body text<span hidden>no</span><div class='ad-slot'>Buy</div>"
+        "<ul><li>a<li>b</ul><form>Sign up</form></article><aside>Side</aside></div>"
         "<section id='comments'><article><p>Nice</article></section>",
         "Head\nBody text\na\nb",
     ),
@@ -46,7 +46,8 @@ def anonymous_site(n_pages):
         teaser = f"<div class=t>{prose(f'teaser{n}', 12)}</div>" * (n % 2 == 0)
         body = "".join(f"<p>{block}" for block in blocks) + "<div>Tell your friends</div>"
         notice = f"<div class=z><p>{prose('notice', 80)}</div>"
-        yield f"<div class=m>{menu}</div>{teaser}<div class=c>{body}</div>{notice}", "\n".join(blocks)
+        page = f"<div class=m>{menu}</div>{teaser}<div class=c>{body}</div>{notice}"
+        yield page, "\n".join(blocks)
 
 
 def test_the_sample(spark, sample):
@@ -77,7 +78,8 @@ def test_the_wrapper_finds_an_article_that_the_page_alone_does_not_show():
     site = list(anonymous_site(6))
     wrapper = generalise(Pattern.of_page(page) for page, _ in site)
     page, text = site[0]
-    assert main_text(Pattern.of_page(page), wrapper) == text != main_text(Pattern.of_page(page), None)
+    assert main_text(Pattern.of_page(page), wrapper) == text
+    assert main_text(Pattern.of_page(page), None) != text
 
 
 @pytest.mark.parametrize("order", [1, -1])
@@ -96,8 +98,11 @@ def test_mismatches_become_slots_options_and_repeats(order):
 def test_a_trimmed_wrapper_loses_no_text(monkeypatch):
     monkeypatch.setattr(wrappers, "MAX_PATTERNS", 20)
     draw = random.Random(0)
-    pages = [[(draw.choice(["p", "h2", "pre", "div"]), f"t{n}.{k}") for k in range(30)] for n in range(60)]
-    sources = ["<article>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in page) for page in pages]
+    tags = ["p", "h2", "pre", "div"]
+    pages = [[(draw.choice(tags), f"t{n}.{k}") for k in range(30)] for n in range(60)]
+    sources = [
+        "<article>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in page) for page in pages
+    ]
     wrapper = generalise(map(Pattern.of_page, sources))
     assert len(list(wrapper.walk())) <= 20
     for page, source in zip(pages, sources):
@@ -105,6 +110,6 @@ def test_a_trimmed_wrapper_loses_no_text(monkeypatch):
 
 
 def test_wrappers_do_not_depend_on_the_layout(frame):
-    pages = frame("pages", [(0, "http://site.example.org/", page) for page, _ in anonymous_site(20)])
+    pages = frame("pages", [(0, "http://example.org/", page) for page, _ in anonymous_site(20)])
     one, other = (html_extraction.infer_wrappers(pages.repartition(n)).collect() for n in (1, 7))
     assert one == other and len(one) == 1

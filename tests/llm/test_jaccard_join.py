@@ -16,7 +16,8 @@ from tests.llm.made_up import assert_rows, edited, odd_documents, prose, read_ro
 
 def assert_groups(spark, folder):
     docs = read_rows(folder, "documents", "doc_id", "text")
-    assert_rows(queries.near_duplicate_groups(spark, folder), brute_force.near_duplicate_groups(docs))
+    expected = brute_force.near_duplicate_groups(docs)
+    assert_rows(queries.near_duplicate_groups(spark, folder), expected)
 
 
 def crowded_sets(seed, count):

@@ -40,13 +40,14 @@ def test_templates_are_found_at_every_offset_and_after_edits(frame, monkeypatch,
     monkeypatch.setattr(license_scan, "MAX_BROADCAST_KEYS", max_keys)
     templates = [*TEMPLATES, Template("Long", "restricted", prose("licence", 400))]
     texts = [
-        f"{prose(lead, lead)} {wording.upper().replace(' ', '\n * ')} {prose(-lead, 9 * (lead % 2))}"
+        "\n * ".join([prose(lead, lead), *wording.upper().split(), prose(-lead, 9 * (lead % 2))])
         for _, _, wording in templates
         for lead in range(8)
     ]
     texts += [edited(wording, n, n) for _, _, wording in templates for n in (1, 2, 20, 40)]
     found = find_licenses(frame("documents", enumerate(texts)), templates)
-    assert_rows(found.select("doc_id", "license", "containment"), contained(enumerate(texts), templates))
+    expected = contained(enumerate(texts), templates)
+    assert_rows(found.select("doc_id", "license", "containment"), expected)
 
 
 def test_scattered_shingles_are_no_match(frame):

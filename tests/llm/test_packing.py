@@ -13,7 +13,7 @@ from earshot.llm.bm25 import Bm25Index
 from earshot.llm.words import Words
 from tests.llm.made_up import odd_documents, prose, read_rows, write_tables
 
-FRAGMENTS = [*"ab sS't.,1\n\t\r", "  ", "'re", "é", "\u00a0", "\u3000", "\x85", "😀", "<|endoftext|>"]
+FRAGMENTS = [*"ab sS't.,1\n\t\ré\u00a0\u3000\x85😀", "  ", "'re", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def encoder():
 
 
 def assert_packed(spark, folder, tokenizer):
-    """Every id of every row is in exactly one piece, and sequences have no gaps. Returns their sizes."""
+    """Every id is in exactly one piece, and sequences have no gaps. Returns their sizes."""
     pieces = queries.packed_sequences(spark, folder).collect()
     unplaced = defaultdict(Counter)
     for piece in pieces:
@@ -90,5 +90,6 @@ def test_neighbours_are_the_unused_texts_in_order_of_their_score():
         return total
 
     index = Bm25Index(Words.of([" ".join(text).encode() for text in texts]), query_terms=99)
-    expected = sorted((n for n in range(0, 30, 2) if score(texts[n])), key=lambda n: -score(texts[n]))
+    related = [n for n in range(0, 30, 2) if score(texts[n])]
+    expected = sorted(related, key=lambda n: -score(texts[n]))
     assert index.neighbours(9, np.arange(30) % 2 == 0).tolist() == expected

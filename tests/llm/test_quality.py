@@ -61,7 +61,8 @@ def test_the_cascade_stops_at_the_first_rejection(frame):
 
 def test_rules_are_ordered_by_new_rejections_per_cost():
     costs = {"slow": 10.0, "twin": 1.1, "cheap": 1.0, "rare": 1.0}
-    outcomes = {frozenset({"cheap", "twin", "slow"}): 50, frozenset({"slow"}): 30, frozenset({"rare"}): 4}
+    rejected = {"cheap twin slow": 50, "slow": 30, "rare": 4}
+    outcomes = {frozenset(names.split()): n for names, n in rejected.items()}
     assert quality.cheapest_order(costs, outcomes) == ["cheap", "rare", "slow", "twin"]
 
 

@@ -19,7 +19,8 @@ def tangled_documents():
 
 def assert_deduplicated(spark, folder):
     docs = read_rows(folder, "documents", "doc_id", "text")
-    assert_rows(queries.deduplicated_passages(spark, folder), brute_force.deduplicated_passages(docs))
+    expected = brute_force.deduplicated_passages(docs)
+    assert_rows(queries.deduplicated_passages(spark, folder), expected)
 
 
 def test_the_sample(spark, sample):
@@ -44,6 +45,6 @@ def test_every_repeat_points_at_the_same_words_in_an_earlier_document(frame, man
 
 def test_a_long_repeat_is_one_span_and_the_rest_keeps_its_layout(frame):
     passage = prose(0, 500)
-    docs = frame("documents", [(1, f"a b {passage}"), (2, f"é\n\n{passage}\tend\n"), (3, prose(0, 40))])
-    row = remove_repeats(docs).where("doc_id = 2").first()
+    docs = [(1, f"a b {passage}"), (2, f"é\n\n{passage}\tend\n"), (3, prose(0, 40))]
+    row = remove_repeats(frame("documents", docs)).where("doc_id = 2").first()
     assert (row.text, row.repeats) == ("é\n\n\tend\n", [(1, 500, 1, 2)])

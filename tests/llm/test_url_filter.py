@@ -59,7 +59,7 @@ def test_mined_rules_are_the_minimal_confident_ones_and_judge_new_urls(spark, fr
     urls = ["http://my-CASINO.test/", "http://a.test/pills-for-free", "http://a.test/free/casino"]
     pages = frame("pages", [*enumerate(urls), (3, "http://casino.trusted.test/")])
     judged = url_filter.judge_urls(pages, [url_filter.SiteRule("allow", "trusted.test")], mined)
-    assert_rows(judged.select("page_id", "verdict"), enumerate(["block", "block", "allow", "allow"]))
+    assert_rows(judged.select("page_id", "verdict"), enumerate(["block"] * 2 + ["allow"] * 2))
     assert_plan_scales(judged)
     assert "Python" not in plan_of(judged)
 
