@@ -3,6 +3,9 @@
 Operators that look at every word would drown in a shuffle of one row per word. Here each shard
 combines its own entries, and sends them as packed arrays of some eight bytes an entry. Only what is
 notable comes back. A hot key costs one entry per shard, however often it occurs.
+
+With very many shards, a packet from each to every bucket would be nearly empty. The entries then
+travel through relays, which combine those of some shards for some buckets. The totals are the same.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ SHARD = "shard"
 SHARD_BYTES = 4 << 20
 SHARDS_PER_TASK = 8
 
+# The most buckets that a shard writes to directly.
+MAX_FAN_OUT = 30_000
+
 # What a row costs besides its content, so that shards of empty texts are bounded too.
 ROW_BYTES = 200
 
@@ -32,7 +38,7 @@ SEVERAL = 2
 
 _HALF = np.uint64(32)
 _PACKETS = pa.schema(
-    {SHARD: pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "values": pa.binary()}
+    {"sender": pa.int32(), SHARD: pa.int32(), "keys": pa.binary(), "values": pa.binary()}
 )
 
 Entries = tuple[np.ndarray, np.ndarray]
@@ -84,7 +90,7 @@ class Shards:
         return cls.of(rows, F.col("row_key"), F.octet_length("text"))
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
-        grouped = self._dealt(self.rows, SHARD)
+        grouped = self._dealt(self.rows)
         return grouped.applyInArrow(lambda shard: function(shard), from_arrow_schema(schema))
 
     def apply_with(
@@ -94,7 +100,7 @@ class Shards:
         schema: pa.Schema,
     ) -> DataFrame:
         """Join each shard to the ``messages`` with its number, and call ``function`` on both."""
-        paired = self._dealt(self.rows, SHARD).cogroup(self._dealt(messages, SHARD))
+        paired = self._dealt(self.rows).cogroup(self._dealt(messages))
         return paired.applyInArrow(lambda own, sent: function(own, sent), from_arrow_schema(schema))
 
     def tally(self, entries: Callable[[pa.Table], Entries], tally: Tally) -> DataFrame:
@@ -104,45 +110,59 @@ class Shards:
         any size fewer than one key in a thousand shares its total with another. Callers must
         therefore be right, if slower, when a total is too high.
         """
+        if self.count <= MAX_FAN_OUT:
+            return self._tally_directly(entries, tally)
+        buckets, fan_out = self.count, math.isqrt(self.count)
+
+        def send(shard: pa.Table) -> pa.Table:
+            keys, totals = _combined(*entries(shard), tally)
+            part, number = _shorten(keys, fan_out) >> _HALF, shard[SHARD][0].as_py()
+            cuts = run_starts(part)
+            return _packets(number, part[cuts] + number - number % fan_out, keys, totals, cuts)
+
+        def received(relay: pa.Table) -> Entries:
+            return unpack(relay["keys"], np.uint64)[0], unpack(relay["values"], tally.dtype)[0]
+
+        def hand_back(relay: pa.Table, messages: pa.Table) -> pa.Table:
+            keys, packet = unpack(relay["keys"], np.uint64)
+            totals = look_up(messages, keys, buckets, tally)
+            return _replies(relay, packet, _shorten(keys, buckets), totals, tally)
+
+        relays = Shards(self.apply(send, _PACKETS), self.count)
+        return relays.apply_with(relays._tally_directly(received, tally), hand_back, _PACKETS)
+
+    def _tally_directly(self, entries: Callable[[pa.Table], Entries], tally: Tally) -> DataFrame:
         buckets = self.count
 
         def send(shard: pa.Table) -> pa.Table:
             keys, values = entries(shard)
-            short = _shorten(keys, buckets)
-            order = np.argsort(short)
-            starts = run_starts(short[order])
-            short, totals = short[order[starts]], tally.combine(values[order], starts)
-            cuts = run_starts(short >> _HALF)
-            senders = np.full(len(cuts), shard[SHARD][0].as_py())
-            return _packets(senders, short[cuts] >> _HALF, short.astype(np.uint32), totals, cuts)
+            short, totals = _combined(_shorten(keys, buckets), values, tally)
+            cuts, number = run_starts(short >> _HALF), shard[SHARD][0].as_py()
+            return _packets(number, short[cuts] >> _HALF, short.astype(np.uint32), totals, cuts)
 
         def answer(bucket: pa.Table) -> pa.Table:
-            keys, packet = unpack(bucket["keys"], np.uint32)
-            order = np.argsort(keys)
-            starts = run_starts(keys[order])
+            lower, packet = unpack(bucket["keys"], np.uint32)
+            order = np.argsort(lower)
+            starts = run_starts(lower[order])
             totals, _ = unpack(bucket["values"], tally.dtype)
             combined = tally.combine(totals[order], starts)
-            totals[order] = np.repeat(combined, np.diff(starts, append=len(keys)))
-            notable = np.flatnonzero(tally.is_notable(totals))
-            cuts = run_starts(packet[notable])
-            heads = bucket.select([SHARD, "bucket"]).take(packet[notable[cuts]])
-            return _packets(*heads.columns, keys[notable], totals[notable], cuts)
+            totals[order] = np.repeat(combined, np.diff(starts, append=len(lower)))
+            short = np.uint64(bucket[SHARD][0].as_py()) << _HALF | lower.astype(np.uint64)
+            return _replies(bucket, packet, short, totals, tally)
 
-        grouped = self._dealt(self.apply(send, _PACKETS), "bucket")
-        return grouped.applyInArrow(lambda bucket: answer(bucket), from_arrow_schema(_PACKETS))
+        return Shards(self.apply(send, _PACKETS), buckets).apply(answer, _PACKETS)
 
-    def _dealt(self, rows: DataFrame, number: str) -> GroupedData:
-        """Deal shards or buckets to the tasks in turn; hashing would overload some task."""
+    def _dealt(self, rows: DataFrame) -> GroupedData:
+        """Deal the shards to the tasks in turn; hashing would overload some task."""
         n_tasks = count_cells(rows.sparkSession, self.count, 1, SHARDS_PER_TASK)
-        return rows.repartitionById(max(2, n_tasks), number).groupBy(number)
+        return rows.repartitionById(max(2, n_tasks), SHARD).groupBy(SHARD)
 
 
 def look_up(messages: pa.Table, keys: np.ndarray, n_shards: int, tally: Tally) -> np.ndarray:
     """The totals of keys that this shard sent to ``Shards.tally``; 0 where they are not notable."""
-    lower, packet = unpack(messages["keys"], np.uint32)
+    known, _ = unpack(messages["keys"], np.uint64)
     totals = np.zeros(len(keys), tally.dtype)
-    if len(lower):
-        known = messages["bucket"].to_numpy().astype(np.uint64)[packet] << _HALF | lower
+    if len(known):
         short = _shorten(keys, n_shards)
         by_known, by_short = np.argsort(known), np.argsort(short)
         nearest = by_known.take(np.searchsorted(known[by_known], short[by_short]), mode="clip")
@@ -162,13 +182,29 @@ def _shorten(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> _HALF) * np.uint64(buckets)) >> _HALF << _HALF | keys.astype(np.uint32)
 
 
+def _combined(keys: np.ndarray, values: np.ndarray, tally: Tally) -> Entries:
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return keys[order[starts]], tally.combine(values[order], starts)
+
+
+def _replies(
+    received: pa.Table, packet: np.ndarray, short: np.ndarray, totals: np.ndarray, tally: Tally
+) -> pa.Table:
+    """Tell the sender of each packet its notable totals."""
+    notable = np.flatnonzero(tally.is_notable(totals))
+    cuts = run_starts(packet[notable])
+    askers = received["sender"].to_numpy()[packet[notable[cuts]]]
+    return _packets(received[SHARD][0].as_py(), askers, short[notable], totals[notable], cuts)
+
+
 def _packets(
-    shards: np.ndarray, buckets: np.ndarray, keys: np.ndarray, values: np.ndarray, cuts: np.ndarray
+    sender: int, receivers: np.ndarray, keys: np.ndarray, values: np.ndarray, cuts: np.ndarray
 ) -> pa.Table:
     def packed(numbers: np.ndarray) -> pa.Array:
         offsets = (np.append(cuts, len(numbers)) * numbers.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
         return pa.Array.from_buffers(pa.binary(), len(cuts), buffers)
 
-    heads = [np.asarray(column).astype(np.int32) for column in (shards, buckets)]
+    heads = np.full(len(cuts), sender, np.int32), receivers.astype(np.int32)
     return pa.table([*heads, packed(keys), packed(values)], schema=_PACKETS)
