@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.expressions import let, or_empty, unused_name
 from earshot.llm.storage import store
-from earshot.operators.skew import join_lookup
+from earshot.operators.skew import fits_broadcast, join_lookup
 from earshot.session import small_table
 from earshot.sources import files
 
@@ -85,14 +85,21 @@ def read_ledger(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def unseen_pairs(versions: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """Each due blob once: ``blob_id``, ``text`` and the ``rule_versions`` it has not met."""
+    """Each due blob once: ``blob_id``, ``text`` and the ``rule_versions`` it has not met.
+
+    The ledger is consulted by id alone. If few blobs are due, no other text is ever shuffled.
+    """
     blobs = versions.select(blob_id("text").alias("blob_id"), or_empty("text").alias("text"))
+    current = F.lit([rule.version for rule in rules])
+    if ledger.isEmpty():
+        return blobs.dropDuplicates(["blob_id"]).withColumn("rule_versions", current)
     seen = ledger.groupBy("blob_id").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-    due = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
-    pairs = blobs.dropDuplicates(["blob_id"]).join(seen, "blob_id", "left")
-    return pairs.select("blob_id", "text", due.alias("rule_versions")).where(
-        F.size("rule_versions") > 0
-    )
+    missing = F.array_except(current, F.coalesce("seen", F.array())).alias("rule_versions")
+    known = blobs.select("blob_id").distinct().join(seen, "blob_id", "left")
+    due = store(known.select("blob_id", missing).where(F.size("rule_versions") > 0))
+    if fits_broadcast(due):
+        blobs = blobs.join(due, "blob_id", "left_semi")
+    return blobs.dropDuplicates(["blob_id"]).join(due, "blob_id")
 
 
 def scan_blobs(pairs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
