@@ -20,6 +20,7 @@ from earshot.llm import (
 from earshot.llm.expressions import split_words
 from earshot.llm.license_templates import COPYLEFT, PERMISSIVE, RESTRICTED
 from earshot.llm.url_filter import ALLOW, BLOCK, SiteRule
+from earshot.operators.skew import join_lookup
 from earshot.sources import files
 
 # The sites that editors have ruled on.
@@ -53,7 +54,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").select("doc_id", is_bad.alias("is_bad"))
     numbered = pages.withColumn("doc_id", F.regexp_extract(path, r"/(\d+)", 1).try_cast("long"))
     blocked = F.coalesce(url_filter.listed_rule(host, path, SITES)["verdict"] == BLOCK, "is_bad")
-    labelled = numbered.join(labels, "doc_id", "left").select("url", blocked.alias("blocked"))
+    labelled = join_lookup(numbered, labels, "doc_id", "left").withColumn("blocked", blocked)
     return url_filter.judge_urls(pages, SITES, url_filter.mine_rules(labelled))
 
 
