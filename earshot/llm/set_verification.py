@@ -8,7 +8,7 @@ up. The last wave skips only pairs that are known to be connected.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import count
 
@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from earshot.llm.components import connected_components
 from earshot.llm.pigeonhole import Sets
 from earshot.llm.storage import store, store_measured
-from earshot.llm.words import ranges
 from earshot.operators.skew import join_lookup
 
-# About how many shingles one side of a tile holds.
+# About how many shingles one side of a tile holds. A set counts as at least LEAST_SHINGLES, which
+# bounds the pairs of a tile as well.
 TILE_SHINGLES = 60_000
+LEAST_SHINGLES = 60
+
+# Tokens whose incidence matrices are multiplied at a time.
+MATRIX_TOKENS = 2048
 
 # In the first wave a part meets this many others, and in each further wave that many times more.
 WAVE_GROWTH = 8
@@ -134,7 +138,8 @@ def _meeting_families(members: DataFrame, families: DataFrame) -> DataFrame:
     sides = F.least("one", "other").alias("asking"), F.greatest("one", "other").alias("asked")
     is_mutual = F.expr("any(one <= other) AND any(one >= other)").alias("is_mutual")
     pairs = met.where("one != other OR one < 0").groupBy(*sides).agg(is_mutual).where("is_mutual")
-    parts = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES))
+    weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES)))
+    parts = families.groupBy("family").agg(F.ceil(weight / TILE_SHINGLES))
     for side in ("asking", "asked"):
         pairs = pairs.join(parts.toDF(side, f"{side}_parts"), side)
     return pairs.withColumn("width", F.least("asking_parts", "asked_parts"))
@@ -165,52 +170,59 @@ class _Tile:
     """The asking sets of a tile bring their probes, and the others their postings."""
 
     def __init__(self, rows: pa.Table, threshold: Fraction):
-        self._rows, self._threshold = rows, threshold
-        self._shingles, self._lists = _Overlaps(rows["shingles"]), _Overlaps(rows["lists"])
-        self._is_asking = rows["is_asking"].to_numpy()
+        is_asking = rows["is_asking"].to_numpy()
+        self._sides = rows.filter(is_asking), rows.filter(~is_asking)
+        self._is_across = rows["asking"][0] != rows["asked"][0]
+        self._threshold = threshold
 
     def links(self) -> pa.Table:
         """Links between roots that connect all similar pairs; fewer than the tile has rows."""
-        root, links = self._rows["root"].to_numpy().copy(), []
-        for row in np.flatnonzero(self._is_asking):
-            reached = np.unique(root[self._similar(row, root != root[row])])
-            links += [(other, root[row]) for other in reached]
-            root[np.isin(root, reached)] = root[row]
+        similar, links = self._similar(unless_same="root"), []
+        roots = np.concatenate(self._both("root"))
+        for row in np.flatnonzero(similar.any(axis=1)):
+            for other in set(roots[len(similar) :][similar[row]].tolist()) - {roots[row]}:
+                links.append((other, roots[row]))
+                roots[roots == other] = roots[row]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "root"])
 
     def partners(self) -> pa.Table:
         """Within one family each pair comes twice, so there only the asking side counts it."""
-        ids, copies = self._rows["set_id"].to_numpy(), self._rows["copies"].to_numpy()
-        is_across = self._rows["asking"][0] != self._rows["asked"][0]
-        counts = np.zeros(len(ids), np.int64)
-        for row in np.flatnonzero(self._is_asking):
-            similar = self._similar(row, ids != ids[row])
-            counts[row] = copies[similar].sum()
-            counts[similar] += copies[row] * is_across
+        similar, (asking, asked) = self._similar(unless_same="set_id"), self._both("copies")
+        counts = np.concatenate((similar @ asked, asking @ similar * self._is_across))
+        ids = np.concatenate(self._both("set_id"))
         return pa.table({"set_id": ids, "n_partners": counts}).filter(counts > 0)
 
-    def _similar(self, row: int, is_open: np.ndarray) -> np.ndarray:
-        others = np.flatnonzero(~self._is_asking & is_open)
-        found = others[self._lists.shared(row, others) > 0]
-        sizes = self._shingles.sizes[row] + self._shingles.sizes[found]
-        return found[_is_similar(self._shingles.shared(row, found), sizes, self._threshold)]
-
-
-class _Overlaps:
-    """Sizes of intersections among the non-empty sets of a column."""
-
-    def __init__(self, column: pa.ChunkedArray):
-        sets = Sets.of_column(column)
-        distinct, self._codes = np.unique(sets.tokens, return_inverse=True)
-        self._bounds, self.sizes = sets.bounds, sets.sizes
-        self._marks = np.zeros(len(distinct), bool)
-
-    def shared(self, row: int, others: np.ndarray) -> np.ndarray:
-        own, sizes = self._codes[self._bounds[row] : self._bounds[row + 1]], self.sizes[others]
-        self._marks[own] = True
-        hits = self._marks[self._codes[ranges(self._bounds[others], sizes)]]
-        self._marks[own] = False
-        return np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
+    def _both(self, column: str) -> list[np.ndarray]:
+        return [side[column].to_numpy() for side in self._sides]
+
+    def _similar(self, unless_same: str) -> np.ndarray:
+        """Marks the pairs of an asking and an asked set that share a list and prove similar."""
+        met = _intersections(*(Sets.of_column(side["lists"]) for side in self._sides)) > 0
+        found = met & np.not_equal.outer(*self._both(unless_same))
+        wanted = found.any(axis=1), found.any(axis=0)
+        one, other = (Sets.of_column(s["shingles"].filter(w)) for s, w in zip(self._sides, wanted))
+        sizes = np.add.outer(one.sizes, other.sizes)
+        found[np.ix_(*wanted)] &= _is_similar(_intersections(one, other), sizes, self._threshold)
+        return found
+
+
+def _intersections(one: Sets, other: Sets) -> np.ndarray:
+    """The size of the intersection of each set of one side with each of the other."""
+    common = np.intersect1d(one.tokens, other.tokens)
+
+    def incidences(sets: Sets) -> Iterator[np.ndarray]:
+        is_common = np.isin(sets.tokens, common)
+        rows, places = sets.owners[is_common], np.searchsorted(common, sets.tokens[is_common])
+        for first in range(0, len(common), MATRIX_TOKENS):
+            matrix = np.zeros((len(sets.sizes), min(MATRIX_TOKENS, len(common))), np.float32)
+            inside = (first <= places) & (places < first + MATRIX_TOKENS)
+            matrix[rows[inside], places[inside] - first] = 1
+            yield matrix
+
+    sizes = np.zeros((len(one.sizes), len(other.sizes)), np.int64)
+    for left, right in zip(incidences(one), incidences(other)):
+        sizes += (left @ right.T).astype(np.int64)
+    return sizes
 
 
 def _is_similar[T: (Column, np.ndarray)](shared: T, sizes: T, threshold: Fraction) -> T:
