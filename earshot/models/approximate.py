@@ -6,7 +6,8 @@ and variance of its vectors. These give the distribution of a user's scores in t
 
 A user searches their most promising block first. For every other block, a normal curve then tells
 how many of its tracks should beat the user's k-th score. The least promising blocks are skipped for
-as long as those expected misses add up to no more than ``recall`` allows; the rest are searched.
+as long as those expected misses add up to no more than ``recall`` allows. Real clusters have longer
+tails than that curve, so a user always scores at least the ``reach`` most promising tracks.
 """
 
 from __future__ import annotations
@@ -48,11 +49,13 @@ def recommend_approximately(
     k: int = K,
     recall: float = 0.97,
     clusters: int | None = None,
+    reach: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Full-length lists with true scores that hold about ``recall`` of the exact lists' tracks.
 
-    By default there are as many ``clusters`` as leave each several lists' worth of tracks.
+    By default there are as many ``clusters`` as leave each several lists' worth of tracks, and the
+    ``reach`` covers one and a half times the square root of their number.
     """
     if not 0 <= recall <= 1 or clusters is not None and clusters < 1:
         raise ValueError(f"recall must be a share and clusters positive: {recall}, {clusters}")
@@ -69,7 +72,8 @@ def recommend_approximately(
     first_visits = _route(with_floors(users), partial(summaries.best_block, k=k))
     lists = checkpoint(search(first_visits))
     searched = first_visits.drop("floor").withColumnRenamed(BLOCK, "searched")
-    worthwhile = partial(summaries.worthwhile, k=k, recall=recall)
+    reach = 1.5 * model.n_tracks / math.sqrt(n_clusters) if reach is None else reach
+    worthwhile = partial(summaries.worthwhile, k=k, recall=recall, reach=max(k, reach))
     visits = _route(with_floors(searched, lists, k), worthwhile)
     return merge_lists(lists, search(visits), len(catalogue.sizes), k).drop(BLOCK)
 
@@ -80,6 +84,7 @@ def similar_tracks(
     k: int = 10,
     recall: float = 0.97,
     clusters: int | None = None,
+    reach: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """For each track, a list of nearly the ``k`` others with the highest cosine as their score.
@@ -91,7 +96,7 @@ def similar_tracks(
     directions, n_tracks = materialize_counted(measured.select(TRACK, unit, F.lit(0.0).alias(BIAS)))
     seekers = directions.withColumnRenamed(TRACK, USER)
     model = FactorModel(seekers, directions, rank, n_tracks, n_tracks)
-    lists = recommend_approximately(model, check_length(k) + 1, recall, clusters, seed)
+    lists = recommend_approximately(model, check_length(k) + 1, recall, clusters, reach, seed)
     others = F.filter(RECOMMENDATIONS, lambda entry: entry[TRACK] != F.col(USER))
     return lists.select(F.col(USER).alias(TRACK), F.slice(others, 1, k).alias(RECOMMENDATIONS))
 
@@ -113,8 +118,8 @@ class _Summaries:
         promise = np.where(self.sizes >= min(k, self.sizes.max()), means + spreads, -np.inf)
         return np.arange(len(self.sizes)) == promise.argmax(axis=1)[:, None]
 
-    def worthwhile(self, users: pa.Table, k: int, recall: float) -> np.ndarray:
-        """Marks the further blocks that each user needs to fill a list with that recall."""
+    def worthwhile(self, users: pa.Table, k: int, recall: float, reach: float) -> np.ndarray:
+        """Marks the further blocks that each user needs for that recall and reach."""
         means, spreads = self._moments(users)
 
         def expected_above(scores: np.ndarray) -> np.ndarray:
@@ -139,7 +144,7 @@ class _Summaries:
         missed = np.take_along_axis(expected, order, axis=1).cumsum(axis=1)
         left = self.sizes.sum() - self.sizes[order].cumsum(axis=1)
         needed = np.empty_like(is_searched)
-        np.put_along_axis(needed, order, (missed > (1 - recall) * k) | (left < k), axis=1)
+        np.put_along_axis(needed, order, (missed > (1 - recall) * k) | (left < reach), axis=1)
         return needed & ~is_searched & (self.sizes > 0)
 
     def _moments(self, users: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Ranking the catalogue: exactness under hard numbers, pruning, and the approximate search."""
 
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -158,6 +159,18 @@ def test_clusters_are_searched_on_the_sample_too(spark, sample, scored_pairs, cl
     assert sum(scored_pairs) < n_users * n_tracks
 
 
+def test_approximate_search_keeps_its_recall_under_long_tails(spark, sample, tmp_path):
+    random = np.random.default_rng(4)
+    tracks = random.normal(size=(8_000, 8)) * random.lognormal(size=(8_000, 1))
+    made = write_model(tmp_path, random.normal(size=(100, 8)), tracks)
+    assert_nearly_exact(serving.approx_recommend_factors(spark, made), made, 100)
+
+    larger = str(Path(sample).with_name("sf0.1"))
+    jobs = serving.recommend_factors, serving.approx_recommend_factors
+    exact, found = (job(spark, larger).select("user_id", "recording_msid") for job in jobs)
+    assert exact.intersect(found).count() >= 0.95 * exact.count()
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_similar_tracks_are_nearly_the_nearest(spark, request, tables):
     folder = request.getfixturevalue(tables)
