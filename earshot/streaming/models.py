@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.columns import FEATURES, PAIR, RANK, SCORE, TRACK, USER
 from earshot.defaults import BETA, K
 from earshot.models.als import AlsSettings, equations_against
-from earshot.models.least_squares import Side
+from earshot.models.least_squares import ADDRESSES, Side
 from earshot.operators import popularity
 from earshot.operators.counts import distinct_users, has_ids, restrict_to_users
 from earshot.sources.logs import check_size
@@ -91,7 +91,7 @@ def stream_user_vectors(
         heard = tracks.read(near=histories)
         solved = Side.of(histories, USER, n_pairs, rank).solve(heard, equations)
         renamed = solved.withColumnsRenamed({"plays": "num_plays", "n_pairs": "num_tracks"})
-        vectors.upsert(renamed, batch)
+        vectors.upsert(renamed.drop(ADDRESSES), batch)
 
     job.run(running_counts(job.read(folder, "test")), apply)
     return vectors.read()
