@@ -16,22 +16,16 @@ class Bm25Index:
     def __init__(self, words: Words, query_terms: int):
         counts = words.counts
         self.n_texts, self.query_terms = len(counts), query_terms
-        bits = np.uint64(self.n_texts.bit_length())
-        owners = np.repeat(np.arange(self.n_texts, dtype=np.uint64), counts)
-        pairs = np.sort(words.hashes() << bits | owners)
-        firsts = run_starts(pairs)
-        frequency, pairs = np.diff(firsts, append=len(pairs)), pairs[firsts]
-        self.text = (pairs - (pairs >> bits << bits)).astype(np.int64)
-        self.list_start = run_starts(pairs >> bits)
-        self.list_length = np.diff(self.list_start, append=len(pairs))
-
-        term = np.repeat(np.arange(len(self.list_start)), self.list_length)
+        self.text, frequency, self.list_start = _postings(words)
+        self.list_length = np.diff(self.list_start, append=len(self.text))
+
+        term = np.repeat(np.arange(len(self.list_start), dtype=np.int32), self.list_length)
         rarity = np.log1p((self.n_texts - self.list_length + 0.5) / (self.list_length + 0.5))
         damping = K1 * (1 - B + B * counts / max(1.0, counts.mean()))
         self.weight = rarity[term] * frequency * (K1 + 1) / (frequency + damping[self.text])
 
-        shared = np.flatnonzero(self.list_length[term] > 1)
-        by_text = shared[np.argsort(self.text[shared] << 32 | shared)]
+        shared = np.flatnonzero((self.list_length > 1)[term])
+        by_text = np.sort(self.text[shared].astype(np.int64) << 32 | shared).astype(np.int32)
         self.own_term, self.own_weight = term[by_text], self.weight[by_text]
         self.own_bounds = bounds_of(np.bincount(self.text[shared], minlength=self.n_texts))
 
@@ -44,3 +38,16 @@ class Bm25Index:
         scores = np.bincount(self.text[postings], self.weight[postings], self.n_texts)
         found = np.flatnonzero((scores > 0) & is_unused)
         return found[np.argsort(-scores[found], kind="stable")]
+
+
+def _postings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and frequency of each posting, and where each term's postings start."""
+    n_texts = len(words.counts)
+    bits = n_texts.bit_length()
+    pairs = words.hashes() << np.uint64(bits)
+    pairs |= np.repeat(np.arange(n_texts, dtype=np.uint64), words.counts)
+    pairs.sort()
+    firsts = run_starts(pairs)
+    frequency, pairs = np.diff(firsts, append=len(pairs)).astype(np.int32), pairs[firsts]
+    texts = (pairs & np.uint64((1 << bits) - 1)).astype(np.int32)
+    return texts, frequency, run_starts(pairs >> np.uint64(bits))

@@ -67,6 +67,8 @@ class _Packer:
         end = self.end_id.to_bytes(4, "little")
         ids = [own.astype("<u4").tobytes() + end for own in self.encoder.encode(texts)]
         sizes = [len(own) // 4 for own in ids]
+        # Arrow would keep what encoding has freed, and the index cannot use it.
+        pa.default_memory_pool().release_unused()
         index = Bm25Index(Words.of(texts, ALPHANUMERIC, lower=True), self.query_terms)
 
         pieces = list(_fill(sizes, index, self.window))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from earshot.llm.words import bounds_of, ranges
+from earshot.llm.words import bounds_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -72,15 +72,14 @@ class Encoder:
         cuts = _safe_cuts(data, text_bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        number = self._number(words.dictionary)[words.indices.to_numpy()]
-        sizes = np.diff(self._bounds)[number]
-        ids = self._ids[ranges(self._bounds[number], sizes)]
-        return np.split(ids, bounds_of(sizes)[np.searchsorted(cuts, text_bounds[1:-1])])
+        numbers = self._number(words.dictionary)
+        spelled = self._ids.take(numbers).take(words.indices)
+        text_ends = spelled.offsets.to_numpy()[np.searchsorted(cuts, text_bounds[1:-1])]
+        return np.split(spelled.values.to_numpy(), text_ends)
 
     def _forget(self) -> None:
-        """Known word ``i`` has the ids from ``_bounds[i]`` to ``_bounds[i + 1]``."""
         self._words = pa.array([], pa.large_string())
-        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def _number(self, words: pa.Array) -> np.ndarray:
         """Where distinct words are among the known ones, once the new ones have been learned."""
@@ -103,10 +102,9 @@ class Encoder:
         )
         ids = self._encode_whole(map("".join, batched(parted, _CALL_WORDS)))
         ids = ids[ids != separator_id]
-        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), word_ends)
-        self._bounds = np.append(self._bounds, len(self._ids) + ends)
-        self._ids = np.append(self._ids, ids)
+        word_bounds = bounds_of(pc.binary_length(words).to_numpy())
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds).astype(np.int32)
+        self._ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(bounds, ids)])
         self._words = pa.concat_arrays([self._words, words])
 
 
