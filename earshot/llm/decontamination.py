@@ -119,7 +119,8 @@ class _Matcher:
                 results += self._overlaps(encoded(part), known.slice(len(results), len(part)))
             return pa.array(results, _OVERLAP)
 
-        return stream_texts("text", earlier)
+        # Otherwise Spark would stream the texts a second time for a filter on the result.
+        return stream_texts.asNondeterministic()("text", earlier)
 
     def _overlaps(self, texts: list[bytes], earlier: pa.Array) -> list[tuple]:
         words = _normalised(texts)
