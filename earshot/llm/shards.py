@@ -90,8 +90,8 @@ class Shards:
         return cls.of(rows, F.col("row_key"), F.octet_length("text"))
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
-        grouped = self._dealt(self.rows)
-        return grouped.applyInArrow(lambda shard: function(shard), from_arrow_schema(schema))
+        grouped, columns = self._dealt(self.rows), from_arrow_schema(schema)
+        return grouped.applyInArrow(lambda shard: _tidied(function(shard)), columns)
 
     def apply_with(
         self,
@@ -101,7 +101,8 @@ class Shards:
     ) -> DataFrame:
         """Join each shard to the ``messages`` with its number, and call ``function`` on both."""
         paired = self._dealt(self.rows).cogroup(self._dealt(messages))
-        return paired.applyInArrow(lambda own, sent: function(own, sent), from_arrow_schema(schema))
+        columns = from_arrow_schema(schema)
+        return paired.applyInArrow(lambda own, sent: _tidied(function(own, sent)), columns)
 
     def tally(self, entries: Callable[[pa.Table], Entries], tally: Tally) -> DataFrame:
         """Total the 64-bit keys and values of all shards. Returns messages for ``look_up``.
@@ -178,6 +179,13 @@ def unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(bytearray().join(blobs), dtype), np.repeat(np.arange(len(blobs)), sizes)
 
 
+def _tidied(result: pa.Table) -> pa.Table:
+    """Give back a shard's working memory, which an idle worker would otherwise keep."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return result
+
+
 def _shorten(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> _HALF) * np.uint64(buckets)) >> _HALF << _HALF | keys.astype(np.uint32)
 
