@@ -1,5 +1,7 @@
 """Column names shared by all tables."""
 
+from pyspark.sql import DataFrame
+
 USER = "user_id"
 TRACK = "recording_msid"
 PAIR = [USER, TRACK]
@@ -19,3 +21,11 @@ RECOMMENDER = "recommender"
 RECOMMENDATIONS = "recommendations"
 RANK = "rank"
 SCORE = "score"
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

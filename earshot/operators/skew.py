@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from earshot.columns import unused_name
 from earshot.session import small_table
 
 # Below these sizes one task handles a table or a key in no time, however skewed it is.
@@ -72,12 +73,13 @@ def hot_keys(
     return small_table(spark, hot, sizes.schema) if hot else None
 
 
-def with_parts(rows: DataFrame, hot: DataFrame) -> DataFrame:
+def with_parts(rows: DataFrame, hot: DataFrame, out: str = PARTS) -> DataFrame:
     """Add the number of parts of each row's key, which is 1 unless the key is in ``hot``."""
-    renamed = {key: f"_hot_{key}" for key in hot.columns if key != PARTS}
+    renamed = {key: unused_name(rows, f"_hot_{key}") for key in hot.columns if key != PARTS}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    marked = rows.join(F.broadcast(hot.withColumnsRenamed(renamed)), same_key, "left")
-    return marked.select(*rows.columns, F.coalesce(PARTS, F.lit(1)).alias(PARTS))
+    known = F.broadcast(hot.withColumnsRenamed({**renamed, PARTS: out}))
+    marked = rows.join(known, same_key, "left").drop(*renamed.values())
+    return marked.withColumn(out, F.coalesce(out, F.lit(1)))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -118,8 +120,9 @@ def join_stored(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
 def _join_salted(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: DataFrame
 ) -> DataFrame:
+    salt = unused_name(lookup, unused_name(rows, SALT))
     # Salting by input partition spreads even identical rows, and a retried task repeats it.
-    salted = with_parts(rows, hot).withColumn(SALT, F.spark_partition_id() % F.col(PARTS))
-    salts = F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1))
-    copied = with_parts(lookup, hot).withColumn(SALT, salts)
-    return salted.drop(PARTS).join(copied.drop(PARTS), [key, SALT], how).drop(SALT)
+    salted = with_parts(rows, hot, salt).withColumn(salt, F.spark_partition_id() % F.col(salt))
+    salts = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
+    copied = with_parts(lookup, hot, salt).withColumn(salt, salts)
+    return salted.join(copied, [key, salt], how).drop(salt)

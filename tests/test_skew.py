@@ -104,3 +104,10 @@ def test_top_within_gives_short_and_long_lists(spark, k):
     table = spark.range(N_ROWS, numPartitions=2).withColumn("group", F.col("id") % 2)
     best = top_within(table, ["group"], ["id"], k)
     assert rows(best) == [(number, number % 2, number // 2 + 1) for number in range(2 * k)]
+
+
+def test_salting_leaves_columns_of_any_name_alone(skewed, lookup, as_if_large):
+    names = ["_salt", "_PARTS", "_hot_key", "with.dot"]
+    crowded = skewed.withColumns({name: F.lit(name) for name in names})
+    joined, expected = join_lookup(crowded, lookup, "key"), crowded.join(lookup, "key")
+    assert joined.columns == expected.columns and rows(joined) == rows(expected)
