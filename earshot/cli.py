@@ -53,12 +53,14 @@ JOB_MODULES = (
     models,
 )
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs(modules: Sequence[types.ModuleType] = JOB_MODULES) -> Jobs:
     """The public functions of the job modules that turn a session and a folder into a table."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -69,13 +71,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print the start of its result."""
-    arguments = _build_parser().parse_args(argv)
+    run_command("earshot", "Music recommendation jobs on Spark.", jobs(), argv)
+
+
+def run_command(program: str, about: str, offered: Jobs, argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print the start of its result."""
+    arguments = _build_parser(program, about, offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)
 
-    job = jobs()[arguments.job]
-    spark = build_session(f"earshot {arguments.job}")
+    job = offered[arguments.job]
+    spark = build_session(f"{program} {arguments.job}")
     result = job(spark, arguments.folder, **_chosen_options(job, vars(arguments)))
     if arguments.save_result:
         result.write.parquet(arguments.save_result)
@@ -83,10 +89,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(arguments.show, truncate=60)
 
 
-def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("earshot", description="Music recommendation jobs on Spark.")
+def _build_parser(program: str, about: str, offered: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=about)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("folder", help="folder of the input tables")
