@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from itertools import takewhile
 
-from earshot.llm.markup import HEADINGS
+from earshot.llm.markup import CONTAINERS, HEADINGS
 from earshot.llm.wrappers import TEXT, Pattern, align
 
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
-CONTAINER_TAGS = frozenset("center div form main section table td tr".split())
+
+# Tags and words of class names by which pages mark an article.
+ARTICLE_WORDS = frozenset("article entry main post story".split())
 
 # Tags and words of class names by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -21,6 +24,13 @@ FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     "widget".split()
 )
 
+# Subheadings after which an element holds only comments or teasers.
+APPENDIX_HEADING = re.compile(
+    r"(\d+ )?(reader |user )?(comments|replies|comentarios|commentaires|kommentare)[\W\d]*"
+    r"|1 (comment|reply)|leave a (comment|reply)|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 # A text that is the same on this many pages belongs to the template...
 MIN_TEMPLATE_PAGES = 3
 # ...unless nearly everything is, in which case the pages are copies.
@@ -37,20 +47,14 @@ def main_text(page: Pattern, wrapper: Pattern | None) -> str:
     if wrapper:
         _adopt_figures(page, wrapper)
     _drop_furniture(page, _weight(page), inside_article=False)
-    texts = list(_texts(page, inside_article=False))
-    fixed = sum(_weight(text) for text, _ in texts if _is_fixed(text))
-    are_copies = fixed > MAX_TEMPLATE_SHARE * _weight(page)
-    for text, is_protected in texts:
-        is_menu = 2 * text.linked_chars > text.chars
-        if not is_protected and (is_menu or _is_fixed(text) and not are_copies):
-            text.chars, text.linked_chars, text.blocks = 0, 0, []
-    blocks = [block for root in _article(page) for part in root.walk() for block in part.blocks]
-    return "\n".join(text for _, text in sorted(blocks))
+    _blank_template(page)
+    return "\n".join(_blocks(_article(page)))
 
 
 def _adopt_figures(page: Pattern, wrapper: Pattern) -> None:
     page.literal, page.pages = wrapper.literal, wrapper.pages
     page.chars, page.linked_chars = wrapper.chars, wrapper.linked_chars
+    page.repeated |= wrapper.repeated
     for mine, theirs in align(page.parts, wrapper.parts):
         if mine and theirs:
             _adopt_figures(mine, theirs)
@@ -65,6 +69,24 @@ def _is_fixed(text: Pattern) -> bool:
     return text.literal is not None and text.pages >= MIN_TEMPLATE_PAGES
 
 
+def _varies(pattern: Pattern) -> bool:
+    """Whether some text in it is known to differ from page to page."""
+    return any(p.blocks and p.literal is None and p.pages > 1 for p in pattern.walk())
+
+
+def _blocks(roots: list[Pattern]) -> list[str]:
+    placed = (block for root in roots for part in root.walk() for block in part.blocks)
+    return [text for _, text in sorted(placed)]
+
+
+def _filled(pattern: Pattern) -> list[Pattern]:
+    return [part for part in pattern.parts if _weight(part) > 0]
+
+
+def _has(pattern: Pattern, *tags: str) -> bool:
+    return any(map(_weight, _find(pattern, *tags)))
+
+
 def _find(pattern: Pattern, *tags: str) -> list[Pattern]:
     return [part for part in pattern.walk() if part.tag in tags]
 
@@ -72,45 +94,117 @@ def _find(pattern: Pattern, *tags: str) -> list[Pattern]:
 def _drop_furniture(pattern: Pattern, total: float, inside_article: bool) -> None:
     """An element that wraps the article is no furniture, whatever its name; nor is a headline."""
     kept = []
-    for part in pattern.parts:
+    for part in takewhile(lambda part: not _opens_appendix(part), pattern.parts):
         tag, *words = [""] if part.is_group else part.label.split(".")
         if tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
-            may_wrap = COMMENT_WORDS.isdisjoint(words) and tag in CONTAINER_TAGS | {"article"}
+            may_wrap = COMMENT_WORDS.isdisjoint(words) and tag in CONTAINERS
             share = 0.5 if _find(part, "h1", "main", "article") else 0.9
             if not (may_wrap and _weight(part) > share * total):
-                kept += _find(part, "h1") if inside_article else []
+                is_header = "header" in (tag, *words)
+                kept += [h for h in _find(part, "h1") if inside_article or is_header and _varies(h)]
                 continue
-        _drop_furniture(part, total, inside_article or tag in ("article", "main"))
+        _drop_furniture(part, total, inside_article or not ARTICLE_WORDS.isdisjoint((tag, *words)))
         kept.append(part)
     pattern.parts = kept
 
 
-def _texts(pattern: Pattern, inside_article: bool) -> Iterator[tuple[Pattern, bool]]:
-    """Each text, and whether the page itself declares it to be prose of an article."""
+def _opens_appendix(pattern: Pattern) -> bool:
+    blocks = _blocks([pattern]) if pattern.tag in HEADINGS and pattern.tag != "h1" else []
+    return bool(blocks) and all(map(APPENDIX_HEADING.fullmatch, blocks))
+
+
+def _blank_template(page: Pattern) -> None:
+    """Empty the menus and the texts that all pages have, unless the pages are copies.
+
+    The prose of a declared article stays, but for fixed lines that a class sets apart from it.
+    """
+    texts = list(_texts(page, inside_article=False))
+    has_one_headline = _has(page, "h1") and not any(map(_varies, _find(page, "h1", "h2")))
+    limit = 0.5 if has_one_headline else MAX_TEMPLATE_SHARE
+    are_copies = _fixed_share(text for text, _ in texts) > limit
+    articles_differ = _fixed_share(text for text, prose in texts if prose) < 0.5
+    for text, prose in texts:
+        if prose:
+            is_set_apart = prose.label.startswith("p.")
+            is_template = is_set_apart and articles_differ and _is_fixed(text)
+        else:
+            is_template = 2 * text.linked_chars > text.chars or _is_fixed(text) and not are_copies
+        if is_template:
+            text.chars, text.linked_chars, text.blocks = 0, 0, []
+
+
+def _fixed_share(texts: Iterable[Pattern]) -> float:
+    weights = [(_weight(text), _is_fixed(text)) for text in texts]
+    return sum(w for w, is_fixed in weights if is_fixed) / (sum(w for w, _ in weights) or 1)
+
+
+def _texts(pattern: Pattern, inside_article: bool) -> Iterator[tuple[Pattern, Pattern | None]]:
+    """Each text, with its element if the page itself declares it to be prose of an article."""
     for part in pattern.parts:
         if part.label == TEXT:
-            yield part, inside_article and pattern.tag in PROSE_TAGS
+            yield part, pattern if inside_article and pattern.tag in PROSE_TAGS else None
         else:
             yield from _texts(part, inside_article or part.tag == "article")
 
 
 def _article(page: Pattern) -> list[Pattern]:
-    """The declared article, or else the innermost container of most prose and its headings."""
-    if declared := _find(page, "article"):
-        return [max(declared, key=lambda article: (bool(_find(article, "h1")), _weight(article)))]
+    """The declared article, unless it is only a teaser or comment beside the page's headline."""
+    declared = _find(page, "article")
+    if not declared:
+        return _most_prose(page)
+    best = max(declared, key=lambda article: (bool(_find(article, "h1")), _weight(article)))
+    if _find(best, "h1") or _has(best, "h2") and not best.repeated or not _has(page, "h1"):
+        return [best]
+    found = _most_prose(page)
+    surrounds_it = any(part is best for root in found if root is not best for part in root.walk())
+    has_own_prose = any(part.tag == "p" for part in _filled(found[-1]))
+    return [best] if surrounds_it and not has_own_prose else found
+
+
+def _most_prose(page: Pattern) -> list[Pattern]:
+    """The innermost container of most prose, its continuations, and the headings that lead in."""
     current, headings = max(_find(page, "main"), key=_weight, default=page), []
     while True:
-        filled = [part for part in current.parts if _weight(part) > 0]
+        filled = _filled(current)
         titles = list(takewhile(_is_title, filled))
         bodies = filled[len(titles) :]
-        if not bodies or any(part.tag in PROSE_TAGS - HEADINGS or part.is_group for part in bodies):
-            return [*headings, current]
-        titled = [part for part in bodies if any(map(_weight, _find(part, "h1")))]
-        best = max(titled or bodies, key=_weight)
-        least = (0.25 if titled else 0.5) * sum(map(_weight, bodies))
-        if best.tag not in CONTAINER_TAGS or _weight(best) < least:
-            return [*headings, current]
-        current, headings = best, headings + titles
+        best = _main_body(bodies) if current.tag != "article" else None
+        if best is None:
+            return _without_margins(filled) if current is page else [*headings, current]
+        headings += titles
+        if _filled(best)[0].tag in ("h1", "h2"):
+            headings = [title for title in headings if title.tag in HEADINGS or _varies(title)]
+        elif headings and "." in best.label:
+            alike = [part for part in bodies if part.outline == best.outline]
+            if len(alike) > 1:
+                return headings + alike
+        current = best
+
+
+def _main_body(bodies: list[Pattern]) -> Pattern | None:
+    """The one container among these that holds the article, if there is such a one."""
+    if not bodies or any(part.tag in PROSE_TAGS - HEADINGS or part.is_group for part in bodies):
+        return None
+    if titled := [part for part in bodies if _has(part, "h1")]:
+        best, least = max(titled, key=_weight), 0.25 * sum(map(_weight_outside_records, bodies))
+    else:
+        best, least = max(bodies, key=_weight), 0.5 * sum(map(_weight, bodies))
+    return best if best.tag in CONTAINERS and _weight(best) >= least else None
+
+
+def _weight_outside_records(pattern: Pattern) -> float:
+    """Comments are records: they repeat, and each opens with a byline and not with prose."""
+    if pattern.repeated and len(pattern.parts) > 1 and pattern.parts[0].tag not in PROSE_TAGS:
+        return 0
+    return sum(map(_weight_outside_records, pattern.parts)) if pattern.parts else _weight(pattern)
+
+
+def _without_margins(parts: list[Pattern]) -> list[Pattern]:
+    """Where paragraphs lie in the page itself, the boxes before and after them are no article."""
+    if not any(part.tag == "p" for part in parts):
+        return parts
+    unboxed = [at for at, part in enumerate(parts) if part.tag != "div" or _has(part, "h1", "p")]
+    return parts[unboxed[0] : unboxed[-1] + 1]
 
 
 def _is_title(pattern: Pattern) -> bool:

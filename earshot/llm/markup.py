@@ -17,6 +17,7 @@ BLOCKS = HEADINGS | frozenset(
     "figcaption figure footer form header li main menu nav ol p pre section summary table td th "
     "tr ul".split()
 )
+CONTAINERS = frozenset("article center div form main section table td tr".split())
 BREAKS = frozenset("body br head hr html".split())
 
 # The open elements that a start tag ends, besides paragraphs and headings.
@@ -39,6 +40,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""(?i)\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?true""")
 
 # Python refuses to read numbers of thousands of digits; no character has more than seven.
@@ -98,7 +100,7 @@ def _label(tag: str, attributes: str) -> str:
     """Digits are left out, because they tend to number the page and not to name its part."""
     if not attributes:
         return tag
-    words = set(re.findall("[a-z]+", " ".join(_NAMES.findall(attributes)).lower()))
+    words = {word.lower() for word in _NAME_WORD.findall(" ".join(_NAMES.findall(attributes)))}
     if _HIDDEN.search(attributes):
         words.add("[hidden]")
     return ".".join([tag, *sorted(words)])

@@ -4,13 +4,17 @@ After Crescenzi, Mecca and Merialdo, "RoadRunner" (VLDB 2001). A wrapper starts
 aligned with further ones. Different texts become a slot, tags that come again become a repeated
 group, and tags that one side lacks become optional. Two wrappers merge in the same way, so parts of
 a site can be learned apart.
+
+Many sites build their menu, article and footer from the same tag. Such namesakes are told apart by
+the tags inside them, so only those that are built alike count as repeats.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
@@ -32,7 +36,7 @@ class Pattern:
     parts: list[Pattern] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
-    literal: int | None = None  # the checksum of a text that never differed; a slot has none
+    literal: int | None = None  # the checksum of texts that all pages share; a slot has none
     pages: int = 1
     chars: int = 0
     linked_chars: int = 0
@@ -78,6 +82,12 @@ class Pattern:
     def is_group(self) -> bool:
         return self.label.startswith("(")
 
+    @property
+    def outline(self) -> str:
+        """The label, and the tags that occur inside."""
+        inside = {part.tag for part in self.walk() if part is not self and not part.is_group}
+        return " ".join([self.label, *sorted(inside)])
+
     def __str__(self) -> str:
         body = "".join(map(str, self.parts))
         if self.label == TEXT:
@@ -98,12 +108,13 @@ class Pattern:
         """Generalise this pattern to match also what ``other`` does. Uses ``other`` up."""
         self.optional |= other.optional
         self.repeated |= other.repeated
-        self.literal = self.literal if self.literal == other.literal else None
         self.chars += other.chars
         self.linked_chars += other.linked_chars
         if same_page:
+            self.literal = self.literal and zlib.crc32(b"%d" % other.literal, self.literal)
             self.blocks += other.blocks
         else:
+            self.literal = self.literal if self.literal == other.literal else None
             self.pages += other.pages
         merged = []
         for mine, theirs in align(self.parts, other.parts):
@@ -134,22 +145,39 @@ def generalise(patterns: Iterable[Pattern]) -> Pattern:
     return wrapper
 
 
-def align(left: list[Pattern], right: list[Pattern]) -> list[tuple[Pattern | None, Pattern | None]]:
+Pairs = list[tuple[Pattern | None, Pattern | None]]
+
+
+def align(left: list[Pattern], right: list[Pattern]) -> Pairs:
     """Pair up patterns with equal labels, in order. What one side lacks is paired with ``None``."""
     if _labels(left) == _labels(right):
         return list(zip(left, right))
     left, right = _grouped_like(left, right), _grouped_like(right, left)
-    pairs: list[tuple[Pattern | None, Pattern | None]] = []
-    for change, a, b, c, d in SequenceMatcher(None, _labels(left), _labels(right)).get_opcodes():
+    return _paired(left, right, _namesakes(left) | _namesakes(right))
+
+
+def _paired(left: list[Pattern], right: list[Pattern], namesakes: set[str]) -> Pairs:
+    """Namesakes that are built alike pair up first, and the others in the gaps between them."""
+    pairs: Pairs = []
+    matcher = SequenceMatcher(None, _labels(left, namesakes), _labels(right, namesakes))
+    for change, a, b, c, d in matcher.get_opcodes():
         if change == "equal":
             pairs += zip(left[a:b], right[c:d])
+        elif change == "replace" and namesakes:
+            pairs += _paired(left[a:b], right[c:d], set())
         else:
             pairs += [(mine, None) for mine in left[a:b]] + [(None, new) for new in right[c:d]]
     return pairs
 
 
-def _labels(patterns: list[Pattern]) -> list[str]:
-    return [pattern.label for pattern in patterns]
+def _labels(patterns: list[Pattern], namesakes: Container[str] = ()) -> list[str]:
+    return [p.outline if p.label in namesakes else p.label for p in patterns]
+
+
+def _namesakes(patterns: list[Pattern]) -> set[str]:
+    """The labels that several of the containers have."""
+    counts = Counter(pattern.label for pattern in patterns if pattern.tag in markup.CONTAINERS)
+    return {label for label, count in counts.items() if count > 1}
 
 
 def _group(members: list[Pattern]) -> Pattern:
@@ -175,7 +203,7 @@ def _fold_repeats(patterns: list[Pattern]) -> list[Pattern]:
     for width in range(1, MAX_GROUP + 1):
         if len(patterns) < 2 * width:
             break
-        folded, labels, at = [], _labels(patterns), 0
+        folded, labels, at = [], _labels(patterns, _namesakes(patterns)), 0
         while at < len(patterns):
             end = at + width
             while labels[end : end + width] == labels[at : at + width]:
