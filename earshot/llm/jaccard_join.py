@@ -17,14 +17,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.expressions import unused_name
+from earshot.columns import unused_name
 from earshot.llm.pigeonhole import LIST_LENGTHS, Segments, Sets
 from earshot.llm.set_verification import Candidates, with_root
 from earshot.llm.shards import CONTESTED, Entries, Shards, as_tags, look_up, row_key
-from earshot.llm.storage import store
+from earshot.llm.storage import store, store_measured
 from earshot.llm.words import Words, encoded, mix
 from earshot.operators.skew import join_lookup
 
@@ -94,14 +94,22 @@ def count_links(
 def drop_near_duplicates(
     docs: DataFrame, threshold: Fraction = THRESHOLD, shingle_words: int = 5
 ) -> DataFrame:
-    """Keep the whole row with the smallest id of each group, once even if it is repeated."""
-    doc, key, number = (unused_name(docs, name) for name in ("doc", "row_key", "number"))
+    """Keep the whole row with the smallest id of each group, once even if it is repeated.
+
+    Only the rows that go or are repeated are looked up. If those are few, no text is shuffled.
+    """
+    key = unused_name(docs, "identity")
     groups = group_near_duplicates(docs, threshold, shingle_words)
-    firsts = groups.where("is_first").select("doc_id", "row_key").toDF(doc, key)
-    is_same = F.col("doc_id").eqNullSafe(F.col(doc)) & (row_key() == F.col(key))
-    kept = docs.join(store(firsts.distinct()), is_same)
-    nth = F.row_number().over(Window.partitionBy(doc, key).orderBy(key))
-    return kept.withColumn(number, nth).where(F.col(number) == 1).drop(doc, key, number)
+    fates = groups.groupBy(F.concat_ws(":", "doc_id", "row_key").alias(key)).agg(
+        F.max("is_first").alias("stays"), F.count("*").alias("repeats")
+    )
+    affected, n_staying = store_measured(fates.where("repeats > 1 OR !stays"), F.count_if("stays"))
+    keyed = docs.withColumn(key, F.concat_ws(":", F.col("doc_id").cast("long"), row_key()))
+    kept = join_lookup(keyed, affected.select(key), key, "left_anti")
+    if n_staying:
+        repeated = join_lookup(keyed, affected.where("stays").select(key), key, "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _precedence() -> Column:

@@ -16,12 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from earshot.llm.storage import store, store_measured
 from earshot.llm.words import run_starts
 from earshot.models.cells import count_cells
+from earshot.operators.skew import join_lookup
 
 SHARD = "shard"
 SHARD_BYTES = 4 << 20
@@ -33,6 +35,9 @@ MAX_FAN_OUT = 30_000
 # What a row costs besides its content, so that shards of empty texts are bounded too.
 ROW_BYTES = 200
 
+# The repeats of one row are spread out if they would take more than this share of a shard.
+MAX_REPEAT_SHARE = 0.25
+
 # Stands for "more than one tag"; real tags are odd.
 SEVERAL = 2
 
@@ -79,15 +84,33 @@ class Shards:
     @classmethod
     def of(cls, rows: DataFrame, key: Column, n_bytes: Column) -> Shards:
         """Deal the rows by a hashed ``key`` into shards of about ``SHARD_BYTES``."""
-        (total,) = rows.agg(F.sum(F.greatest(n_bytes, F.lit(0)) + ROW_BYTES)).first()
-        count = max(1, math.ceil((total or 0) / SHARD_BYTES))
-        return cls(rows.withColumn(SHARD, F.pmod(key, F.lit(count)).cast("int")), count)
+        (total,) = rows.agg(_cost(n_bytes)).first()
+        return cls._sized(rows, key, total)
 
     @classmethod
     def of_documents(cls, docs: DataFrame) -> Shards:
-        """Shards of ``doc_id``, ``text`` and ``row_key``. Copies of a text spread like any rows."""
+        """Shards of ``doc_id``, ``text`` and ``row_key``. Copies of a text spread like any rows.
+
+        No hash tells the repeats of a whole row apart. Where there are many, they are numbered and
+        stored, so that they spread too and lie in the same shards in every pass.
+        """
         rows = docs.select(F.col("doc_id").cast("long"), "text", row_key().alias("row_key"))
-        return cls.of(rows, F.col("row_key"), F.octet_length("text"))
+        seen, cost = Observation(), _cost(F.octet_length("text"))
+        costs = rows.groupBy("row_key").agg(F.count("*").alias("repeats"), cost.alias("cost"))
+        is_heavy = (F.col("repeats") > 1) & (F.col("cost") > MAX_REPEAT_SHARE * SHARD_BYTES)
+        heavy = costs.observe(seen, F.sum("cost").alias("total")).where(is_heavy).select("row_key")
+        heavy, n_heavy = store_measured(heavy, F.count("*"))
+        if not n_heavy:
+            return cls._sized(rows, F.col("row_key"), seen.get["total"])
+        repeats, others = (join_lookup(rows, heavy, "row_key", how) for how in ("semi", "anti"))
+        numbered = store(repeats.withColumn(SHARD, F.xxhash64(F.monotonically_increasing_id())))
+        keyed = others.withColumn(SHARD, F.col("row_key")).unionByName(numbered)
+        return cls._sized(keyed, F.col(SHARD), seen.get["total"])
+
+    @classmethod
+    def _sized(cls, rows: DataFrame, key: Column, total_bytes: int | None) -> Shards:
+        count = max(1, math.ceil((total_bytes or 0) / SHARD_BYTES))
+        return cls(rows.withColumn(SHARD, F.pmod(key, F.lit(count)).cast("int")), count)
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
         grouped, columns = self._dealt(self.rows), from_arrow_schema(schema)
@@ -179,6 +202,10 @@ def unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(bytearray().join(blobs), dtype), np.repeat(np.arange(len(blobs)), sizes)
 
 
+def _cost(n_bytes: Column) -> Column:
+    return F.sum(F.greatest(n_bytes, F.lit(0)) + ROW_BYTES)
+
+
 def _tidied(result: pa.Table) -> pa.Table:
     """Give back a shard's working memory, which an idle worker would otherwise keep."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

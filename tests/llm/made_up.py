@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 # Names that the operators use for columns of their own.
 CLASHING = (
     "words lines hashes start key band shard row_key digest first root doc number blob_id findings "
-    "found overlap text_digest score kept n_words host path token tokens wrapper length ids"
+    "found overlap text_digest score kept n_words host path token tokens wrapper length ids "
+    "identity stays repeats cost _salt _parts"
 ).split()
 
 SCHEMAS = {

@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 
 from earshot.llm import queries, shards
+from earshot.llm.jaccard_join import drop_near_duplicates
 from earshot.llm.shards import Shards, Tally, look_up
 from earshot.llm.words import Words, encoded
 from tests.llm import brute_force
-from tests.llm.made_up import assert_rows, odd_documents, prose, read_rows
+from tests.llm.made_up import assert_rows, odd_documents, prose, read_rows, write_tables
 from tests.test_lost_executors import losing_shuffle_output
 
 
@@ -41,3 +42,29 @@ def test_relays_and_lost_shuffles_change_no_result(spark, tiny, many_shards, mon
     expected = getattr(brute_force, name)(read_rows(tiny, "documents", "doc_id", "text"))
     with losing_shuffle_output(spark):
         assert_rows(getattr(queries, name)(spark, tiny), expected)
+
+
+def mostly_repeats():
+    """One row is a third of the table, and a row of nulls is another third."""
+    return [(n, prose(n, 60)) for n in range(400)] + [(7, prose(7, 60)), (None, None)] * 400
+
+
+def test_the_repeats_of_a_row_spread_over_the_shards(frame, many_shards):
+    dealt = Shards.of_documents(frame("documents", mostly_repeats()))
+    sizes = [size for _, size in dealt.rows.groupBy(shards.SHARD).count().collect()]
+    assert len(sizes) == dealt.count > 9 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    assert_rows(dealt.rows.select("doc_id", "text"), mostly_repeats())
+
+
+@pytest.mark.parametrize("name", ["near_duplicate_groups", "deduplicated_passages"])
+def test_spread_repeats_get_the_same_results(spark, tmp_path, many_shards, as_if_large, name):
+    docs = mostly_repeats() + [(3, prose(7, 60)), (500, prose(7, 59))]
+    found = getattr(queries, name)(spark, write_tables(tmp_path, documents=docs))
+    assert_rows(found, getattr(brute_force, name)(docs))
+
+
+def test_one_of_many_repeats_stays(frame, many_shards, as_if_large):
+    docs = frame("documents", mostly_repeats() + [(500, prose(8, 60))] * 50)
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), set(mostly_repeats()))
