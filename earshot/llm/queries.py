@@ -17,8 +17,9 @@ from earshot.llm import (
     substring_dedup,
     url_filter,
 )
-from earshot.llm.expressions import split_words
+from earshot.llm.expressions import or_empty, split_words
 from earshot.llm.license_templates import COPYLEFT, PERMISSIVE, RESTRICTED
+from earshot.llm.storage import store
 from earshot.llm.url_filter import ALLOW, BLOCK, SiteRule
 from earshot.operators.skew import join_lookup
 from earshot.sources import files
@@ -138,12 +139,13 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Name the licences that each document declares, and the strictest of their terms."""
     docs = read_table(spark, folder, "documents")
     strictness = F.array_position(F.lit([PERMISSIVE, COPYLEFT, RESTRICTED]), F.col("terms"))
-    declared = license_scan.find_licenses(docs).groupBy("doc_id")
+    key = or_empty(F.col("doc_id").cast("string")).alias("key")
+    declared = license_scan.find_licenses(docs).groupBy(key)
     summary = declared.agg(
         F.count("*").alias("n_licenses"),
         F.concat_ws(",", F.sort_array(F.collect_set("license"))).alias("licenses"),
         F.max_by("terms", strictness).alias("terms"),
         F.max("containment").alias("containment"),
     )
-    everyone = docs.select("doc_id").join(summary, "doc_id", "left")
+    everyone = join_lookup(docs.select("doc_id", key), store(summary), "key", "left").drop("key")
     return everyone.fillna({"n_licenses": 0, "licenses": ""})

@@ -69,3 +69,9 @@ def test_bands_meet_the_recall_with_none_to_spare(n_shingles):
     banding = Banding.guaranteeing(0.9999, similarity)
     fewer = Banding(banding.bands - 1, banding.rows)
     assert banding.collision_chance(similarity) >= 0.9999 > fewer.collision_chance(similarity)
+
+
+def test_a_row_without_an_id_keeps_its_licence(spark, tmp_path, as_if_large):
+    folder = write_tables(tmp_path, documents=[(None, "Under the MIT License"), (1, "Nothing")])
+    expected = [(None, 1, "MIT", "permissive", 1.0), (1, 0, "", None, None)]
+    assert_rows(queries.document_licenses(spark, folder), expected)
