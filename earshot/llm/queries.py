@@ -19,10 +19,9 @@ from earshot.llm import (
 )
 from earshot.llm.expressions import or_empty, split_words
 from earshot.llm.license_templates import COPYLEFT, PERMISSIVE, RESTRICTED
-from earshot.llm.storage import store
+from earshot.llm.storage import read_table, store
 from earshot.llm.url_filter import ALLOW, BLOCK, SiteRule
 from earshot.operators.skew import join_lookup
-from earshot.sources import files
 
 # The sites that editors have ruled on.
 SITES = (
@@ -34,10 +33,6 @@ SITES = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(files.join(folder, f"{name}.parquet"))
-
-
 def is_held_out() -> Column:
     """Marks the fifth of the documents that no model may learn from, and those without an id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
@@ -81,8 +76,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
-def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """List each document's secrets as kind:start:end, and count and digest the base kinds."""
+def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """List each document's secrets as kind:start:end, and count and digest the base kinds.
+
+    With the path of a ``ledger``, texts that an earlier run has scanned are not scanned again.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
@@ -93,7 +91,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
     base = [rule.kind for rule in secret_scan.BASE_RULES]
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return secret_scan.find_secrets(docs).select(
+    return secret_scan.find_secrets(docs, ledger).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

@@ -15,7 +15,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.expressions import let, or_empty, unused_name
+from earshot.columns import unused_name
+from earshot.llm.expressions import let, or_empty
 from earshot.llm.storage import store
 from earshot.operators.skew import fits_broadcast, join_lookup
 from earshot.session import small_table

@@ -1,14 +1,19 @@
-"""Intermediate results of operators that pass over a corpus several times."""
+"""The tables of a corpus, and intermediate results of operators that pass over it several times."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from earshot.sources import files
 from earshot.sources.scratch import materialize
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(files.join(folder, f"{name}.parquet"))
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Write a DataFrame to the shared scratch folder, and let Spark free the shuffles behind it.
 
