@@ -2,8 +2,11 @@
 
 Batches are arrays of (position, window). In each direction, with x looked up from the byte:
 
-    z = sigmoid(x_z + h U_z)    r = sigmoid(x_r + h U_r)    n = tanh(x_n + r * (h U_n))
+    z = gate(x_z + h U_z)    r = gate(x_r + h U_r)    n = softsign(x_n + r * (h U_n))
     h <- h + z * (n - h)
+
+Here softsign(x) = x / (1 + |x|) and gate(x) = (1 + softsign(x)) / 2. They have the shapes of tanh
+and the logistic function, but need only arithmetic, which NumPy runs fast on every kind of processor.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ class Network(NamedTuple):
 
         inputs = normal(0.5, 2, 3, PAD + 1, units)
         inputs[:, 0] -= 1
-        inputs[:, 0, PAD] = -1e4
+        inputs[:, 0, PAD] = -1e20
         recurrent = normal(units**-0.5, 2, 3, units, units)
         return cls(inputs, recurrent, normal(0.1, 2, classes, units), normal(0, classes, 1))
 
@@ -73,12 +76,11 @@ class Network(NamedTuple):
             gates, carried = inputs.take(row, axis=1), state @ recurrent
             switches, candidate = gates[:2], gates[2]
             switches += carried[:2]
-            switches *= 0.5
-            np.tanh(switches, out=switches)
+            _softsign(switches)
             switches += 1
             switches *= 0.5
             candidate += gates[1] * carried[2]
-            np.tanh(candidate, out=candidate)
+            _softsign(candidate)
             change = candidate - state
             change *= gates[0]
             state = np.add(state, change, out=change)
@@ -104,9 +106,9 @@ class Network(NamedTuple):
         for t in reversed(range(len(states))):
             z, r, n = gates[t]
             by_state += from_output[t]
-            by_gate[t, 2] = by_state * z * (1 - n * n)
-            by_gate[t, 1] = by_gate[t, 2] * carried[t] * r * (1 - r)
-            by_gate[t, 0] = by_state * (n - before[t]) * z * (1 - z)
+            by_gate[t, 2] = by_state * z * np.square(1 - np.abs(n))
+            by_gate[t, 1] = by_gate[t, 2] * carried[t] * _gate_slope(r)
+            by_gate[t, 0] = by_state * (n - before[t]) * _gate_slope(z)
             by_carried = by_gate[t].copy()
             by_carried[2] *= r
             by_recurrent += before[t].T @ by_carried
@@ -132,6 +134,16 @@ def train(
             weights -= unbiased * mean / (np.sqrt(square) + 1e-8)
 
 
+def _softsign(values: np.ndarray) -> None:
+    scale = np.abs(values)
+    scale += 1
+    values /= scale
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return 2 * np.square(np.minimum(gate, 1 - gate))
+
+
 def _softmax(logits: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
