@@ -49,10 +49,7 @@ class Network(NamedTuple):
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> Network:
         """Backpropagation through time of the mean cross-entropy; a window has one label."""
-        passes = [
-            [np.stack(values) for values in zip(*self._steps(side, symbols[order]))]
-            for side, order in enumerate(DIRECTIONS)
-        ]
+        passes = [self._recorded(side, symbols[order]) for side, order in enumerate(DIRECTIONS)]
         logits = self._bias_logits(symbols)
         for side, order in enumerate(DIRECTIONS):
             logits[order] += self.outputs[side] @ passes[side][0].swapaxes(1, 2)
@@ -69,23 +66,33 @@ class Network(NamedTuple):
         return np.tile(self.bias, (symbols.shape[0], 1, symbols.shape[1]))
 
     def _steps(self, side: int, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each position: the new state, the gates z, r and n, and ``h U_n``."""
+        """For each position: the new state, the gates z, r and n, and ``h U_n``.
+
+        The next step overwrites them, because new arrays of this size can cost page faults.
+        """
         inputs, recurrent = self.inputs[side], self.recurrent[side]
         state = np.zeros((symbols.shape[1], recurrent.shape[-1]), recurrent.dtype)
+        gates, carried = np.empty((2, 3, *state.shape), state.dtype)
+        switches, candidate, spare = gates[:2], gates[2], carried[0]
         for row in symbols:
-            gates, carried = inputs.take(row, axis=1), state @ recurrent
-            switches, candidate = gates[:2], gates[2]
+            inputs.take(row, axis=1, out=gates, mode="clip")
+            np.matmul(state, recurrent, out=carried)
             switches += carried[:2]
-            _softsign(switches)
+            _softsign(switches, carried[:2])
             switches += 1
             switches *= 0.5
-            candidate += gates[1] * carried[2]
-            _softsign(candidate)
-            change = candidate - state
+            candidate += np.multiply(gates[1], carried[2], out=spare)
+            _softsign(candidate, spare)
+            change = np.subtract(candidate, state, out=spare)
             change *= gates[0]
-            state = np.add(state, change, out=change)
+            state += change
             yield state, gates, carried[2]
 
+    def _recorded(self, side: int, symbols: np.ndarray) -> list[np.ndarray]:
+        """The values of ``_steps``, each stacked over all positions."""
+        steps = [[value.copy() for value in step] for step in self._steps(side, symbols)]
+        return [np.stack(values) for values in zip(*steps)]
+
     def _backward(
         self,
         side: int,
@@ -134,8 +141,8 @@ def train(
             weights -= unbiased * mean / (np.sqrt(square) + 1e-8)
 
 
-def _softsign(values: np.ndarray) -> None:
-    scale = np.abs(values)
+def _softsign(values: np.ndarray, spare: np.ndarray) -> None:
+    scale = np.abs(values, out=spare)
     scale += 1
     values /= scale
 
