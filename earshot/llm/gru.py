@@ -6,7 +6,7 @@ Batches are arrays of (position, window). In each direction, with x looked up fr
     h <- h + z * (n - h)
 
 Here softsign(x) = x / (1 + |x|) and gate(x) = (1 + softsign(x)) / 2. They have the shapes of tanh
-and the logistic function, but need only arithmetic, which NumPy runs fast on every kind of processor.
+and the logistic function, but need only arithmetic, which NumPy runs fast on any processor.
 """
 
 from __future__ import annotations
