@@ -1,21 +1,22 @@
 """URL filtering by a list of sites and, where the list is silent, by mined association rules.
 
-FP-growth finds the token combinations that are frequent among blocked URLs. They are counted over
-all labelled URLs, pruned by support and confidence, and matched through an inverted index. Only
-built-in Spark functions and Spark ML are used.
+FP-growth finds the token combinations that are frequent among blocked URLs; those of long URLs are
+grown a token at a time. They are counted over all labelled URLs, pruned by support and confidence,
+and matched through an inverted index. Only built-in Spark functions and Spark ML are used.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.expressions import ascii_lower, let, or_empty, split_words
+from earshot.llm.expressions import ascii_lower, or_empty, split_words
 from earshot.llm.storage import store, store_measured
 from earshot.operators.skew import join_lookup
 from earshot.session import small_table
@@ -26,7 +27,7 @@ MINED_RULES = "token string, combination array<string>, support long, confidence
 # Host, path and the rest of a URL.
 URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"
 
-# FP-growth lists every subset of a frequent basket, so a long URL is mined as several baskets.
+# FP-growth lists every subset of a frequent basket, so longer baskets are mined level by level.
 BASKET_TOKENS = 10
 
 
@@ -94,13 +95,15 @@ def mine_rules(
     counted = known.groupBy(url_tokens("url").alias("tokens")).agg(
         F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n_urls")
     )
-    examples, n_blocked = store_measured(counted.where("size(tokens) > 0"), F.sum("n_blocked"))
+    numbered = counted.where("size(tokens) > 0").withColumn("id", F.monotonically_increasing_id())
+    examples, n_blocked = store_measured(numbered, F.sum("n_blocked"))
     least = max(1, min_urls, math.ceil(min_support * n_blocked))
     if n_blocked < least:
         return small_table(labelled.sparkSession, [], MINED_RULES)
 
-    frequent = _frequent_combinations(examples, least).where(F.size("combination") <= max_tokens)
-    fitted = _match(examples, _index(store(frequent), examples))
+    counts = store(_totals(examples.withColumn("token", F.explode("tokens")), "token"))
+    frequent = _candidates(examples, counts, least, min_confidence, max_tokens)
+    fitted = _match(examples, _index(store(frequent), counts))
     measured = fitted.groupBy("token", "combination").agg(
         F.sum("n_blocked").alias("support"),
         (F.sum("n_blocked") / F.sum("n_urls")).alias("confidence"),
@@ -144,29 +147,71 @@ def judge_urls(pages: DataFrame, sites: Sequence[SiteRule], mined: DataFrame) ->
     )
 
 
-def _frequent_combinations(examples: DataFrame, least: int) -> DataFrame:
-    """The token sets that at least ``least`` blocked URLs have within one basket."""
+def _totals(rows: DataFrame, key: Column | str, *others: Column) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.sum(n).alias(n) for n in ("n_blocked", "n_urls")), *others)
 
-    def cut(tokens: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(tokens), F.lit(BASKET_TOKENS))
-        return F.transform(starts, lambda start: F.slice(tokens, start, BASKET_TOKENS))
 
+def _candidates(
+    examples: DataFrame, counts: DataFrame, least: int, min_confidence: float, max_tokens: int
+) -> DataFrame:
+    """Token sets that ``least`` blocked URLs have, among them all that extend no confident one.
+
+    A URL's basket is its tokens that are frequent but no rule by themselves. A frequent set either
+    occurs in some long basket, or is frequent among the short ones alone.
+    """
+    is_unsure = F.col("n_blocked") / F.col("n_urls") < min_confidence
+    frequent = counts.where(F.col("n_blocked") >= least)
+    members = examples.withColumn("token", F.explode("tokens")).drop("tokens")
+    kept = join_lookup(members, store(frequent.where(is_unsure).select("token")), "token")
+    basket = F.sort_array(F.collect_list("token")).alias("tokens")
+    urls = kept.groupBy("id", "n_blocked", "n_urls").agg(basket).where("size(tokens) > 1")
+    is_long = (F.size("tokens") > BASKET_TOKENS) & (F.col("n_blocked") > 0)
+    marked = _totals(urls, "tokens").withColumn("is_long", is_long)
+    baskets, n_long = store_measured(marked, F.count_if("is_long"))
+
+    found = [frequent.select(F.array("token").alias("combination"))]
+    found.append(_fp_growth(baskets.where("NOT is_long"), least))
+    if n_long:
+        found += _levels(baskets, counts, least, is_unsure, max_tokens)
+    united = reduce(lambda one, other: one.union(other), found)
+    return united.where(F.size("combination") <= max_tokens).distinct()
+
+
+def _fp_growth(baskets: DataFrame, least: int) -> DataFrame:
+    """The token sets that at least ``least`` blocked URLs with these baskets have."""
     # FP-growth takes no weights. More than ``least`` copies would make nothing more frequent.
     copies = F.array_repeat("tokens", F.least("n_blocked", F.lit(least)).cast("int"))
-    urls = examples.select(F.explode(copies).alias("tokens"))
-    baskets = urls.select(F.explode(let(F.col("tokens"), cut)).alias("items"))
-    baskets, n_baskets = store_measured(baskets, F.count("*"))
-    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n_baskets).fit(baskets)
+    urls, n_urls = store_measured(baskets.select(F.explode(copies).alias("items")), F.count("*"))
+    if n_urls < least:
+        return small_table(baskets.sparkSession, [], "combination array<string>")
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n_urls).fit(urls)
     return model.freqItemsets.select(F.sort_array("items").alias("combination"))
 
 
-def _index(combinations: DataFrame, examples: DataFrame) -> DataFrame:
+def _levels(
+    baskets: DataFrame, counts: DataFrame, least: int, is_unsure: Column, max_tokens: int
+) -> Iterator[DataFrame]:
+    """The frequent pairs, triples and so on that occur in a long basket, counted over all baskets.
+
+    Only sets that are no rule yet are extended.
+    """
+    tokens = baskets.where("is_long").select(F.explode("tokens").alias("token")).distinct()
+    stems = tokens.select(F.array("token").alias("combination"))
+    for _ in range(1, max_tokens):
+        later = F.filter("tokens", lambda token: token > F.element_at("combination", -1))
+        grown = _match(baskets, _index(stems, counts)).withColumn("next", F.explode(later))
+        longer = F.array_append("combination", F.col("next")).alias("combination")
+        counted = _totals(grown, longer, F.bool_or("is_long").alias("is_long"))
+        level = store(counted.where(F.col("is_long") & (F.col("n_blocked") >= least)))
+        yield level.select("combination")
+        stems = level.where(is_unsure).select("combination")
+
+
+def _index(combinations: DataFrame, counts: DataFrame) -> DataFrame:
     """File each combination under its rarest token, so that common tokens lead to few rules."""
-    tokens = examples.select(F.explode("tokens").alias("token"), "n_urls")
-    rarity = store(tokens.groupBy("token").agg(F.sum("n_urls").alias("n_urls")))
     members = combinations.withColumn("token", F.explode("combination"))
     rarest = F.min(F.struct("n_urls", "token"))["token"].alias("token")
-    return store(join_lookup(members, rarity, "token").groupBy("combination").agg(rarest))
+    return store(join_lookup(members, counts, "token").groupBy("combination").agg(rarest))
 
 
 def _match(rows: DataFrame, index: DataFrame) -> DataFrame:

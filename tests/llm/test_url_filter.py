@@ -70,5 +70,23 @@ def test_a_frequent_long_url_does_not_explode_the_mining(spark):
     assert url_filter.mine_rules(labelled).count() == 63
 
 
+def test_rules_join_tokens_that_lie_far_apart(spark, frame):
+    # Made-up URLs. The pair has enough support only if long and short URLs count together.
+    filler = prose(2, 14).replace(" ", "/")
+    rows = [(f"http://shop.test/{path}?pills", True) for path in (filler, "")] * 5
+    rows += [(f"http://blog.test/{filler}/free?chips", True)] * 10
+    harmless = ["shop.test/{}?maps", "news.test/{}?pills", "news.test/{}/free?chips"]
+    harmless += ["blog.test/{}/free", "blog.test/{}?chips"]
+    rows += [("http://" + url.format(filler), False) for url in harmless] * 10
+    mined = url_filter.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    assert {tuple(rule.combination): rule.support for rule in mined.collect()} == {
+        ("host:shop", "query:pills"): 10,
+        ("host:blog", "path:free", "query:chips"): 10,
+    }
+    judged = url_filter.judge_urls(frame("pages", enumerate(url for url, _ in rows)), [], mined)
+    expected = enumerate("block" if blocked else "allow" for _, blocked in rows)
+    assert_rows(judged.select("page_id", "verdict"), expected)
+
+
 def test_no_pages(spark, tmp_path):
     assert queries.url_verdicts(spark, write_tables(tmp_path, pages=[], labels=[])).count() == 0
