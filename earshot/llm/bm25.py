@@ -1,53 +1,254 @@
-"""A BM25 inverted index over the texts of one shard."""
+"""Exact BM25 search over a whole corpus, whose postings are stored shard by shard.
+
+Document frequencies and the mean length are those of the corpus. A seed's query is all of its
+terms, and it meets every shard, so the time to search for all texts grows with their square.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from earshot.llm.words import Words, bounds_of, ranges, run_starts
+from earshot.llm.shards import SHARD, Shards
+from earshot.llm.storage import FREE_SHUFFLES, configured, store
+from earshot.llm.words import ALPHANUMERIC, Words, bounds_of, encoded, ranges, run_starts
+from earshot.session import parallelism
 
 # The usual BM25 constants for term saturation and length normalisation.
 K1, B = 1.2, 0.75
 
+# These bound working memory, and change no result.
+QUERY_WORDS_PER_PASS = 8 << 20
+QUERIES_PER_BLOCK = 1024
+TEXTS_PER_BLOCK = 2048
+TERMS_PER_PRODUCT = 512
+PAIRS_PER_STEP = 1 << 17
+
+# A term that links more than this share of all queries and texts is cheaper in a matrix product.
+DENSE_SHARE = 1 / 200
+
+# A stored row is a whole shard, so a task holds one row at a time.
+_SEARCH_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    FREE_SHUFFLES: "true",
+}
+
+_LOWER = (1 << 32) - 1
+_ARRAYS = {"terms": "<i8", "lengths": "<i4", "text": "<i4", "weight": "<f4", "numbers": "<i8"}
+_STORED = pa.schema(dict.fromkeys(_ARRAYS, pa.binary()))
+_VOCABULARY = pa.schema({SHARD: pa.int32(), "term": pa.int64(), "n_texts": pa.int64()})
+_KEYED = pa.schema({"key": pa.int64(), "values": pa.binary()})
+
+
+def in_order(shard: pa.Table) -> pa.Table:
+    return shard.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
+
+
+def words_of(texts: list[bytes]) -> Words:
+    return Words.of(texts, ALPHANUMERIC, lower=True)
+
+
+@dataclass(frozen=True)
+class Postings:
+    """Each of the sorted ``terms`` has ``lengths`` entries in ``text`` and ``weight``.
 
+    ``text`` points into ``numbers``, which names the texts throughout the corpus.
+    """
+
+    terms: np.ndarray
+    lengths: np.ndarray
+    text: np.ndarray
+    weight: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray, counts: np.ndarray, numbers: np.ndarray) -> Postings:
+        """Invert texts of ``counts`` terms each, laid end to end. Weights are term frequencies."""
+        coded = pa.array(terms).dictionary_encode()
+        distinct, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        pairs = rank[coded.indices.to_numpy()] << 32 | np.repeat(np.arange(len(counts)), counts)
+        pairs, frequency = np.unique(pairs, return_counts=True)
+        text, weight = pairs.astype(np.int32), frequency.astype(np.int32)
+        return cls(distinct, np.bincount(pairs >> 32), text, weight, numbers)
+
+    def only(self, is_kept: np.ndarray) -> Postings:
+        """The postings of some of the texts."""
+        kept = np.flatnonzero(is_kept[self.text])
+        terms = self.terms[np.searchsorted(np.cumsum(self.lengths), kept, "right")]
+        starts, text = run_starts(terms), (np.cumsum(is_kept) - 1)[self.text[kept]]
+        lengths = np.diff(starts, append=len(kept))
+        return Postings(terms[starts], lengths, text, self.weight[kept], self.numbers[is_kept])
+
+    def scores(self, queries: Postings) -> np.ndarray:
+        """For each query and text, the text's summed weights of the terms that both have."""
+        scores = np.zeros((len(queries.numbers), len(self.numbers)))
+        if not len(self.terms):
+            return scores
+        nearest = np.searchsorted(self.terms, queries.terms).clip(max=len(self.terms) - 1)
+        asked = np.flatnonzero(self.terms[nearest] == queries.terms)
+        start, length = bounds_of(self.lengths)[nearest[asked]], self.lengths[nearest[asked]]
+        first, n_askers = bounds_of(queries.lengths)[asked], queries.lengths[asked]
+        pairs = n_askers * length
+        is_dense = pairs > DENSE_SHARE * scores.size
+
+        dense, sparse = np.flatnonzero(is_dense), np.flatnonzero(~is_dense)
+        for some in _batches(dense, TERMS_PER_PRODUCT):
+            has_term = np.sign(queries._matrix(first[some], n_askers[some]))
+            scores += has_term.T @ self._matrix(start[some], length[some])
+        for some in _portions(sparse, pairs[sparse], PAIRS_PER_STEP):
+            asker = queries.text[ranges(first[some], n_askers[some])].astype(np.int64)
+            sizes = np.repeat(length[some], n_askers[some])
+            entries = ranges(np.repeat(start[some], n_askers[some]), sizes)
+            cells = np.repeat(asker * len(self.numbers), sizes) + self.text[entries]
+            np.add.at(scores.ravel(), cells, self.weight[entries].astype(float))
+        return scores
+
+    def _matrix(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        matrix, entries = np.zeros((len(starts), len(self.numbers))), ranges(starts, lengths)
+        term = np.repeat(np.arange(len(starts)), lengths)
+        matrix[term, self.text[entries]] = self.weight[entries]
+        return matrix
+
+
+@dataclass(frozen=True)
 class Bm25Index:
-    """Postings are sorted by term. A text's query is its ``query_terms`` heaviest shared terms."""
-
-    def __init__(self, words: Words, query_terms: int):
-        counts = words.counts
-        self.n_texts, self.query_terms = len(counts), query_terms
-        self.text, frequency, self.list_start = _postings(words)
-        self.list_length = np.diff(self.list_start, append=len(self.text))
-
-        term = np.repeat(np.arange(len(self.list_start), dtype=np.int32), self.list_length)
-        rarity = np.log1p((self.n_texts - self.list_length + 0.5) / (self.list_length + 0.5))
-        damping = K1 * (1 - B + B * counts / max(1.0, counts.mean()))
-        self.weight = rarity[term] * frequency * (K1 + 1) / (frequency + damping[self.text])
-
-        shared = np.flatnonzero((self.list_length > 1)[term])
-        by_text = np.sort(self.text[shared].astype(np.int64) << 32 | shared).astype(np.int32)
-        self.own_term, self.own_weight = term[by_text], self.weight[by_text]
-        self.own_bounds = bounds_of(np.bincount(self.text[shared], minlength=self.n_texts))
-
-    def neighbours(self, seed: int, is_unused: np.ndarray) -> np.ndarray:
-        """The unused texts that share a query term with the seed, best first, ties in row order."""
-        own = slice(self.own_bounds[seed], self.own_bounds[seed + 1])
-        heaviest = np.argsort(-self.own_weight[own], kind="stable")[: self.query_terms]
-        terms = self.own_term[own][heaviest]
-        postings = ranges(self.list_start[terms], self.list_length[terms])
-        scores = np.bincount(self.text[postings], self.weight[postings], self.n_texts)
-        found = np.flatnonzero((scores > 0) & is_unused)
-        return found[np.argsort(-scores[found], kind="stable")]
-
-
-def _postings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and frequency of each posting, and where each term's postings start."""
-    n_texts = len(words.counts)
-    bits = n_texts.bit_length()
-    pairs = words.hashes() << np.uint64(bits)
-    pairs |= np.repeat(np.arange(n_texts, dtype=np.uint64), words.counts)
-    pairs.sort()
-    firsts = run_starts(pairs)
-    frequency, pairs = np.diff(firsts, append=len(pairs)).astype(np.int32), pairs[firsts]
-    texts = (pairs & np.uint64((1 << bits) - 1)).astype(np.int32)
-    return texts, frequency, run_starts(pairs >> np.uint64(bits))
+    """One stored row of weighted postings per shard, and the length of each text by its number."""
+
+    stored: DataFrame
+    n_words: np.ndarray
+
+    @classmethod
+    def of(cls, shards: Shards, numbers: list[np.ndarray], n_words: np.ndarray) -> Bm25Index:
+        """``numbers`` has, for each shard, the numbers of its texts as ``in_order`` sorts them."""
+        n_texts, mean_length = len(n_words), n_words.mean() or 1.0
+        numbering = shards.rows.sparkSession.sparkContext.broadcast(numbers)
+
+        def invert(shard: pa.Table) -> tuple[Postings, np.ndarray]:
+            words = words_of(encoded(in_order(shard)["text"]))
+            own = numbering.value[shard[SHARD][0].as_py()]
+            return Postings.of(words.hashes().view(np.int64), words.counts, own), words.counts
+
+        def list_terms(shard: pa.Table) -> pa.Table:
+            postings, _ = invert(shard)
+            sender = pa.repeat(shard[SHARD][0], len(postings.terms))
+            return pa.table([sender, postings.terms, postings.lengths], schema=_VOCABULARY)
+
+        def weigh(shard: pa.Table, totals: pa.Table) -> pa.Table:
+            postings, counts = invert(shard)
+            having, frequency = postings.lengths.copy(), postings.weight
+            known = np.searchsorted(postings.terms, totals["term"].to_numpy())
+            having[known] = totals["n_texts"].to_numpy()
+            rarity = np.log1p((n_texts - having + 0.5) / (having + 0.5)).repeat(postings.lengths)
+            damping = K1 * (1 - B + B * counts / mean_length)
+            weight = rarity * frequency * (K1 + 1) / (frequency + damping[postings.text])
+            arrays = vars(postings) | {"weight": weight}
+            blobs = [[arrays[name].astype(kind).tobytes()] for name, kind in _ARRAYS.items()]
+            return pa.table(blobs, schema=_STORED)
+
+        # However common a term is, it has one row per shard.
+        by_term = shards.apply(list_terms, _VOCABULARY).groupBy("term")
+        totals = by_term.agg(F.sum("n_texts").alias("n_texts"), F.collect_list(SHARD).alias(SHARD))
+        spread = store(totals.where(F.size(SHARD) > 1)).withColumn(SHARD, F.explode(SHARD))
+        stored = store(shards.apply_with(spread, weigh, _STORED))
+        # Every task of a search returns a list for every seed, so there is only one task per core.
+        return cls(stored.coalesce(parallelism(stored.sparkSession)), n_words)
+
+    def neighbours(
+        self, seeds: np.ndarray, is_unused: np.ndarray, depth: int
+    ) -> dict[int, np.ndarray]:
+        """Each seed's best ``depth`` unused texts that share a term with it; ties go by number."""
+        found = {seed: np.empty(0, np.int64) for seed in seeds.tolist()}
+        worded = seeds[self.n_words[seeds] > 0]
+        with configured(self.stored.sparkSession, _SEARCH_SETTINGS):
+            for some in _portions(worded, self.n_words[worded], QUERY_WORDS_PER_PASS):
+                found.update(self._search(self._queries(some), is_unused, depth))
+        return found
+
+    def _queries(self, seeds: np.ndarray) -> list[Postings]:
+        def read_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _loaded(batches):
+                own = shard.only(np.isin(shard.numbers, seeds))
+                terms = np.repeat(own.terms, own.lengths)[np.argsort(own.text)]
+                yield _keyed(zip(own.numbers, np.split(terms, np.cumsum(np.bincount(own.text)))))
+
+        rows = self.stored.mapInArrow(read_terms, from_arrow_schema(_KEYED)).collect()
+        terms = {seed: np.frombuffer(blob, np.int64) for seed, blob in rows}
+        blocks = []
+        for some in _batches(seeds, QUERIES_PER_BLOCK):
+            own = [terms[seed] for seed in some]
+            blocks.append(Postings.of(np.concatenate(own), np.array(list(map(len, own))), some))
+        return blocks
+
+    def _search(
+        self, blocks: list[Postings], is_unused: np.ndarray, depth: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        spark, schema = self.stored.sparkSession, from_arrow_schema(_KEYED)
+        sent = spark.sparkContext.broadcast((blocks, is_unused))
+        heights = [len(block.numbers) for block in blocks]
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            queries, is_wanted = sent.value
+            best = [np.empty((height, 0), np.int64) for height in heights]
+            for shard in _loaded(batches):
+                for some in _batches(shard.numbers[is_wanted[shard.numbers]], TEXTS_PER_BLOCK):
+                    texts = shard.only(np.isin(shard.numbers, some))
+                    for at, block in enumerate(queries):
+                        best[at] = _best([best[at], _hits(texts.scores(block), some)], depth)
+            yield _keyed(enumerate(best))
+
+        def merge(parts: pa.Table) -> pa.Table:
+            at, blobs = parts["key"][0].as_py(), parts["values"].to_pylist()
+            hits = [np.frombuffer(blob, np.int64).reshape(heights[at], -1) for blob in blobs]
+            return pa.table(_keyed([(at, np.sort(_best(hits, depth))[:, ::-1])]))
+
+        try:
+            parts = self.stored.mapInArrow(score, schema).groupBy("key")
+            rows = parts.applyInArrow(lambda some: merge(some), schema).collect()
+        finally:
+            sent.destroy()
+        for at, blob in rows:
+            lists = np.frombuffer(blob, np.int64).reshape(heights[at], -1)
+            for seed, hits in zip(blocks[at].numbers.tolist(), lists):
+                yield seed, _LOWER - (hits[hits > _LOWER] & _LOWER)
+
+
+def _hits(scores: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Score and text in one integer, which is larger for a better score or else a lower number."""
+    hits = scores.astype(np.float32).view(np.int32).astype(np.int64)
+    hits <<= 32
+    hits |= _LOWER - numbers
+    return hits
+
+
+def _best(parts: list[np.ndarray], depth: int) -> np.ndarray:
+    hits = np.hstack(parts)
+    if hits.shape[1] > depth:
+        hits.partition(-depth)
+    return hits[:, -depth:].copy()
+
+
+def _batches(items: np.ndarray, size: int) -> list[np.ndarray]:
+    return [items[start : start + size] for start in range(0, len(items), size)]
+
+
+def _portions(items: np.ndarray, costs: np.ndarray, limit: int) -> list[np.ndarray]:
+    """Consecutive parts of the items that cost about ``limit`` each."""
+    return np.split(items, run_starts(bounds_of(costs)[:-1] // limit))[1:]
+
+
+def _loaded(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield Postings(*map(np.frombuffer, (blob.as_py() for blob in row), _ARRAYS.values()))
+
+
+def _keyed(arrays: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    rows = [{"key": key, "values": values.tobytes()} for key, values in arrays]
+    return pa.RecordBatch.from_pylist(rows, _KEYED)

@@ -1,15 +1,15 @@
 """Packing related documents into training sequences, by lexical retrieval.
 
-The corpus is dealt into shards, each with a BM25 index of its own. A sequence starts with a seed,
-and the seed's best unused neighbours fill it. The document that crosses the end is cut, and its
-rest seeds the next sequence; where neighbours run out, the next unused document is the seed. So
-only a shard's last sequence needs padding, and the texts are shuffled once.
+A sequence starts with a seed, and the seed's best unused BM25 neighbours in the whole corpus fill
+it. The document that crosses the end is cut, and its rest seeds the next sequence; where neighbours
+run out, the next unused document is the seed. Only the very last sequence needs padding.
+
+The order is settled in one process, from a few numbers per document. Texts, postings and token ids
+stay in their shards.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,21 +17,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from earshot.llm.bm25 import Bm25Index
+from earshot.llm.bm25 import Bm25Index, in_order, words_of
+from earshot.llm.chains import Chains
 from earshot.llm.shards import SHARD, Shards
+from earshot.llm.storage import store
 from earshot.llm.tokens import Encoder, load_tokenizer
-from earshot.llm.words import ALPHANUMERIC, Words, encoded
+from earshot.llm.words import bounds_of, encoded
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary()})
+_FACTS = ("doc_id", "row_key", "row", "doc_tokens", "n_words")
+_MEASURES = pa.schema({SHARD: pa.int32(), **dict.fromkeys(_FACTS, pa.int64())})
 
 
 def pack(
-    docs: DataFrame,
-    tokenizer_path: str | None = None,
-    window: int = 1024,
-    end_id: int = 0,
-    query_terms: int = 32,
+    docs: DataFrame, tokenizer_path: str | None = None, window: int = 1024, end_id: int = 0
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of at most ``window`` tokens.
 
@@ -45,8 +45,22 @@ def pack(
     """
     if window < 1:
         raise ValueError(f"a sequence needs room for a token, not {window}")
-    packer = _Packer(load_tokenizer(tokenizer_path), window, end_id, query_terms)
-    return Shards.of_documents(docs).apply(packer.pack_shard, _PIECES)
+    spark, packer = docs.sparkSession, _Packer(load_tokenizer(tokenizer_path), window, end_id)
+    shards = Shards.of_documents(docs)
+    measures = in_order(store(shards.apply(packer.measure, _MEASURES)).toArrow())
+    if not len(measures):
+        return spark.createDataFrame(_PIECES.empty_table())
+
+    shard, row = measures[SHARD].to_numpy(), measures["row"].to_numpy()
+    numbers = np.split(np.lexsort((row, shard)), bounds_of(np.bincount(shard))[1:-1])
+    index = Bm25Index.of(shards, numbers, measures["n_words"].to_numpy())
+    chains = Chains(measures["doc_tokens"].to_numpy(), window)
+    chains.grow(index.neighbours)
+
+    text, *stretch = chains.stretches()
+    names = [SHARD, "row", "start", "length", "position"]
+    stretches = store(spark.createDataFrame(pa.table([shard[text], row[text], *stretch], names)))
+    return shards.apply_with(stretches, packer.cut, _PIECES)
 
 
 @dataclass
@@ -54,45 +68,34 @@ class _Packer:
     tokenizer: str
     window: int
     end_id: int
-    query_terms: int
 
     @cached_property
     def encoder(self) -> Encoder:
         """Built once in each task, so what it learns serves all shards of the task."""
         return Encoder(self.tokenizer)
 
-    def pack_shard(self, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("row_key", "ascending")])
+    def measure(self, shard: pa.Table) -> pa.Table:
+        shard = in_order(shard)
+        texts = encoded(shard["text"])
+        sizes = [len(own) + 1 for own in self.encoder.encode(texts)]
+        # Arrow would keep what encoding has freed, and counting words cannot use it.
+        pa.default_memory_pool().release_unused()
+        keys = [shard[SHARD], shard["doc_id"], shard["row_key"], np.arange(len(shard))]
+        return pa.table([*keys, sizes, words_of(texts).counts], schema=_MEASURES)
+
+    def cut(self, shard: pa.Table, stretches: pa.Table) -> pa.Table:
+        """Cut the stretches of a shard's documents wherever a sequence ends."""
+        shard = in_order(shard)
         texts = encoded(shard["text"])
         end = self.end_id.to_bytes(4, "little")
         ids = [own.astype("<u4").tobytes() + end for own in self.encoder.encode(texts)]
-        sizes = [len(own) // 4 for own in ids]
-        # Arrow would keep what encoding has freed, and the index cannot use it.
-        pa.default_memory_pool().release_unused()
-        index = Bm25Index(Words.of(texts, ALPHANUMERIC, lower=True), self.query_terms)
-
-        pieces = list(_fill(sizes, index, self.window))
-        row, start, length, position = np.array(pieces).T
-        sequence = shard[SHARD][0].as_py() << 32 | position // self.window
-        content = [ids[at][4 * first : 4 * (first + count)] for at, first, count, _ in pieces]
-        numbers = [start, length, np.array(sizes)[row], sequence, position % self.window]
-        return pa.table([shard["doc_id"].take(row), *numbers, content], schema=_PIECES)
-
-
-def _fill(sizes: Sequence[int], index: Bm25Index, window: int) -> Iterator[tuple[int, ...]]:
-    """Each piece's row, start and length, and its position among all tokens of the shard."""
-    is_unused = np.ones(len(sizes), bool)
-    seeds = (row for row in range(len(sizes)) if is_unused[row])
-    waiting: deque[int] = deque()
-    position = 0
-    for _ in sizes:
-        row, start = waiting.popleft() if waiting else next(seeds), 0
-        is_unused[row] = False
-        while start < sizes[row]:
-            room = window - position % window
-            length = min(sizes[row] - start, room)
-            if length < room and (room == window or not waiting):
-                waiting = deque(index.neighbours(row, is_unused).tolist())
-            yield row, start, length, position
-            start += length
-            position += length
+        pieces = []
+        for row, start, left, position in zip(*stretches.drop_columns(SHARD).to_pydict().values()):
+            while left:
+                sequence, offset = divmod(position, self.window)
+                length = min(left, self.window - offset)
+                content = ids[row][4 * start : 4 * (start + length)]
+                pieces.append((row, start, length, len(ids[row]) // 4, sequence, offset, content))
+                start, left, position = start + length, left - length, position + length
+        rows, *columns = map(list, zip(*pieces))
+        return pa.table([shard["doc_id"].take(rows), *columns], schema=_PIECES)

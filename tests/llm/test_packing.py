@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from earshot.llm import packing, queries, tokens
+from earshot.llm import chains, packing, queries, tokens
 from earshot.llm.bm25 import Bm25Index
-from earshot.llm.words import Words
+from earshot.llm.shards import Shards
+from earshot.llm.words import bounds_of, ranges
 from tests.llm.made_up import odd_documents, prose, read_rows, write_tables
 
 FRAGMENTS = [*"ab sS't.,1\n\t\ré\u00a0\u3000\x85😀", "  ", "'re", "<|endoftext|>"]
@@ -77,7 +78,7 @@ def test_documents_on_one_topic_share_sequences_whatever_the_layout(frame):
     assert pieces == packing.pack(docs.repartition(7)).orderBy("sequence_id", "offset").collect()
 
 
-def test_neighbours_are_the_unused_texts_in_order_of_their_score():
+def test_neighbours_are_the_unused_texts_in_order_of_their_score(frame):
     texts = [prose(n, 5 + n, "ab").split() for n in range(30)]
     mean = np.mean(list(map(len, texts)))
 
@@ -89,7 +90,65 @@ def test_neighbours_are_the_unused_texts_in_order_of_their_score():
             total += rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(text) / mean))
         return total
 
-    index = Bm25Index(Words.of([" ".join(text).encode() for text in texts]), query_terms=99)
+    shards = Shards.of_documents(frame("documents", enumerate(map(" ".join, texts))))
+    index = Bm25Index.of(shards, [np.arange(30)], np.array(list(map(len, texts))))
     related = [n for n in range(0, 30, 2) if score(texts[n])]
     expected = sorted(related, key=lambda n: -score(texts[n]))
-    assert index.neighbours(9, np.arange(30) % 2 == 0).tolist() == expected
+    assert index.neighbours(np.array([9]), np.arange(30) % 2 == 0, 30)[9].tolist() == expected
+
+
+def all_scores(texts):
+    """The BM25 score of every text for every text as the query."""
+    bags = [Counter(text.split()) for text in texts]
+    having = Counter(term for bag in bags for term in bag)
+    mean = np.mean([bag.total() for bag in bags])
+
+    def weight(term, bag):
+        rarity = np.log(1 + (len(bags) - having[term] + 0.5) / (having[term] + 0.5))
+        return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean))
+
+    weights = [{term: weight(term, bag) for term in bag} for bag in bags]
+    return np.array([[sum(own.get(term, 0) for term in bag) for own in weights] for bag in bags])
+
+
+def test_seeds_get_their_best_neighbours_from_all_shards(frame, many_shards):
+    texts = [f"all {prose(n, 20 + n % 90, 'abc')}" for n in range(300)]
+    docs = frame("documents", enumerate(texts))
+    assert Shards.of_documents(docs).count > 5
+    scores, unused, seed = all_scores(texts), list(range(1, 300)), 0
+    for piece in packing.pack(docs).orderBy("sequence_id", "offset").collect()[1:]:
+        if piece.start == 0:
+            assert piece.doc_id == unused.pop(scores[seed, unused].argmax())
+        if piece.offset == 0:
+            seed = piece.doc_id
+    assert not unused
+
+
+def test_chains_side_by_side_ask_again_when_their_lists_are_used_up(monkeypatch):
+    monkeypatch.setattr(chains, "LISTED_NEIGHBOURS", 20)
+    scores = all_scores([f"all {prose(min(n, 300), 20, 'abc')}" for n in range(400)])
+    sizes, seeds = np.random.default_rng(0).integers(1, 80, 400), {}
+
+    def ranked(seed, is_unused):
+        order = np.argsort(-scores[seed], kind="stable")
+        return order[is_unused[order]]
+
+    class Watched(chains.Chains):
+        def _take(self, text, chain):
+            assert chain not in seeds or text == ranked(seeds[chain], self.is_unused)[0]
+            if not 0 < self.lengths[chain] % 100 <= 100 - sizes[text]:
+                seeds[chain] = text
+            super()._take(text, chain)
+
+    grown = Watched(sizes, 100)
+    grown.grow(lambda some, is_unused, depth: {s: ranked(s, is_unused)[:depth] for s in some})
+    text, start, length, position = grown.stretches()
+    assert len(seeds) > 5
+    for firsts in (position, bounds_of(sizes)[text] + start):
+        assert sorted(ranges(firsts, length)) == list(range(sizes.sum()))
+
+
+@pytest.mark.parametrize("text", [None, "word{}", "same"])
+def test_texts_without_words_neighbours_or_differences(spark, tmp_path, tokenizer, text):
+    docs = [(n, text and text.format(n)) for n in range(20)]
+    assert len(assert_packed(spark, write_tables(tmp_path, documents=docs), tokenizer)) == 1
