@@ -23,10 +23,6 @@ from earshot.llm import markup
 TEXT = "#text"
 MAX_GROUP = 4
 
-# A wrapper forgets its rarest parts beyond this size. Pages keep the text of such parts.
-MAX_PATTERNS = 2000
-MERGES_PER_TRIM = 50
-
 
 @dataclass(slots=True)
 class Pattern:
@@ -125,26 +121,26 @@ class Pattern:
             merged.append(mine or theirs)
         self.parts = merged
 
-    def trim(self) -> None:
-        ranked = sorted(self.walk(), key=lambda pattern: -pattern.pages)
-        kept = {id(pattern) for pattern in ranked[:MAX_PATTERNS]}
-        for pattern in ranked[:MAX_PATTERNS]:
-            pattern.parts = [part for part in pattern.parts if id(part) in kept]
-            pattern.blocks = []
-
 
 def generalise(patterns: Iterable[Pattern]) -> Pattern:
-    """One wrapper for all these pages or wrappers, of which there must be at least one."""
-    patterns = iter(patterns)
+    """One wrapper for all these pages or wrappers, of which there must be at least one.
+
+    It holds no texts, but the figures of every part however rare, so it grows with the number of
+    different layouts.
+    """
+    patterns = map(_without_texts, patterns)
     wrapper = next(patterns)
-    for count, pattern in enumerate(patterns, start=1):
+    for pattern in patterns:
         wrapper.absorb(pattern)
-        if count % MERGES_PER_TRIM == 0:
-            wrapper.trim()
-    wrapper.trim()
     return wrapper
 
 
+def _without_texts(pattern: Pattern) -> Pattern:
+    for part in pattern.walk():
+        part.blocks.clear()
+    return pattern
+
+
 Pairs = list[tuple[Pattern | None, Pattern | None]]
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from earshot.llm import html_extraction, queries, wrappers
+from earshot.llm import html_extraction, queries
 from earshot.llm.main_text import main_text
 from earshot.llm.wrappers import Pattern, generalise
 from tests.llm.made_up import assert_rows, prose, read_rows, write_tables
@@ -95,8 +95,7 @@ def test_mismatches_become_slots_options_and_repeats(order):
     )
 
 
-def test_a_trimmed_wrapper_loses_no_text(monkeypatch):
-    monkeypatch.setattr(wrappers, "MAX_PATTERNS", 20)
+def test_a_wrapper_of_irregular_pages_loses_no_text():
     draw = random.Random(0)
     tags = ["p", "h2", "pre", "div"]
     pages = [[(draw.choice(tags), f"t{n}.{k}") for k in range(30)] for n in range(60)]
@@ -104,11 +103,27 @@ def test_a_trimmed_wrapper_loses_no_text(monkeypatch):
         "<article>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in page) for page in pages
     ]
     wrapper = generalise(map(Pattern.of_page, sources))
-    assert len(list(wrapper.walk())) <= 20
+    n_chars = sum(len(text) for page in pages for _, text in page)
+    assert sum(part.chars for part in wrapper.walk()) == n_chars
+    assert not any(part.blocks for part in wrapper.walk())
     for page, source in zip(pages, sources):
         assert main_text(Pattern.of_page(source), wrapper).split() == [text for _, text in page]
 
 
+def test_a_rare_layout_keeps_its_template_on_a_host_of_many_layouts(frame):
+    rare = list(anonymous_site(4))
+    sources = [page for page, _ in rare]
+    for layout in prose("layouts", 40).split():
+        for n in range(6):
+            boxes = "".join(f"<div class={name}>{n}</div>" for name in prose(layout, 30).split())
+            sources.append(f"<section class={layout}>{boxes}</section>")
+    pages = frame("pages", [(n, "http://example.org/", page) for n, page in enumerate(sources)])
+    wrappers = html_extraction.infer_wrappers(pages)
+    texts = html_extraction.extract_text(pages, wrappers).where("page_id < 4")
+    assert_rows(texts.select("page_id", "text"), enumerate(text for _, text in rare))
+    assert len(list(Pattern.loads(wrappers.first().wrapper).walk())) > 2400
+
+
 def test_wrappers_do_not_depend_on_the_layout(frame):
     pages = frame("pages", [(0, "http://example.org/", page) for page, _ in anonymous_site(20)])
     one, other = (html_extraction.infer_wrappers(pages.repartition(n)).collect() for n in (1, 7))
