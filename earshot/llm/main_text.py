@@ -6,24 +6,18 @@ import re
 from collections.abc import Iterable, Iterator
 from itertools import takewhile
 
-from earshot.llm.markup import CONTAINERS, HEADINGS
+from earshot.llm.markup import (
+    ARTICLE_WORDS,
+    COMMENT_WORDS,
+    CONTAINERS,
+    FURNITURE_TAGS,
+    FURNITURE_WORDS,
+    HEADINGS,
+)
 from earshot.llm.wrappers import TEXT, Pattern, align
 
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
 
-# Tags and words of class names by which pages mark an article.
-ARTICLE_WORDS = frozenset("article entry main post story".split())
-
-# Tags and words of class names by which pages mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-COMMENT_WORDS = frozenset("comment comments discussion replies reply respond responses".split())
-FURNITURE_WORDS = COMMENT_WORDS | frozenset(
-    "[hidden] ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter "
-    "notice pagination popup promo related share sidebar social sponsor sponsored subscribe "
-    "widget".split()
-)
-
 # Subheadings after which an element holds only comments or teasers.
 APPENDIX_HEADING = re.compile(
     r"(\d+ )?(reader |user )?(comments|replies|comentarios|commentaires|kommentare)[\W\d]*"

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 OPEN, CLOSE, TEXT = "open", "close", "text"
 
-# Elements nested deeper than this only separate blocks.
+# Below this depth, an element only separates blocks if its tag and each telling word of its name
+# are open ``MAX_ECHOES`` times down there already. That bounds the depth of the token stream.
 MAX_DEPTH = 60
+MAX_ECHOES = 2
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
@@ -20,6 +23,21 @@ BLOCKS = HEADINGS | frozenset(
 CONTAINERS = frozenset("article center div form main section table td tr".split())
 BREAKS = frozenset("body br head hr html".split())
 
+# Tags and words of class names by which pages mark an article.
+ARTICLE_WORDS = frozenset("article entry main post story".split())
+
+# Tags and words of class names by which pages mark what surrounds an article.
+FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+COMMENT_WORDS = frozenset("comment comments discussion replies reply respond responses".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "[hidden] ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter "
+    "notice pagination popup promo related share sidebar social sponsor sponsored subscribe "
+    "widget".split()
+)
+
+TELLING_WORDS = ARTICLE_WORDS | FURNITURE_WORDS
+
 # The open elements that a start tag ends, besides paragraphs and headings.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -53,7 +71,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, int]]:
     The content of a tag is its label: its name, then the words of its class, id and role, joined by
     dots. That of a text is decoded, with single spaces. Inline tags leave no token.
     """
-    open_tags: list[str] = []
+    nest = _Nest()
     pending: list[str] = []
     linked, in_link, hidden_by = 0, False, None
     parts = [*_MARKUP.split(page), None, "/", "html", ""]
@@ -75,17 +93,46 @@ def tokens(page: str) -> Iterator[tuple[str, str, int]]:
             yield TEXT, block, min(linked, len(block))
         pending, linked, hidden_by = [], 0, None
         in_link = in_link and not is_end
-        if is_end and tag in open_tags:
-            while open_tags.pop() != tag:
-                yield CLOSE, "", 0
-            yield CLOSE, "", 0
+        if is_end and nest.tags[tag]:
+            remaining = nest.tags[tag] - 1
+            while nest.tags[tag] > remaining:
+                yield from nest.close()
         elif not is_end and tag in BLOCKS:
-            while open_tags and _is_ended(open_tags[-1], tag):
-                yield CLOSE, open_tags.pop(), 0
-            if len(open_tags) < MAX_DEPTH:
-                open_tags.append(tag)
-                yield OPEN, _label(tag, attributes), 0
-    yield from ((CLOSE, tag, 0) for tag in open_tags)
+            while nest.elements and _is_ended(nest.elements[-1][0], tag):
+                yield from nest.close()
+            yield from nest.open(tag, _label(tag, attributes))
+    while nest.elements:
+        yield from nest.close()
+
+
+class _Nest:
+    """The open elements, silent ones included, so that every end tag meets its own start tag."""
+
+    def __init__(self) -> None:
+        self.elements: list[tuple[str, list[str] | None]] = []  # tag and marks; None if silent
+        self.tags: Counter[str] = Counter()
+        self.deep_marks: Counter[str] = Counter()
+
+    def open(self, tag: str, label: str) -> Iterator[tuple[str, str, int]]:
+        marks = []
+        if len(self.elements) >= MAX_DEPTH:
+            marks = [f"<{tag}>", *TELLING_WORDS.intersection(label.split(".")[1:])]
+            if all(self.deep_marks[mark] >= MAX_ECHOES for mark in marks):
+                marks = None
+            else:
+                self.deep_marks.update(marks)
+        self.elements.append((tag, marks))
+        self.tags[tag] += 1
+        if marks is not None:
+            yield OPEN, label, 0
+
+    def close(self) -> Iterator[tuple[str, str, int]]:
+        tag, marks = self.elements.pop()
+        self.tags[tag] -= 1
+        if marks:
+            self.deep_marks.subtract(marks)
+        if marks is not None:
+            yield CLOSE, tag, 0
 
 
 def _is_ended(current: str, starting: str) -> bool:

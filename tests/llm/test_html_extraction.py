@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from earshot.llm import html_extraction, queries
+from earshot.llm import html_extraction, markup, queries
 from earshot.llm.main_text import main_text
 from earshot.llm.wrappers import Pattern, generalise
 from tests.llm.made_up import assert_rows, prose, read_rows, write_tables
@@ -128,3 +128,19 @@ def test_wrappers_do_not_depend_on_the_layout(frame):
     pages = frame("pages", [(0, "http://example.org/", page) for page, _ in anonymous_site(20)])
     one, other = (html_extraction.infer_wrappers(pages.repartition(n)).collect() for n in (1, 7))
     assert one == other and len(one) == 1
+
+
+@pytest.mark.parametrize("depth", [5, 70, 5000])
+def test_an_article_goes_on_after_a_deep_nest_and_furniture_in_it_is_skipped(depth):
+    inner = "<nav>Menu</nav><p>Deep</p><div class=comments><p>Nice</div><footer>Legal</footer>"
+    nest = "<div>" * depth + inner + "</div>" * depth
+    page = f"<div><article><h1>Head</h1>{nest}<p>After</p></article></div>"
+    assert main_text(Pattern.of_page(page), None) == "Head\nDeep\nAfter"
+
+
+def test_a_deep_nest_of_every_telling_name_is_read():
+    names = sorted(markup.TELLING_WORDS) * 20
+    nest = "".join(f"<div class={name}>" for name in names) + "Buy" + "</div>" * len(names)
+    page = f"<article><h1>Head</h1>{nest}<p>After</p></article>"
+    wrapper = Pattern.loads(generalise(map(Pattern.of_page, [page] * 2)).dumps())
+    assert main_text(Pattern.of_page(page), wrapper) == "Head\nAfter"
