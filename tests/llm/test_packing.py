@@ -152,3 +152,10 @@ def test_chains_side_by_side_ask_again_when_their_lists_are_used_up(monkeypatch)
 def test_texts_without_words_neighbours_or_differences(spark, tmp_path, tokenizer, text):
     docs = [(n, text and text.format(n)) for n in range(20)]
     assert len(assert_packed(spark, write_tables(tmp_path, documents=docs), tokenizer)) == 1
+
+
+def test_a_seeds_lightest_terms_find_neighbours_too(frame):
+    heavy = prose("heavy", 40)
+    texts = [f"{heavy} {heavy} light", "unrelated", heavy, "light"]
+    pieces = packing.pack(frame("documents", enumerate(texts))).orderBy("offset").collect()
+    assert [piece.doc_id for piece in pieces] == [0, 2, 3, 1]
