@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from earshot.llm import chains, packing, queries, tokens
+from earshot.llm import bm25, chains, packing, queries, tokens
 from earshot.llm.bm25 import Bm25Index
 from earshot.llm.shards import Shards
 from earshot.llm.words import bounds_of, ranges
@@ -159,3 +159,20 @@ def test_a_seeds_lightest_terms_find_neighbours_too(frame):
     texts = [f"{heavy} {heavy} light", "unrelated", heavy, "light"]
     pieces = packing.pack(frame("documents", enumerate(texts))).orderBy("offset").collect()
     assert [piece.doc_id for piece in pieces] == [0, 2, 3, 1]
+
+
+def test_queries_are_inverted_in_tasks_and_lists_return_without_scores(frame, monkeypatch):
+    texts = ["a b", "a b c", "a", "z", "c d e f"]
+    shards = Shards.of_documents(frame("documents", enumerate(texts)))
+    index = Bm25Index.of(shards, [np.arange(5)], np.array([2, 3, 1, 1, 4]))
+    monkeypatch.setattr(bm25, "QUERIES_PER_BLOCK", 2)
+    local_calls, invert = [], bm25.Postings.of
+
+    def watching(*arguments):
+        local_calls.append(arguments)
+        return invert(*arguments)
+
+    monkeypatch.setattr(bm25.Postings, "of", watching)
+    found = index.neighbours(np.array([4, 0, 3]), np.isin(np.arange(5), [1, 2]), 5)
+    assert {seed: own.tolist() for seed, own in found.items()} == {0: [1, 2], 3: [], 4: [1]}
+    assert found[0].itemsize == 4 and not local_calls
