@@ -49,7 +49,7 @@ def base_secrets(text):
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
