@@ -1,6 +1,8 @@
 """Fitting, tuning and updating ALS models, checked against dense least squares."""
 
+import time
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.ml.recommendation import ALS
@@ -12,7 +14,7 @@ from earshot.models.ratings import Ratings
 from earshot.plans import als as jobs
 from earshot.sources.models import load_model
 from earshot.sources.reports import read_report
-from earshot.sources.scratch import checkpoint
+from earshot.sources.scratch import Succession, checkpoint
 from earshot.sources.splits import read_splits
 from tests import brute_force, made_up
 from tests.helpers import assert_close_vectors, plan_of, rows, stopping_before
@@ -143,3 +145,25 @@ def test_grid_search_tests_and_saves_only_the_winner(spark, awkward, tmp_path, r
     assert all({"batch_seconds", "ndcg_at_k"} <= trial.keys() for trial in report["validation"])
     seconds = {trial["fit_seconds"] for trial in report["validation"]}
     assert min(seconds) > 0 and len(seconds) > 0.8 * len(results)
+
+
+def test_batches_narrow_as_the_pairs_grow():
+    grid = [als.AlsSettings(*point) for point in product((20, 50, 100), (0.1, 1, 10), (1, 5, 10))]
+    assert list(map(len, als.into_batches(grid, 100_000))) == [9, 9, 9]
+    batches = als.into_batches(grid, 12_000_000)
+    assert [settings for batch in batches for settings in batch] == grid
+    assert max(len(batch) * batch[0].rank for batch in batches) == 100
+
+
+def test_a_step_of_an_iteration_frees_its_shuffle(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffles():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, step = shuffles(), spark.range(100).repartition(3, "id")
+    stored, deadline = Succession().checkpoint(step), time.monotonic() + 5
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffles() <= before
+    assert rows(stored) == [(number,) for number in range(100)]
