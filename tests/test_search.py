@@ -200,3 +200,17 @@ def test_users_of_a_model_without_tracks_score_zero(spark, tmp_path):
     folder = write_model(tmp_path, np.ones((2, 3)), np.ones((0, 3)))
     made_up.write_tables(folder, {"playcounts_test": [(0, "a", 1), (9, "a", 1)]})
     assert rows(serving.evaluate_saved_model(spark, folder)) == [(1, 0.0, 0.0, 0.0)]
+
+
+def test_places_are_counted_without_a_sort_key_per_score():
+    random = np.random.default_rng(5)
+    users, tracks = ([(v, 0.0) for v in random.normal(size=(n, 3)).tolist()] for n in (60, 2_000))
+    visits, block, rankings = as_tables(users, tracks)
+    visits = visits.append_column("targets", [[ranking[::500] for ranking in rankings]])
+
+    tracemalloc.start()
+    counted = blocks.count_tracks_ahead(visits, block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counted["ahead"].to_pylist() == [0, 500, 1_000, 1_500] * len(users)
+    assert peak < 12 * len(users) * len(tracks)
