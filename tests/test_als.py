@@ -1,14 +1,17 @@
 """Fitting, tuning and updating ALS models, checked against dense least squares."""
 
 import time
+import tracemalloc
 from itertools import product
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from earshot.models import als
+from earshot.models import als, cells, least_squares
 from earshot.models.factors import FactorModel
 from earshot.models.ratings import Ratings
 from earshot.plans import als as jobs
@@ -167,3 +170,23 @@ def test_a_step_of_an_iteration_frees_its_shuffle(spark):
         time.sleep(0.1)
     assert shuffles() <= before
     assert rows(stored) == [(number,) for number in range(100)]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_cell_holds_one_copy_of_its_partners_vectors(packed):
+    matrix = np.random.default_rng(0).normal(size=(100_000, 20)).astype(np.float32).astype(float)
+    ids, ones = np.arange(len(matrix)), np.ones(len(matrix), np.int32)
+    vectors = pa.table({"id": ids, "features": cells.from_matrix(matrix, packed)})
+    pairs = pa.table({"owner": ids // 50, "partner": ids, "frequency": ones, "onward": ones})
+    model = least_squares.Equations(matrix.T @ matrix, 0.1, 1.0, None)
+
+    tracemalloc.start()
+    solved = least_squares._compute_cell(
+        pairs, vectors, [model], least_squares.Equations.solve, cells.from_matrix
+    )
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    heard = matrix[-50:]
+    left = matrix.T @ matrix + heard.T @ heard + 0.1 * 50 * np.eye(20)
+    assert solved["features"][-1].as_py() == pytest.approx(np.linalg.solve(left, 2 * heard.sum(0)))
+    assert peak < 1.5 * matrix.nbytes
