@@ -214,3 +214,15 @@ def test_places_are_counted_without_a_sort_key_per_score():
     tracemalloc.stop()
     assert counted["ahead"].to_pylist() == [0, 500, 1_000, 1_500] * len(users)
     assert peak < 12 * len(users) * len(tracks)
+
+
+def test_a_busy_block_answers_its_visitors_a_few_at_a_time(spark):
+    def sizes(visits, block):
+        return pa.table({"n_visits": [len(visits)]})
+
+    vector = "array(1f) AS features", "0f AS bias", "0 AS block"
+    tracks = spark.range(3).selectExpr("string(id) AS recording_msid", *vector)
+    visits = spark.range(4_000).selectExpr("id AS user_id", *vector)
+    served = catalogue.Catalogue(tracks, [3]).serve(visits, {0: 4_000}, sizes, "n_visits long")
+    steps = [n_visits for (n_visits,) in served.collect()]
+    assert sum(steps) == 4_000 and max(steps) <= 1_000
