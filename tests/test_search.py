@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from earshot.models import blocks, catalogue
+from earshot.models import approximate, blocks, catalogue
 from earshot.plans import serving, serving_sql
 from tests import brute_force, made_up
 from tests.helpers import assert_matches_sql, rows, setting
@@ -226,3 +226,18 @@ def test_a_busy_block_answers_its_visitors_a_few_at_a_time(spark):
     served = catalogue.Catalogue(tracks, [3]).serve(visits, {0: 4_000}, sizes, "n_visits long")
     steps = [n_visits for (n_visits,) in served.collect()]
     assert sum(steps) == 4_000 and max(steps) <= 1_000
+
+
+def test_a_user_travels_once_per_shelf_however_many_blocks_they_need(spark, tmp_path, monkeypatch):
+    sent, serve = [], catalogue.Catalogue.serve
+
+    def counting(self, visits, *arguments):
+        sent.append(visits.count())
+        return serve(self, visits, *arguments)
+
+    monkeypatch.setattr(catalogue.Catalogue, "serve", counting)
+    points = np.random.default_rng(6).integers(-3, 4, size=(1_020, 4)).astype(float)
+    folder = write_model(tmp_path, points[:20], points[20:])
+    found = serving.approx_recommend_factors(spark, folder, clusters=40, reach=1_000)
+    assert_matches_sql(found, folder, serving_sql.FACTOR_LISTS)
+    assert sum(sent) <= 20 * (1 + approximate.MIN_SHELVES)
