@@ -111,3 +111,14 @@ def test_intervals_surround_the_exact_means(spark, awkward):
     for row in intervals:
         assert (row.n_users, row.map_at_k) == pytest.approx(exact[row.recommender])
         assert 0 <= row.map_low <= row.map_at_k + 1e-12 <= row.map_high + 2e-12 <= 1
+
+
+def test_a_list_meets_its_truth_as_one_row_even_for_a_hot_user(spark, as_if_large):
+    entries = [{"recording_msid": track} for track in ("x", "t7", None, "t7", "t0")]
+    schema = "user_id bigint, recommendations array<struct<recording_msid: string>>"
+    lists = small_table(spark, [(user, entries) for user in range(4)], schema)
+    pairs = [(0, "t0"), (1, "y"), *((2, f"t{number}") for number in range(500)), (9, "x")]
+    heldout = small_table(spark, pairs, "user_id bigint, recording_msid string")
+    matches = metrics.match_lists(lists, heldout)
+    assert rows(matches) == [(0, 1, [5]), (1, 1, []), (2, 500, [2, 5])]
+    assert "posexplode" not in plan_of(matches) and "_parts" in plan_of(matches)
