@@ -117,3 +117,15 @@ def test_tuning_resumes_where_an_unbroken_run_would_be(spark, awkward, tmp_path)
     ratings = Ratings.of(read_splits(spark, awkward, names=("train", "val")))
     unbroken = warp.fit(ratings, settings).decoded(ratings.dictionaries)
     assert rows(load_model(spark, tmp_path / "epochs" / "3").as_rows()) == rows(unbroken.as_rows())
+
+
+def test_epochs_are_validated_on_numbers_rather_than_ids(spark, awkward, monkeypatch):
+    kinds, recommend = [], search.recommend
+
+    def watching(model, *arguments, **options):
+        kinds.append(dict(model.tracks.dtypes)["recording_msid"])
+        return recommend(model, *arguments, **options)
+
+    monkeypatch.setattr(search, "recommend", watching)
+    jobs.tune_warp_epochs(spark, awkward, settings=WarpSettings(blocks=1))
+    assert kinds == ["int"]
