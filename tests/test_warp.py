@@ -129,3 +129,9 @@ def test_epochs_are_validated_on_numbers_rather_than_ids(spark, awkward, monkeyp
     monkeypatch.setattr(search, "recommend", watching)
     jobs.tune_warp_epochs(spark, awkward, settings=WarpSettings(blocks=1))
     assert kinds == ["int"]
+
+
+def test_the_default_grid_grows_with_the_data(ratings):
+    model = warp.fit(replace(ratings, n_pairs=60_000_000))
+    assert model.settings["blocks"] == 5
+    assert (model.n_users, model.n_tracks) == (60, 300)
