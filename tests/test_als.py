@@ -190,3 +190,10 @@ def test_a_cell_holds_one_copy_of_its_partners_vectors(packed):
     left = matrix.T @ matrix + heard.T @ heard + 0.1 * 50 * np.eye(20)
     assert solved["features"][-1].as_py() == pytest.approx(np.linalg.solve(left, 2 * heard.sum(0)))
     assert peak < 1.5 * matrix.nbytes
+
+
+def test_a_warm_start_iterates_on_numbers_and_returns_ids(spark, awkward, tmp_path):
+    _, tracks = sides_of(jobs.als_warm_start(spark, awkward, output=tmp_path, iterations=1))
+    assert tracks.keys() == {track for _, track in brute_force.play_counts(awkward, "train")}
+    stored = spark.read.parquet(str(tmp_path / "iterations" / "1_recording_msid.parquet"))
+    assert dict(stored.dtypes)["recording_msid"] == "int"
