@@ -6,7 +6,7 @@ from itertools import pairwise, permutations
 import numpy as np
 import pytest
 
-from earshot.llm import jaccard_join, queries
+from earshot.llm import jaccard_join, queries, set_verification
 from earshot.llm.components import connected_components
 from earshot.llm.pigeonhole import LIST_LENGTHS, Segments, Sets
 from earshot.llm.words import Words
@@ -90,3 +90,17 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
         root = [low if own == high else own for own in root]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
     assert_rows(found, [(node, own) for node, own in enumerate(root) if own != node])
+
+
+def test_sets_that_their_anchors_settle_are_not_sent_towards_tiles(frame, monkeypatch):
+    sent, tiles = [], set_verification._tiles
+
+    def counting(members, *arguments):
+        sent.append(members.count())
+        return tiles(members, *arguments)
+
+    monkeypatch.setattr(set_verification, "_tiles", counting)
+    docs = frame("documents", [(n, f"{prose(n // 2, 60)} end{n}") for n in range(10)])
+    groups = jaccard_join.group_near_duplicates(docs).select("doc_id", "component_id")
+    assert_rows(groups, [(n, n - n % 2) for n in range(10)])
+    assert sent == [0]
