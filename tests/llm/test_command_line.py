@@ -21,5 +21,5 @@ def test_a_second_scan_answers_from_the_ledger(spark, tmp_path):
     for saved in (f"{folder}/first", f"{folder}/second"):
         main(["secret_findings", folder, "--ledger", ledger, "--save-result", saved])
         found = spark.read.parquet(saved).select("doc_id", "spans")
-        assert_rows(found, [(1, "assign:9:30"), (2, "")])
+        assert_rows(found, [(1, "assign:0:30"), (2, "")])
         assert spark.read.parquet(ledger).count() == 2
