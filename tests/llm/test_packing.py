@@ -12,6 +12,7 @@ from earshot.llm import bm25, chains, packing, queries, tokens
 from earshot.llm.bm25 import Bm25Index
 from earshot.llm.shards import Shards
 from earshot.llm.words import bounds_of, ranges
+from earshot.session import configured
 from tests.llm.made_up import odd_documents, prose, read_rows, write_tables
 
 FRAGMENTS = [*"ab sS't.,1\n\t\ré\u00a0\u3000\x85😀", "  ", "'re", "<|endoftext|>"]
@@ -176,3 +177,13 @@ def test_queries_are_inverted_in_tasks_and_lists_return_without_scores(frame, mo
     found = index.neighbours(np.array([4, 0, 3]), np.isin(np.arange(5), [1, 2]), 5)
     assert {seed: own.tolist() for seed, own in found.items()} == {0: [1, 2], 3: [], 4: [1]}
     assert found[0].itemsize == 4 and not local_calls
+
+
+def test_every_task_of_a_search_has_shards_to_read(spark, frame, many_shards):
+    shards = Shards.of_documents(frame("documents", [(n, prose(n, 50)) for n in range(300)]))
+    sizes = [size for _, size in sorted(shards.rows.groupBy("shard").count().collect())]
+    index = Bm25Index.of(shards, np.split(np.arange(300), np.cumsum(sizes)), np.full(300, 50))
+    small_splits = configured(spark, {"spark.sql.files.maxPartitionBytes": "2k"})
+    with small_splits, configured(spark, bm25._SEARCH_SETTINGS):
+        tasks = index.stored.selectExpr("length(numbers)").rdd.glom().map(len).collect()
+    assert sum(tasks) == shards.count and min(tasks) > 0
