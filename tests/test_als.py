@@ -197,3 +197,35 @@ def test_a_warm_start_iterates_on_numbers_and_returns_ids(spark, awkward, tmp_pa
     assert tracks.keys() == {track for _, track in brute_force.play_counts(awkward, "train")}
     stored = spark.read.parquet(str(tmp_path / "iterations" / "1_recording_msid.parquet"))
     assert dict(stored.dtypes)["recording_msid"] == "int"
+
+
+@pytest.mark.parametrize("n_pairs", [50, 200_000])
+@pytest.mark.parametrize("method", ["solve", "sums"])
+def test_a_cell_copies_few_vectors_at_a_time_however_large_its_owners(n_pairs, method):
+    matrix = np.random.default_rng(1).normal(size=(200_000, 40))
+    ids = np.arange(len(matrix))
+    vectors = pa.table({"id": ids[::-1], "features": cells.from_matrix(matrix[::-1])})
+    pairs = {"owner": ids // n_pairs, "partner": ids, "frequency": 1 + ids % 3, "onward": ids % 2}
+    tables = [pa.Table.from_batches(t.to_batches(9_000)) for t in (pa.table(pairs), vectors)]
+    model = least_squares.Equations(matrix.T @ matrix, 0.1, 1.0, None)
+    compute = getattr(least_squares.Equations, method)
+
+    tracemalloc.start()
+    solved = least_squares._compute_cell(
+        *tables, [model], compute, lambda values: cells.from_matrix(values[:, :41])
+    )
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    plays = pairs["frequency"][None, -n_pairs:, None]
+    expected = compute(model, matrix[None, -n_pairs:] @ model.basis, plays)[0, :41]
+    *totals, features = (column[-1].as_py() for column in solved.columns)
+    assert totals == [len(solved) - 1, n_pairs, plays.sum(), [0, 1]]
+    assert features == pytest.approx(expected)
+    assert peak < 0.3 * matrix.nbytes
+
+
+def test_hot_owners_are_summed_in_steps_in_each_cell(spark, awkward, as_if_large, monkeypatch):
+    monkeypatch.setattr(least_squares, "STEP_VALUES", 50)
+    users, tracks = sides_of(jobs.fit_als(spark, awkward, settings=als.AlsSettings(iterations=1)))
+    train = brute_force.play_counts(awkward, "train")
+    assert_close_vectors(users, brute_force.best_vectors(train, tracks), 1e-3)
