@@ -1,13 +1,14 @@
 """Stratified WARP training."""
 
 import re
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from earshot.models import search, warp
+from earshot.models import cells, search, warp
 from earshot.models.ratings import Ratings
 from earshot.models.warp import WarpSettings
 from earshot.models.warp_cell import CellTrainer
@@ -135,3 +136,19 @@ def test_the_default_grid_grows_with_the_data(ratings):
     model = warp.fit(replace(ratings, n_pairs=60_000_000))
     assert model.settings["blocks"] == 5
     assert (model.n_users, model.n_tracks) == (60, 300)
+
+
+def test_a_cell_returns_its_vectors_without_a_further_copy():
+    matrix = np.random.default_rng(0).uniform(0.1, 0.2, (200_000, 11)).astype(np.float32)
+    ids, values = np.arange(len(matrix)), cells.from_matrix(matrix)
+    keys = {"is_track": ids > 0, "id": ids, "cell": 0 * ids}
+    vectors = pa.table({**keys, "weights": values, warp.SQUARES: values})
+    pairs = pa.table({"user_id": [0], "recording_msid": [1], "frequency": [3]})
+
+    tracemalloc.start()
+    trained = CellTrainer(0.05, 10, len(ids), (1,)).new_state(vectors, pairs)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    for name in ("weights", warp.SQUARES):
+        assert (cells.to_matrix(trained[name]) != matrix).any(axis=1).sum() == 3
+    assert peak < 5 * matrix.nbytes
