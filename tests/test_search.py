@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from earshot.models import approximate, blocks, catalogue
+from earshot.models import approximate, blocks, catalogue, shortlists
 from earshot.plans import serving, serving_sql
 from tests import brute_force, made_up
 from tests.helpers import assert_matches_sql, rows, setting
@@ -241,3 +241,23 @@ def test_a_user_travels_once_per_shelf_however_many_blocks_they_need(spark, tmp_
     found = serving.approx_recommend_factors(spark, folder, clusters=40, reach=1_000)
     assert_matches_sql(found, folder, serving_sql.FACTOR_LISTS)
     assert sum(sent) <= 20 * (1 + approximate.MIN_SHELVES)
+
+
+@pytest.mark.parametrize("drawer_ids", [100, 1_000])
+def test_only_the_winners_of_all_shelves_get_their_ids(spark, tmp_path, monkeypatch, drawer_ids):
+    monkeypatch.setattr(shortlists, "MAX_DRAWER_IDS", drawer_ids)
+    named, frame_type = [], type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def counting(self, *arguments):
+        result = map_in_arrow(self, *arguments)
+        if "recommendations" in result.columns:
+            named.extend(len(row.recommendations) for row in result.collect())
+        return result
+
+    monkeypatch.setattr(frame_type, "mapInArrow", counting)
+    points = np.random.default_rng(7).normal(size=(1_020, 4))
+    folder = write_model(tmp_path, points[:20], points[20:])
+    found = serving.approx_recommend_factors(spark, folder, clusters=40, reach=1_000)
+    assert_matches_sql(found, folder, serving_sql.FACTOR_LISTS)
+    assert sum(named) == 20 * 100
