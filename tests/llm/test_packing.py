@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from earshot.llm import bm25, chains, packing, queries, tokens
+from earshot.llm import bm25, chains, packing, postings, queries, tokens
 from earshot.llm.bm25 import Bm25Index
 from earshot.llm.shards import Shards
 from earshot.llm.words import bounds_of, ranges
@@ -187,3 +187,70 @@ def test_every_task_of_a_search_has_shards_to_read(spark, frame, many_shards):
     with small_splits, configured(spark, bm25._SEARCH_SETTINGS):
         tasks = index.stored.selectExpr("length(numbers)").rdd.glom().map(len).collect()
     assert sum(tasks) == shards.count and min(tasks) > 0
+
+
+def index_of(frame, texts):
+    """The index of the texts by their places, and the places in each shard."""
+    shards = Shards.of_documents(frame("documents", enumerate(texts)))
+    shard = np.array([row.shard for row in shards.rows.orderBy("doc_id").collect()])
+    numbers = [np.flatnonzero(shard == own) for own in range(shards.count)]
+    return Bm25Index.of(shards, numbers, np.array([len(text.split()) for text in texts])), numbers
+
+
+def ranked_texts(scores, is_unused, depth):
+    order = np.argsort(-scores.astype(np.float32), kind="stable")
+    return order[is_unused[order] & (scores[order] > 0)][:depth].tolist()
+
+
+def assert_neighbours(index, scores, seeds, is_unused, depth):
+    found = index.neighbours(np.array(seeds), is_unused, depth)
+    expected = {seed: ranked_texts(scores[seed], is_unused, depth) for seed in seeds}
+    assert {seed: own.tolist() for seed, own in found.items()} == expected
+
+
+@pytest.mark.parametrize("depth", [1, 7, 2000])
+def test_best_hits_are_exact_within_and_across_vocabularies(monkeypatch, depth):
+    monkeypatch.setattr(postings, "TEXTS_PER_PRODUCT", 16)
+    monkeypatch.setattr(postings, "PAIRS_PER_STEP", 50)
+    draw = np.random.default_rng(0)
+    is_own = draw.integers(3, size=(500, 1)) == np.arange(900) % 3
+    has_term = draw.random(is_own.shape) < np.where(is_own, 20 / np.arange(1, 901), 0.004)
+    has_term[-5:] = False
+    # Every text comes twice, so that ties must go by number.
+    weights = np.tile(has_term * draw.uniform(0.1, 9, has_term.shape).astype(np.float32), (2, 1))
+    shards = []
+    for numbers in np.split(draw.permutation(1000), [1, 300, 700]):
+        text, term = np.nonzero(own := weights[numbers])
+        lengths = np.count_nonzero(own, axis=1)
+        shards.append(postings.Bags(np.arange(900), lengths, term, own[text, term], numbers))
+    asked = postings.Postings.of(*np.nonzero(has_term[:200].T))
+
+    assert len(set(postings._vocabularies(asked, 200)[1])) == 3
+    lists = postings.texts_of(postings.best_hits(asked, 200, shards, depth))
+    for own, scores in zip(lists, has_term[:200] @ weights.T.astype(float), strict=True):
+        expected = ranked_texts(scores, np.ones(1000, bool), depth)
+        assert own[own != postings.NO_TEXT].tolist() == expected
+
+
+def test_searches_stop_reading_used_texts_but_can_return_to_them(frame, many_shards, monkeypatch):
+    monkeypatch.setattr(bm25, "MIN_REWRITTEN_WORDS", 0)
+    texts = [prose(n, 20 + n % 90, "abc") for n in range(300)]
+    (index, _), scores, is_left = index_of(frame, texts), all_scores(texts), np.arange(300) % 5 == 0
+    assert_neighbours(index, scores, [1, 2], is_left, 10)
+    stored_bytes = index._holding(is_left).selectExpr("sum(length(numbers))").first()[0]
+    assert stored_bytes == 8 * (60 + 2)
+    assert_neighbours(index, scores, [3], is_left, 10)
+    assert_neighbours(index, scores, [5], ~is_left, 10)
+
+
+def test_tasks_list_their_share_unless_one_has_most_neighbours(frame, many_shards, monkeypatch):
+    texts = [f"all {prose(n, 20 + n % 90, 'abc')}" for n in range(300)]
+    monkeypatch.setattr(bm25, "parallelism", lambda spark: 6)
+    monkeypatch.setattr(bm25, "SPARE_HITS", 6)
+    (index, numbers), scores = index_of(frame, texts), all_scores(texts)
+    shares, search = [], index._search
+    monkeypatch.setattr(index, "_search", lambda *given: shares.append(given[-1]) or search(*given))
+    assert_neighbours(index, scores, [0], np.arange(300) > 0, 30)
+    assert shares == [16]
+    assert_neighbours(index, scores, [0], np.isin(np.arange(300), numbers[1]), 30)
+    assert shares == [16, 16, 30]
