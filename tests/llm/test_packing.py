@@ -1,3 +1,4 @@
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -254,3 +255,29 @@ def test_tasks_list_their_share_unless_one_has_most_neighbours(frame, many_shard
     assert shares == [16]
     assert_neighbours(index, scores, [0], np.isin(np.arange(300), numbers[1]), 30)
     assert shares == [16, 16, 30]
+
+
+def test_no_list_of_an_earlier_search_is_held(monkeypatch):
+    monkeypatch.setattr(chains, "LISTED_NEIGHBOURS", 20)
+    results = []
+
+    def search(seeds, is_unused, depth):
+        assert all(result() is None for result in results)
+        lists = np.tile(np.flatnonzero(is_unused)[:depth], (len(seeds), 1)).copy()
+        results.append(weakref.ref(lists))
+        return dict(zip(seeds.tolist(), lists))
+
+    grown = chains.Chains(np.full(400, 40), 100)
+    grown.grow(search)
+    assert len(results) > 1 and all(result() is None for result in results)
+
+
+def test_sizes_arrive_without_keys_and_leave_by_shard(spark, frame, many_shards, monkeypatch):
+    docs = frame("documents", [(n, prose(n, 50)) for n in range(300)])
+    n_shards, fetched, made = Shards.of_documents(docs).count, [], []
+    kind, fetch, make = type(docs), type(docs).toArrow, spark.createDataFrame
+    monkeypatch.setattr(kind, "toArrow", lambda own: fetched.append(fetch(own)) or fetched[-1])
+    monkeypatch.setattr(spark, "createDataFrame", lambda rows: made.append(rows) or make(rows))
+    assert packing.pack(docs).where("start = 0").count() == 300
+    assert sum(field.type.byte_width for field in fetched[0].schema) == 12
+    assert list(map(len, made)) == [n_shards]
