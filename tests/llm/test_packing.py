@@ -233,6 +233,49 @@ def test_best_hits_are_exact_within_and_across_vocabularies(monkeypatch, depth):
         assert own[own != postings.NO_TEXT].tolist() == expected
 
 
+def bags_of(weights):
+    """The rows of a matrix as texts, and its columns as their terms."""
+    (text, term), (n_texts, n_terms) = np.nonzero(weights), weights.shape
+    lengths = np.count_nonzero(weights, axis=1)
+    return postings.Bags(np.arange(n_terms), lengths, term, weights[text, term], np.arange(n_texts))
+
+
+def test_a_text_is_read_once_for_the_queries_of_all_vocabularies(monkeypatch):
+    has_term = np.arange(100)[:, None] % 3 == np.arange(60) % 3
+    asked, scored, score = postings.Postings.of(*np.nonzero(has_term.T)), [], postings.Scorer.scores
+
+    def watching(scorer, texts, room):
+        scored.extend(texts.numbers.tolist())
+        return score(scorer, texts, room)
+
+    monkeypatch.setattr(postings.Scorer, "scores", watching)
+    hits = postings.best_hits(asked, 100, [bags_of(has_term.astype(np.float32))], 2)
+    assert len(set(postings._vocabularies(asked, 100)[1])) == 3
+    assert postings.texts_of(hits).tolist() == [[n % 3, n % 3 + 3] for n in range(100)]
+    assert sorted(scored) == list(range(100))
+
+
+@pytest.mark.parametrize("own_share", [0, 0.5, 1])
+@pytest.mark.parametrize("max_dense", [0, 24, 2000])
+def test_each_shared_term_counts_once_however_it_is_added(monkeypatch, own_share, max_dense):
+    monkeypatch.setattr(postings, "MAX_DENSE_TERMS", max_dense)
+    monkeypatch.setattr(postings, "PAIRS_PER_STEP", 70)
+    draw = np.random.default_rng(0)
+    asks = draw.random((40, 80)) < 0.3
+    has_term = draw.random((30, 80)) < draw.choice([0, 0.02, 0.6], (30, 1))
+    weights = has_term * draw.uniform(0.1, 9, has_term.shape).astype(np.float32)
+    asked, texts = postings.Postings.of(*np.nonzero(asks.T)), bags_of(weights)
+    scorer = postings.Scorer(asked, draw.random(40) < own_share, texts)
+    expected = weights.astype(float) @ asks[scorer.columns].T
+    assert np.array_equal(scorer.scores(texts, np.full(expected.size, np.nan)), expected)
+
+
+@pytest.mark.parametrize("places, expected", [([], []), ([1], []), ([2, 1, 0, 2], [9, 7, 8, 9])])
+def test_lists_are_joined_in_the_order_asked_for(places, expected):
+    lists = postings.Lists(np.uint16([7, 8, 9]), np.array([2, 0, 1]))
+    assert lists.joined(np.array(places, int)).tolist() == expected
+
+
 def test_searches_stop_reading_used_texts_but_can_return_to_them(frame, many_shards, monkeypatch):
     monkeypatch.setattr(bm25, "MIN_REWRITTEN_WORDS", 0)
     texts = [prose(n, 20 + n % 90, "abc") for n in range(300)]
