stream_supported_counts: release a batch's pairs without copying them

Symptom: A log of 4.0 million listens cost 16.6 million rows read.
Evidence: The log is read once. The rest came from scratch copies: all changed pairs were regrouped and stored again, sampled twice for hot keys and joined by user and by track, and every upsert stored its rows once more just to count them.
Fix: Send changed pairs straight to the table through one join by pair against those that still wait, which has no hot key. Only pairs whose wait ends look up the stored users and tracks. Upserts take the row count that is already known.
Effect: at 1 GB of input CPU 966 -> 605 s, shuffle 4.17 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 2.99 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3706 -> 2836 s, shuffle 26.96 -> 20.78 GB, spill 0.00 -> 0.00 GB, read 34.24 -> 18.71 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 1016 -> 681 s, shuffle 3.64 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 2.61 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -75,26 +75,35 @@ class UpsertTable:
         base, *later = (self._read_version(c, touched) for c in commits if c.version >= start)
         return self._overlay(base, self._newest_rows(later)) if later else base
 
-    def upsert(self, changes: DataFrame, version: int, label: str = "") -> None:
-        """Insert rows, replacing those with the same key. ``changes`` has one row per key."""
+    def upsert(
+        self, changes: DataFrame, version: int, label: str = "", n_rows: int | None = None
+    ) -> None:
+        """Insert rows, replacing those with the same key. ``changes`` has one row per key.
+
+        ``n_rows`` is their number, or a bound on it. Without it they are first stored and counted,
+        to size the buckets.
+        """
         if version % VERSIONS_PER_SNAPSHOT:
-            self._write(changes, Commit(version, False, label))
+            self._write(changes, Commit(version, False, label), n_rows)
         elif version:
             self.replace(self._overlay(self.read(before=version), changes), version, label)
         else:
-            self.replace(changes, version, label)
+            self.replace(changes, version, label, n_rows)
 
-    def replace(self, rows: DataFrame, version: int, label: str = "") -> None:
+    def replace(
+        self, rows: DataFrame, version: int, label: str = "", n_rows: int | None = None
+    ) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, Commit(version, True, label))
+        self._write(rows, Commit(version, True, label), n_rows)
 
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
+    def _write(self, rows: DataFrame, commit: Commit, n_rows: int | None) -> None:
         if self.commits and self.commits[-1]._replace(buckets=1) == commit:
             return
         if commit.version < self.next_version():
             raise ValueError(f"{self.path} is already past version {commit.version}")
         if self.keys:
-            rows, n_rows = materialize_counted(rows)
+            if n_rows is None:
+                rows, n_rows = materialize_counted(rows)
             needed = 1 << (n_rows // BUCKET_ROWS).bit_length()
             commit = commit._replace(buckets=min(needed, MAX_BUCKETS))
         if commit.buckets > 1:

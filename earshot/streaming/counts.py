@@ -13,7 +13,7 @@ from earshot.operators.ranking import top_within
 from earshot.operators.skew import join_lookups, join_stored
 from earshot.session import run_together
 from earshot.sources.logs import check_size
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import materialize, materialize_counted
 from earshot.sources.upserts import UpsertTable
 from earshot.streaming.runner import COUNTS_SCHEMA, Pace, StreamJob, running_counts
 
@@ -59,29 +59,57 @@ def stream_supported_counts(
 
     def apply(changed: DataFrame, batch: int) -> None:
         notes = [partial(_note_pairs, first_pairs[key], least[key], changed, batch) for key in PAIR]
-        of_users, of_tracks = run_together(spark, notes)
-        due = changed.unionByName(of_users).unionByName(of_tracks).groupBy(*PAIR)
-        due = materialize(due.agg(F.max(FREQUENCY).alias(FREQUENCY)))
+        held, freed = map(DataFrame.unionByName, *run_together(spark, notes))
+
+        # Only a pair from an earlier batch can have a key that this batch has not looked at.
+        due, n_due = materialize_counted(freed.groupBy(*PAIR).agg(F.max(FREQUENCY).alias("noted")))
         qualified = {
             key: table.read(near=due).where(F.size("pairs") >= least[key]).select(key)
             for key, table in first_pairs.items()
         }
-        released.upsert(join_lookups(due, qualified, "left_semi"), batch)
+        # Told that nothing is due, Spark does not scan the stored keys.
+        late = join_lookups(due if n_due else due.limit(0), qualified, "left_semi")
+        released.upsert(_release(changed, held, late), batch, n_rows=job.n_changed + n_due)
 
     job.run(running_counts(job.read(folder, check_size(size))), apply)
     return released.read()
 
 
-def _note_pairs(table: UpsertTable, least: int, changed: DataFrame, batch: int) -> DataFrame:
-    """Update the keys that had fewer than ``least`` pairs; give the pairs of those that qualify."""
+def _note_pairs(
+    table: UpsertTable, least: int, changed: DataFrame, batch: int
+) -> tuple[DataFrame, DataFrame]:
+    """Update the keys that had fewer than ``least`` pairs.
+
+    Gives all pairs of those that still wait, and the noted pairs of those whose wait ends.
+    """
     (key,) = table.keys
     partner = TRACK if key == USER else USER
     few = top_within(changed, [key], [partner], least).groupBy(key)
-    fresh = materialize(few.agg(F.collect_list(F.struct(*PAIR, FREQUENCY)).alias("fresh")))
+    fresh = few.agg(F.collect_list(F.struct(*PAIR, FREQUENCY)).alias("fresh"))
+    if batch:
+        # Finding the stored keys reads these again. The first batch has none to find.
+        fresh = materialize(fresh)
     known = join_stored(fresh, table.read(before=batch, near=fresh), [key])
     earlier = F.coalesce("pairs", F.array())
     unchanged = F.filter(earlier, lambda pair: ~F.array_contains(f"fresh.{partner}", pair[partner]))
-    waiting = known.where(F.size(earlier) < least)
-    updated = materialize(waiting.select(key, F.concat("fresh", unchanged).alias("pairs")))
-    table.upsert(updated, batch)
-    return updated.where(F.size("pairs") >= least).select(F.inline("pairs"))
+    updated, n_updated = materialize_counted(
+        known.where(F.size(earlier) < least).select(
+            key, F.concat("fresh", unchanged).alias("pairs"), F.isnotnull("pairs").alias("waited")
+        )
+    )
+    table.upsert(updated.drop("waited"), batch, n_rows=n_updated)
+    qualifies = F.size("pairs") >= least
+    held, freed = updated.where(~qualifies), updated.where(qualifies & F.col("waited"))
+    return held.select(F.inline("pairs")), freed.select(F.inline("pairs"))
+
+
+def _release(changed: DataFrame, held: DataFrame, late: DataFrame) -> DataFrame:
+    """The changed pairs that are not ``held``, and the ``late`` ones, each with its latest count.
+
+    The join is by pair, so no user or track is a hot key. The track comes first, because rows in
+    that order compress far better.
+    """
+    marked = held.select(*PAIR, F.lit(True).alias("is_held"))
+    exceptions = late.unionByName(marked, allowMissingColumns=True)
+    free = changed.join(exceptions, [TRACK, USER], "full").where(F.isnull("is_held"))
+    return free.select(*PAIR, F.coalesce(FREQUENCY, "noted").alias(FREQUENCY))

@@ -7,7 +7,7 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -110,12 +110,16 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 class StreamJob:
-    """A streaming aggregate and the tables that it feeds, all kept under ``output/<name>``."""
+    """A streaming aggregate and the tables that it feeds, all kept under ``output/<name>``.
+
+    ``n_changed`` is the number of rows in the batch that is being applied.
+    """
 
     def __init__(self, spark: SparkSession, name: str, output: str | None, pace: Pace):
         self._spark = spark
         self._folder = files.join(output_folder(spark, output, name), name)
         self._pace = pace
+        self.n_changed = 0
 
     def read(self, folder: str, dataset: str) -> DataFrame:
         """A log's listens, at this job's pace."""
@@ -141,7 +145,11 @@ class StreamJob:
 
         def apply_batch(changes: DataFrame, batch: int) -> None:
             with scratch_scope(self._spark):
-                apply(materialize(changes, reader=self._spark), batch)
+                written = Observation()
+                counted = changes.observe(written, F.count("*").alias("rows"))
+                stored = materialize(counted, reader=self._spark)
+                self.n_changed = written.get["rows"]
+                apply(stored, batch)
 
         writer = aggregate.writeStream.outputMode("update").foreachBatch(apply_batch)
         await_all(start(self._spark, writer, files.join(self._folder, "checkpoint"), self._pace))

@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from earshot.models import catalogue, least_squares, search, warp
 from earshot.operators import popularity, skew
@@ -71,6 +72,20 @@ def stopping_before(marker, expected=Stop):
         yield
 
 
+@contextmanager
+def counting_writes(spark):
+    """Yields a list that gets the number of rows of each table that the block writes."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path, **options):
+        write(writer, path, **options)
+        sizes.append(spark.read.schema("unused int").parquet(path).count())
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_count)
+        yield sizes
+
+
 def connect(folder):
     """An in-process DuckDB with a view for each table of a folder."""
     database = duckdb.connect()

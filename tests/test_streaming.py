@@ -18,6 +18,7 @@ from tests import brute_force, made_up
 from tests.helpers import (
     assert_close_vectors,
     assert_matches_sql,
+    counting_writes,
     fetch,
     rows,
     setting,
@@ -105,6 +106,42 @@ def test_a_small_batch_writes_only_changed_and_released_pairs(spark, tmp_path):
     assert written == dict(supported_counts=60, first_pairs_of_tracks=10, first_pairs_of_users=1)
 
 
+def test_pairs_are_not_copied_between_their_batch_and_their_table(spark, tmp_path):
+    folder = tmp_path / "input"
+    for batch in range(2):
+        listens = [(user, f"t{track}") for user in range(batch, 60, 2) for track in range(30)]
+        path = folder / "interactions_train.parquet" / f"{batch}.parquet"
+        made_up.write_file(path, listens, made_up.LOG)
+        with counting_writes(spark) as sizes:
+            counts.stream_supported_counts(spark, folder, output=tmp_path)
+        assert sizes.count(len(listens)) == 2
+
+
+def test_waiting_pairs_are_released_once_with_their_latest_counts(spark, tmp_path):
+    without_ids = [(None, "z"), (1, None), (None, None)] * 2
+    batches = [
+        [(1, "z"), (1, "z"), (2, "y"), (3, "y"), (4, "x"), *without_ids],
+        without_ids,
+        # User 1 and "z" qualify together, and "z" is beyond that user's first two tracks.
+        [(1, "a"), (1, "b"), (1, "z"), (5, "z"), (2, "a"), (4, "c")],
+        [],
+        [(6, "x"), (2, "y")],
+    ]
+    folder, listens = tmp_path / "input", []
+    for number, batch in enumerate(batches):
+        path = folder / "interactions_train.parquet" / f"{number}.parquet"
+        made_up.write_file(path, batch, made_up.LOG)
+        options = dict(output=tmp_path, min_users=2, min_tracks=2)
+        found = rows(counts.stream_supported_counts(spark, folder, **options))
+
+        listens += [pair for pair in batch if None not in pair]
+        plays = Counter(listens)
+        partners = Counter(key for pair in plays for key in pair)
+        kept = [pair for pair in plays if all(partners[key] >= 2 for key in pair)]
+        assert found == sorted((*pair, plays[pair]) for pair in kept)
+    assert found == [(1, "a", 1), (1, "z", 3), (2, "a", 1), (2, "y", 2), (4, "x", 1)]
+
+
 def test_user_vectors_rest_on_all_listens_so_far(awkward, with_a_crash):
     found = rows(with_a_crash(models.stream_user_vectors, "user_vectors"))
     tracks = brute_force.vectors(awkward, "tracks")
