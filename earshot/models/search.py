evaluate_unheard: read the training pairs without copying them

Symptom: Scoring two models on 1.7 million input rows read 9.8 million.
Evidence: The training pairs were passed over six times and stored twice: once cut to the validation users, and once more after a distinct that play counts, with one row per pair, do not need.
Fix: Drop both copies and filter by user inside each model. Popularity does so once the pairs are down to a row per user. The factor search picks the users it serves once, and keeps only their pairs before the join by track.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 785 -> 589 s, shuffle 4.55 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 1.70 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 2146 -> 2226 s, shuffle 32.14 -> 25.20 GB, spill 0.00 -> 0.00 GB, read 20.35 -> 10.26 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 403 -> 310 MB; with hot keys, at 1 GB of input CPU 604 -> 627 s, shuffle 4.55 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 1.70 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -22,7 +22,7 @@ from earshot.operators.counts import has_ids
 from earshot.operators.lists import non_empty
 from earshot.operators.metrics import match_lists
 from earshot.operators.ranking import check_length, number_within
-from earshot.operators.skew import join_lookup
+from earshot.operators.skew import join_lookup, join_lookups
 from earshot.sources.scratch import checkpoint, materialize, materialize_all
 
 # Each wave of the search makes at most this many times the visits of all waves before it.
@@ -40,10 +40,12 @@ def recommend(
     k: int = K,
     audience: DataFrame | None = None,
     heard: DataFrame | None = None,
+    has_repeats: bool = True,
 ) -> DataFrame:
     """Each user's ``k`` best tracks with their scores, ties by ascending id; one row per user.
 
     ``audience`` limits the users to those in a table, and ``heard`` names pairs to leave out.
+    Turn off ``has_repeats`` for a stored table with one row per pair, which is then read as it is.
 
     All users first search the most promising block. Their k-th best score so far is a floor, and
     they go on only while the blocks' bounds reach it. The floors are raised between waves.
@@ -52,14 +54,18 @@ def recommend(
     users = model.vectors_of(audience)
     if not catalogue.sizes:
         return empty_lists(users, model.tracks)
-    exclusions = None if heard is None else _heard_by_block(catalogue, heard)
+    vectors, served = model.vectors_of(None), None
+    if heard is not None and audience is not None:
+        # The same users filter the heard pairs and search in every wave, so they are picked once.
+        users = vectors = served = checkpoint(users)
+    exclusions = None if heard is None else _heard_by_block(catalogue, heard, served, has_repeats)
 
     newcomers = with_floors(users).withColumn(BLOCK, F.lit(0))
     lists = search_blocks(catalogue, newcomers, {0: model.n_users}, k, exclusions)
     searched, visits_made = 1, model.n_users
     while searched < len(catalogue.sizes):
         lists = checkpoint(lists)
-        seekers = checkpoint(catalogue.with_depth(with_floors(model.vectors_of(None), lists, k)))
+        seekers = checkpoint(catalogue.with_depth(with_floors(vectors, lists, k)))
         wanted = count_visits(seekers, searched)
         totals = accumulate(wanted.values())
         wave = {b: wanted[b] for b, n in zip(wanted, totals) if n <= WAVE_GROWTH * visits_made}
@@ -169,9 +175,14 @@ def best_first(entries: Column, k: int) -> Column:
     return F.slice(F.sort_array(keyed), 1, k)["entry"]
 
 
-def _heard_by_block(catalogue: Catalogue, heard: DataFrame) -> DataFrame:
-    """Each user's heard tracks per block, so that no array is longer than a block."""
-    distinct_pairs = heard.where(has_ids()).select(*PAIR).distinct()
-    pairs, placement = materialize_all(distinct_pairs, catalogue.tracks.select(TRACK, BLOCK))
-    placed = join_lookup(pairs, placement, TRACK)
+def _heard_by_block(
+    catalogue: Catalogue, heard: DataFrame, users: DataFrame | None, has_repeats: bool
+) -> DataFrame:
+    """The heard tracks of ``users``, or of all, per block; no array is longer than a block."""
+    pairs = heard.where(has_ids()).select(*PAIR)
+    if has_repeats:
+        pairs = materialize(pairs.distinct())
+    lookups = {} if users is None else {USER: users.select(USER)}
+    lookups[TRACK] = catalogue.tracks.select(TRACK, BLOCK)
+    placed = join_lookups(pairs, dict(zip(lookups, materialize_all(*lookups.values()))))
     return materialize(placed.groupBy(USER, BLOCK).agg(F.collect_list(TRACK).alias("heard")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from earshot.columns import FREQUENCY, RANK, RECOMMENDATIONS, SCORE, TRACK, USER
@@ -67,26 +67,34 @@ def recommend_chart(chart: DataFrame, users: DataFrame) -> DataFrame:
     return users.select(USER, entries.scalar().alias(RECOMMENDATIONS))
 
 
-def recommend_unheard(scores: DataFrame, heard: DataFrame, k: int = K) -> DataFrame:
+def recommend_unheard(
+    scores: DataFrame, heard: DataFrame, k: int = K, audience: DataFrame | None = None
+) -> DataFrame:
     """For each user of ``heard`` (one row per pair), the ``k`` best tracks they have not heard.
 
     Returns one row per user and rank. Only the head of the ranking is broadcast. Users who have
     heard too much of it to fill a list are served from the full ranking instead.
+
+    ``audience`` limits the lists to a set of distinct users. It is applied once the pairs are down
+    to a row per user, so that they need not be shuffled for it.
     """
     scores = scores.select(TRACK, SCORE)
     head = materialize(top_tracks(scores, k + HEAD_MARGIN).withColumnRenamed(RANK, "place"))
+    n_skipped, seen = F.size("skipped"), Observation()
     skips = materialize(
         heard.join(F.broadcast(head), TRACK, "left")
         .groupBy(USER)
         .agg(F.collect_list("place").alias("skipped"))
+        .observe(seen, F.count_if(n_skipped > HEAD_MARGIN).alias("n_heavy"))
     )
-    n_skipped = F.size("skipped")
+    if audience is not None:
+        skips = restrict_to_users(skips, audience)
     places = F.slice(F.array_except(F.sequence(F.lit(1), k + n_skipped), "skipped"), 1, k)
     picks = _one_row_per_place(skips.where(n_skipped <= HEAD_MARGIN).withColumn("places", places))
     lists = picks.join(F.broadcast(head), "place")
 
     heavy_users = skips.where(n_skipped > HEAD_MARGIN).select(USER)
-    if not heavy_users.isEmpty():
+    if seen.get["n_heavy"] and not heavy_users.isEmpty():
         lists = lists.unionByName(_search_full_ranking(scores, heard, heavy_users, k))
     return lists.select(USER, RANK, TRACK, SCORE)
 
